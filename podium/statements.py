@@ -1,0 +1,26 @@
+"""The reports that SQL can state, in DuckDB's dialect: a second, independent definition for the tests.
+
+Each lies in the ``sql`` folder beside its job, under the job's name, and reads the tables as views. A
+line ``-- uses: a, b`` brings in the common table expressions of that name from ``plans/sql/common``.
+"""
+
+import re
+from importlib import resources
+
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
+
+
+def sql_statements() -> dict[str, str]:
+    """A complete statement per job name."""
+    folders = [resources.files(package) / "sql" for package in ("podium.plans", "podium.streaming")]
+    files = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): _completed(file.read_text("utf-8")) for file in sorted(files, key=str)}
+
+
+def _completed(statement: str) -> str:
+    uses = _USES.search(statement)
+    if not uses:
+        return statement
+    common = resources.files("podium.plans") / "sql" / "common"
+    parts = [f"{name} AS (\n{_completed((common / f'{name}.sql').read_text('utf-8'))})" for name in uses[1].split(", ")]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{_USES.sub('', statement)})\n"
