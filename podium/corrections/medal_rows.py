@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.corrections.totals import RunningTotals
-from podium.corrections.updates import UPDATE_ORDER, as_medal_rows, latest
+from podium.corrections.updates import UPDATE_ORDER, as_medal_rows
 from podium.operators.joins import having_keys, union_all
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.schemas import RAW_LAYER
@@ -35,16 +35,16 @@ class StoredMedalRows:
         return self.table.read().where(~F.col("annulled")).drop("revised_at", "annulled")
 
     def unapplied(self, updates: DataFrame) -> DataFrame:
-        return self.table.newer_than_stored(updates, UPDATE_ORDER)
+        """The latest update of each event, unless it or a later one is stored already."""
+        return self.table.news_in(updates, UPDATE_ORDER)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete whole events. Only the rows of these events are written."""
-        self.table.replace(as_medal_rows(self.unapplied(latest(updates))), self.table.last_batch() + 1)
+        self.table.replace(as_medal_rows(self.unapplied(updates)), self.table.next_batch)
 
     def pass_on_to(self, totals: RunningTotals) -> None:
         """Give ``totals`` every batch that it has not seen, which also mends a stop between the two."""
-        seen = totals.table.last_batch()
-        for batch_no in range(0 if seen is None else seen + 1, self.table.last_batch() + 1):
+        for batch_no in range(totals.table.next_batch, self.table.next_batch):
             totals.add(self._difference(batch_no), batch_no)
 
     def _difference(self, batch_no: int) -> DataFrame:

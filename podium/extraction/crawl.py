@@ -11,7 +11,8 @@ from podium.functions.measures import or_zero
 from podium.operators.joins import union_all
 from podium.operators.latest import first_per_key
 from podium.sources.layer import Layer
-from podium.sources.scratch import materialize, materialize_counted
+from podium.sources.schemas import no_rows
+from podium.sources.scratch import materialize
 
 # Answers requests (site, page_path) with (site, page_path, fetched_at, http_status, html).
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -37,7 +38,7 @@ def crawl(sites: DataFrame, store: Layer, fetch: Fetcher) -> DataFrame:
     again resumes it: good pages are never requested twice and failed ones get another attempt.
     """
     if "site_pages" not in store.names():
-        store.write("site_pages", store.spark.createDataFrame([], store.schema("site_pages")).limit(0))
+        store.write("site_pages", no_rows(store.spark, store.schema("site_pages")))
 
     def saved() -> DataFrame:
         return store.read("site_pages")
@@ -45,8 +46,8 @@ def crawl(sites: DataFrame, store: Layer, fetch: Fetcher) -> DataFrame:
     def visit(pages: DataFrame) -> DataFrame:
         pages = materialize(pages)
         # Answers are stored before they are numbered, so a retried task does not ask the sites again.
-        answers, count = materialize_counted(fetch(_unsaved(pages, saved())))
-        if count:
+        answers = materialize(fetch(_unsaved(pages, saved())))
+        if not answers.isEmpty():
             last_id = saved().agg(or_zero(F.max("fetch_id"))).scalar()
             store.append("site_pages", answers.withColumn("fetch_id", last_id + 1 + F.monotonically_increasing_id()))
         return pages

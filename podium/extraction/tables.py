@@ -9,7 +9,7 @@ from podium.functions.text import after_last
 def body_rows(tables: DataFrame, footer: bool = False) -> DataFrame:
     """One ``row`` per table row below the header, and above the ``footer`` if there is one."""
     length = F.greatest(F.size("rows") - (2 if footer else 1), F.lit(0))
-    return tables.withColumn("row", F.explode(F.slice("rows", 1, length))).drop("rows")
+    return tables.withColumn("row", F.explode(F.slice("rows", 2, length))).drop("rows")
 
 
 def cell(position: Column | int, row: Column | str = "row") -> Column:

@@ -57,7 +57,7 @@ def digest(text: Column) -> Column:
 def folded(name: Column) -> Column:
     """A name without its differences of case, accents, Unicode form and spacing."""
     unaccented = F.regexp_replace(F.arrow_udf(_decompose, "string")(name), r"\p{M}", "")
-    return F.trim(F.regexp_replace(F.lower(unaccented), f"[{ASCII_SPACE} ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(unaccented), f"[{ASCII_SPACE}\N{NO-BREAK SPACE}]+", " "))
 
 
 def _decompose(texts: pa.Array) -> pa.Array:

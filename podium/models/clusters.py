@@ -2,12 +2,13 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.measures import or_zero
 from podium.functions.medals import is_award
-from podium.sources.scratch import materialize, materialize_counted
+from podium.sources.scratch import materialize
 
 # K-means samples per partition. A fixed layout makes the groups depend on data and seed alone.
 _TRAINING_PARTITIONS = 4
@@ -19,12 +20,13 @@ def medals_per_discipline(medal_rows: DataFrame) -> DataFrame:
 
 def cluster_countries(medal_rows: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each country's group, and the squared distance of its profile from the group's mean profile."""
-    cells, cell_count = materialize_counted(medals_per_discipline(medal_rows))
-    if not cell_count:
+    cells = materialize(medals_per_discipline(medal_rows))
+    if cells.isEmpty():
         return cells.select("country", "medals", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     profiles = _profiles(cells).repartition(_TRAINING_PARTITIONS, "country").sortWithinPartitions("country")
-    model = KMeans(k=clusters, seed=seed, featuresCol="profile", predictionCol="cluster_no").fit(profiles)
-    grouped = model.transform(profiles)
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
+    grouped = model.transform(points).drop("features")
     for cluster_no, size in enumerate(model.summary.clusterSizes):
         if not size:
             grouped = materialize(_fill_empty_cluster(grouped, cluster_no))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.joins import union_all
-from podium.sources.scratch import materialize, materialize_counted
+from podium.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     of its nodes.
     """
     merges = []
-    links, remaining = materialize_counted(_both_ways(links))
-    while remaining:
+    links = materialize(_both_ways(links))
+    while not links.isEmpty():
         merges.append(materialize(_merge_targets(links, salt=len(merges))))
-        links, remaining = materialize_counted(_contracted(links, merges[-1]))
+        links = materialize(_contracted(links, merges[-1]))
     if not merges:
         return links.select("node", F.col("node").alias("component"))
 

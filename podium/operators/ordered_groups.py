@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.measures import or_zero
 from podium.operators.joins import join_back
-from podium.sources.scratch import materialize, materialize_counted
+from podium.sources.scratch import materialize
 
 LARGE_GROUP_ROWS = 100_000
 
@@ -33,9 +33,9 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], large_group_rows: int = LARGE_GROUP_ROWS
     ) -> "OrderedGroups":
-        rows, count = materialize_counted(rows.withColumn("slice", F.lit(0)))
+        rows = materialize(rows.withColumn("slice", F.lit(0)))
         large_groups = rows.groupBy(*key).count().where(F.col("count") > large_group_rows)
-        if count <= large_group_rows or large_groups.isEmpty():
+        if large_groups.isEmpty():
             return cls(rows, key, order, sliced=False)
         # Range bounds come from a sample, so the slices are stored to make every reader see the same.
         slices = rows.repartitionByRange(*key, *order).withColumn("slice", F.spark_partition_id())

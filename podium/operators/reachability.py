@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import union_all
-from podium.sources.scratch import materialize, materialize_counted
+from podium.operators.joins import having_keys, lacking_keys, union_all
+from podium.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -28,13 +28,13 @@ def hops_from_roots(nodes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     """
     nodes = materialize(nodes.select("graph", "node", "targets", F.when(F.col("is_root"), 0).alias("depth")))
     sizes = nodes.groupBy("graph").agg(F.sum(F.size("targets") + 1).alias("links"))
-    large, large_graphs = materialize_counted(sizes.where(F.col("links") > links_per_task))
+    large = sizes.where(F.col("links") > links_per_task)
+    slices = math.ceil((large.agg(F.sum("links")).first()[0] or 0) / links_per_task)
 
-    small = nodes.join(large, "graph", "left_anti") if large_graphs else nodes
+    small = lacking_keys(nodes, large, ["graph"]) if slices else nodes
     found = [small.groupBy("graph").applyInArrow(_search_graph, _FOUND)]
-    if large_graphs:
-        slices = math.ceil(large.agg(F.sum("links")).first()[0] / links_per_task)
-        found.append(_search_in_slices(nodes.join(large, "graph", "left_semi"), slices))
+    if slices:
+        found.append(_search_in_slices(having_keys(nodes, large, ["graph"]), slices))
     depths = union_all(found).select("graph", "node", "depth", "via")
     return nodes.select("graph", "node").join(depths, ["graph", "node"], "left")
 

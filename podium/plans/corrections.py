@@ -26,8 +26,8 @@ def merge_result_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_medal_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the medal table stored in ``output_dir`` up to date, one month of received corrections at a time.
 
-    Each month rewrites only the groups that it touches. A rerun passes over the months that hold nothing
-    newer than what is stored.
+    Each month rewrites only the groups that it touches. Months whose corrections are all stored or
+    superseded already are passed over, so a rerun costs little.
     """
     path = f"{output_folder(spark, output_dir)}/refreshed_medal_table"
     stored = StoredMedalRows.starting_from(medal_rows(spark, data_dir), f"{path}/medal_rows")

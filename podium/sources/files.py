@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +26,15 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder that does not exist yet and have it removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, if it exists."""
     file_system, location = _locate(spark, path)

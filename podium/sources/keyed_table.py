@@ -14,102 +14,109 @@ therefore invisible, readers are never disturbed, and a batch number takes effec
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.measures import rank_within
-from podium.operators.joins import having_keys, join_back, lacking_keys
+from podium.operators.joins import having_keys, lacking_keys
+from podium.operators.latest import latest_per_key
 from podium.sources import files
-from podium.sources.schemas import conformed
+from podium.sources.schemas import conformed, no_rows
 from podium.sources.scratch import cached
 
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
 
-@dataclass(frozen=True)
 class KeyedTable:
     """All rows that share the values of ``key`` are replaced together; null is a key value.
 
     To delete a key, replace its rows by one that meets the SQL condition ``deleted``: such rows are never
-    read, and compaction drops them. One job at a time may write.
+    read, and compaction drops them. An instance sees the batches that were stored when it was made and
+    those that it stores itself, so one job at a time may write.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    deleted: str = "false"
-    compact_every: int = 32
-
-    def last_batch(self) -> int | None:
-        return max(self._batches("snapshot") + self._batches("changes"), default=None)
-
-    def has(self, batch_no: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch_no <= last
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        deleted: str = "false",
+        compact_every: int = 32,
+    ):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._deleted, self._compact_every = deleted, compact_every
+        self._batches = {kind: self._committed(kind) for kind in (_SNAPSHOT, _CHANGES)}
+
+    @property
+    def next_batch(self) -> int:
+        return max(self._batches[_SNAPSHOT] + self._batches[_CHANGES], default=-1) + 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the last batch, or after batch ``as_of``."""
-        rows, changes = self._parts(as_of)
+        rows, changes = self._parts(self.next_batch if as_of is None else as_of)
         if changes is not None:
             newest = changes.withColumn("age", rank_within(self.key, "batch")).where("age = 1").drop("age", "batch")
             rows = lacking_keys(rows, changes, self.key).unionByName(newest)
-        return rows.where(~F.expr(self.deleted))
+        return rows.where(f"NOT ({self._deleted})")
 
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that one batch stored."""
-        is_change = files.is_committed(self.spark, self._folder("changes", batch_no))
-        return self._load("changes" if is_change else "snapshot", [batch_no]).drop("batch")
-
-    def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``version`` columns exceed those of all stored rows of their key."""
-        snapshot, changes = self._parts()
+        return self._load(_CHANGES if batch_no in self._batches[_CHANGES] else _SNAPSHOT, [batch_no]).drop("batch")
+
+    def news_in(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+        """Each key's row with the greatest ``version`` columns, unless the stored ones are as great."""
+        newest = latest_per_key(rows, self.key, version)
+        if not self.next_batch:
+            return newest
+        # Replaced rows have lower versions than their successors, so they need not be sorted out here.
+        snapshot, changes = self._parts(self.next_batch)
         stored = snapshot if changes is None else snapshot.unionByName(changes.drop("batch"))
-        versions = having_keys(stored.dropna(subset=list(version)), rows, self.key).select(*self.key, *version)
-        seen = versions.distinct().groupBy(*self.key).agg(F.max(F.struct(*version)).alias("stored_version"))
+        seen = (
+            having_keys(stored.where(F.col(version[0]).isNotNull()), rows, self.key)
+            .groupBy(*self.key)
+            .agg(F.max(F.struct(*version)).alias("stored_version"))
+        )
         is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        return join_back(rows, seen, self.key, "left").where(is_newer).select(*rows.columns)
+        return newest.join(seen, list(self.key), "left").where(is_newer).drop("stored_version")
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the only rows of their keys, unless this batch is stored already."""
-        last = self.last_batch()
-        if last is None:
-            self._write("snapshot", batch_no, rows)
-        elif batch_no > last:
-            self._write("changes", batch_no, rows)
-            if batch_no - max(self._batches("snapshot")) >= self.compact_every:
-                self.compact()
+        if batch_no < self.next_batch:
+            return
+        self._write(_CHANGES if self.next_batch else _SNAPSHOT, batch_no, rows)
+        if batch_no - self._batches[_SNAPSHOT][-1] >= self._compact_every:
+            self.compact()
 
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the keys of ``additions`` by ``combine`` of these and their stored rows."""
-        if self.last_batch() is None:
+        if not self.next_batch:
             self.replace(combine(additions), batch_no)
-        elif not self.has(batch_no):
-            with cached(additions):
-                stored = having_keys(self.read(), additions, self.key).select(*additions.columns)
-                self.replace(combine(stored.unionByName(additions)), batch_no)
+            return
+        with cached(additions):
+            # Once they are computed Spark knows their size, and can pick out few keys without a shuffle.
+            additions.write.format("noop").mode("append").save()
+            stored = having_keys(self.read(), additions, self.key).select(*additions.columns)
+            self.replace(combine(stored.unionByName(additions)), batch_no)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        last = self.last_batch()
-        if last is not None and last not in self._batches("snapshot"):
-            self._write("snapshot", last, self.read())
-
-    def _parts(self, as_of: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-        snapshots = self._batches("snapshot", as_of)
-        if not snapshots:
-            return self.spark.createDataFrame([], self.schema).limit(0), None
-        later = [batch_no for batch_no in self._batches("changes", as_of) if batch_no > snapshots[-1]]
-        return self._load("snapshot", snapshots[-1:]).drop("batch"), self._load("changes", later) if later else None
-
-    def _batches(self, kind: str, as_of: int | None = None) -> list[int]:
+        last = self.next_batch - 1
+        if last in self._batches[_CHANGES] and last not in self._batches[_SNAPSHOT]:
+            self._write(_SNAPSHOT, last, self.read())
+
+    def _parts(self, as_of: int) -> tuple[DataFrame, DataFrame | None]:
+        base = max((batch_no for batch_no in self._batches[_SNAPSHOT] if batch_no <= as_of), default=None)
+        if base is None:
+            return no_rows(self.spark, self.schema), None
+        later = [batch_no for batch_no in self._batches[_CHANGES] if base < batch_no <= as_of]
+        return self._load(_SNAPSHOT, [base]).drop("batch"), self._load(_CHANGES, later) if later else None
+
+    def _committed(self, kind: str) -> list[int]:
         names = files.names_in(self.spark, f"{self.path}/{kind}")
         numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return [
-            batch_no
-            for batch_no in numbers
-            if (as_of is None or batch_no <= as_of) and files.is_committed(self.spark, self._folder(kind, batch_no))
-        ]
+        return [batch_no for batch_no in numbers if files.is_committed(self.spark, self._folder(kind, batch_no))]
 
     def _folder(self, kind: str, batch_no: int) -> str:
         return f"{self.path}/{kind}/batch={batch_no}"
@@ -121,3 +128,4 @@ class KeyedTable:
     def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
         # Overwriting only ever meets the remains of a write that was stopped before its commit.
         conformed(rows, self.schema).write.mode("overwrite").parquet(self._folder(kind, batch_no))
+        self._batches[kind].append(batch_no)

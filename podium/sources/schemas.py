@@ -1,6 +1,6 @@
 """The columns of every stored dataset. Nothing is ever read with an inferred schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PUBLISHED_COUNTS = "gold bigint, silver bigint, bronze bigint, total bigint"
@@ -85,4 +85,11 @@ PER_SITE_SCHEMAS = {
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns, in their order and types; a missing one is an error."""
     declared = StructType.fromDDL(schema)
-    return rows.select(*declared.names).to(declared)
+    if missing := set(declared.names) - set(rows.columns):
+        raise ValueError(f"the rows lack the declared columns {sorted(missing)}")
+    return rows.to(declared)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so leaves out of the plans that use it."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,45 +1,41 @@
 """Working space that every executor can reach, and lineage cuts that outlive any of them."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from podium.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/podium-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder inside the cluster's shared one. It lasts as long as the Spark application."""
+    folder = f"{_shared_folder(spark)}/podium-{purpose}-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or a new scratch folder for a run whose stored output nobody asked to keep."""
+    """``output_dir``, or a scratch folder for a run whose stored output nobody asked to keep."""
     return output_dir or new_folder(spark, "output")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there."""
+    """Compute ``rows`` once into a scratch table and continue from there.
+
+    Unlike a checkpoint, a table is compressed, can be read by column and tells Spark its true size.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows as a by-product of the write."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")))
-    return stored, written.get["rows"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are computed again.
@@ -55,14 +51,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir():
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return _private_folder()
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"set {SETTING} to a folder that all executors can read and write")
-
-
-@cache
-def _private_folder() -> str:
-    """A folder of this process's own, which is only good enough when Spark runs on one machine."""
-    folder = tempfile.mkdtemp(prefix="podium-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()

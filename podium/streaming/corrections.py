@@ -1,19 +1,19 @@
 """The stream of corrections."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.corrections.medal_rows import StoredMedalRows
 from podium.corrections.totals import RunningStandings
 from podium.functions.instants import MICROS_PER_DAY, utc_day_start
+from podium.functions.measures import sums
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import read_stream, read_table
 from podium.sources.scratch import output_folder
 from podium.streaming.runner import run_stream
 
+_DAY = ("day_start", "discipline_id")
+_SEEN_UPDATES = "update_id bigint, discipline_id string, revised_at timestamp, received_at timestamp, annuls boolean"
 _DAILY_ACTIVITY = (
     "day_start timestamp, discipline_id string, updates bigint, annulments bigint, late_updates bigint, "
     "last_received_at timestamp"
@@ -63,30 +63,39 @@ def stream_update_activity(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Count corrections per UTC day of their decision and discipline, each once, and those over a day late."""
-    key = ["day_start", "discipline_id"]
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/update_activity", _DAILY_ACTIVITY, key)
+    """Count corrections per UTC day of their decision and discipline, each once, and those over a day late.
+
+    A redelivery may come at any later time, so the updates seen are kept in a table: as stream state they
+    would grow in the executors' memory without end.
+    """
+    path = f"{output_folder(spark, output_dir)}/update_activity"
+    seen = KeyedTable(spark, f"{path}/seen", _SEEN_UPDATES, ["update_id"])
+    daily = KeyedTable(spark, f"{path}/daily", _DAILY_ACTIVITY, _DAY)
+
+    def store(updates: DataFrame, batch_no: int) -> None:
+        seen.replace(seen.news_in(updates, ["received_at"]), batch_no)
+        daily.accumulate(_activity_of(seen.written_by(batch_no)), batch_no, _daily_activity)
+
     updates = read_stream(spark, data_dir, "result_updates", files_per_batch).select(
         "update_id", "discipline_id", "revised_at", "received_at", (F.size("awards") == 0).alias("annuls")
     )
+    run_stream(updates, store, path, every)
+    return daily.read()
+
+
+def _activity_of(updates: DataFrame) -> DataFrame:
     delay = F.unix_micros("received_at") - F.unix_micros("revised_at")
-    activity = (
-        updates.mapInArrow(_without_nearby_copies, updates.schema)
-        .dropDuplicates(["update_id"])
-        .withColumn("day_start", utc_day_start(F.col("revised_at")))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("annuls").alias("annulments"),
-            F.count_if(delay > MICROS_PER_DAY).alias("late_updates"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    return updates.select(
+        utc_day_start(F.col("revised_at")).alias("day_start"),
+        "discipline_id",
+        F.lit(1).alias("updates"),
+        F.col("annuls").cast("int").alias("annulments"),
+        (delay > MICROS_PER_DAY).cast("int").alias("late_updates"),
+        F.col("received_at").alias("last_received_at"),
     )
-    run_stream(activity, table.replace, table.path, every)
-    return table.read()
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out redeliveries where they are read. A stream's own deduplication sends all copies to one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _daily_activity(activity: DataFrame) -> DataFrame:
+    return activity.groupBy(*_DAY).agg(
+        *sums(["updates", "annulments", "late_updates"]), F.max("last_received_at").alias("last_received_at")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.extraction import addresses, discipline_pages
-from podium.extraction.fetches import FETCH_ORDER, PAGE, current, is_good
+from podium.extraction.fetches import FETCH_ORDER, PAGE, is_good
 from podium.operators.joins import union_all
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import Layer
@@ -31,7 +31,7 @@ def stream_page_medals(
     path = F.col("page_path")
 
     def store(fetches: DataFrame, batch_no: int) -> None:
-        with cached(table.newer_than_stored(current(fetches), FETCH_ORDER)) as newer:
+        with cached(table.news_in(fetches, FETCH_ORDER)) as newer:
             pages = newer.select("*", *addresses.discipline_page_ids(path))
             medals = discipline_pages.medal_holders_of(pages, [*PAGE, "fetch_id", "edition_id", "discipline_id"])
             table.replace(union_all([newer.select(*PAGE, *FETCH_ORDER), medals]), batch_no)
