@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.analysis.performance import DISCIPLINE
 from podium.analysis.tally import dated_tally
 from podium.functions.measures import direction, or_zero, share_within, sum_if
-from podium.functions.medals import GAMES, is_award
+from podium.functions.medals import DISCIPLINE, GAMES, is_award
 from podium.sources.scratch import materialize
 
 

@@ -4,13 +4,14 @@ Time is counted in contested years, those in which anyone won a medal, so cancel
 in which a discipline was not held interrupt nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.analysis.performance import DISCIPLINE
 from podium.analysis.tally import dated_tally, with_games
 from podium.functions.measures import rank_within
-from podium.functions.medals import GAMES
+from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.calendar import fill_later_years, with_calendar, year_at
 from podium.operators.latest import first_per_key
 
@@ -19,21 +20,16 @@ _CONTENDER = ("country", *DISCIPLINE)
 
 def longest_streaks(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
     """Per country and discipline, the longest run of contested years with a medal; the earliest of equals."""
-    # Along a run the step and the row number rise together, so their difference names the run.
-    run = F.col("step") - F.row_number().over(Window.partitionBy(*_CONTENDER).orderBy("step"))
-    streaks = (
-        _medal_years(medal_rows, editions)
-        .withColumn("run", run)
-        .groupBy(*_CONTENDER, "run")
-        .agg(
-            F.count("*").alias("streak_length"),
-            F.min("edition_year").alias("first_year"),
-            F.max("edition_year").alias("last_year"),
-            F.sum("total").alias("medals"),
-            F.bool_or(F.col("step") == F.size("calendar")).alias("ongoing"),
-        )
-    )
-    return first_per_key(streaks, _CONTENDER, [F.desc("streak_length"), "first_year"]).drop("run", "position")
+    streaks = _streaks(_medal_years(medal_rows, editions, DISCIPLINE), _CONTENDER)
+    return first_per_key(streaks, _CONTENDER, [F.desc("streak_length"), "first_year"]).drop("position")
+
+
+def title_runs(medal_rows: DataFrame, editions: DataFrame, shortest: int) -> DataFrame:
+    """Every run of at least ``shortest`` games in a row at which a country won gold in the same event."""
+    event = [*DISCIPLINE, "event_name"]
+    golds = medal_rows.where((F.col("medal") == "Gold") & F.col("event_name").isNotNull())
+    runs = _streaks(_medal_years(golds, editions, event), ["country", *event])
+    return runs.where(F.col("streak_length") >= shortest).drop("medals")
 
 
 def longest_droughts(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
@@ -41,7 +37,7 @@ def longest_droughts(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
     following = F.lead("step").over(Window.partitionBy(*_CONTENDER).orderBy("step"))
     step, next_medal = F.col("step"), F.col("next_medal")
     droughts = (
-        _medal_years(medal_rows, editions)
+        _medal_years(medal_rows, editions, DISCIPLINE)
         .withColumn("next_medal", F.coalesce(following, F.size("calendar") + 1))
         .where(next_medal > step + 1)
         .select(
@@ -92,6 +88,24 @@ def programme_changes(edition_disciplines: DataFrame, editions: DataFrame) -> Da
     )
 
 
-def _medal_years(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
-    years = dated_tally(medal_rows, editions, [*_CONTENDER, "edition_year"])
-    return with_calendar(years, DISCIPLINE, "edition_year")
+def _medal_years(medal_rows: DataFrame, editions: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """One row per contest, country and year with a medal, on the calendar of the contest."""
+    years = dated_tally(medal_rows, editions, ["country", *contest, "edition_year"])
+    return with_calendar(years, contest, "edition_year")
+
+
+def _streaks(medal_years: DataFrame, contender: Sequence[str]) -> DataFrame:
+    # Along a run the step and the row number rise together, so their difference names the run.
+    run = F.col("step") - F.row_number().over(Window.partitionBy(*contender).orderBy("step"))
+    return (
+        medal_years.withColumn("run", run)
+        .groupBy(*contender, "run")
+        .agg(
+            F.count("*").alias("streak_length"),
+            F.min("edition_year").alias("first_year"),
+            F.max("edition_year").alias("last_year"),
+            F.sum("total").alias("medals"),
+            F.bool_or(F.col("step") == F.size("calendar")).alias("ongoing"),
+        )
+        .drop("run")
+    )

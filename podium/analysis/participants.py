@@ -41,6 +41,8 @@ def careers(medal_rows: DataFrame, editions: DataFrame, countries: DataFrame) ->
     # One row per athlete and year, edition or discipline; counting those rows counts distinct values.
     per_facet = scored(dated).groupingSets([[*athlete, facet] for facet in facets], *athlete, *facets)
     year = F.col("edition_year")
+    # The higher score, then the earlier year, as one number: comparing structs would make Spark sort all rows.
+    merit = F.col("weighted").cast("decimal(20, 0)") * 2**32 - year
     return (
         per_facet.agg(*sums(MEASURES))
         .groupBy(*athlete)
@@ -51,7 +53,7 @@ def careers(medal_rows: DataFrame, editions: DataFrame, countries: DataFrame) ->
             F.count("discipline_id").alias("discipline_count"),
             sum_if(year.isNotNull(), "gold").alias("gold"),
             sum_if(year.isNotNull(), "total").alias("total"),
-            F.min_by(year, F.when(year.isNotNull(), F.struct(-F.col("weighted"), year))).alias("peak_year"),
+            F.max_by(year, merit).alias("peak_year"),
         )
     )
 

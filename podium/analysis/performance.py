@@ -1,6 +1,7 @@
 """How one country has done: by games, by discipline and by event.
 
-Ranks and available medals always cover all countries; the chosen one is picked out last.
+Ranks and available medals always cover all countries; the chosen one is picked out last. ``scope`` names
+the columns, such as ``site``, that divide the input into independent data sets.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from podium.analysis.standings import MEASURES, RANKS, standings
 from podium.analysis.tally import dated_tally, scored, tally
 from podium.functions.measures import direction, share_within, sum_if
-from podium.functions.medals import GAMES
+from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.calendar import with_calendar
 from podium.operators.joins import union_all
 from podium.operators.ordered_groups import rank_overall
 
-DISCIPLINE = ("season", "discipline_id")
+SHARES = tuple(f"{measure}_perc" for measure in MEASURES)
 
 
 def finishes(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -26,52 +27,49 @@ def finishes(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> Data
     return standings(counts, scope).withColumn("winner", winner).where(_is(country)).orderBy(*scope, *GAMES)
 
 
-def games_shares(counts: DataFrame, country: str) -> DataFrame:
+def games_shares(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's share of all medals at each games with its ranks, its most dominant games first."""
-    columns = []
-    for measure, rank in zip(MEASURES, RANKS):
-        columns += [_if_games_known(share_within(GAMES, measure)).alias(f"{measure}_perc"), rank]
-    shares = standings(counts).select(*GAMES, "country", *columns)
-    return shares.where(_is(country)).orderBy(F.desc("weighted_perc"), *GAMES)
+    games, columns = [*scope, *GAMES], []
+    for measure, share, rank in zip(MEASURES, SHARES, RANKS):
+        columns += [_if_games_known(share_within(games, measure)).alias(share), rank]
+    shares = standings(counts, scope).select(*games, "country", *columns)
+    return shares.where(_is(country)).orderBy(*scope, F.desc("weighted_perc"), *GAMES)
 
 
-def best_disciplines(counts: DataFrame, country: str) -> DataFrame:
+def best_disciplines(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's medals per discipline, the richest first. The counts carry the discipline's name."""
-    discipline = [*DISCIPLINE, "discipline"]
+    discipline = [*scope, *DISCIPLINE, "discipline"]
     won = tally(counts.where(_is(country)), discipline)
-    return won.select(*discipline, *MEASURES).orderBy(F.desc("total"), *DISCIPLINE)
+    return won.select(*discipline, *MEASURES).orderBy(*scope, F.desc("total"), *DISCIPLINE)
 
 
-def discipline_shares(counts: DataFrame, country: str) -> DataFrame:
+def discipline_shares(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's share of each discipline's medals, 0 where it never won, the largest first."""
-    shares = [F.try_divide(sum_if(_is(country), name), F.sum(name)).alias(f"{name}_perc") for name in MEASURES]
+    shares = [F.try_divide(sum_if(_is(country), name), F.sum(name)) for name in MEASURES]
     return (
         scored(counts.where(F.col("season").isNotNull()))
-        .groupBy(*DISCIPLINE, "discipline")
-        .agg(*shares)
-        .orderBy(F.desc("total_perc"), *DISCIPLINE)
+        .groupBy(*scope, *DISCIPLINE, "discipline")
+        .agg(*(share.alias(name) for share, name in zip(shares, SHARES)))
+        .orderBy(*scope, F.desc("total_perc"), *DISCIPLINE)
     )
 
 
-def report(medal_table: DataFrame, country: str) -> DataFrame:
+def report(medal_table: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The four answers above in one table, each numbered in its own order."""
     parts = {
-        "standings_winner": (finishes(medal_table, country), list(GAMES)),
-        "share_of_edition": (games_shares(medal_table, country), [F.desc("weighted_perc"), *GAMES]),
-        "best_disciplines": (best_disciplines(medal_table, country), [F.desc("total"), *DISCIPLINE]),
-        "share_of_discipline": (discipline_shares(medal_table, country), [F.desc("total_perc"), *DISCIPLINE]),
+        "standings_winner": (finishes, list(GAMES)),
+        "share_of_edition": (games_shares, [F.desc("weighted_perc"), *GAMES]),
+        "best_disciplines": (best_disciplines, [F.desc("total"), *DISCIPLINE]),
+        "share_of_discipline": (discipline_shares, [F.desc("total_perc"), *DISCIPLINE]),
     }
-    lines = union_all(rows.withColumn("report", F.lit(name)) for name, (rows, _) in parts.items())
-    line_no = F.coalesce(
-        *(
-            F.when(F.col("report") == name, F.row_number().over(Window.partitionBy("report").orderBy(*order)))
-            for name, (_, order) in parts.items()
-        )
-    )
-    shares = [f"{measure}_perc" for measure in MEASURES]
-    return lines.select(
-        "report", line_no.alias("line_no"), *GAMES, "discipline_id", "discipline", *MEASURES, *RANKS, *shares, "winner"
-    ).orderBy("report", "line_no")
+    lines, numbers = [], []
+    for name, (answer, order) in parts.items():
+        lines.append(answer(medal_table, country, scope).withColumn("report", F.lit(name)))
+        number = F.row_number().over(Window.partitionBy(*scope, "report").orderBy(*order))
+        numbers.append(F.when(F.col("report") == name, number))
+    values = [*GAMES, "discipline_id", "discipline", *MEASURES, *RANKS, *SHARES, "winner"]
+    numbered = union_all(lines).select(*scope, "report", F.coalesce(*numbers).alias("line_no"), *values)
+    return numbered.orderBy(*scope, "report", "line_no")
 
 
 def event_shares(medal_rows: DataFrame, editions: DataFrame, country: str) -> DataFrame:

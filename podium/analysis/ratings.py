@@ -10,9 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.analysis.performance import DISCIPLINE
 from podium.analysis.rivalries import PAIR, event_awards, meetings, podium_finishes
-from podium.functions.medals import GAMES
+from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.joins import union_all
 
 DAMPING = 0.85

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.medals import EVENT, finish, is_award
 from podium.operators.similarity import nearest_neighbours
+from podium.sources.scratch import materialize
 
 PAIR = ("country_a", "country_b")
 
@@ -19,9 +20,15 @@ def event_awards(medal_rows: DataFrame) -> DataFrame:
 
 
 def sweeps(medal_rows: DataFrame) -> DataFrame:
-    """The events whose medals all went to one country. A row that was scraped twice counts once."""
+    """The events whose medals all went to one country. A row that was scraped twice counts once.
+
+    A first pass over numbers alone rules out most events, so that only the names of the others are sorted.
+    """
+    won, country = event_awards(medal_rows), F.xxhash64("country")
+    may_be_swept = (F.min(country) == F.max(country)) & (F.count("*") >= _SWEEP_MEDALS)
+    candidates = materialize(won.groupBy(*EVENT).agg(may_be_swept.alias("may_be_swept")).where("may_be_swept"))
     return (
-        event_awards(medal_rows)
+        won.join(candidates, list(EVENT), "left_semi")
         .groupBy(*EVENT)
         .agg(
             F.min("event_name").alias("event_name"),

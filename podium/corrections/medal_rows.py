@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.corrections.totals import RunningTotals
-from podium.corrections.updates import UPDATE_ORDER, as_medal_rows
-from podium.operators.joins import having_keys, union_all
+from podium.corrections.updates import UPDATE_ORDER, as_medal_rows, latest
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.schemas import RAW_LAYER
 
@@ -20,36 +18,23 @@ class StoredMedalRows:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, ["result_id"])
+        self._table = KeyedTable(spark, path, _SCHEMA, ["result_id"])
 
     @classmethod
     def starting_from(cls, medal_rows: DataFrame, path: str) -> "StoredMedalRows":
         """The table at ``path``. It is filled with ``medal_rows`` only if it does not exist yet."""
         stored = cls(medal_rows.sparkSession, path)
         uncorrected = {"update_id": F.lit(None), "revised_at": F.lit(None), "annulled": F.lit(False)}
-        stored.table.replace(medal_rows.withColumns(uncorrected), batch_no=0)
+        stored._table.replace(medal_rows.withColumns(uncorrected), batch_no=0)
         return stored
 
     def read(self) -> DataFrame:
         """The medal rows, each with the ``update_id`` that stated it, if any did."""
-        return self.table.read().where(~F.col("annulled")).drop("revised_at", "annulled")
-
-    def unapplied(self, updates: DataFrame) -> DataFrame:
-        """The latest update of each event, unless it or a later one is stored already."""
-        return self.table.news_in(updates, UPDATE_ORDER)
+        return self._table.read().where(~F.col("annulled")).drop("revised_at", "annulled")
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete whole events. Only the rows of these events are written."""
-        self.table.replace(as_medal_rows(self.unapplied(updates)), self.table.next_batch)
-
-    def pass_on_to(self, totals: RunningTotals) -> None:
-        """Give ``totals`` every batch that it has not seen, which also mends a stop between the two."""
-        for batch_no in range(totals.table.next_batch, self.table.next_batch):
-            totals.add(self._difference(batch_no), batch_no)
-
-    def _difference(self, batch_no: int) -> DataFrame:
-        """The rows that a batch added, with ``sign`` 1, and those that it removed, with -1."""
-        added = self.table.written_by(batch_no)
-        removed = having_keys(self.table.read(as_of=batch_no - 1), added, ["result_id"])
-        signed = union_all([added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))])
-        return signed.where(~F.col("annulled"))
+        batch_no = self._table.next_batch
+        is_first_merge = batch_no == 1
+        news = latest(updates) if is_first_merge else self._table.news_in(updates, UPDATE_ORDER)
+        self._table.replace(as_medal_rows(news), batch_no)

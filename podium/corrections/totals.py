@@ -2,16 +2,19 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.analysis.medal_layer import BREAKDOWN, with_discipline_name
 from podium.analysis.standings import MEASURES
 from podium.analysis.tally import UNKNOWN_YEAR, scored, tally, with_games
+from podium.corrections.journal import Journal
 from podium.functions.measures import rank_within, sums
 from podium.functions.medals import COUNTS, GAMES, has_country, is_award, medal_flags
+from podium.operators.joins import union_all
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.schemas import DERIVED
+from podium.sources.scratch import materialize
 
 
 class RunningTotals(ABC):
@@ -25,6 +28,19 @@ class RunningTotals(ABC):
     def read(self) -> DataFrame:
         """The totals after the last batch."""
 
+    def catch_up(self, journal: Journal) -> None:
+        """Start from the journal's medal rows, then apply each of its batches that is not stored yet.
+
+        The totals share the journal's batch numbers, so this also mends a stop between the two.
+        """
+        if not self.table.next_batch:
+            self.add(journal.medal_rows.withColumn("sign", F.lit(1)), 0)
+        if due := range(self.table.next_batch, journal.last_batch + 1):
+            self._add_batches(journal.postings(since=due[0]), due)
+
+    def _add_batches(self, postings: DataFrame, batches: range) -> None:
+        self.add(postings, batches[-1])
+
 
 class RunningMedalTable(RunningTotals):
     """The medal table. It also counts each group's rows, because all-zero groups stay and empty ones go."""
@@ -37,19 +53,36 @@ class RunningMedalTable(RunningTotals):
         self._editions, self._disciplines = editions, disciplines
 
     def add(self, signed_rows: DataFrame, batch_no: int) -> None:
-        sign = F.col("sign")
-        counts = signed_rows.where(has_country()).select("*", *medal_flags(sign), sign.alias("medal_rows"))
-        dated = with_games(counts, self._editions, BREAKDOWN, self._MEASURES).fillna(UNKNOWN_YEAR, ["edition_year"])
-        self.table.accumulate(self._summed(dated), batch_no, self._table_rows)
+        additions = self._summed(self._counts(signed_rows))
+        self.table.accumulate(additions, batch_no, lambda counts: self._table_rows(self._summed(counts)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("medal_rows")
 
-    def _summed(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.table.key).agg(*sums(self._MEASURES))
+    def _add_batches(self, postings: DataFrame, batches: range) -> None:
+        """Store the batches one after another, but work out all their sums in one pass over the inputs."""
+        moves = self._summed(self._counts(postings, "batch_no"), "batch_no")
+        so_far = Window.partitionBy(*self.table.key).orderBy(F.asc_nulls_first("batch_no"))
+        balances = (
+            union_all([self.table.read().select(*self.table.key, *self._MEASURES), moves])
+            .withColumns({name: F.sum(name).over(so_far) for name in self._MEASURES})
+            .where(F.col("batch_no").isNotNull())
+        )
+        rows = materialize(self._table_rows(balances))
+        for batch_no in batches:
+            self.table.replace(rows.where(F.col("batch_no") == batch_no), batch_no)
+
+    def _counts(self, signed_rows: DataFrame, *keep: str) -> DataFrame:
+        sign = F.col("sign")
+        counts = signed_rows.where(has_country()).select("*", *medal_flags(sign), sign.alias("medal_rows"))
+        dated = with_games(counts, self._editions, [*BREAKDOWN, *keep], self._MEASURES)
+        return dated.fillna(UNKNOWN_YEAR, ["edition_year"])
+
+    def _summed(self, counts: DataFrame, *keep: str) -> DataFrame:
+        return counts.groupBy(*self.table.key, *keep).agg(*sums(self._MEASURES))
 
-    def _table_rows(self, counts: DataFrame) -> DataFrame:
-        return with_discipline_name(scored(self._summed(counts)), self._disciplines)
+    def _table_rows(self, totals: DataFrame) -> DataFrame:
+        return with_discipline_name(scored(totals), self._disciplines)
 
 
 class RunningStandings(RunningTotals):

@@ -1,5 +1,6 @@
 """Find out which pages extraction needs, and fetch those that are not saved yet."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,45 +19,44 @@ from podium.sources.scratch import materialize
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def needed_pages(sites: DataFrame, site_pages: DataFrame) -> DataFrame:
+def needed_pages(site_pages: DataFrame) -> DataFrame:
     """(site, page_path, page_kind) of every page that extraction would read, as far as it is known."""
     editions = materialize(_listed_editions(site_pages))
-    return union_all([_index_pages(sites), _edition_pages(editions), _discipline_pages(site_pages, editions)])
+    levels = [_index_pages(site_pages), _edition_pages(editions), _discipline_pages(site_pages, editions)]
+    return union_all(levels).select(*PAGE, "page_kind")
 
 
 def missing_pages(site_pages: DataFrame) -> DataFrame:
     """The needed pages without a good fetch. What such a page would link to cannot be known."""
-    needed = fetches.with_attempts(needed_pages(site_pages, site_pages), site_pages)
+    needed = fetches.with_attempts(needed_pages(site_pages), site_pages)
     return needed.where(~F.col("saved")).select(*PAGE, "url", "page_kind", "attempts", "last_status")
 
 
-def crawl(sites: DataFrame, store: Layer, fetch: Fetcher) -> DataFrame:
+def crawl(sites: DataFrame, store: Layer, fetch: Fetcher, pages_per_commit: int | None = None) -> DataFrame:
     """Add the pages that ``store`` lacks to its ``site_pages``; return the needed pages and their state.
 
     Index pages come first, then the editions they list, then the disciplines those link to. Every
-    answer is logged, failures too. What to fetch is decided from the log alone, so running the crawl
-    again resumes it: good pages are never requested twice and failed ones get another attempt.
+    answer is logged, failures too: after each of these levels, or after about ``pages_per_commit`` pages.
+    What to fetch is decided from the log alone, so running the crawl again resumes it: good pages are
+    never requested twice and failed ones get another attempt.
     """
     if "site_pages" not in store.names():
-        store.write("site_pages", no_rows(store.spark, store.schema("site_pages")))
+        store.append("site_pages", no_rows(store.spark, store.schema("site_pages")))
 
     def saved() -> DataFrame:
         return store.read("site_pages")
 
     def visit(pages: DataFrame) -> DataFrame:
-        pages = materialize(pages)
-        # Answers are stored before they are numbered, so a retried task does not ask the sites again.
-        answers = materialize(fetch(_unsaved(pages, saved())))
-        if not answers.isEmpty():
-            last_id = saved().agg(or_zero(F.max("fetch_id"))).scalar()
-            store.append("site_pages", answers.withColumn("fetch_id", last_id + 1 + F.monotonically_increasing_id()))
-        return pages
+        states = materialize(fetches.with_attempts(pages, saved()).select(*pages.columns, "saved"))
+        for requests in _portions(states.where(~F.col("saved")).select(*PAGE), pages_per_commit):
+            fetch_id = saved().agg(or_zero(F.max("fetch_id"))).scalar() + 1 + F.monotonically_increasing_id()
+            store.append("site_pages", fetch(requests).withColumn("fetch_id", fetch_id))
+        return states.drop("saved")
 
     indexes = visit(_index_pages(sites))
-    editions = materialize(_listed_editions(saved()).join(indexes, "site", "left_semi"))
-    visited = [indexes, visit(_edition_pages(editions))]
-    visited.append(visit(_discipline_pages(saved(), editions)))
-    report = fetches.with_attempts(union_all(visited), saved())
+    editions = visit(_edition_pages(_listed_editions(saved()).join(indexes, "site", "left_semi")))
+    disciplines = visit(_discipline_pages(saved(), editions))
+    report = fetches.with_attempts(union_all([indexes, editions, disciplines]), saved())
     return report.select(*PAGE, "url", "page_kind", "attempts", "last_status", "saved")
 
 
@@ -76,9 +76,11 @@ def archive_fetcher(archive: DataFrame) -> Fetcher:
     return fetch
 
 
-def _unsaved(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    good = site_pages.where(fetches.is_good()).select(*PAGE).distinct()
-    return pages.select(*PAGE).join(good, list(PAGE), "left_anti")
+def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    """All requests, dealt into portions of about ``size``; each portion spans all sites."""
+    total = requests.count()
+    portions = math.ceil(total / size) if size else min(total, 1)
+    return [requests.where(F.pmod(F.hash(*PAGE), F.lit(portions)) == number) for number in range(portions)]
 
 
 def _listed_editions(site_pages: DataFrame) -> DataFrame:
@@ -101,4 +103,4 @@ def _discipline_pages(site_pages: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def _of_kind(pages: DataFrame, kind: str) -> DataFrame:
-    return pages.select(*PAGE, F.lit(kind).alias("page_kind"))
+    return pages.withColumn("page_kind", F.lit(kind))

@@ -1,9 +1,12 @@
 """The fetch log: which fetch of a page counts, and what happened to the others."""
 
-from pyspark.sql import Column, DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.extraction.addresses import page_url
+from podium.functions.instants import MICROS_PER_DAY, utc_day_start
 from podium.functions.measures import or_zero, sum_if
 from podium.functions.text import digest
 from podium.operators.latest import latest_per_key
@@ -14,7 +17,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 def is_good() -> Column:
     """True for a fetch that brought a document, even an empty one."""
-    return F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull()
+    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & F.col("html").isNotNull()
 
 
 def current(site_pages: DataFrame) -> DataFrame:
@@ -39,6 +42,23 @@ def history(site_pages: DataFrame) -> DataFrame:
     )
 
 
+def daily_health(site_pages: DataFrame) -> DataFrame:
+    """Per site and UTC day, how its fetches went, and the part that was good over the seven days up to then."""
+    status = F.col("http_status")
+    week = Window.partitionBy("site").orderBy(F.unix_micros("day_start")).rangeBetween(-6 * MICROS_PER_DAY, 0)
+    return (
+        site_pages.groupBy("site", utc_day_start(F.col("fetched_at")).alias("day_start"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(is_good()).alias("good"),
+            F.count_if(status.isNull()).alias("unanswered"),
+            F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("throttled"),
+            F.count_if(status >= HTTPStatus.INTERNAL_SERVER_ERROR.value).alias("server_errors"),
+        )
+        .withColumn("week_success_rate", F.sum("good").over(week) / F.sum("fetches").over(week))
+    )
+
+
 def with_attempts(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Add to each page its ``url``, ``attempts``, ``last_status`` and whether it is ``saved``."""
     attempts = site_pages.groupBy(*PAGE).agg(

@@ -15,7 +15,6 @@ def linked_sections(site_pages: DataFrame, links: DataFrame, sections: Mapping[s
     ``links`` has one row per site and page_path; ``sections`` gives the cell fields that each heading's
     table is read for. Pages that nothing links to are never parsed.
     """
-    fields = sorted({field for needed in sections.values() for field in needed})
     # Choosing the current fetch leaves the pages sorted by address, so a merge join moves no HTML again.
     pages = fetches.current(site_pages).join(links.hint("merge"), list(fetches.PAGE))
-    return pages.select(*links.columns, F.inline(markup.section_tables(F.col("html"), set(sections), fields)))
+    return pages.select(*links.columns, F.inline(markup.section_tables(F.col("html"), sections)))

@@ -6,6 +6,7 @@ they mean is decided in Spark.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -14,7 +15,7 @@ from podium.functions.text import ASCII_SPACE
 _OPAQUE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*|\Z)" for tag in ("script", "style", "textarea"))
 _MARKUP = re.compile(
     rf"""<(?: !(?=--).*?(?:--(?=>)|\Z) | {_OPAQUE} | [!?][^>]*
-            | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)
+            | (/?[a-z][^\s/>]*+) ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+)
           )(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -36,6 +37,8 @@ _HOLDERS = {
 }
 # Any other start tag ends at most the open elements listed here.
 _IMPLIED_ENDS = {"a": ("a",), "li": ("li",), "table": ("table", "p"), **dict.fromkeys(_BLOCKS, ("p",))}
+# The page itself, which holds all elements. It has no tag, which the last entry of the list of tags stands for.
+_PAGE = -1
 
 
 class Document:
@@ -43,51 +46,71 @@ class Document:
 
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
-        self.tags = [tag and tag.lower() for tag in parts[1::3]]
+        self.tags = [tag and tag.lower() for tag in parts[1::3]] + [None]
         self._attributes = parts[2::3]
         self._texts = [unescape(text) if "&" in text else text for text in parts[3::3]]
         self._ends = [len(self.tags)] * len(self.tags)
         self.parents: dict[int, int] = {}
+        self._opened = [_PAGE]
+        self._started: dict[str, list[int]] = defaultdict(list)
         self._nest()
 
     def _nest(self) -> None:
-        tags, ends, opened = self.tags, self._ends, []
+        """Find where each element ends, in time that is linear in the number of tags."""
+        tags, opened = self.tags, self._opened
         for at, tag in enumerate(tags):
             if tag in _CHILDLESS:
                 continue
+            current = tags[opened[-1]]
             if tag[0] == "/":
-                if opened and tags[opened[-1]] == tag[1:]:
-                    ends[opened.pop()] = at
+                if current == tag[1:]:
+                    self._ends[opened.pop()] = at
                 else:
-                    self._end(opened, tag[1:], at)
-            elif holders := _HOLDERS.get(tag):
-                if (opened and tags[opened[-1]] in holders) or self._return_to(opened, holders, at):
-                    opened.append(at)
+                    self._end(tag[1:], at)
+                continue
+            if holders := _HOLDERS.get(tag):
+                if current in _CELLS:
+                    self._ends[opened.pop()] = at
+                if tags[opened[-1]] not in holders and not self._return_to(holders, at):
+                    continue
             else:
-                for unclosed in _IMPLIED_ENDS.get(tag, ()):
-                    self._end(opened, unclosed, at, implied=True)
-                self.parents[at] = opened[-1] if opened else -1
-                opened.append(at)
-
-    def _end(self, opened: list[int], tag: str, at: int, implied: bool = False) -> None:
-        """End the innermost open ``tag``. Only the end tag of a table part reaches out of a cell."""
-        walls = ("table",) if not implied and (tag == "table" or tag in _HOLDERS) else _CELL_WALLS
-        for element in reversed(opened):
-            if self.tags[element] == tag:
-                self._return_to(opened, {tag}, at)
-                self._ends[opened.pop()] = at
-                return
-            if self.tags[element] in walls:
-                return
-
-    def _return_to(self, opened: list[int], holders: set[str], at: int) -> bool:
-        """End everything inside the innermost open holder; false if there is none."""
-        if not any(self.tags[element] in holders for element in reversed(opened)):
+                for unclosed in () if current in _CELLS else _IMPLIED_ENDS.get(tag, ()):
+                    self._end_within(_CELL_WALLS, unclosed, at)
+                self.parents[at] = opened[-1]
+            opened.append(at)
+            self._started[tag].append(at)
+
+    def _end(self, tag: str, at: int) -> None:
+        """Only the end tags of table parts reach out of a cell. Rows and bodies need no start tag to be ended."""
+        walls = {"table"} if tag == "table" or tag in _HOLDERS else _CELL_WALLS
+        if not self._end_within(walls, tag, at) and tag in ("tr", "tbody"):
+            self._return_to(_HOLDERS[tag], at)
+
+    def _end_within(self, walls: set[str], tag: str, at: int) -> bool:
+        """End the innermost open ``tag``; false if there is none inside the innermost wall."""
+        element = self._innermost(tag)
+        if element == _PAGE or element < max(map(self._innermost, walls)):
             return False
-        while self.tags[opened[-1]] not in holders:
-            self._ends[opened.pop()] = at
+        self._end_from(element, at)
         return True
 
+    def _return_to(self, holders: set[str], at: int) -> bool:
+        """End everything inside the innermost open holder; false if there is none."""
+        holder = max(map(self._innermost, holders))
+        if holder != _PAGE:
+            self._end_from(holder + 1, at)
+        return holder != _PAGE
+
+    def _end_from(self, element: int, at: int) -> None:
+        while self._opened[-1] >= element:
+            self._ends[self._opened.pop()] = at
+
+    def _innermost(self, tag: str) -> int:
+        started = self._started[tag]
+        while started and self._ends[started[-1]] < len(self.tags):
+            started.pop()
+        return started[-1] if started else _PAGE
+
     def find_all(self, tag: str, inside: int | None = None) -> list[int]:
         start, end = (0, len(self.tags)) if inside is None else (inside, self._ends[inside])
         return [at for at, found in enumerate(self.tags[start:end], start) if found == tag]

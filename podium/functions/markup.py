@@ -6,7 +6,7 @@ name the cell fields they need and pay for no others.
 """
 
 from bisect import bisect
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,12 +47,16 @@ def tables(html: Column, fields: Sequence[str]) -> Column:
     return _per_page(read, f"struct<table_no: int, section: string, rows: {_rows_type(fields)}>")(html)
 
 
-def section_tables(html: Column, wanted: Collection[str], fields: Sequence[str]) -> Column:
-    """(section, rows) of the first table that follows each wanted h2 as its sibling."""
+def section_tables(html: Column, wanted: Mapping[str, Sequence[str]]) -> Column:
+    """(section, rows) of the first table that follows each wanted h2 as its sibling.
+
+    ``wanted`` gives the cell fields to read under each heading; the fields of the others are null there.
+    """
+    fields = sorted({field for needed in wanted.values() for field in needed})
 
     def read(page: Document) -> list[tuple]:
         return [
-            (section, _read_rows(page, table, fields))
+            (section, _read_rows(page, table, wanted[section]))
             for section, table in _sibling_tables(page).items()
             if section in wanted and table is not None
         ]
@@ -114,9 +118,9 @@ def _rows_type(fields: Sequence[str]) -> str:
     return f"array<array<struct<{cell}>>>"
 
 
-def _read_rows(page: Document, table: int, fields: Sequence[str]) -> list[list[tuple]]:
-    readers = [CELL_FIELDS[name][1] for name in fields]
-    return [[tuple([read(page, cell) for read in readers]) for cell in row] for row in page.rows(table)]
+def _read_rows(page: Document, table: int, fields: Sequence[str]) -> list[list[dict]]:
+    readers = [(name, CELL_FIELDS[name][1]) for name in fields]
+    return [[{name: read(page, cell) for name, read in readers} for cell in row] for row in page.rows(table)]
 
 
 def _sibling_tables(page: Document) -> dict[str, int | None]:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 MEDALS = ("Gold", "Silver", "Bronze")
 COUNTS = ("gold", "silver", "bronze")
 
-# The columns that identify one event at one edition, and those that identify one games.
+# The columns that identify one event at one edition, one games, and one discipline through the years.
 EVENT = ("edition_id", "discipline_id", "result_id")
 GAMES = ("edition_year", "season")
+DISCIPLINE = ("season", "discipline_id")
 
 
 class Weights(NamedTuple):

@@ -1,8 +1,9 @@
 """String expressions. None of them raises on malformed text: what cannot be read is null."""
 
-import unicodedata
+from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of several columns. Spark's own skips nulls, so each column also tells whether it is one."""
+    return F.xxhash64(F.lit(0), *(part for name in columns for part in (F.isnull(name), F.col(name))))
+
+
 def folded(name: Column) -> Column:
     """A name without its differences of case, accents, Unicode form and spacing."""
     unaccented = F.regexp_replace(F.arrow_udf(_decompose, "string")(name), r"\p{M}", "")
@@ -61,4 +67,4 @@ def folded(name: Column) -> Column:
 
 
 def _decompose(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unicodedata.normalize("NFD", text) for text in texts.to_pylist()], pa.string())
+    return pc.utf8_normalize(texts, "NFD")

@@ -6,12 +6,13 @@ few different records, so the logistic regression is fitted to those, weighted b
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.analysis.participants import without_teams
 from podium.analysis.tally import dated_tally
 from podium.functions.medals import GAMES
+from podium.operators.calendar import with_calendar
 from podium.operators.joins import join_back
 from podium.sources.scratch import materialize
 
@@ -27,9 +28,9 @@ def predict(medal_rows: DataFrame, editions: DataFrame, countries: DataFrame) ->
 
     The last games are held out: the model learns only from outcomes before them.
     """
-    records = materialize(_records(dated_tally(without_teams(medal_rows, countries), editions, [*_ATHLETE, "edition_year"])))
-    is_tested = F.col("games_left") == 1
-    cells = records.groupBy(*TRAIT_CEILINGS, is_tested.alias("is_tested"), "won_again").count()
+    records = _records(dated_tally(without_teams(medal_rows, countries), editions, [*_ATHLETE, "edition_year"]))
+    is_held_out, is_tested = F.col("games_left") == 0, F.col("games_left") == 1
+    cells = records.where(~is_held_out).groupBy(*TRAIT_CEILINGS, is_tested.alias("is_tested"), "won_again").count()
     chances = join_back(records.where(is_tested), _probabilities(materialize(cells)), list(TRAIT_CEILINGS))
     return chances.select(*_ATHLETE, "edition_year", "won_again", "probability")
 
@@ -41,7 +42,7 @@ def quality(predictions: DataFrame) -> DataFrame:
     )
     won, lost = F.col("won"), F.col("lost")
     outranked = F.sum(lost).over(Window.partitionBy("season").orderBy("probability")) - lost / 2
-    athletes = F.sum(won + lost)
+    athletes, pairs = F.sum(won + lost), F.sum(won) * F.sum(lost.cast("double"))
     return (
         levels.withColumn("outranked", outranked)
         .groupBy("season")
@@ -49,31 +50,42 @@ def quality(predictions: DataFrame) -> DataFrame:
             athletes.alias("athletes"),
             (F.sum(won) / athletes).alias("repeat_rate"),
             (F.sum((won + lost) * F.col("probability")) / athletes).alias("mean_probability"),
-            F.try_divide(F.sum(won * F.col("outranked")), F.sum(won) * F.sum(lost.cast("double"))).alias("area_under_roc"),
+            F.try_divide(F.sum(won * F.col("outranked")), pairs).alias("area_under_roc"),
         )
     )
 
 
 def _records(wins: DataFrame) -> DataFrame:
     """One row per athlete and games with a medal: what was known then, and whether they ``won_again``."""
-    wins = materialize(wins.select(*_ATHLETE, "edition_year", "gold", "total"))
-    games_left = F.row_number().over(Window.partitionBy("season").orderBy(F.desc("edition_year"))) - 1
-    calendar = wins.select(*GAMES).distinct().withColumn("games_left", games_left)
-    career = Window.partitionBy(*_ATHLETE).orderBy("edition_year")
-    left = F.col("games_left")
-    traits = {
-        "extra_medals": F.col("total") - 1,
-        "golds": F.col("gold"),
-        "earlier_games": F.row_number().over(career) - 1,
-        "games_since_debut": F.first(left).over(career) - left,
-        "won_last_time": F.lag(left).over(career).eqNullSafe(left + 1).cast("int"),
-    }
-    return wins.join(materialize(calendar), list(GAMES)).select(
-        *_ATHLETE,
-        "edition_year",
-        left,
-        F.lead(left).over(career).eqNullSafe(left - 1).alias("won_again"),
-        *(F.least(traits[name], F.lit(ceiling)).alias(name) for name, ceiling in TRAIT_CEILINGS.items()),
+    career, year = Window.partitionBy(*_ATHLETE).orderBy("edition_year"), F.col("edition_year")
+    careers = materialize(
+        wins.select(
+            *_ATHLETE,
+            year,
+            (F.col("total") - 1).alias("extra_medals"),
+            F.col("gold").alias("golds"),
+            (F.row_number().over(career) - 1).alias("earlier_games"),
+            F.first(year).over(career).alias("debut_year"),
+            F.lag(year).over(career).alias("previous_win"),
+            F.lead(year).over(career).alias("next_win"),
+        )
+    )
+    games = materialize(with_calendar(careers.select(*GAMES).distinct(), ["season"], "edition_year"))
+
+    def games_since(other_year: str) -> Column:
+        return F.col("step") - F.array_position("calendar", F.col(other_year))
+
+    return (
+        careers.join(games, list(GAMES))
+        .withColumns(
+            {
+                "games_left": F.size("calendar") - F.col("step"),
+                "won_again": games_since("next_win").eqNullSafe(-1),
+                "games_since_debut": games_since("debut_year"),
+                "won_last_time": games_since("previous_win").eqNullSafe(1).cast("int"),
+            }
+        )
+        .withColumns({name: F.least(name, F.lit(ceiling)) for name, ceiling in TRAIT_CEILINGS.items()})
     )
 
 
@@ -81,7 +93,8 @@ def _probabilities(cells: DataFrame) -> DataFrame:
     """The probability for each record that occurs among the tested athletes."""
     signs = [F.col(name) > level for name, ceiling in TRAIT_CEILINGS.items() for level in range(ceiling)]
     features = array_to_vector(F.array(*signs).cast("array<double>")).alias("features")
-    training = cells.where(~F.col("is_tested")).select(features, F.col("won_again").cast("double").alias("label"), "count")
+    label = F.col("won_again").cast("double").alias("label")
+    training = cells.where(~F.col("is_tested")).select(features, label, "count")
     tested = cells.where("is_tested").select(*TRAIT_CEILINGS).distinct()
     if training.isEmpty():
         return tested.withColumn("probability", F.lit(0.5))

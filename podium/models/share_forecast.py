@@ -8,10 +8,9 @@ a fit of its own that has seen earlier years only, all in one pass.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.analysis.performance import DISCIPLINE
 from podium.analysis.tally import dated_tally
 from podium.functions.measures import or_zero, share_within
-from podium.functions.medals import GAMES
+from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.calendar import fill_later_years
 from podium.sources.scratch import materialize
 

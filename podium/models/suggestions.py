@@ -21,7 +21,8 @@ def suggest(medal_rows: DataFrame, disciplines: DataFrame, limit: int, neighbour
     # Square roots keep one huge discipline from deciding alone which countries are alike.
     strengths = won.withColumn("strength", F.sqrt("medals"))
     peers = nearest_neighbours(strengths, "country", ["discipline_id"], "strength", neighbours)
-    mixes = won.select(F.col("country").alias("neighbour"), "discipline_id", share_within(["country"], "medals").alias("mix"))
+    mix = share_within(["country"], "medals").alias("mix")
+    mixes = won.select(F.col("country").alias("neighbour"), "discipline_id", mix)
     contested = disciplines.where(~F.col("on_programme").eqNullSafe(False)).select("discipline_id", "discipline")
     candidates = (
         peers.withColumn("weight", share_within(["country"], "similarity"))
@@ -35,6 +36,6 @@ def suggest(medal_rows: DataFrame, disciplines: DataFrame, limit: int, neighbour
         )
         .join(contested, "discipline_id")
     )
-    return first_per_key(candidates, ["country"], [F.desc("score"), "discipline_id"], limit).select(
-        "country", F.col("position").alias("suggestion_no"), "discipline_id", "discipline", "score", "supporters", "example"
-    )
+    best = first_per_key(candidates, ["country"], [F.desc("score"), "discipline_id"], limit)
+    suggestion_no = F.col("position").alias("suggestion_no")
+    return best.select("country", suggestion_no, "discipline_id", "discipline", "score", "supporters", "example")

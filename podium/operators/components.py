@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import union_all
 from podium.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``links`` (node, other), both bigint.
 
-    Each pass merges every node into the neighbour with the least hash, itself included. The hash
-    changes from pass to pass, so even a long chain shrinks by a constant factor each time and the
-    number of passes grows with the logarithm of a component's size. A component is named after one
-    of its nodes.
+    Each pass merges every node into its least neighbour, itself included. The first pass compares the
+    nodes as they are, which settles all stars around a least node at once. Later passes compare a hash
+    that changes every time, so even a long chain shrinks by a constant factor per pass and their number
+    grows with the logarithm of a component's size. A component is named after one of its nodes.
     """
     merges = []
-    links = materialize(_both_ways(links))
+    links = materialize(links.select("node", "other").distinct())
     while not links.isEmpty():
         merges.append(materialize(_merge_targets(links, salt=len(merges))))
-        links = materialize(_contracted(links, merges[-1]))
+        links = materialize(_remaining_links(links, merges[-1]))
     if not merges:
         return links.select("node", F.col("node").alias("component"))
 
@@ -32,20 +31,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return union_all([links.select("node", "other"), links.select("other", "node").toDF("node", "other")]).distinct()
-
-
 def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    choices = links.select("node", F.explode(F.array("node", "other")).alias("choice"))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(salt))).alias("component"))
+    ends = F.array("node", "other")
+    choices = links.select(ends.alias("ends"), F.explode(ends).alias("node")).withColumn("choice", F.explode("ends"))
+    order = F.xxhash64("choice", F.lit(salt)) if salt else F.col("choice")
+    return choices.groupBy("node").agg(F.min_by("choice", order).alias("component"))
 
 
-def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _remaining_links(links: DataFrame, merges: DataFrame) -> DataFrame:
+    ends = ("component", "other_component")
     return (
         links.join(merges, "node")
         .join(merges.toDF("other", "other_component"), "other")
-        .where(F.col("component") != F.col("other_component"))
-        .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+        .where(F.col("node") != F.col("other"))
         .distinct()
     )

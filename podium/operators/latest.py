@@ -19,3 +19,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``version`` columns."""
     return first_per_key(rows, key, [F.desc(name) for name in version]).drop("position")
+
+
+def newer_than(rows: DataFrame, known: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows whose ``version`` columns are greater than those of all ``known`` rows of their key."""
+    greatest = known.groupBy(*key).agg(F.max(F.struct(*version)).alias("known_version"))
+    is_newer = F.col("known_version").isNull() | (F.struct(*version) > F.col("known_version"))
+    return rows.join(greatest, list(key), "left").where(is_newer).drop("known_version")

@@ -11,51 +11,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import join_back
 from podium.sources.scratch import materialize
 
+# The parts into which a text is divided to narrow down where an edit can be.
+_PARTS = 3
+
 
 def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Links (node, other) that connect the same nodes as 'within one edit and in the same block' does.
 
-    ``texts`` has the ``block`` columns, a ``text`` and a unique bigint ``node``.
+    ``texts`` has the ``block`` columns, a ``text`` and a unique bigint ``node``, and is read twice.
     """
-    cuts = materialize(_cuts(_shared_halves(texts, block), block))
-    least = cuts.groupBy("cut", "check").agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
-    shared = least.where(F.col("other") < F.col("greatest"))
-    return join_back(cuts, shared, ["cut", "check"]).where(F.col("node") != F.col("other")).select("node", "other")
-
-
-def _shared_halves(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The ranges of positions at which a text is worth cutting.
-
-    An edit leaves either the front or the back half of the longer text as it is. So a text is cut in
-    one half only if another text has the same other half, which spares most of the cuts.
+    parts = _parts(texts, block)
+    # Where no text drops a character only equal ones meet. Unless they are empty, they also meet elsewhere.
+    matters = F.bool_or((F.col("dropped") == 1) | (F.col("text") == ""))
+    rests = parts.groupBy("rest").agg(((F.count("*") > 1) & matters).alias("is_shared"))
+    shared_rests = materialize(rests.where("is_shared").select("rest"))
+    cuts = _cuts(materialize(parts.join(shared_rests, "rest", "left_semi")), block)
+    least = cuts.groupBy("rest", "cut").agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
+    shared_cuts = materialize(least.where(F.col("other") < F.col("greatest")).drop("greatest"))
+    return cuts.join(shared_cuts, ["rest", "cut"]).where(F.col("node") != F.col("other")).select("node", "other")
+
+
+def _parts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """One row per text and range of cuts, with a hash of the ``rest`` of the text.
+
+    An edit falls into one part of the longer text and leaves the rest as it is. So a text need only be cut
+    in a part if another text has the same rest, which spares nearly all cuts.
     """
     longer_length = F.length("text") + 1 - F.col("dropped")
-    middle = F.floor(longer_length / 2).cast("int")
-    in_front = F.col("cut_in_front")
-    other_half = F.when(in_front, F.right("text", longer_length - middle)).otherwise(F.left("text", middle))
-    halves = (
-        texts.withColumn("dropped", F.explode(F.lit([0, 1])))
-        .withColumn("cut_in_front", F.explode(F.lit([True, False])))
-        .withColumns(
-            {
-                "half": F.xxhash64(*block, longer_length, in_front, other_half),
-                "first_cut": F.when(in_front, 0).otherwise(middle),
-                "last_cut": F.when(in_front, middle).otherwise(longer_length) - 1,
-            }
-        )
-        .where(F.col("first_cut") <= F.col("last_cut"))
+    part = F.col("part")
+    bounds = {"start": longer_length * part / _PARTS, "end": longer_length * (part + 1) / _PARTS}
+    rest = F.xxhash64(*block, "end", F.left("text", "start"), F.right("text", longer_length - F.col("end")))
+    return (
+        texts.select(*block, "node", "text", F.explode(F.lit([0, 1])).alias("dropped"))
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        .withColumns({name: bound.cast("int") for name, bound in bounds.items()})
+        .where(F.col("start") < F.col("end"))
+        .withColumn("rest", rest)
     )
-    shared = halves.groupBy("half").agg(F.count("*").alias("texts"), F.max("dropped").alias("dropped"))
-    return join_back(halves, shared.where("texts > 1 AND dropped = 1").select("half"), ["half"], "left_semi")
 
 
-def _cuts(halves: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each cut as two independent 64-bit hashes, so that long texts shuffle no more than short ones."""
+def _cuts(parts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each cut as two 64-bit hashes, so that long texts shuffle no more than short ones."""
     at = F.col("at")
     front, back = F.left("text", at), F.substr("text", at + F.col("dropped") + 1)
-    return halves.withColumn("at", F.explode(F.sequence("first_cut", "last_cut"))).select(
-        "node", F.xxhash64(*block, front, back).alias("cut"), F.xxhash64(at, back, front, *block).alias("check")
+    return parts.withColumn("at", F.explode(F.sequence("start", F.col("end") - 1))).select(
+        "node", "rest", F.xxhash64(at, back, front, *block).alias("cut")
     )

@@ -1,6 +1,6 @@
 """Describe the columns of several datasets in one job."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +8,41 @@ from pyspark.sql import functions as F
 from podium.functions.measures import sum_if
 from podium.operators.joins import union_all
 
+_WHOLE_NUMBERS = {"boolean", "tinyint", "smallint", "int", "bigint"}
+_COUNTS = ("row_count", "null_count", "distinct_count")
+
 
 def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per dataset and column, with its exact numbers of rows, nulls and distinct values."""
-    column = ["dataset", "column_name", "column_no"]
-    values = union_all(_values(name, rows) for name, rows in datasets.items())
-    return (
-        values.groupBy(*column, "value")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*column)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            sum_if(F.col("value").isNull(), "rows").alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
+    columns_by_type = {}
+    for dataset, rows in datasets.items():
+        for name, data_type in rows.dtypes:
+            common_type = "bigint" if data_type in _WHOLE_NUMBERS else "string"
+            columns_by_type.setdefault(common_type, {}).setdefault(dataset, []).append(name)
+    return union_all(_profile(datasets, columns, data_type) for data_type, columns in columns_by_type.items())
 
 
-def _values(dataset: str, rows: DataFrame) -> DataFrame:
-    # A row of nulls that counts for nothing keeps the columns of an empty dataset in the profile.
-    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    as_text = F.array(*(F.col(name).cast("string") for name in rows.columns))
+def _profile(datasets: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], data_type: str) -> DataFrame:
+    """Stack the columns into one and count its values. Until the end a column goes by a small number."""
+    stacked, labels = [], []
+    for dataset, names in columns.items():
+        rows = datasets[dataset]
+        values = F.posexplode(F.array(*(F.col(name).cast(data_type) for name in names))).alias("index", "value")
+        stacked.append(rows.select(values).select((F.col("index") + len(labels)).alias("id"), "value"))
+        labels += [(dataset, name, rows.columns.index(name) + 1) for name in names]
+    counts = (
+        union_all(stacked)
+        .groupBy("id", "value")
+        .count()
+        .select("id", "count", F.col("value").isNull().alias("is_null"))
+    )
+    # A row that counts for nothing keeps the columns of an empty dataset in the profile.
+    blanks = counts.sparkSession.range(len(labels), numPartitions=1).withColumn("count", F.lit(0))
+    label = [F.lit(list(part))[F.col("id").cast("int")] for part in zip(*labels)]
     return (
-        union_all([rows.withColumn("rows", F.lit(1)), blank])
-        .select("rows", F.posexplode(as_text).alias("index", "value"))
-        .select(
-            F.lit(dataset).alias("dataset"),
-            F.lit(rows.columns)[F.col("index")].alias("column_name"),
-            (F.col("index") + 1).alias("column_no"),
-            "value",
-            "rows",
-        )
+        union_all([counts, blanks])
+        .groupBy("id")
+        .agg(*label, F.sum("count"), sum_if(F.col("is_null"), "count"), F.count_if(~F.col("is_null")))
+        .drop("id")
+        .toDF("dataset", "column_name", "column_no", *_COUNTS)
     )

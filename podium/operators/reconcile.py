@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import join_back, union_all
+from podium.functions.measures import sums
+from podium.operators.joins import union_all
+from podium.sources.scratch import materialize
 
 
 def compare_counts(detail: DataFrame, claims: DataFrame, key: Sequence[str], claim: str) -> DataFrame:
@@ -21,21 +23,32 @@ def compare_counts(detail: DataFrame, claims: DataFrame, key: Sequence[str], cla
     return calculated.join(published, list(key), "full")
 
 
-def differing_measures(
-    calculated: DataFrame, published: DataFrame, key: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """The pairs and lone rows of the two sides in which any measure differs.
+def differing_measures(detail: DataFrame, claims: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each claim that differs from its key's summed ``detail``, and each such sum that nobody claims.
 
-    ``calculated`` has one row per key and its measures come back as ``<measure>_calc``. Each published
-    row is compared on its own. A missing side or null number is 0, and a key with a null matches nothing.
+    The sums come back as ``<measure>_calc``. A missing side or null number is 0, and a key with a null
+    matches nothing.
+
+    This is a full outer join, but Spark cannot split a hot key of one. So the two sides are appended and
+    aggregated together, which settles every key with at most one claim in a single shuffle. Only the claims
+    of repeated keys are then joined to their sums.
     """
-    calculated_names = [f"{name}_calc" for name in measures]
-    calculated = calculated.select(*key, *measures).toDF(*key, *calculated_names)
-    # Spark cannot split a hot key of a full outer join, but it can split these two halves of one.
-    paired = join_back(published.select(*key, *measures), calculated, key, "left")
-    unpublished = calculated.join(published.select(*key).distinct(), list(key), "left_anti")
-    sides = union_all([paired, unpublished]).fillna(0, [*calculated_names, *measures])
-    return sides.where(any_differs(measures)).select(*key, *calculated_names, *measures)
+    calculated = [f"{name}_calc" for name in measures]
+    numbers = [*calculated, *measures]
+    has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in key))
+    is_repeated = F.col("claims") > 1
+
+    detail, claims = detail.select(*key, *measures).toDF(*key, *calculated), claims.select(*key, *measures)
+    unsettled = materialize(
+        union_all([detail, claims.where(has_key).withColumn("claim", F.lit(1))])
+        .groupBy(*key)
+        .agg(*sums(calculated), *(F.max(name).alias(name) for name in measures), F.count("claim").alias("claims"))
+        .fillna(0, numbers)
+        .where(is_repeated | any_differs(measures))
+    )
+    one_by_one = claims.join(unsettled.where(is_repeated).drop(*measures), list(key), "left")
+    compared = union_all([unsettled.where(~is_repeated), one_by_one.where(is_repeated | ~has_key)])
+    return compared.fillna(0, numbers).where(any_differs(measures)).select(*key, *numbers)
 
 
 def any_differs(measures: Sequence[str]) -> Column:

@@ -7,12 +7,15 @@ from podium.extraction import addresses, crawl, discipline_pages, edition_pages,
 from podium.extraction.raw_layer import raw_datasets
 from podium.operators.joins import union_all
 from podium.operators.latest import first_per_key
-from podium.sources.layer import Layer, read_pages
+from podium.sources.layer import Layer, layer_for_copy, read_pages
 from podium.sources.schemas import RAW_LAYER
 from podium.sources.scratch import materialize, output_folder
 from podium.sources.web import HttpFetcher
 from podium.validation.integrity import LOOKUP_KEYS
 
+# A stopped crawl has to ask the sites again for about this many pages at most.
+_LIVE_PAGES_PER_COMMIT = 250_000
+
 
 def acquire_raw_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract and store all eight raw datasets, replacing earlier ones; return their row counts per site."""
@@ -83,9 +86,16 @@ def crawl_result_sites(
     folder twice to complete a log in place. Otherwise that log answers in their stead, which copies just
     the needed pages and shows what a crawl would get, without a single request.
     """
-    known = read_pages(spark, data_dir)
-    fetch = HttpFetcher() if live else crawl.archive_fetcher(known)
-    return crawl.crawl(known, Layer(spark, output_folder(spark, output_dir)), fetch)
+    known, store = read_pages(spark, data_dir), Layer(spark, output_folder(spark, output_dir))
+    if live:
+        return crawl.crawl(known, store, HttpFetcher(), _LIVE_PAGES_PER_COMMIT)
+    return crawl.crawl(known, store, crawl.archive_fetcher(known))
+
+
+def crawl_new_site(spark: SparkSession, data_dir: str, site: str) -> DataFrame:
+    """Fetch the site with this base address over HTTP into the fetch log in ``data_dir``, which may be new."""
+    sites = spark.range(1).select(F.lit(site.rstrip("/")).alias("site"))
+    return crawl.crawl(sites, Layer(spark, data_dir), HttpFetcher(), _LIVE_PAGES_PER_COMMIT)
 
 
 def export_site(spark: SparkSession, data_dir: str, output_dir: str, site: str) -> DataFrame:
@@ -99,7 +109,7 @@ def export_site(spark: SparkSession, data_dir: str, output_dir: str, site: str)
     for name, key in LOOKUP_KEYS.items():
         rows = datasets[name].dropna(subset=[key])
         datasets[name] = first_per_key(rows, [key], [F.asc_nulls_last(column) for column in rows.columns])
-    exported = Layer.create(spark, output_dir)
+    exported = layer_for_copy(spark, data_dir, output_dir)
     exported.write_all(datasets)
     return exported.read("editions")
 

@@ -1,8 +1,10 @@
 """Batch jobs that apply corrections or explain their effect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.corrections import updates
+from podium.corrections.journal import Journal
 from podium.corrections.medal_rows import StoredMedalRows
 from podium.corrections.totals import RunningMedalTable
 from podium.functions.instants import utc_month
@@ -30,15 +32,10 @@ def refresh_medal_table(spark: SparkSession, data_dir: str, output_dir: str | No
     superseded already are passed over, so a rerun costs little.
     """
     path = f"{output_folder(spark, output_dir)}/refreshed_medal_table"
-    stored = StoredMedalRows.starting_from(medal_rows(spark, data_dir), f"{path}/medal_rows")
+    journal = Journal(medal_rows(spark, data_dir), f"{path}/journal")
+    journal.record_backlog(read_table(spark, data_dir, "result_updates"), utc_month(F.col("received_at")))
     table = RunningMedalTable(f"{path}/medal_table", *read_tables(spark, data_dir, "editions", "disciplines"))
-    stored.pass_on_to(table)
-
-    received = read_table(spark, data_dir, "result_updates")
-    month = utc_month(received["received_at"])
-    for (due,) in sorted(stored.unapplied(received).select(month).distinct().collect()):
-        stored.merge(received.where(month == due))
-        stored.pass_on_to(table)
+    table.catch_up(journal)
     return table.read()
 
 

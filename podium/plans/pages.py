@@ -11,6 +11,11 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.history(read_pages(spark, data_dir))
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site answered the crawl day by day, to notice one that is down or wants fewer requests."""
+    return fetches.daily_health(read_pages(spark, data_dir))
+
+
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every table, with its section, link, image and icon."""
     return content.table_cells(read_pages(spark, data_dir))

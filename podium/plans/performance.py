@@ -17,7 +17,14 @@ def country_performance_report(
     counts = games_counts(*medals_and_editions(spark, data_dir), medal_layer.BREAKDOWN)
     medal_table = medal_layer.medal_table(counts, read_table(spark, data_dir, "disciplines"))
     output = Layer.create(spark, output_folder(spark, output_dir))
-    return performance.report(output.write("medal_table", medal_table), country)
+    output.write("medal_table", medal_table)
+    return analyse_medal_layer(spark, output.root, country)
+
+
+def analyse_medal_layer(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The country's performance report from a medal table that is stored already; per site if there are several."""
+    layer = Layer.open(spark, data_dir)
+    return performance.report(layer.read("medal_table"), country, layer.scope)
 
 
 def standings_winner(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:

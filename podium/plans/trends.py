@@ -12,6 +12,11 @@ def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.longest_streaks(*medals_and_editions(spark, data_dir))
 
 
+def title_runs(spark: SparkSession, data_dir: str, shortest: int = 2) -> DataFrame:
+    """Defended titles: the runs of consecutive games at which one country won gold in the same event."""
+    return history.title_runs(*medals_and_editions(spark, data_dir), shortest)
+
+
 def longest_drought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's longest run of games without a medal in a discipline in which it had won before."""
     return history.longest_droughts(*medals_and_editions(spark, data_dir))

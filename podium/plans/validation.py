@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from podium.operators.joins import union_all
 from podium.operators.profile import column_profile
-from podium.sources.layer import Layer, read_table, read_tables
+from podium.sources.layer import Layer, layer_for_copy, read_table, read_tables
 from podium.sources.schemas import RAW_LAYER
 from podium.sources.scratch import output_folder
-from podium.validation import integrity, sampling, totals
+from podium.validation import integrity, repairs, sampling, totals
 
 
 def validate_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,11 @@ def check_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.medal_mismatches(*read_tables(spark, data_dir, "edition_event_medals", "edition_medal_summary"))
 
 
+def explain_medal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each finding of ``check_medal_totals``, so that only the unexplained need a person."""
+    return totals.explained_mismatches(*read_tables(spark, data_dir, "edition_event_medals", "edition_medal_summary"))
+
+
 def check_discipline_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries whose medal rows in a discipline do not add up to the table on its page."""
     tables = read_tables(spark, data_dir, "edition_event_medals", "edition_discipline_medal_summary")
@@ -68,11 +73,21 @@ def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_medal_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the medal rows as accepted or rejected, in one pass; return the rejected ones with their reason."""
+    """Store the medal rows as accepted or rejected, replacing earlier ones; return the rejected with their reason."""
     tables = read_tables(spark, data_dir, "edition_event_medals", "editions", "disciplines")
+    screened, is_sound = integrity.screened_medal_rows(*tables), F.col("reason").isNull()
+    output = Layer.create(spark, output_folder(spark, output_dir))
+    output.write_all({"accepted_medals": screened.where(is_sound), "rejected_medals": screened.where(~is_sound)})
+    return output.read("rejected_medals")
+
+
+def repair_medal_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the medal rows with misspelt codes and labels mended, such as ' usa' or 'gold'; return the repairs."""
+    medal_rows, *lookups = read_tables(spark, data_dir, "edition_event_medals", "disciplines", "countries")
     output = Layer.create(spark, output_folder(spark, output_dir))
-    stored = output.write("screened_medal_rows", integrity.screened_medal_rows(*tables), partition_by=["status"])
-    return stored.where(F.col("status") == "rejected").drop("status")
+    found = output.write("repairs", repairs.find_repairs(medal_rows, *lookups))
+    output.write("repaired_medals", repairs.apply_repairs(medal_rows, found))
+    return found
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
@@ -82,7 +97,7 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int =
 
 def dataset_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the raw layer and describe it: rows, nulls and distinct values of every column."""
-    copy = Layer.create(spark, output_folder(spark, output_dir))
+    copy = layer_for_copy(spark, data_dir, output_folder(spark, output_dir))
     copy.write_all(_raw_datasets(spark, data_dir))
     return column_profile({name: copy.read(name) for name in copy.names() if name in RAW_LAYER})
 

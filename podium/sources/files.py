@@ -3,11 +3,6 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -21,11 +16,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and without relative parts, so that two spellings of it are equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_half_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark began to fill ``folder`` and has not finished. Files from other writers never are."""
+    return exists(spark, f"{folder}/_temporary") and not is_committed(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder that does not exist yet and have it removed when the application ends."""
     file_system, location = _locate(spark, folder)
@@ -54,3 +66,8 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

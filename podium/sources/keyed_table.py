@@ -1,39 +1,33 @@
-"""A stored table whose rows are replaced key by key, batch after batch.
+"""Upserts into plain Parquet: a table whose rows are replaced key by key, batch after batch.
 
-Parquet files cannot be updated, and rewriting a large table for every small batch would cost far
-more than the batch. So a batch writes only the new rows of the keys it touches, into a folder of
-its own, and a read lays those over the latest snapshot:
+Rewriting a large table for every small batch would cost far more than the batch. So a batch writes only
+the new rows of the keys that it touches, and a read lays those over the latest snapshot with an anti-join:
 
     snapshot/batch=0    all rows
     changes/batch=1     all rows of the keys that batch 1 touched
     changes/batch=2     ...
     snapshot/batch=2    all rows again, after compaction
-
-A folder counts once Spark has committed it and is never touched afterwards. A stopped write is
-therefore invisible, readers are never disturbed, and a batch number takes effect at most once.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.functions.measures import rank_within
 from podium.operators.joins import having_keys, lacking_keys
-from podium.operators.latest import latest_per_key
-from podium.sources import files
-from podium.sources.schemas import conformed, no_rows
+from podium.operators.latest import latest_per_key, newer_than
+from podium.sources.batch_log import BatchLog
 from podium.sources.scratch import cached
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Compaction rewrites the whole table, so it waits until the changes are this large a part of it.
+_WORTH_COMPACTING = 0.25
 
 
 class KeyedTable:
     """All rows that share the values of ``key`` are replaced together; null is a key value.
 
     To delete a key, replace its rows by one that meets the SQL condition ``deleted``: such rows are never
-    read, and compaction drops them. An instance sees the batches that were stored when it was made and
-    those that it stores itself, so one job at a time may write.
+    read, and compaction drops them. Every ``compact_every`` batches the table is compacted if that pays.
     """
 
     def __init__(
@@ -45,25 +39,29 @@ class KeyedTable:
         deleted: str = "false",
         compact_every: int = 32,
     ):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.path, self.key = path, key
         self._deleted, self._compact_every = deleted, compact_every
-        self._batches = {kind: self._committed(kind) for kind in (_SNAPSHOT, _CHANGES)}
+        self._snapshots = BatchLog(spark, f"{path}/snapshot", schema)
+        self._changes = BatchLog(spark, f"{path}/changes", schema)
 
     @property
     def next_batch(self) -> int:
-        return max(self._batches[_SNAPSHOT] + self._batches[_CHANGES], default=-1) + 1
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after the last batch, or after batch ``as_of``."""
-        rows, changes = self._parts(self.next_batch if as_of is None else as_of)
-        if changes is not None:
-            newest = changes.withColumn("age", rank_within(self.key, "batch")).where("age = 1").drop("age", "batch")
+        return max(self._snapshots.numbers + self._changes.numbers, default=-1) + 1
+
+    def read(self) -> DataFrame:
+        """The rows after the last batch."""
+        rows = self._snapshot()
+        if recent := self._recent():
+            changes = newest = self._changes.read(recent)
+            if len(recent) > 1:
+                newest = changes.withColumn("age", rank_within(self.key, "batch")).where("age = 1").drop("age")
             rows = lacking_keys(rows, changes, self.key).unionByName(newest)
-        return rows.where(f"NOT ({self._deleted})")
+        return rows.where(f"NOT ({self._deleted})").drop("batch")
 
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._load(_CHANGES if batch_no in self._batches[_CHANGES] else _SNAPSHOT, [batch_no]).drop("batch")
+        log = self._changes if batch_no in self._changes.numbers else self._snapshots
+        return log.read([batch_no]).drop("batch")
 
     def news_in(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's row with the greatest ``version`` columns, unless the stored ones are as great."""
@@ -71,22 +69,16 @@ class KeyedTable:
         if not self.next_batch:
             return newest
         # Replaced rows have lower versions than their successors, so they need not be sorted out here.
-        snapshot, changes = self._parts(self.next_batch)
-        stored = snapshot if changes is None else snapshot.unionByName(changes.drop("batch"))
-        seen = (
-            having_keys(stored.where(F.col(version[0]).isNotNull()), rows, self.key)
-            .groupBy(*self.key)
-            .agg(F.max(F.struct(*version)).alias("stored_version"))
-        )
-        is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        return newest.join(seen, list(self.key), "left").where(is_newer).drop("stored_version")
+        stored = self._snapshot().unionByName(self._changes.read(self._recent()))
+        versioned = having_keys(stored.where(stored[version[0]].isNotNull()), rows, self.key)
+        return newer_than(newest, versioned, self.key, version)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the only rows of their keys, unless this batch is stored already."""
         if batch_no < self.next_batch:
             return
-        self._write(_CHANGES if self.next_batch else _SNAPSHOT, batch_no, rows)
-        if batch_no - self._batches[_SNAPSHOT][-1] >= self._compact_every:
+        (self._changes if self.next_batch else self._snapshots).append(rows, batch_no)
+        if self._compaction_pays():
             self.compact()
 
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -96,36 +88,26 @@ class KeyedTable:
             return
         with cached(additions):
             # Once they are computed Spark knows their size, and can pick out few keys without a shuffle.
-            additions.write.format("noop").mode("append").save()
+            # A repeated batch is computed too, because the state of its stream advances only then.
+            additions.count()
             stored = having_keys(self.read(), additions, self.key).select(*additions.columns)
             self.replace(combine(stored.unionByName(additions)), batch_no)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        last = self.next_batch - 1
-        if last in self._batches[_CHANGES] and last not in self._batches[_SNAPSHOT]:
-            self._write(_SNAPSHOT, last, self.read())
-
-    def _parts(self, as_of: int) -> tuple[DataFrame, DataFrame | None]:
-        base = max((batch_no for batch_no in self._batches[_SNAPSHOT] if batch_no <= as_of), default=None)
-        if base is None:
-            return no_rows(self.spark, self.schema), None
-        later = [batch_no for batch_no in self._batches[_CHANGES] if base < batch_no <= as_of]
-        return self._load(_SNAPSHOT, [base]).drop("batch"), self._load(_CHANGES, later) if later else None
-
-    def _committed(self, kind: str) -> list[int]:
-        names = files.names_in(self.spark, f"{self.path}/{kind}")
-        numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return [batch_no for batch_no in numbers if files.is_committed(self.spark, self._folder(kind, batch_no))]
-
-    def _folder(self, kind: str, batch_no: int) -> str:
-        return f"{self.path}/{kind}/batch={batch_no}"
-
-    def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch_no) for batch_no in batches))
-
-    def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
-        # Overwriting only ever meets the remains of a write that was stopped before its commit.
-        conformed(rows, self.schema).write.mode("overwrite").parquet(self._folder(kind, batch_no))
-        self._batches[kind].append(batch_no)
+        if recent := self._recent():
+            self._snapshots.append(self.read(), recent[-1])
+
+    def _snapshot(self) -> DataFrame:
+        return self._snapshots.read(self._snapshots.numbers[-1:])
+
+    def _recent(self) -> list[int]:
+        """The batches since the latest snapshot."""
+        return [number for number in self._changes.numbers if number > self._snapshots.numbers[-1]]
+
+    def _compaction_pays(self) -> bool:
+        recent = self._recent()
+        if not recent or len(recent) % self._compact_every:
+            return False
+        snapshot_size = self._snapshots.size_of(self._snapshots.numbers[-1:])
+        return self._changes.size_of(recent) >= _WORTH_COMPACTING * snapshot_size

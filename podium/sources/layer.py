@@ -1,6 +1,7 @@
 """A layer is a folder of named datasets, each with a declared schema."""
 
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -57,14 +58,16 @@ class Layer:
 
     def location(self, name: str) -> str:
         folder = f"{self.root}/{name}"
-        return folder if files.exists(self.spark, folder) else f"{folder}.{self.format}"
+        return next((path for path in (folder, f"{folder}.{self.format}") if files.exists(self.spark, path)), folder)
 
     def names(self) -> list[str]:
-        """The datasets that are stored here."""
+        """The datasets that are stored here in full."""
         found = {name.removesuffix(f".{self.format}") for name in files.names_in(self.spark, self.root)}
-        return [name for name in SCHEMAS if name in found]
+        return [name for name in SCHEMAS if name in found and not self._is_half_written(name)]
 
     def read(self, name: str) -> DataFrame:
+        if self._is_half_written(name):
+            raise RuntimeError(f"{self.root}/{name} is half written; wait for the job that writes it or run it again")
         return self.spark.read.schema(self.schema(name)).load(self.location(name))
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,10 +77,9 @@ class Layer:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.schema(self.schema(name)).options(**options).load(f"{parent}/{{{leaf}}}")
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole dataset and return it as read back."""
-        writer = conformed(rows, self.schema(name)).write.partitionBy(*partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(f"{self.root}/{name}")
+        conformed(rows, self.schema(name)).write.mode("overwrite").save(f"{self.root}/{name}")
         return self.read(name)
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
@@ -91,7 +93,19 @@ class Layer:
             write.result()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        conformed(rows, self.schema(name)).write.mode("append").save(f"{self.root}/{name}")
+        # With an attempt number of its own, a write does not publish the files that a stopped one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        conformed(rows, self.schema(name)).write.mode("append").options(**attempt).save(self.location(name))
+
+    def _is_half_written(self, name: str) -> bool:
+        return files.is_half_written(self.spark, f"{self.root}/{name}")
+
+
+def layer_for_copy(spark: SparkSession, data_dir: str, output_dir: str) -> Layer:
+    """A layer for datasets of the same names as those in ``data_dir``, which must not be overwritten."""
+    if files.qualified(spark, data_dir) == files.qualified(spark, output_dir):
+        raise ValueError(f"{output_dir} is the input folder; the copy needs one of its own")
+    return Layer.create(spark, output_dir)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -52,7 +52,10 @@ DERIVED = {
         "edition_year int, season string, discipline_id string, discipline string, gender string, "
         "country string, gold bigint, silver bigint, bronze bigint, total bigint, weighted bigint"
     ),
-    "screened_medal_rows": f"{RAW_LAYER['edition_event_medals']}, reason string, status string",
+    "accepted_medals": RAW_LAYER["edition_event_medals"],
+    "rejected_medals": f"{RAW_LAYER['edition_event_medals']}, reason string",
+    "repaired_medals": RAW_LAYER["edition_event_medals"],
+    "repairs": "column_name string, found string, repaired string, row_count bigint",
     "result_versions": (
         "result_id bigint, version_no int, update_id bigint, valid_from timestamp, valid_to timestamp, "
         "award_count int"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.corrections.journal import Journal
 from podium.corrections.medal_rows import StoredMedalRows
 from podium.corrections.totals import RunningStandings
 from podium.functions.instants import MICROS_PER_DAY, utc_day_start
@@ -10,10 +11,9 @@ from podium.functions.measures import sums
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import read_stream, read_table
 from podium.sources.scratch import output_folder
-from podium.streaming.runner import run_stream
+from podium.streaming.runner import first_deliveries, run_stream
 
 _DAY = ("day_start", "discipline_id")
-_SEEN_UPDATES = "update_id bigint, discipline_id string, revised_at timestamp, received_at timestamp, annuls boolean"
 _DAILY_ACTIVITY = (
     "day_start timestamp, discipline_id string, updates bigint, annulments bigint, late_updates bigint, "
     "last_received_at timestamp"
@@ -44,13 +44,13 @@ def stream_corrected_standings(
 ) -> DataFrame:
     """Keep standings current from arriving corrections, taking back the medals that each one replaces."""
     path = f"{output_folder(spark, output_dir)}/corrected_standings"
-    stored = StoredMedalRows.starting_from(read_table(spark, data_dir, "edition_event_medals"), f"{path}/medal_rows")
+    journal = Journal(read_table(spark, data_dir, "edition_event_medals"), f"{path}/journal")
     standings = RunningStandings(f"{path}/standings", read_table(spark, data_dir, "editions"))
-    stored.pass_on_to(standings)
+    standings.catch_up(journal)
 
     def store(updates: DataFrame, _: int) -> None:
-        stored.merge(updates)
-        stored.pass_on_to(standings)
+        journal.record(updates)
+        standings.catch_up(journal)
 
     run_stream(read_stream(spark, data_dir, "result_updates", files_per_batch), store, path, every)
     return standings.read()
@@ -65,31 +65,26 @@ def stream_update_activity(
 ) -> DataFrame:
     """Count corrections per UTC day of their decision and discipline, each once, and those over a day late.
 
-    A redelivery may come at any later time, so the updates seen are kept in a table: as stream state they
-    would grow in the executors' memory without end.
+    The updates seen are stream state, so a redelivery is found by a lookup however long ago the first was.
     """
-    path = f"{output_folder(spark, output_dir)}/update_activity"
-    seen = KeyedTable(spark, f"{path}/seen", _SEEN_UPDATES, ["update_id"])
-    daily = KeyedTable(spark, f"{path}/daily", _DAILY_ACTIVITY, _DAY)
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/update_activity", _DAILY_ACTIVITY, _DAY)
 
-    def store(updates: DataFrame, batch_no: int) -> None:
-        seen.replace(seen.news_in(updates, ["received_at"]), batch_no)
-        daily.accumulate(_activity_of(seen.written_by(batch_no)), batch_no, _daily_activity)
+    def store(activity: DataFrame, batch_no: int) -> None:
+        table.accumulate(_daily_activity(activity), batch_no, _daily_activity)
 
-    updates = read_stream(spark, data_dir, "result_updates", files_per_batch).select(
-        "update_id", "discipline_id", "revised_at", "received_at", (F.size("awards") == 0).alias("annuls")
-    )
-    run_stream(updates, store, path, every)
-    return daily.read()
+    updates = read_stream(spark, data_dir, "result_updates", files_per_batch)
+    run_stream(first_deliveries(_activity_of(updates)), store, table.path, every)
+    return table.read()
 
 
 def _activity_of(updates: DataFrame) -> DataFrame:
     delay = F.unix_micros("received_at") - F.unix_micros("revised_at")
     return updates.select(
+        "update_id",
         utc_day_start(F.col("revised_at")).alias("day_start"),
         "discipline_id",
         F.lit(1).alias("updates"),
-        F.col("annuls").cast("int").alias("annulments"),
+        (F.size("awards") == 0).cast("int").alias("annulments"),
         (delay > MICROS_PER_DAY).cast("int").alias("late_updates"),
         F.col("received_at").alias("last_received_at"),
     )

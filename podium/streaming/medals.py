@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.analysis.medal_layer import BREAKDOWN
 from podium.corrections.totals import RunningMedalTable
 from podium.functions.measures import or_zero
 from podium.functions.medals import has_country, is_award
@@ -29,7 +30,8 @@ def stream_medal_table(
     path = f"{output_folder(spark, output_dir)}/streamed_medal_table"
     totals = RunningMedalTable(path, *read_tables(spark, data_dir, "editions", "disciplines"))
     medal_rows = read_stream(spark, data_dir, "edition_event_medals", files_per_batch)
-    run_stream(medal_rows.drop("result_id", "event_name", "participant").withColumn("sign", F.lit(1)), totals.add, path, every)
+    # A batch is read before ``add`` sees it, so the columns that it needs are picked here.
+    run_stream(medal_rows.select("edition_id", *BREAKDOWN, "medal", F.lit(1).alias("sign")), totals.add, path, every)
     return totals.read()
 
 

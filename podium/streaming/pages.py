@@ -12,7 +12,9 @@ from podium.sources.schemas import RAW_LAYER
 from podium.sources.scratch import cached, output_folder
 from podium.streaming.runner import run_stream
 
-_PAGE_MEDALS = f"site string, page_path string, fetched_at timestamp, fetch_id bigint, {RAW_LAYER['edition_event_medals']}"
+_PAGE_MEDALS = (
+    f"site string, page_path string, fetched_at timestamp, fetch_id bigint, {RAW_LAYER['edition_event_medals']}"
+)
 
 
 def stream_page_medals(

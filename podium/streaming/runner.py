@@ -1,8 +1,9 @@
-"""Drive a stream into a table, batch by batch."""
+"""What the streaming jobs have in common."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], table_path: str, every: str | None) -> None:
@@ -22,3 +23,18 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], table
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges them before the
+    shuffle. A stream's clock stands still during a batch, so a row is new while all its arrivals are equal.
+    """
+    return (
+        stream.withColumn("arrival", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -1 +1 @@
-"""Checks of the raw layer. They report findings and never change or reject the data."""
+"""Checks of the raw layer. They report findings or write copies, and never change the layer itself."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.measures import sums
 from podium.functions.medals import COUNTS, EVENT, MEDALS, has_country, medal_flags
+from podium.functions.text import fingerprint
 from podium.operators.joins import union_all
 
 # Gold, silver and bronze of an ordinary event, of one with two bronzes, and of ties for gold and silver.
@@ -86,7 +87,7 @@ def repeated_keys(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def screened_medal_rows(medal_rows: DataFrame, editions: DataFrame, disciplines: DataFrame) -> DataFrame:
-    """Every medal row with its ``status``, and the ``reason`` if it would be dropped or left incomplete."""
+    """Every medal row, with a ``reason`` if the transformation would drop it or leave it incomplete."""
     reason = (
         F.when(~has_country(), "no_country")
         .when(~F.col("medal").isin(*MEDALS), "other_medal")
@@ -100,7 +101,6 @@ def screened_medal_rows(medal_rows: DataFrame, editions: DataFrame, disciplines:
         medal_rows.join(known_editions, "edition_id", "left")
         .join(known_disciplines, "discipline_id", "left")
         .select(*medal_rows.columns, reason.alias("reason"))
-        .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
     )
 
 
@@ -118,9 +118,9 @@ def _foreign_values(dataset: str, rows: DataFrame) -> DataFrame:
 
 def _repeated_keys(dataset: str, rows: DataFrame) -> DataFrame:
     key = ["edition_id", *NATURAL_KEYS[dataset]]
-    others = [name for name in rows.columns if name not in key]
-    # The least and the greatest row of a key differ exactly if any two do, which needs no second shuffle.
-    conflicting = F.min(F.struct(*others)) != F.max(F.struct(*others)) if others else F.lit(False)
+    # The least and the greatest of a key's rows differ exactly if any two do, which needs no second shuffle.
+    content = fingerprint([name for name in rows.columns if name not in key])
+    conflicting = F.min(content) != F.max(content)
     return (
         rows.dropna(subset=key)
         .groupBy(*key)

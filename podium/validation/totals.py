@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.analysis.tally import flagged, tally
-from podium.functions.measures import or_zero, sums
-from podium.functions.medals import COUNTS, has_country
-from podium.operators.joins import union_all
+from podium.analysis.tally import flagged, scored
+from podium.functions.measures import or_zero, sum_if, sums
+from podium.functions.medals import COUNTS, MEDALS, has_country, is_award
+from podium.operators.joins import join_back, union_all
 from podium.operators.reconcile import any_differs, compare_counts, differing_measures
+from podium.sources.scratch import materialize
 
 MEASURES = (*COUNTS, "total")
 
@@ -50,14 +51,46 @@ def medal_mismatches(medal_rows: DataFrame, summary: DataFrame, scope: Sequence[
     """
     key = [*scope, "edition_id", "country"]
     published = summary.withColumnRenamed("noc", "country")
-    return differing_measures(tally(flagged(medal_rows), key), published, key, MEASURES)
+    return differing_measures(scored(flagged(medal_rows)), published, key, MEASURES)
+
+
+def explained_mismatches(medal_rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each of the ``medal_mismatches`` with its likely ``cause``, found by counting its medals in other ways."""
+    key = ["edition_id", "country"]
+    mismatches = materialize(medal_mismatches(medal_rows, summary))
+    of_colour = [F.col("medal") == medal for medal in MEDALS]
+    recounts = (
+        medal_rows.where(is_award())
+        .join(materialize(mismatches.select(*key).distinct()), key, "left_semi")
+        .distinct()
+        .groupBy(*medal_rows.drop("participant").columns)
+        .agg(F.count("*").alias("holders"))
+        .groupBy(*key)
+        .agg(
+            F.array(*(sum_if(condition, "holders") for condition in of_colour)).alias("without_repeats"),
+            F.array(*map(F.count_if, of_colour)).alias("once_per_event"),
+        )
+    )
+    claimed, counted, nothing = F.array(*COUNTS), F.array(*(f"{name}_calc" for name in COUNTS)), F.lit([0, 0, 0])
+    cause = (
+        F.when(~has_country(), "no_country")
+        .when(claimed == counted, "wrong_total")
+        .when(claimed == nothing, "not_published")
+        .when(counted == nothing, "no_medal_rows")
+        .when(claimed == F.col("without_repeats"), "repeated_rows")
+        .when(claimed == F.col("once_per_event"), "shared_medals")
+        .otherwise("unexplained")
+    )
+    return join_back(mismatches, recounts, key, "left").select(
+        *key, cause.alias("cause"), F.col("total_calc").alias("calculated"), F.col("total").alias("published")
+    )
 
 
 def discipline_medal_mismatches(medal_rows: DataFrame, discipline_summary: DataFrame) -> DataFrame:
     """The same per discipline, which points to the page at fault. Rows without a country are ignored."""
     key = ["edition_id", "discipline_id", "country"]
-    calculated = tally(flagged(medal_rows.where(has_country())), key)
-    return differing_measures(calculated, discipline_summary.where(has_country()), key, MEASURES)
+    detail = scored(flagged(medal_rows.where(has_country())))
+    return differing_measures(detail, discipline_summary.where(has_country()), key, MEASURES)
 
 
 def summary_level_mismatches(discipline_summary: DataFrame, summary: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ MEDALS = ["Gold", "Silver", "Bronze"] * 5 + ["gold", "Diploma"]
 GENDERS = ["Men"] * 4 + ["Women"] * 3 + ["Mixed", "women", "", None]
 EVENT_NAMES = ["Sprint, Men", "Sprint, Men", "Sprint, Women", "sprint, men", "Relay", "", None]
 PARTICIPANTS = [
-    *("Ana Lee", "Ana Lee", "ANA  LEE", "Ána Lee", "A\N{COMBINING ACUTE ACCENT}na\N{NO-BREAK SPACE}Lee", "Anna Lee", "Anna Leek"),
-    *("Bo Ray", "Bo Ray", "Cy Fox", "Di Oak", "Unitaria", "Unitaria II", "Aland Eight", "X", "", None),
+    *("Ana Lee", "Ana Lee", "ANA  LEE", "Ána Lee", "A\N{COMBINING ACUTE ACCENT}na\N{NO-BREAK SPACE}Lee"),
+    *("Anna Lee", "Anna Leek", "Bo Ray", "Bo Ray", "Cy Fox", "Di Oak"),
+    *("Unitaria", "Unitaria II", "Aland Eight", "X", "", None),
 ]
 # Edition 90 is not listed, and edition 12 has no detail rows.
 EDITION_IDS = [*range(1, 12), 90]
@@ -103,7 +104,8 @@ def _updates(rng):
         received_at = revised_at + timedelta(seconds=rng.choice([0, 3600, 86_400, 86_401, 30 * 86_400]))
         awards = rng.choice([_awards(rng), _awards(rng), rng.sample(usual, len(usual)), usual + usual[:1], []])
         event = (rng.choice(EDITION_IDS), rng.choice(DISCIPLINES), rng.choice([*range(100, 120), 300, 500, 501]))
-        updates.append((update_id, *event, rng.choice(EVENT_NAMES), rng.choice(GENDERS), awards, revised_at, received_at))
+        labels = (rng.choice(EVENT_NAMES), rng.choice(GENDERS))
+        updates.append((update_id, *event, *labels, awards, revised_at, received_at))
     return _with_repeats(rng, updates)
 
 

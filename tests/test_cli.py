@@ -28,7 +28,8 @@ def test_another_country_can_be_shown(spark, awkward_dir, capsys):
 
 
 def test_a_check_can_fail_the_run(spark, awkward_dir, tmp_path):
-    clean_dir = write_tables(tmp_path, editions=[{"edition_id": 1, "medal_event_count": 1}], edition_events=[(1, "RUN")])
+    editions = [{"edition_id": 1, "medal_event_count": 1}]
+    clean_dir = write_tables(tmp_path, editions=editions, edition_events=[(1, "RUN")])
 
     assert cli.main(["check_event_counts", awkward_dir, "--fail-on-rows"]) == 1
     assert cli.main(["check_event_counts", clean_dir, "--fail-on-rows"]) == 0

@@ -12,8 +12,9 @@ from podium.extraction import crawl
 from podium.plans import acquisition
 from podium.sources import web
 from podium.sources.layer import Layer, read_pages
-from tests.support.plain_pages import PlainPages
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.awkward_pages import OTHER_SITE
+from tests.support.plain_pages import INDEXES, PlainPages
+from tests.support.tables import assert_same_rows, frame, read_records, tuples
 
 
 def test_a_stopped_crawl_resumes_and_saves_all_that_acquisition_needs(spark, awkward_dir, tmp_path):
@@ -31,6 +32,37 @@ def test_a_stopped_crawl_resumes_and_saves_all_that_acquisition_needs(spark, awk
     assert_same_rows(acquisition.acquire_event_medals(spark, str(tmp_path)), pages.acquire_event_medals())
 
 
+def test_a_crawl_in_portions_keeps_those_that_it_finished(spark, awkward_dir, tmp_path):
+    archive, store = read_pages(spark, awkward_dir), Layer(spark, str(tmp_path))
+    asked = []
+
+    def fetch(requests):
+        if len(asked) == 3:
+            raise RuntimeError("power cut")
+        asked.append(tuples(requests))
+        return crawl.archive_fetcher(archive)(requests)
+
+    with pytest.raises(RuntimeError, match="power cut"):
+        crawl.crawl(archive, store, fetch, pages_per_commit=3)
+
+    indexes = [(site, path) for site in PlainPages(awkward_dir).sites for path in INDEXES]
+    assert max(map(len, asked)) < len(indexes) == 9
+    assert_same_rows(store.read("site_pages").select("site", "page_path"), indexes)
+    assert store.read("site_pages").select("fetch_id").distinct().count() == len(indexes)
+
+
+def test_a_new_site_is_crawled_from_its_address_alone(spark, awkward_dir, tmp_path, monkeypatch):
+    pages = {row.site + row.page_path: (200, row.html) for row in read_records(awkward_dir, "site_pages")}
+    fetcher = web.HttpFetcher(pause=0, download=lambda url, timeout: pages.get(url, (404, None)))
+    monkeypatch.setattr(acquisition, "HttpFetcher", lambda: fetcher)
+
+    acquisition.crawl_new_site(spark, str(tmp_path), f"{OTHER_SITE}/")
+
+    expected = [row for row in PlainPages(awkward_dir).acquire_event_medals() if row[0] == OTHER_SITE]
+    assert expected
+    assert_same_rows(acquisition.acquire_event_medals(spark, str(tmp_path)), expected)
+
+
 def test_the_fetcher_logs_every_attempt_and_retries_only_passing_failures(spark):
     answers = {
         "https://a.example/fine": [(200, "page")],

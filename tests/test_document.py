@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from podium.functions.document import Document
 from podium.functions.text import ASCII_SPACE
 
+TAGS = [f"<{end}{tag}>" for tag in "table tr td th tbody a p h2 div".split() for end in ("", "/")]
+
 
 def table_texts(html):
     page = Document(html)
@@ -59,7 +61,7 @@ def test_a_rendered_table_reads_back(rows, end_tags):
     assert table_texts(f"<table>{html}</table>") == [[[text.strip(ASCII_SPACE) for text in row] for row in rows]]
 
 
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in "table tr td th tbody a p h2 div".split() for end in ("", "/")])))
+@given(st.lists(st.sampled_from(TAGS)))
 def test_any_jumble_of_tags_gives_each_cell_to_one_table_at_most(tags):
     page = Document("x".join(tags))
     cells = [cell for table in page.find_all("table") for row in page.rows(table) for cell in row]

@@ -9,7 +9,7 @@ import pytest
 from podium.models import clusters, repeat_medal
 from podium.plans import learning
 from podium.sources.layer import Layer
-from tests.support.tables import assert_same_rows, frame, read_awards, read_dicts, tuples, write_tables
+from tests.support.tables import assert_same_rows, frame, read_awards, read_dicts, read_records, tuples, write_tables
 
 
 def with_medals(source_dir, folder, awards):
@@ -59,7 +59,8 @@ def test_repeat_predictions_cover_the_last_games_but_one_and_ignore_the_last(spa
     athletes = [
         row
         for row in read_awards(awkward_dir, dated=True)
-        if row.participant is not None and not (names.get(row.country) and row.participant.startswith(names[row.country]))
+        if row.participant is not None
+        and not (names.get(row.country) and row.participant.startswith(names[row.country]))
     ]
     wins = {(row.season, row.participant, row.country, row.year) for row in athletes}
     years = {season: sorted({win[3] for win in wins if win[0] == season}) for season in ("Summer", "Winter")}
@@ -85,7 +86,8 @@ def test_repeat_predictions_are_calibrated_and_tell_winners_from_others(spark, l
 
 
 def test_prediction_quality_counts_ties_as_half(spark):
-    rows = [("Summer", True, 0.9), ("Summer", True, 0.5), ("Summer", False, 0.5), ("Summer", False, 0.1), ("Winter", True, 0.2)]
+    rows = [("Summer", True, 0.9), ("Summer", True, 0.5), ("Summer", False, 0.5), ("Summer", False, 0.1)]
+    rows.append(("Winter", True, 0.2))
 
     quality = repeat_medal.quality(frame(spark, rows, "season string, won_again boolean, probability double"))
 
@@ -121,10 +123,11 @@ def test_equal_profiles_share_a_cluster_and_no_cluster_is_wasted(spark, differen
 
 def test_suggestions_find_disciplines_that_were_hidden(spark, medium_dir, tmp_path):
     awards, won, rng = read_awards(medium_dir), defaultdict(set), random.Random(0)
-    contested = {row["discipline_id"] for row in read_dicts(medium_dir, "disciplines") if row["on_programme"] is not False}
+    contested = {row.discipline_id for row in read_records(medium_dir, "disciplines") if row.on_programme is not False}
     for row in awards:
         won[row.country].add(row.discipline_id)
-    hidden = {code: rng.choice(sorted(own & contested)) for code, own in sorted(won.items()) if len(own & contested) >= 3}
+    choices = {code: sorted(own & contested) for code, own in sorted(won.items())}
+    hidden = {code: rng.choice(own) for code, own in choices.items() if len(own) >= 3}
     visible = [row for row in awards if hidden.get(row.country) != row.discipline_id]
     suggested = defaultdict(list)
 

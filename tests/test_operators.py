@@ -22,10 +22,17 @@ def rng():
     return random.Random(3)
 
 
+@pytest.fixture
+def tiny_slices(configure):
+    """Keep Spark from merging the few rows of a test into one slice."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.mark.parametrize("large_group_rows", [1000, 10])
-def test_changes_and_neighbours_do_not_depend_on_slicing(spark, rng, large_group_rows):
+def test_changes_and_neighbours_do_not_depend_on_slicing(spark, rng, tiny_slices, large_group_rows):
     rows = [(rng.choice("hhhhhhabc"), time, rng.choice(["x", "x", "y", None])) for time in range(300)]
-    groups = OrderedGroups.of(frame(spark, rows, "key string, time int, value string"), ["key"], ["time"], large_group_rows)
+    table = frame(spark, rows, "key string, time int, value string")
+    groups = OrderedGroups.of(table, ["key"], ["time"], large_group_rows)
     expected = []
     for key, group in groupby(sorted(rows), lambda row: row[0]):
         times = [None, *(next(run)[1] for _, run in groupby(group, lambda row: row[2])), None]
@@ -38,10 +45,11 @@ def test_changes_and_neighbours_do_not_depend_on_slicing(spark, rng, large_group
     assert_same_rows(linked.collect(), expected)
 
 
-def test_ties_share_a_rank_across_slices(spark, rng):
+def test_ties_share_a_rank_across_slices(spark, rng, tiny_slices):
     rows = [(number, rng.choice([5] * 8 + [1, 2, 7, 9])) for number in range(200)]
+    table = frame(spark, rows, "id int, score int")
 
-    ranked = rank_overall(frame(spark, rows, "id int, score int"), [-F.col("score")], ["id"], "rank", large_group_rows=10)
+    ranked = rank_overall(table, [-F.col("score")], ["id"], "rank", large_group_rows=10)
 
     assert_same_rows(ranked, [(*row, 1 + sum(other > row[1] for _, other in rows)) for row in rows])
 
@@ -75,7 +83,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, rng):
 
 
 def test_a_crowd_of_similar_texts_needs_only_one_link_each(spark):
-    rows = frame(spark, [(node, 0, f"Li {chr(0x4E00 + node)}") for node in range(2000)], "node bigint, block int, text string")
+    texts = [(node, 0, f"Li {chr(0x4E00 + node)}") for node in range(2000)]
+    rows = frame(spark, texts, "node bigint, block int, text string")
 
     assert one_edit_links(rows, ["block"]).count() == 1999
 
@@ -84,7 +93,11 @@ def test_a_crowd_of_similar_texts_needs_only_one_link_each(spark):
 def test_hops_are_the_same_for_whole_and_sliced_graphs(spark, rng, links_per_task):
     tangle = {f"t{n:02}": [f"t{rng.randrange(45):02}" for _ in range(3)] for n in range(40)}
     chain = {f"c{n:02}": [f"c{n + 1:02}"] for n in range(25)}
-    graphs = {"large": {**tangle, **chain, "island": ["t00"]}, "small": {"t00": ["x"], "x": ["t00"]}, "rootless": {"x": []}}
+    graphs = {
+        "large": {**tangle, **chain, "island": ["t00"]},
+        "small": {"t00": ["x"], "x": ["t00"]},
+        "rootless": {"x": []},
+    }
     roots = {"t00", "t01", "c00"}
     expected = []
     for graph, targets in graphs.items():
@@ -108,14 +121,15 @@ def test_cosines_are_exact_across_batches_and_tiles(spark, configure, monkeypatc
 
     cosines = similarity.cosine_similarities(frame(spark, cells, "name string, f int, n int"), "name", ["f"], "n")
 
-    expected = [(str(a), str(b), float(cosine)) for (a, b), cosine in np.ndenumerate(unit @ unit.T) if a != b and cosine]
+    expected = [(str(a), str(b), float(value)) for (a, b), value in np.ndenumerate(unit @ unit.T) if a != b and value]
     assert_same_rows(cosines, expected)
 
 
 @pytest.mark.parametrize("arrange", [sorted, lambda values: sorted(values, reverse=True), list])
 def test_frequent_rows_keep_their_bounds_in_any_order(spark, configure, rng, arrange):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "250"})
-    values = arrange([int(rng.paretovariate(0.25)) % 10**9 for _ in range(5000)])
+    # Scattering puts rare values between the frequent ones, so that counters run out in sorted input too.
+    values = arrange([int(rng.paretovariate(0.25)) * 618_033_989 % 10**9 for _ in range(5000)])
     true_counts = Counter(values)
     rows = frame(spark, [(value,) for value in values], "value bigint").coalesce(2)
 

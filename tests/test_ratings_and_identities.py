@@ -5,6 +5,7 @@ from itertools import combinations, permutations
 from statistics import fmean
 
 import numpy as np
+import pytest
 
 from podium.plans import athletes, countries, trends
 from tests.support.plain_graphs import groups_of, within_one_edit
@@ -62,6 +63,7 @@ def fold(name):
     return re.sub("[ \t\n\v\f\r\N{NO-BREAK SPACE}]+", " ", letters.lower()).strip(" ")
 
 
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "medium_dir"], indirect=True)
 def test_identities_equal_those_from_comparing_all_names(spark, data_dir):
     blocks, expected = defaultdict(Counter), []
     for row in read_records(data_dir, "edition_event_medals"):
@@ -69,7 +71,8 @@ def test_identities_equal_those_from_comparing_all_names(spark, data_dir):
             blocks[row.discipline_id, row.country][row.participant] += 1
     for block, rows in blocks.items():
         folded = {name: fold(name) for name in rows}
-        for names in groups_of(rows, [(a, b) for a, b in combinations(rows, 2) if within_one_edit(folded[a], folded[b])]):
+        links = [(a, b) for a, b in combinations(rows, 2) if within_one_edit(folded[a], folded[b])]
+        for names in groups_of(rows, links):
             canonical = min((-rows[name], name) for name in names)[1]
             expected += [(*block, name, rows[name], canonical, len(names), sum(map(rows.get, names))) for name in names]
 

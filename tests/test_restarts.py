@@ -6,7 +6,9 @@ from itertools import count
 import pytest
 
 from podium.catalog import jobs
-from podium.sources.keyed_table import KeyedTable
+from podium.corrections.totals import RunningMedalTable
+from podium.sources.batch_log import BatchLog
+from podium.sources.layer import read_tables
 from podium.sources.schemas import INPUTS, RAW_LAYER
 from tests.support.plain_pages import PlainPages
 from tests.support.tables import assert_same_rows, deliver, read_dicts, sql_result, write_tables
@@ -18,14 +20,14 @@ STREAMS = {
     "stream_page_medals": (["site_pages"], 2),
     "stream_result_updates": (["result_updates"], 3),
     "stream_corrected_standings": (["result_updates"], 5),
-    "stream_update_activity": (["result_updates"], 3),
+    "stream_update_activity": (["result_updates"], 2),
 }
 
 
 @contextmanager
 def stopped_after_write(number):
     """The job dies right after a write, before anything else has taken note of it."""
-    write, writes = KeyedTable._write, count(1)
+    write, writes = BatchLog.append, count(1)
 
     def write_then_stop(*arguments):
         write(*arguments)
@@ -33,7 +35,7 @@ def stopped_after_write(number):
             raise RuntimeError("power cut")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(KeyedTable, "_write", write_then_stop)
+        patch.setattr(BatchLog, "append", write_then_stop)
         yield
 
 
@@ -60,11 +62,22 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_same_rows(run(), PlainPages(awkward_dir).stream_page_medals() if pages else sql_result(awkward_dir, job))
 
 
-def test_a_refresh_stopped_between_its_two_tables_counts_no_batch_twice(spark, awkward_dir, tmp_path):
+def with_updates(source_dir, folder, updates):
+    tables = {name: read_dicts(source_dir, name) for name in ("edition_event_medals", "editions", "disciplines")}
+    return write_tables(folder, result_updates=updates, **tables)
+
+
+def test_a_refresh_stopped_after_its_first_month_counts_no_batch_twice(spark, awkward_dir, tmp_path):
     refresh, expected = jobs()["refresh_medal_table"], sql_result(awkward_dir, "refresh_medal_table")
+    january = [row for row in read_dicts(awkward_dir, "result_updates") if row["received_at"].month == 1]
+    january_dir = with_updates(awkward_dir, tmp_path / "january", january)
+    lookups = read_tables(spark, awkward_dir, "editions", "disciplines")
     with stopped_after_write(3):
         refresh(spark, awkward_dir, str(tmp_path))
 
+    stopped = RunningMedalTable(f"{tmp_path}/refreshed_medal_table/medal_table", *lookups)
+    assert january
+    assert_same_rows(stopped.read(), sql_result(january_dir, "refresh_medal_table"))
     assert_same_rows(refresh(spark, awkward_dir, str(tmp_path)), expected)
 
     files = set(tmp_path.rglob("*"))
@@ -72,6 +85,15 @@ def test_a_refresh_stopped_between_its_two_tables_counts_no_batch_twice(spark, a
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_refresh_takes_up_corrections_that_are_added_to_months_already_applied(spark, awkward_dir, tmp_path):
+    refresh, updates = jobs()["refresh_medal_table"], read_dicts(awkward_dir, "result_updates")
+    refresh(spark, with_updates(awkward_dir, tmp_path / "first", updates[::2]), str(tmp_path))
+
+    table = refresh(spark, with_updates(awkward_dir, tmp_path / "second", updates[1::2]), str(tmp_path))
+
+    assert_same_rows(table, sql_result(awkward_dir, "refresh_medal_table"))
+
+
 def test_older_corrections_merged_later_undo_nothing(spark, awkward_dir, tmp_path):
     merge, target = jobs()["merge_result_updates"], str(tmp_path / "out")
     updates = sorted(read_dicts(awkward_dir, "result_updates"), key=lambda row: (row["revised_at"], row["update_id"]))

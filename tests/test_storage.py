@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from podium.sources import scratch
+from podium.sources.batch_log import BatchLog
 from podium.sources.keyed_table import KeyedTable
-from podium.sources.layer import Layer, read_table
+from podium.sources.layer import Layer, layer_for_copy, read_table
 from tests.support.tables import assert_same_rows, frame
 
 SCHEMA = "key string, value int"
@@ -15,11 +16,17 @@ SCHEMA = "key string, value int"
 
 def test_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], deleted="value = 0", compact_every=3)
-    batches = [[("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], [("b", 5), ("b", 6), (None, 7)], [("b", 8), ("c", 0)]]
+    batches = [
+        [("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)],
+        [("b", 5), ("b", 6), (None, 7)],
+        [("b", 8), ("c", 0)],
+    ]
     assert table.read().isEmpty()
 
+    readers = []
     for batch_no, rows in enumerate(batches):
         table.replace(frame(spark, rows, SCHEMA), batch_no)
+        readers.append(table.read())
     table.replace(frame(spark, [("a", 99)], SCHEMA), 2)
 
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 8), (None, 7)])
@@ -29,10 +36,27 @@ def test_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
     compacted = [("a", 1), ("a", 1), ("b", 8), (None, 7), ("d", 9)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot/batch=3"), compacted)
     assert_same_rows(table.read(), compacted)
-    assert_same_rows(table.read(as_of=1), [("a", 1), ("a", 1), ("b", 5), ("b", 6), (None, 7), ("c", 4)])
+    assert_same_rows(readers[1], [("a", 1), ("a", 1), ("b", 5), ("b", 6), (None, 7), ("c", 4)])
     assert_same_rows(table.written_by(3), [("d", 9)])
 
 
+def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    table.replace(spark.range(5000).select(F.sha1(F.col("id").cast("string")).alias("key"), F.lit(1).alias("value")), 0)
+
+    table.replace(frame(spark, [("new", 2)], SCHEMA), 1)
+
+    assert [folder.name for folder in tmp_path.glob("snapshot/*")] == ["batch=0"]
+    assert table.read().count() == 5001
+
+
+def test_a_stored_batch_is_never_overwritten(spark, tmp_path):
+    BatchLog(spark, str(tmp_path), SCHEMA).append(frame(spark, [("a", 1)], SCHEMA), 4)
+
+    with pytest.raises(ValueError, match="has reached batch 4"):
+        BatchLog(spark, str(tmp_path), SCHEMA).append(frame(spark, [("a", 2)], SCHEMA), 4)
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     def opened():
         return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
@@ -58,13 +82,44 @@ def test_a_layer_replaces_datasets_in_the_format_of_the_session(spark, configure
     layer = Layer.create(spark, str(tmp_path))
     layer.write("edition_disciplines", frame(spark, [(1, "OLD")], "edition_disciplines"))
 
-    stored = layer.write("edition_disciplines", frame(spark, [("", 2, 0)], "discipline_id string, edition_id int, x int"))
+    rows = frame(spark, [("", 2, 0)], "discipline_id string, edition_id int, surplus int")
+    stored = layer.write("edition_disciplines", rows)
 
     assert layer.names() == ["edition_disciplines"]
     assert list(tmp_path.glob(f"edition_disciplines/*.{file_format}"))
     assert_same_rows(stored, [(2, "")])
 
 
+def leave_behind(rows, dataset):
+    """What a write leaves if it is stopped after a task has finished but before the job has."""
+    rows.write.parquet(f"{dataset}/_temporary/0/task_202601010000_0001_m_000000")
+
+
+def test_a_half_written_dataset_is_refused_until_it_is_written_again(spark, tmp_path):
+    layer, rows = Layer(spark, str(tmp_path)), frame(spark, [(1, "RUN")], "edition_disciplines")
+    leave_behind(rows, tmp_path / "edition_disciplines")
+
+    assert layer.names() == []
+    with pytest.raises(RuntimeError, match="half written"):
+        layer.read("edition_disciplines")
+    assert_same_rows(layer.write("edition_disciplines", rows), [(1, "RUN")])
+
+
+def test_an_append_does_not_publish_the_remains_of_a_stopped_one(spark, tmp_path):
+    layer, more = Layer(spark, str(tmp_path)), frame(spark, [(2, "SKI")], "edition_disciplines")
+    layer.write("edition_disciplines", frame(spark, [(1, "RUN")], "edition_disciplines"))
+    leave_behind(more, tmp_path / "edition_disciplines")
+
+    layer.append("edition_disciplines", more)
+
+    assert_same_rows(layer.read("edition_disciplines"), [(1, "RUN"), (2, "SKI")])
+
+
+def test_a_copy_cannot_overwrite_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="is the input folder"):
+        layer_for_copy(spark, str(tmp_path), f"{tmp_path.as_uri()}/below/..")
+
+
 def test_rows_that_lack_a_declared_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="discipline_id"):
         Layer(spark, str(tmp_path)).write("edition_disciplines", frame(spark, [(1,)], "edition_id bigint"))

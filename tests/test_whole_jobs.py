@@ -55,6 +55,11 @@ def test_one_site_can_be_exported_for_any_report(spark, resumed_run, tmp_path):
     assert_same_rows(performance.standings_winner(spark, str(tmp_path)), finishes.where(on_site).drop("site"))
     assert not findings.isEmpty()
     assert_same_rows(validation.validate_raw_layer(spark, str(tmp_path)), findings)
+    assert_same_rows(
+        performance.country_performance_report(spark, str(tmp_path)),
+        performance.analyse_medal_layer(spark, output_dir).where(on_site).drop("site"),
+        ordered=True,
+    )
 
 
 def test_acquisition_replaces_the_whole_earlier_layer(spark, small_dir, awkward_dir, tmp_path):
@@ -86,10 +91,29 @@ def test_transformation_stores_both_tables_once_and_in_order(spark, awkward_dir,
 
 def test_quarantine_loses_no_row_and_a_clean_rerun_clears_the_rejects(spark, awkward_dir, tmp_path):
     rejected = tuples(validation.quarantine_medal_rows(spark, awkward_dir, str(tmp_path)).drop("reason"))
-    accepted = pq.read_table(tmp_path / "screened_medal_rows/status=accepted").drop_columns("reason")
+    accepted = pq.read_table(tmp_path / "accepted_medals")
 
     assert_same_rows(rejected + tuples(accepted), pq.read_table(f"{awkward_dir}/edition_event_medals.parquet"))
 
     lookups = {name: read_dicts(awkward_dir, name) for name in ("editions", "disciplines")}
     clean_dir = write_tables(tmp_path / "clean", edition_event_medals=accepted.to_pylist(), **lookups)
     assert validation.quarantine_medal_rows(spark, clean_dir, str(tmp_path)).isEmpty()
+
+
+def test_repairs_change_only_values_with_one_known_meaning(spark, tmp_path):
+    def medal(discipline_id, colour, country, gender):
+        return 1, discipline_id, 7, "Sprint", colour, "ana lee", country, gender
+
+    untouched = [medal("RUN", "Gold", "USA", "Men"), medal("Ski", "Diploma", "zzz", ""), medal("ski", "?", None, None)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        edition_event_medals=[*untouched, *[medal("run", "GOLD ", "\tusa", "women")] * 2],
+        disciplines=[("RUN",), ("SKI",), ("ski",)],
+        countries=[("USA",)],
+    )
+
+    repairs = validation.repair_medal_rows(spark, data_dir, str(tmp_path))
+
+    repaired = [medal("RUN", "Gold", "USA", "Women")] * 2
+    assert_same_rows(pq.read_table(tmp_path / "repaired_medals"), untouched + repaired)
+    assert_same_rows(repairs.select("found", "row_count"), [("run", 2), ("GOLD ", 2), ("\tusa", 2), ("women", 2)])
