@@ -32,7 +32,7 @@ WITH unmatched (dataset, column_name, missing_value) AS (
     SELECT 'edition_discipline_medal_summary', 'edition_id', edition_id::VARCHAR FROM edition_discipline_medal_summary
     WHERE edition_id NOT IN (SELECT edition_id FROM editions)
     UNION ALL
-    SELECT 'edition_discipline_medal_summary', 'discipline_id', discipline_id::VARCHAR FROM edition_discipline_medal_summary
+    SELECT 'edition_discipline_medal_summary', 'discipline_id', discipline_id FROM edition_discipline_medal_summary
     WHERE discipline_id NOT IN (SELECT discipline_id FROM disciplines)
     UNION ALL
     SELECT 'edition_discipline_medal_summary', 'country', country::VARCHAR FROM edition_discipline_medal_summary

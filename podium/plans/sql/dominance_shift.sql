@@ -9,7 +9,8 @@ WITH dated_awards AS (
     FROM (SELECT DISTINCT season, discipline_id, edition_year FROM dated_awards)
 ), halves AS (
     SELECT season, discipline_id, min(edition_year) FILTER (step > steps // 2) AS split_year,
-           count(*) FILTER (step <= steps // 2 AND country = 'USA') / count(*) FILTER (step <= steps // 2) AS early_share,
+           count(*) FILTER (step <= steps // 2 AND country = 'USA')
+               / count(*) FILTER (step <= steps // 2) AS early_share,
            count(*) FILTER (step > steps // 2 AND country = 'USA') / count(*) FILTER (step > steps // 2) AS late_share
     FROM dated_awards JOIN contested USING (season, discipline_id, edition_year)
     WHERE steps >= 2

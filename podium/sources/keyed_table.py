@@ -12,6 +12,7 @@ the new rows of the keys that it touches, and a read lays those over the latest
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.measures import rank_within
 from podium.operators.joins import having_keys, lacking_keys
@@ -82,15 +83,20 @@ class KeyedTable:
             self.compact()
 
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the keys of ``additions`` by ``combine`` of these and their stored rows."""
+        """Replace the keys of ``additions`` by ``combine`` of these and their stored rows.
+
+        Stored files outside the additions' range of the first key column are skipped.
+        """
         if not self.next_batch:
             self.replace(combine(additions), batch_no)
             return
         with cached(additions):
-            # Once they are computed Spark knows their size, and can pick out few keys without a shuffle.
+            # Computing them first tells Spark their size, so that it can pick out few keys without a shuffle.
             # A repeated batch is computed too, because the state of its stream advances only then.
-            additions.count()
-            stored = having_keys(self.read(), additions, self.key).select(*additions.columns)
+            leading = F.col(self.key[0])
+            least, greatest = additions.agg(F.min(leading), F.max(leading)).first()
+            nearby = self.read().where(leading.between(least, greatest) | leading.isNull())
+            stored = having_keys(nearby, additions, self.key).select(*additions.columns)
             self.replace(combine(stored.unionByName(additions)), batch_no)
 
     def compact(self) -> None:

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from podium import cli
@@ -13,6 +16,12 @@ def test_every_job_has_a_command_and_every_statement_a_job(capsys):
     assert set(sql_statements()) <= set(jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1] / "README.md"
+
+    assert set(jobs()) <= set(re.findall(r"`(\w+)`", readme.read_text("utf-8")))
+
+
 def test_a_result_can_be_saved(spark, awkward_dir, tmp_path):
     assert cli.main(["top_participants", awkward_dir, "--limit", "1", "--save", f"{tmp_path}/top"]) == 0
 
