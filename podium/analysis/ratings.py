@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.analysis.rivalries import PAIR, event_awards, meetings, podium_finishes
+from podium.analysis.rivalries import OUTCOMES, PAIR, event_awards, meetings, pairings
+from podium.analysis.tally import with_games
 from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.joins import union_all
 
@@ -26,7 +27,7 @@ RATING_SCALE = 400.0
 
 def strengths(medal_rows: DataFrame) -> DataFrame:
     """PageRank per discipline, in which a country passes its strength to those that finished ahead of it."""
-    rivals = meetings(podium_finishes(medal_rows), ["discipline_id"])
+    rivals = meetings(pairings(medal_rows), ["discipline_id"])
     # Paired with itself, a country that never shared a podium is rated too.
     entrants = event_awards(medal_rows).select("discipline_id", "country").distinct()
     alone = entrants.select("discipline_id", *(F.col("country").alias(side) for side in PAIR))
@@ -38,8 +39,8 @@ def strengths(medal_rows: DataFrame) -> DataFrame:
 
 def rating_history(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
     """An Elo rating per season, discipline and country, after each year in which it had pairings."""
-    dated = editions.where(F.col("edition_year").isNotNull()).select("edition_id", *GAMES)
-    pairs = meetings(podium_finishes(medal_rows).join(dated, "edition_id"), [*DISCIPLINE, "edition_year"])
+    dated = with_games(pairings(medal_rows), editions, ["discipline_id", *PAIR], OUTCOMES)
+    pairs = meetings(dated.where(F.col("edition_year").isNotNull()), [*DISCIPLINE, "edition_year"])
     return pairs.groupBy(*DISCIPLINE).applyInPandas(
         _elo, "season string, discipline_id string, edition_year int, country string, pairings bigint, rating double"
     )
@@ -76,9 +77,9 @@ def _elo(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
     for year in np.unique(years):
         now = years == year
         expected = met[now] / (1 + 10 ** ((rating[rival[now]] - rating[own[now]]) / RATING_SCALE))
-        pairings = np.bincount(own[now], met[now])
+        played = np.bincount(own[now], met[now])
         surprise = np.bincount(own[now], points[now] - expected)
-        (active,) = pairings.nonzero()
-        rating[active] += RATING_STEP * surprise[active] / pairings[active]
-        history += [(*key, year, countries[at], int(pairings[at]), rating[at]) for at in active]
+        (active,) = played.nonzero()
+        rating[active] += RATING_STEP * surprise[active] / played[active]
+        history += [(*key, year, countries[at], int(played[at]), rating[at]) for at in active]
     return pd.DataFrame(history, columns=[*DISCIPLINE, "edition_year", "country", "pairings", "rating"])

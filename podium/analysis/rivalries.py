@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.measures import sums
 from podium.functions.medals import EVENT, finish, is_award
 from podium.operators.similarity import nearest_neighbours
 from podium.sources.scratch import materialize
 
 PAIR = ("country_a", "country_b")
+OUTCOMES = ("meetings", "a_ahead", "b_ahead", "tied")
 
 # An event with fewer medals than a full podium is not swept, whoever wins them.
 _SWEEP_MEDALS = 3
@@ -41,33 +43,28 @@ def sweeps(medal_rows: DataFrame) -> DataFrame:
     )
 
 
-def podium_finishes(medal_rows: DataFrame) -> DataFrame:
-    """One row per event and country with its best ``finish``, however many medal rows it has there."""
-    return event_awards(medal_rows).groupBy(*EVENT, "country").agg(F.min(finish()).alias("finish"))
+def pairings(medal_rows: DataFrame) -> DataFrame:
+    """One row per event and two countries on its podium, with their ``OUTCOMES`` as 0 or 1.
 
-
-def meetings(finishes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and pair of countries, how often they shared a podium and who finished ahead.
-
-    A podium has at most one row per country code, and its pairs are counted in the task that forms
-    them: only one sum per pair of codes is ever shuffled.
+    However many medal rows an event has, it is first reduced to the best finish of each country. The rows
+    are meant to be summed by ``meetings`` in the task that forms them, so they are never shuffled.
     """
-    first = finishes.withColumnsRenamed({"country": "country_a", "finish": "finish_a"})
-    second = finishes.select(*EVENT, F.col("country").alias("country_b"), F.col("finish").alias("finish_b"))
+    best = event_awards(medal_rows).groupBy(*EVENT, "country").agg(F.min(finish()))
     lead = F.col("finish_b") - F.col("finish_a")
+    outcomes = [F.lit(True), lead > 0, lead < 0, lead == 0]
     return (
-        first.join(second, list(EVENT))
+        best.toDF(*EVENT, "country_a", "finish_a")
+        .join(best.toDF(*EVENT, "country_b", "finish_b"), list(EVENT))
         .where(F.col("country_a") < F.col("country_b"))
-        .groupBy(*by, *PAIR)
-        .agg(
-            F.count("*").alias("meetings"),
-            F.count_if(lead > 0).alias("a_ahead"),
-            F.count_if(lead < 0).alias("b_ahead"),
-            F.count_if(lead == 0).alias("tied"),
-        )
+        .select(*EVENT, *PAIR, *(outcome.cast("bigint").alias(name) for outcome, name in zip(outcomes, OUTCOMES)))
     )
 
 
+def meetings(paired: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and pair of countries, how often they shared a podium and who finished ahead."""
+    return paired.groupBy(*by, *PAIR).agg(*sums(OUTCOMES))
+
+
 def similar_countries(medal_rows: DataFrame, limit: int) -> DataFrame:
     """Each country's nearest others by the cosine of their medals per event, over all editions."""
     event = ["discipline_id", "event_name"]

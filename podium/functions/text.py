@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,9 +60,7 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 def folded(name: Column) -> Column:
     """A name without its differences of case, accents, Unicode form and spacing."""
-    unaccented = F.regexp_replace(F.arrow_udf(_decompose, "string")(name), r"\p{M}", "")
+    # Spark has no function for Unicode's decomposed form, but it ships the ICU library, which has.
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
+    unaccented = F.regexp_replace(F.when(name.isNotNull(), decomposed), r"\p{M}", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), f"[{ASCII_SPACE}\N{NO-BREAK SPACE}]+", " "))
-
-
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, "NFD")

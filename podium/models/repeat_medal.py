@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from podium.analysis.participants import without_teams
 from podium.analysis.tally import dated_tally
+from podium.functions.measures import sums
 from podium.functions.medals import GAMES
 from podium.operators.calendar import with_calendar
 from podium.operators.joins import join_back
@@ -28,11 +29,15 @@ def predict(medal_rows: DataFrame, editions: DataFrame, countries: DataFrame) ->
 
     The last games are held out: the model learns only from outcomes before them.
     """
-    records = _records(dated_tally(without_teams(medal_rows, countries), editions, [*_ATHLETE, "edition_year"]))
-    is_held_out, is_tested = F.col("games_left") == 0, F.col("games_left") == 1
-    cells = records.where(~is_held_out).groupBy(*TRAIT_CEILINGS, is_tested.alias("is_tested"), "won_again").count()
-    chances = join_back(records.where(is_tested), _probabilities(materialize(cells)), list(TRAIT_CEILINGS))
-    return chances.select(*_ATHLETE, "edition_year", "won_again", "probability")
+    wins = materialize(_wins(without_teams(medal_rows, countries), editions))
+    alike = materialize(wins.groupBy(*wins.drop("participant", "country").columns).count())
+    games = materialize(with_calendar(alike.select(*GAMES).distinct(), ["season"], "edition_year"))
+
+    records, games_left = _with_record(alike, games), F.col("games_left")
+    training = records.where(games_left > 1).groupBy(*TRAIT_CEILINGS, "won_again").agg(*sums(["count"]))
+    chances = _probabilities(training, records.where(games_left == 1).select(*TRAIT_CEILINGS).distinct())
+    tested = join_back(_with_record(wins, games).where(games_left == 1), chances, list(TRAIT_CEILINGS))
+    return tested.select(*_ATHLETE, "edition_year", "won_again", "probability")
 
 
 def quality(predictions: DataFrame) -> DataFrame:
@@ -55,49 +60,44 @@ def quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _records(wins: DataFrame) -> DataFrame:
-    """One row per athlete and games with a medal: what was known then, and whether they ``won_again``."""
+def _wins(athlete_rows: DataFrame, editions: DataFrame) -> DataFrame:
+    """One row per athlete and games with a medal, with the years of their first, previous and next one."""
     career, year = Window.partitionBy(*_ATHLETE).orderBy("edition_year"), F.col("edition_year")
-    careers = materialize(
-        wins.select(
-            *_ATHLETE,
-            year,
-            (F.col("total") - 1).alias("extra_medals"),
-            F.col("gold").alias("golds"),
-            (F.row_number().over(career) - 1).alias("earlier_games"),
-            F.first(year).over(career).alias("debut_year"),
-            F.lag(year).over(career).alias("previous_win"),
-            F.lead(year).over(career).alias("next_win"),
-        )
+    return dated_tally(athlete_rows, editions, [*_ATHLETE, "edition_year"]).select(
+        *_ATHLETE,
+        year,
+        (F.col("total") - 1).alias("extra_medals"),
+        F.col("gold").alias("golds"),
+        (F.row_number().over(career) - 1).alias("earlier_games"),
+        F.first(year).over(career).alias("debut_year"),
+        F.lag(year).over(career).alias("previous_win"),
+        F.lead(year).over(career).alias("next_win"),
     )
-    games = materialize(with_calendar(careers.select(*GAMES).distinct(), ["season"], "edition_year"))
+
+
+def _with_record(wins: DataFrame, games: DataFrame) -> DataFrame:
+    """Add the traits that were known at the time, whether the athlete ``won_again``, and the ``games_left``."""
 
     def games_since(other_year: str) -> Column:
         return F.col("step") - F.array_position("calendar", F.col(other_year))
 
-    return (
-        careers.join(games, list(GAMES))
-        .withColumns(
-            {
-                "games_left": F.size("calendar") - F.col("step"),
-                "won_again": games_since("next_win").eqNullSafe(-1),
-                "games_since_debut": games_since("debut_year"),
-                "won_last_time": games_since("previous_win").eqNullSafe(1).cast("int"),
-            }
-        )
-        .withColumns({name: F.least(name, F.lit(ceiling)) for name, ceiling in TRAIT_CEILINGS.items()})
-    )
+    in_games = {
+        "games_left": F.size("calendar") - F.col("step"),
+        "won_again": games_since("next_win").eqNullSafe(-1),
+        "games_since_debut": games_since("debut_year"),
+        "won_last_time": games_since("previous_win").eqNullSafe(1).cast("int"),
+    }
+    traits = {name: F.least(name, F.lit(ceiling)) for name, ceiling in TRAIT_CEILINGS.items()}
+    return wins.join(games, list(GAMES)).withColumns(in_games).withColumns(traits)
 
 
-def _probabilities(cells: DataFrame) -> DataFrame:
-    """The probability for each record that occurs among the tested athletes."""
+def _probabilities(training: DataFrame, records: DataFrame) -> DataFrame:
+    """Fit to the counted outcomes in ``training`` and give each of the ``records`` its probability."""
     signs = [F.col(name) > level for name, ceiling in TRAIT_CEILINGS.items() for level in range(ceiling)]
     features = array_to_vector(F.array(*signs).cast("array<double>")).alias("features")
-    label = F.col("won_again").cast("double").alias("label")
-    training = cells.where(~F.col("is_tested")).select(features, label, "count")
-    tested = cells.where("is_tested").select(*TRAIT_CEILINGS).distinct()
     if training.isEmpty():
-        return tested.withColumn("probability", F.lit(0.5))
-    model = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARISATION).fit(training)
-    scored = model.transform(tested.select("*", features))
+        return records.withColumn("probability", F.lit(0.5))
+    examples = training.select(features, F.col("won_again").cast("double").alias("label"), "count")
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARISATION).fit(examples)
+    scored = model.transform(records.select("*", features))
     return scored.select(*TRAIT_CEILINGS, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -20,6 +20,8 @@ RECENT_YEARS = 4
 RIDGE = 0.1
 
 _MOMENTS = {"xx": ("x", "x"), "xz": ("x", "z"), "zz": ("z", "z"), "xy": ("x", "y"), "zy": ("z", "y")}
+# Moments are summed in whole units, so that the order of the rows cannot change the weights.
+_UNIT = 1e-12
 
 
 def forecast(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
@@ -86,13 +88,12 @@ def _examples(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def _weights_before_each_year(examples: DataFrame) -> DataFrame:
-    # Decimal sums do not depend on the order of the rows, so the same input gives the same weights.
-    products = {name: (F.col(a) * F.col(b)).cast("decimal(28, 16)") for name, (a, b) in _MOMENTS.items()}
+    products = {name: (F.col(a) * F.col(b) / _UNIT).cast("bigint") for name, (a, b) in _MOMENTS.items()}
     per_year = examples.groupBy(*GAMES).agg(
         *(F.sum(F.when(~F.col("is_latest"), product)).alias(name) for name, product in products.items())
     )
     earlier = Window.partitionBy("season").orderBy("edition_year").rowsBetween(Window.unboundedPreceding, -1)
-    xx, xz, zz, xy, zy = (or_zero(F.sum(name).over(earlier)).cast("double") for name in _MOMENTS)
+    xx, xz, zz, xy, zy = (or_zero(F.sum(name).over(earlier)) * _UNIT for name in _MOMENTS)
     xx, zz = xx + RIDGE, zz + RIDGE
     determinant = xx * zz - xz * xz
     return per_year.select(

@@ -71,7 +71,7 @@ def medal_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per discipline, how often two countries won medals in the same event and who finished ahead."""
-    return rivalries.meetings(rivalries.podium_finishes(medal_rows(spark, data_dir)), ["discipline_id"])
+    return rivalries.meetings(rivalries.pairings(medal_rows(spark, data_dir)), ["discipline_id"])
 
 
 def similar_countries(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -16,14 +16,14 @@ def find_repairs(medal_rows: DataFrame, disciplines: DataFrame, countries: DataF
 
     A value that could stand for two known ones is left alone.
     """
-    labels = [*(("medal", medal) for medal in MEDALS), *(("gender", gender) for gender in GENDERS)]
-    known = union_all(
-        [
-            medal_rows.sparkSession.createDataFrame(labels, "column_name string, value string"),
-            disciplines.select(F.lit("discipline_id").alias("column_name"), F.col("discipline_id").alias("value")),
-            countries.select(F.lit("country").alias("column_name"), F.col("country_id").alias("value")),
-        ]
-    )
+    one_row = medal_rows.sparkSession.range(1, numPartitions=1)
+    vocabularies = {
+        "discipline_id": disciplines.select("discipline_id"),
+        "medal": one_row.select(F.explode(F.lit(list(MEDALS)))),
+        "country": countries.select("country_id"),
+        "gender": one_row.select(F.explode(F.lit(list(GENDERS)))),
+    }
+    known = union_all(rows.toDF("value").withColumn("column_name", F.lit(name)) for name, rows in vocabularies.items())
     plain = F.lower(trim_space(F.col("value"))).alias("plain")
     meanings = known.groupBy("column_name", plain).agg(F.min("value").alias("repaired"), F.count("*").alias("meanings"))
     return (
