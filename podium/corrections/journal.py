@@ -52,9 +52,10 @@ class Journal:
         """The medals that each ``batch_no`` from ``since`` on awarded (``sign`` 1) or took back (-1)."""
         written = [number for number in self._log.numbers if number >= since]
         entries = self._log.read(written).where(F.col("batch_no") >= since)
+        sides = F.explode(F.create_map(F.lit(1), "stated", F.lit(-1), "replaced")).alias("sign", "result")
         restated = (
-            entries.unpivot("batch_no", ["stated", "replaced"], "side", "result")
-            .select("batch_no", F.when(F.col("side") == "stated", 1).otherwise(-1).alias("sign"), "result.*")
+            entries.select("batch_no", sides)
+            .select("batch_no", "sign", "result.*")
             .select("batch_no", "sign", *_EVENT, F.inline("awards"))
         )
         firsts = entries.where(F.col("replaced.edition_id").isNull()).select("result_id", "batch_no")

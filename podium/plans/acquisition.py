@@ -18,7 +18,11 @@ _LIVE_PAGES_PER_COMMIT = 250_000
 
 
 def acquire_raw_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract and store all eight raw datasets, replacing earlier ones; return their row counts per site."""
+    """Extract and store all eight raw datasets, replacing earlier ones; return their row counts per site.
+
+    Index pages lead to edition pages and those to discipline pages; a page that nothing leads to is not read. A
+    missing page or section costs only the rows that would have come from it.
+    """
     raw = Layer.create(spark, output_folder(spark, output_dir), per_site=True)
     raw.write_all(raw_datasets(read_pages(spark, data_dir)))
     stored = (raw.read(name).select(F.lit(name).alias("dataset"), "site") for name in raw.names() if name in RAW_LAYER)
@@ -31,34 +35,54 @@ def acquire_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acquire_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's countries, with former codes linked to their successors."""
+    """Each site's countries, with former codes linked to their successors.
+
+    ``country_group_id`` is the successor's code, or the country's own if it has none.
+    """
     return index_pages.countries(index_pages.index_tables(read_pages(spark, data_dir), [addresses.COUNTRIES_INDEX]))
 
 
 def acquire_editions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summer and winter editions that each site lists as held, with id, year and host."""
+    """The summer and winter editions that each site lists as held, with id, year and host.
+
+    The first table of the index holds the summer editions and the second the winter ones. Cancelled editions
+    have a dash for their dates and are left out.
+    """
     return index_pages.editions(index_pages.index_tables(read_pages(spark, data_dir), [addresses.EDITIONS_INDEX]))
 
 
 def acquire_edition_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of participants, countries, events and disciplines that each edition's page states."""
+    """The numbers of participants, countries, events and disciplines that each edition's page states.
+
+    One row per site and edition, with nulls where the page or the fact is missing. The numbers are read from
+    notes such as '241 from 14 countries', which are returned too.
+    """
     editions = materialize(edition_pages.links(acquire_editions(spark, data_dir)).drop("page_path"))
     tables = edition_pages.sections(read_pages(spark, data_dir), editions, [edition_pages.FACTS])
     return edition_pages.with_facts(editions, tables)
 
 
 def acquire_edition_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The medal disciplines that each edition's page links to."""
+    """The medal disciplines that each edition's page links to.
+
+    One row per link, so a discipline that is linked twice shows up in the count check.
+    """
     return edition_pages.disciplines(_edition_section(spark, data_dir, edition_pages.MEDAL_DISCIPLINES))
 
 
 def acquire_edition_medal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The medal table that each edition's page publishes."""
+    """The medal table that each edition's page publishes.
+
+    The numbers are kept as published, to be checked later; one that is not plain digits is null.
+    """
     return edition_pages.medal_summary(_edition_section(spark, data_dir, edition_pages.MEDAL_TABLE))
 
 
 def acquire_edition_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of every edition and discipline, with result id and gender."""
+    """The events of every edition and discipline, with result id and gender.
+
+    The gender is what follows the last comma of the event's name.
+    """
     return discipline_pages.events(_discipline_section(spark, data_dir, discipline_pages.EVENTS))
 
 
@@ -68,12 +92,18 @@ def acquire_discipline_medal_summary(spark: SparkSession, data_dir: str) -> Data
 
 
 def acquire_event_medals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per medal holder, including ties, pairs and medals that were not awarded."""
+    """One row per medal holder, including ties, pairs and medals that were not awarded.
+
+    A medal that was not awarded has neither participant nor country.
+    """
     return discipline_pages.medal_holders(_discipline_section(spark, data_dir, discipline_pages.MEDAL_HOLDERS))
 
 
 def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that acquisition needs but that were never fetched successfully."""
+    """The pages that acquisition needs but that were never fetched successfully.
+
+    Each comes with its number of attempts and the last status, which tells a dead link from a passing failure.
+    """
     return crawl.missing_pages(read_pages(spark, data_dir))
 
 

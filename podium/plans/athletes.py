@@ -8,25 +8,41 @@ from podium.sources.layer import read_table
 
 
 def top_participants(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The most decorated athletes of every discipline, ties included."""
+    """The most decorated athletes of every discipline, ties included.
+
+    Athletes are ranked by weighted score, down to rank ``limit``. Teams are left out.
+    """
     return participants.top_athletes(medal_rows(spark, data_dir), read_table(spark, data_dir, "countries"), limit)
 
 
 def participant_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every athlete's medal career: its span, breadth, medals and best year."""
+    """Every athlete's medal career: its span, breadth, medals and best year.
+
+    An athlete is a name within a nation, across changes of its code. Teams are left out.
+    """
     return participants.careers(*medals_and_editions(spark, data_dir, "countries"))
 
 
 def participant_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spelling variants of each name, merged so that one athlete's medals are counted together."""
+    """The spelling variants of each name, merged so that one athlete's medals are counted together.
+
+    One row per discipline, country and spelling, with the ``canonical_name`` to use instead and the numbers of
+    spellings and medal rows that share it.
+    """
     return participants.identities(medal_rows(spark, data_dir))
 
 
 def approx_distinct_medalists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different medal winners each country has, per discipline and overall."""
+    """About how many different medal winners each country has, per discipline and overall.
+
+    ``grain`` names a row's level. ``medals`` is exact; ``winners`` is usually within 1%.
+    """
     return estimates.distinct_winners(medal_rows(spark, data_dir))
 
 
 def approx_frequent_winners(spark: SparkSession, data_dir: str, share: float = 0.0005) -> DataFrame:
-    """The athletes and teams that hold at least ``share`` of all medals, with estimated counts."""
+    """The athletes and teams that hold at least ``share`` of all medals, with estimated counts.
+
+    None of them is missed. Winners with at least four fifths of that share may be listed too.
+    """
     return estimates.frequent_winners(medal_rows(spark, data_dir), share)

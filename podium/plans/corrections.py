@@ -40,11 +40,18 @@ def refresh_medal_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def medal_reallocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that gained or lost medals through corrections, and how their rank at the edition moved."""
+    """The countries that gained or lost medals through corrections, and how their rank at the edition moved.
+
+    Ranks go by weighted score among all countries of the edition; a country without a medal has none.
+    """
     return updates.reallocations(*read_tables(spark, data_dir, "edition_event_medals", "result_updates"))
 
 
 def result_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the dated versions of each corrected result, for looking it up as of any time."""
+    """Store and return the dated versions of each corrected result, for looking it up as of any time.
+
+    A version holds from ``valid_from`` until ``valid_to``, which is null for the current one. An update that
+    only repeats or reorders the awards starts none.
+    """
     history = updates.version_history(read_table(spark, data_dir, "result_updates"))
     return Layer.create(spark, output_folder(spark, output_dir)).write("result_versions", history)

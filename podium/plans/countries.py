@@ -12,18 +12,28 @@ from podium.sources.layer import read_table
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All countries of each games, ranked by gold medals, all medals and weighted score."""
+    """All countries of each games, ranked by gold medals, all medals and weighted score.
+
+    Medals of unknown years are ranked under the year 0, so that none is lost.
+    """
     return ranking.standings(games_counts(*medals_and_editions(spark, data_dir), ["country"]))
 
 
 def country_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standings that follow nations through changes of their country code."""
+    """Standings that follow nations through changes of their country code.
+
+    Former codes are credited to their successor in ``countries``; ``member_codes`` tells how many codes were
+    merged.
+    """
     counts = games_counts(*medals_and_editions(spark, data_dir), ["country"])
     return ranking.group_standings(counts, read_table(spark, data_dir, "countries"))
 
 
 def edition_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner and runner-up of each single edition, even where several share a year and season."""
+    """The winner and runner-up of each single edition, even where several share a year and season.
+
+    Countries go by weighted score, then by code. ``margin`` is the winner's lead, and 0 in a tie.
+    """
     return ranking.edition_winners(medal_rows(spark, data_dir))
 
 
@@ -35,55 +45,90 @@ def weighting_comparison(
 
 
 def all_time_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time medal table in gold-first order, including the countries that never won."""
+    """The all-time medal table in gold-first order, including the countries that never won.
+
+    Each code stands for itself; former codes are not credited to their successors.
+    """
     return ranking.all_time_table(*medals_and_editions(spark, data_dir, "countries"))
 
 
 def sport_medal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's medals by sport, discipline and gender, with subtotals at every level."""
+    """Each country's medals by sport, discipline and gender, with subtotals at every level.
+
+    ``grain`` names a row's level, and ``parent_share`` is its part of the medals one level up.
+    """
     return ranking.sport_rollup(medal_rows(spark, data_dir), read_table(spark, data_dir, "disciplines"))
 
 
 def gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each country's men and women did at every games."""
+    """How each country's men and women did at every games.
+
+    Shares are of all men's or all women's medals of the games. Mixed and open events are left out.
+    """
     return balance.gender_split(*medals_and_editions(spark, data_dir))
 
 
 def gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disciplines in which a country's women do better than its men, or worse."""
+    """The disciplines in which a country's women do better than its men, or worse.
+
+    ``gap`` is the country's share of the women's medals less its share of the men's, over all years, in
+    disciplines that have both.
+    """
     return balance.gender_gap(*medals_and_editions(spark, data_dir))
 
 
 def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether countries win a larger share of the medals at the editions that they host."""
+    """Whether countries win a larger share of the medals at the editions that they host.
+
+    One row per season and host. ``lift`` is its share at home divided by its share at all other editions.
+    """
     return balance.host_advantage(*medals_and_editions(spark, data_dir))
 
 
 def medal_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How open or dominated each discipline was at every games."""
+    """How open or dominated each discipline was at every games.
+
+    ``concentration`` is the sum of the countries' squared shares: 1 if one country won everything.
+    """
     return balance.concentration(*medals_and_editions(spark, data_dir))
 
 
 def medal_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events in which one country took every medal."""
+    """The events in which one country took every medal.
+
+    It takes at least three medals to sweep an event.
+    """
     return rivalries.sweeps(medal_rows(spark, data_dir))
 
 
 def country_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per discipline, how often two countries won medals in the same event and who finished ahead."""
+    """Per discipline, how often two countries won medals in the same event and who finished ahead.
+
+    A country's finish in an event is its best medal there. Each pair appears once, the lesser code as
+    ``country_a``.
+    """
     return rivalries.meetings(rivalries.pairings(medal_rows(spark, data_dir)), ["discipline_id"])
 
 
 def similar_countries(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """For each country, those that win in the most similar mix of events."""
+    """For each country, those that win in the most similar mix of events.
+
+    Similarity is the cosine of two countries' medals per event, so their size does not matter.
+    """
     return rivalries.similar_countries(medal_rows(spark, data_dir), limit)
 
 
 def country_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rating per discipline in which finishing ahead of strong rivals counts for more."""
+    """A rating per discipline in which finishing ahead of strong rivals counts for more.
+
+    It is a PageRank over who finished behind whom, and the strengths of a discipline add up to 1.
+    """
     return ratings.strengths(medal_rows(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical, strong and exceptional score of a country at one edition, by season and decade."""
+    """The typical, strong and exceptional score of a country at one edition, by season and decade.
+
+    These are the median, 90th and 99th percentile of the weighted score, estimated to within 0.01% in rank.
+    """
     return estimates.score_quantiles(*medals_and_editions(spark, data_dir))

@@ -9,6 +9,7 @@ from podium.plans import DEFAULT_COUNTRY, acquisition, transformation, validatio
 from podium.sources import files
 from podium.sources.layer import Layer
 from podium.sources.scratch import output_folder
+from podium.validation.totals import CHECKS
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,9 @@ def pages_to_country_finish(
 
     def validate() -> None:
         findings = output.write("findings", validation.validate_raw_layer(spark, raw_dir))
-        log.info("%d numbers differ from those published; see %s", findings.count(), output.location("findings"))
+        per_check = dict(findings.groupBy("check_name").count().collect())
+        for check in CHECKS:
+            log.info("check of %s: %d findings in %s", check, per_check.get(check, 0), output.location("findings"))
 
     stages = {
         "acquire": lambda: acquisition.acquire_raw_layer(spark, data_dir, raw_dir),

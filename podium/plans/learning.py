@@ -38,12 +38,18 @@ def predict_repeat_medal(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def country_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Groups of countries that win in a similar mix of disciplines."""
+    """Groups of countries that win in a similar mix of disciplines.
+
+    ``distance`` tells how untypical of its group a country is. The same data and ``seed`` give the same groups.
+    """
     return cluster_countries(medal_rows(spark, data_dir), clusters, seed)
 
 
 def suggest_disciplines(spark: SparkSession, data_dir: str, limit: int = 5, neighbours: int = 20) -> DataFrame:
-    """For each country, disciplines in which it has never won but similar countries do."""
+    """For each country, disciplines in which it has never won but similar countries do.
+
+    Up to ``limit`` per country, scored by the part of their medals that its nearest ``neighbours`` win there.
+    """
     disciplines = read_table(spark, data_dir, "disciplines")
     return suggestions.suggest(medal_rows(spark, data_dir), disciplines, limit, neighbours)
 

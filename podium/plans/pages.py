@@ -7,7 +7,11 @@ from podium.sources.layer import read_pages
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch that counts for each address, and the history of its fetches."""
+    """The fetch that counts for each address, and the history of its fetches.
+
+    A fetch is good if it has status 200 and a document. The latest good one counts; without any, ``fetch_id``
+    is null.
+    """
     return fetches.history(read_pages(spark, data_dir))
 
 
@@ -17,12 +21,19 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every table, with its section, link, image and icon."""
+    """Every cell of every table, with its section, link, image and icon.
+
+    Tables, rows and columns are numbered from 1 as they are written; a cell that spans several counts once.
+    """
     return content.table_cells(read_pages(spark, data_dir))
 
 
 def page_table_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table that has a header row, as named fields."""
+    """Every table that has a header row, as named fields.
+
+    One row per table row and column. Spanning cells are repeated, short rows are padded with nulls, and a
+    column without a header is called 'Note'.
+    """
     return content.table_records(read_pages(spark, data_dir))
 
 
@@ -32,15 +43,26 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_reach_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each page from its site's index pages, if it can be reached at all."""
+    """How many links separate each page from its site's index pages, if it can be reached at all.
+
+    ``reached_from`` is the page before it on a shortest way. Unreachable pages, such as drafts, have no depth.
+    """
     return content.reach_depth(read_pages(spark, data_dir))
 
 
 def page_section_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that lack a section which extraction needs, so that no rows are lost unnoticed."""
+    """The pages that lack a section which extraction needs, so that no rows are lost unnoticed.
+
+    The ``problem`` is 'no_table' below the right heading, 'renamed' where a heading only starts like the right
+    one, or 'no_heading'.
+    """
     return monitoring.section_audit(read_pages(spark, data_dir))
 
 
 def page_medal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The medal rows that appeared or vanished between successive fetches of a discipline page."""
+    """The medal rows that appeared or vanished between successive fetches of a discipline page.
+
+    ``row_change`` is positive for rows that the later fetch gained. Changes of markup or order alone give no
+    rows.
+    """
     return monitoring.medal_changes(read_pages(spark, data_dir))

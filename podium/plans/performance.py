@@ -13,7 +13,11 @@ from podium.sources.scratch import output_folder
 def country_performance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """Store the medal table and answer from it: the country's finishes, best disciplines and dominance."""
+    """Store the medal table and answer from it: the country's finishes, best disciplines and dominance.
+
+    The rows of ``standings_winner``, ``share_of_edition``, ``best_disciplines`` and ``share_of_discipline``
+    come in one table; ``report`` names the part and ``line_no`` gives the order within it.
+    """
     counts = games_counts(*medals_and_editions(spark, data_dir), medal_layer.BREAKDOWN)
     medal_table = medal_layer.medal_table(counts, read_table(spark, data_dir, "disciplines"))
     output = Layer.create(spark, output_folder(spark, output_dir))
@@ -28,37 +32,60 @@ def analyse_medal_layer(spark: SparkSession, data_dir: str, country: str = DEFAU
 
 
 def standings_winner(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """How the country finished at each games, and who won."""
+    """How the country finished at each games, and who won.
+
+    One row per games with a medal row of the country, oldest first. The winner has the highest weighted score;
+    of several, the first by code.
+    """
     return performance.finishes(games_counts(*medals_and_editions(spark, data_dir), ["country"]), country)
 
 
 def share_of_edition(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The games at which the country was most dominant, by its share of the medals."""
+    """The games at which the country was most dominant, by its share of the medals.
+
+    Shares of gold, of all medals and of the weighted score are fractions of 1, each with the country's rank.
+    """
     return performance.games_shares(games_counts(*medals_and_editions(spark, data_dir), ["country"]), country)
 
 
 def best_disciplines(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The disciplines in which the country has won the most medals."""
+    """The disciplines in which the country has won the most medals.
+
+    One row per season and discipline; the season is that of the edition.
+    """
     return performance.best_disciplines(_discipline_counts(spark, data_dir), country)
 
 
 def share_of_discipline(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The disciplines in which the country is most dominant, down to those in which it never won."""
+    """The disciplines in which the country is most dominant, down to those in which it never won.
+
+    A share is 0 where the country has nothing, and null where nobody has.
+    """
     return performance.discipline_shares(_discipline_counts(spark, data_dir), country)
 
 
 def worst_disciplines(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The disciplines in which the country does worst, and who leads them."""
+    """The disciplines in which the country does worst, and who leads them.
+
+    Rank 1 is the smallest share of the medals and, among equal shares, the discipline with the most to win.
+    """
     return performance.worst_disciplines(*medals_and_editions(spark, data_dir), country)
 
 
 def event_share(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The events in which the country has won the largest share of the medals."""
+    """The events in which the country has won the largest share of the medals.
+
+    An event is known by its season, discipline and name, and is added up over all years.
+    """
     return performance.event_shares(*medals_and_editions(spark, data_dir), country)
 
 
 def dominance_shift(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The disciplines that the country once dominated but no longer does, and the reverse."""
+    """The disciplines that the country once dominated but no longer does, and the reverse.
+
+    The years in which a discipline was contested are cut in half at ``split_year``, and the country's shares of
+    the two halves are compared.
+    """
     return performance.dominance_shift(*medals_and_editions(spark, data_dir), country)
 
 

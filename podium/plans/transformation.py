@@ -8,13 +8,21 @@ from podium.sources.scratch import output_folder
 
 
 def medals_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every awarded medal with its year, season and discipline name."""
+    """Every awarded medal with its year, season and discipline name.
+
+    Rows without a country stand for medals that were not awarded and are dropped. All others stay, with nulls
+    for an unknown edition or discipline.
+    """
     raw = Layer.open(spark, data_dir)
     return medal_layer.medals(*map(raw.read, ["edition_event_medals", "editions", "disciplines"]), scope=raw.scope)
 
 
 def transform_medal_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store ``medals`` and the scored ``medal_table``, replacing earlier ones; return the medal table."""
+    """Store ``medals`` and the scored ``medal_table``, replacing earlier ones; return the medal table.
+
+    The medal table has one row per games, discipline, gender and country, and is stored with the best country
+    of each such group first.
+    """
     raw = Layer.open(spark, data_dir)
     output = Layer.create(spark, output_folder(spark, output_dir), raw.per_site)
     counts = medal_layer.counts_of(output.write("medals", medals_detail(spark, data_dir)))

@@ -8,7 +8,10 @@ from podium.sources.layer import read_tables
 
 
 def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's longest run of consecutive games with a medal in each discipline."""
+    """Each country's longest run of consecutive games with a medal in each discipline.
+
+    Only the years in which the discipline had medals count, so cancelled games break no run.
+    """
     return history.longest_streaks(*medals_and_editions(spark, data_dir))
 
 
@@ -18,20 +21,32 @@ def title_runs(spark: SparkSession, data_dir: str, shortest: int = 2) -> DataFra
 
 
 def longest_drought(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's longest run of games without a medal in a discipline in which it had won before."""
+    """Each country's longest run of games without a medal in a discipline in which it had won before.
+
+    ``ended_year`` is that of the next medal, and null while the wait goes on.
+    """
     return history.longest_droughts(*medals_and_editions(spark, data_dir))
 
 
 def cumulative_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time medal race: each country's running total and rank after every games."""
+    """The all-time medal race: each country's running total and rank after every games.
+
+    From its first medal on a country has a row for every games of the season, whether it won there or not.
+    """
     return history.cumulative_standings(*medals_and_editions(spark, data_dir))
 
 
 def country_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's form in a discipline, as a rating that is updated after every games."""
+    """Each country's form in a discipline, as a rating that is updated after every games.
+
+    It is an Elo rating: any two countries on one podium count as a match, won by the better medal.
+    """
     return ratings.rating_history(*medals_and_editions(spark, data_dir))
 
 
 def programme_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When disciplines joined, left or returned to the programme of each season."""
+    """When disciplines joined, left or returned to the programme of each season.
+
+    ``change_kind`` is 'new', 'dropped' or 'returned', against the previous games of the season.
+    """
     return history.programme_changes(*read_tables(spark, data_dir, "edition_disciplines", "editions"))

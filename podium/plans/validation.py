@@ -12,19 +12,29 @@ from podium.validation import integrity, repairs, sampling, totals
 
 
 def validate_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every discipline, event and medal count that differs from the published one; per site if there are several."""
+    """Every discipline, event and medal count that differs from the published one; per site if there are several.
+
+    One row per number that disagrees, from ``check_discipline_counts``, ``check_event_counts`` and
+    ``check_medal_totals``. Findings are returned, not raised.
+    """
     raw = Layer.open(spark, data_dir)
     inputs = ["editions", "edition_disciplines", "edition_events", "edition_event_medals", "edition_medal_summary"]
     return totals.findings(*map(raw.read, inputs), scope=raw.scope)
 
 
 def check_discipline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The editions whose number of discipline rows differs from the published count."""
+    """The editions whose number of discipline rows differs from the published count.
+
+    Editions that lack one of the two numbers are left to ``check_uncompared_counts``.
+    """
     return totals.count_mismatches("disciplines", *read_tables(spark, data_dir, "edition_disciplines", "editions"))
 
 
 def check_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The editions whose number of event rows differs from the published count."""
+    """The editions whose number of event rows differs from the published count.
+
+    Editions that lack one of the two numbers are left to ``check_uncompared_counts``.
+    """
     return totals.count_mismatches("events", *read_tables(spark, data_dir, "edition_events", "editions"))
 
 
@@ -36,7 +46,11 @@ def check_uncompared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries whose medal rows at an edition do not add up to its published medal table."""
+    """The countries whose medal rows at an edition do not add up to its published medal table.
+
+    The counted numbers end in ``_calc``. A missing side is 0, and a country that is published twice is compared
+    twice. Medals without a country match nothing, so they are always reported.
+    """
     return totals.medal_mismatches(*read_tables(spark, data_dir, "edition_event_medals", "edition_medal_summary"))
 
 
@@ -58,17 +72,26 @@ def check_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_event_medal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed events without medals, medals of unlisted events, and unusual sets of medals."""
+    """Listed events without medals, medals of unlisted events, and unusual sets of medals.
+
+    Usual are one medal of each colour, two bronzes, and a tie for gold or for silver.
+    """
     return integrity.event_medal_sets(*read_tables(spark, data_dir, "edition_events", "edition_event_medals"))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edition ids, discipline codes and country codes that are used but not listed."""
+    """The edition ids, discipline codes and country codes that are used but not listed.
+
+    One row per dataset, column and unknown value, with the number of rows that hold it.
+    """
     return integrity.unknown_keys(_raw_datasets(spark, data_dir))
 
 
 def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per edition, the datasets with rows that were scraped twice or contradict each other."""
+    """Per edition, the datasets with rows that were scraped twice or contradict each other.
+
+    ``surplus_rows`` could go if each key were kept once; ``conflicting_keys`` need a decision first.
+    """
     return integrity.repeated_keys(_raw_datasets(spark, data_dir))
 
 
@@ -91,7 +114,10 @@ def repair_medal_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of each edition's events, for checking by eye."""
+    """A repeatable random sample of each edition's events, for checking by eye.
+
+    The same ``seed`` draws the same events whatever the order of the rows.
+    """
     return sampling.audit_sample(read_table(spark, data_dir, "edition_events"), size, seed)
 
 

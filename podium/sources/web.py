@@ -4,15 +4,19 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import lru_cache
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
+from urllib.robotparser import RobotFileParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+USER_AGENT = "podium"
+
 _ANSWERS = pa.schema(
     {
         "site": pa.string(),
@@ -31,7 +35,7 @@ def download(url: str, timeout: float) -> tuple[int | None, str | None]:
     if not url.startswith(("http://", "https://")):
         return None, None
     try:
-        with urlopen(Request(url, headers={"User-Agent": "podium"}), timeout=timeout) as answer:
+        with urlopen(Request(url, headers={"User-Agent": USER_AGENT}), timeout=timeout) as answer:
             return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
     except HTTPError as refusal:
         return refusal.code, None
@@ -44,7 +48,8 @@ class HttpFetcher:
     """Answers requests (site, page_path) with one row per attempt.
 
     A site's pages are dealt to ``connections_per_site`` tasks. Each waits ``pause`` seconds after a
-    request, and twice as long after every further failure of the same page.
+    request, and twice as long after every further failure of the same page. Pages that the site's
+    robots.txt forbids are not requested and get no row.
     """
 
     connections_per_site: int = 4
@@ -57,12 +62,22 @@ class HttpFetcher:
         connection = F.pmod(F.xxhash64("page_path"), F.lit(self.connections_per_site))
         # Requests are tiny but slow, so the number of tasks is fixed rather than left to follow their size.
         tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return requests.repartition(tasks, "site", connection).mapInArrow(self._answer, from_arrow_schema(_ANSWERS))
+        by_site = requests.repartition(tasks, "site", connection).sortWithinPartitions("site")
+        return by_site.mapInArrow(self._answer, from_arrow_schema(_ANSWERS))
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules_of = lru_cache(maxsize=1)(self._rules)
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._attempts(request)), _ANSWERS)
+                if rules_of(request["site"]).can_fetch(USER_AGENT, request["site"] + request["page_path"]):
+                    yield pa.RecordBatch.from_pylist(list(self._attempts(request)), _ANSWERS)
+
+    def _rules(self, site: str) -> RobotFileParser:
+        host = "/".join(site.split("/")[:3])
+        status, text = self.download(f"{host}/robots.txt", self.timeout)
+        rules = RobotFileParser()
+        rules.parse(text.splitlines() if status == 200 else [])
+        return rules
 
     def _attempts(self, request: dict) -> Iterator[dict]:
         for attempt in range(self.attempts):

@@ -73,7 +73,7 @@ def stream_update_activity(
         table.accumulate(_daily_activity(activity), batch_no, _daily_activity)
 
     updates = read_stream(spark, data_dir, "result_updates", files_per_batch)
-    run_stream(first_deliveries(_activity_of(updates)), store, table.path, every)
+    run_stream(first_deliveries(_activity_of(updates)).drop("update_id"), store, table.path, every)
     return table.read()
 
 

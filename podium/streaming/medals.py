@@ -26,7 +26,11 @@ def stream_medal_table(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the scored medal table current while medal rows arrive."""
+    """Keep the scored medal table current while medal rows arrive.
+
+    Each batch is summed and added to the groups that it touches. The table always equals what
+    ``transform_medal_layer`` would make of the rows so far.
+    """
     path = f"{output_folder(spark, output_dir)}/streamed_medal_table"
     totals = RunningMedalTable(path, *read_tables(spark, data_dir, "editions", "disciplines"))
     medal_rows = read_stream(spark, data_dir, "edition_event_medals", files_per_batch)

@@ -27,9 +27,11 @@ def find_repairs(medal_rows: DataFrame, disciplines: DataFrame, countries: DataF
     plain = F.lower(trim_space(F.col("value"))).alias("plain")
     meanings = known.groupBy("column_name", plain).agg(F.min("value").alias("repaired"), F.count("*").alias("meanings"))
     return (
-        medal_rows.unpivot([], list(REPAIRED_COLUMNS), "column_name", "value")
+        medal_rows.groupBy(*REPAIRED_COLUMNS)
+        .count()
+        .unpivot("count", list(REPAIRED_COLUMNS), "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(plain, F.count("*").alias("row_count"))
+        .agg(plain, F.sum("count").alias("row_count"))
         .join(meanings.where(F.col("meanings") == 1), ["column_name", "plain"])
         .where(F.col("value") != F.col("repaired"))
         .select("column_name", F.col("value").alias("found"), "repaired", "row_count")

@@ -16,6 +16,7 @@ MEASURES = (*COUNTS, "total")
 
 # The count checks, and the column of editions that holds the published number for each.
 PUBLISHED_COUNTS = {"disciplines": "discipline_count", "events": "medal_event_count"}
+CHECKS = (*PUBLISHED_COUNTS, "medals")
 
 
 def count_mismatches(check: str, detail: DataFrame, editions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -36,10 +36,11 @@ def write_tables(folder, **tables):
 
 
 def deliver(folder, name, rows):
-    """Add one more file to a dataset's folder."""
+    """Add one more file to a dataset's folder. It is hidden until it is complete."""
     dataset = Path(folder, name)
     dataset.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), dataset / f"part-{len(list(dataset.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), dataset / ".arriving")
+    (dataset / ".arriving").rename(dataset / f"part-{len(list(dataset.iterdir()))}.parquet")
 
 
 def read_dicts(folder, name):

@@ -2,6 +2,7 @@
 
 from email.message import Message
 from io import BytesIO
+from itertools import product
 from unittest.mock import Mock
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -70,7 +71,7 @@ def test_the_fetcher_logs_every_attempt_and_retries_only_passing_failures(spark)
         "https://a.example/gone": [(404, None)],
         "https://a.example/down": [(503, None)] * 3,
     }
-    fetch = web.HttpFetcher(pause=0, download=lambda url, timeout: answers[url].pop(0))
+    fetch = web.HttpFetcher(pause=0, download=lambda url, timeout: answers.get(url, [(404, None)]).pop(0))
     requests = [("https://a.example", url.removeprefix("https://a.example")) for url in answers]
 
     logged = fetch(frame(spark, requests, "site string, page_path string")).where("fetched_at IS NOT NULL")
@@ -79,6 +80,16 @@ def test_the_fetcher_logs_every_attempt_and_retries_only_passing_failures(spark)
     assert_same_rows(logged.drop("fetched_at"), expected)
 
 
+def test_the_fetcher_leaves_out_what_a_site_forbids(spark):
+    rules = {"https://a.example/robots.txt": "User-agent: *\nDisallow: /private"}
+    fetch = web.HttpFetcher(pause=0, download=lambda url, timeout: (200, rules.get(url, "")))
+    requests = list(product(["https://a.example", "https://b.example"], ["/private/1", "/public"]))
+
+    logged = fetch(frame(spark, requests, "site string, page_path string"))
+
+    assert_same_rows(logged.select("site", "page_path"), requests[1:])
+
+
 def test_download_decodes_pages_and_turns_failures_into_statuses(monkeypatch):
     headers = Message()
     headers["Content-Type"] = "text/html; charset=latin-1"

@@ -1,5 +1,7 @@
 """Incremental jobs give the same table however their input is split and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
@@ -62,6 +64,25 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_same_rows(run(), PlainPages(awkward_dir).stream_page_medals() if pages else sql_result(awkward_dir, job))
 
 
+def test_a_stream_that_keeps_running_takes_up_new_files(spark, awkward_dir, tmp_path):
+    updates, job = read_dicts(awkward_dir, "result_updates"), "stream_update_activity"
+    deliver(tmp_path, "result_updates", updates[:60])
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs()[job], spark, str(tmp_path), str(tmp_path / "out"), every="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(tmp_path, "result_updates", updates[30:])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+    assert_same_rows(running.result(), sql_result(awkward_dir, job))
+
+
 def with_updates(source_dir, folder, updates):
     tables = {name: read_dicts(source_dir, name) for name in ("edition_event_medals", "editions", "disciplines")}
     return write_tables(folder, result_updates=updates, **tables)
