@@ -15,7 +15,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("podium").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=dict(options.pop("conf")))
     result = job(spark, **options)
     if save:
         result.write.save(save)
@@ -37,9 +37,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="otherwise print this many rows")
         command.add_argument("--fail-on-rows", action="store_true", help="exit with 1 unless the result is empty")
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """One option for each parameter after the session and the input folder."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -13,6 +13,6 @@ def utc_day_start(instant: Column) -> Column:
 
 
 def utc_month(instant: Column) -> Column:
-    """The first day of the UTC month of ``instant``, as a date."""
-    days = (F.unix_micros(utc_day_start(instant)) / MICROS_PER_DAY).cast("int")
-    return F.trunc(F.date_from_unix_date(days), "month")
+    """The UTC month of ``instant`` as a number, such as 202603."""
+    day = F.date_from_unix_date((F.unix_micros(utc_day_start(instant)) / MICROS_PER_DAY).cast("int"))
+    return F.year(day) * 100 + F.month(day)

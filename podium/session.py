@@ -1,16 +1,17 @@
-"""A Spark session with the settings that the jobs work best with."""
+"""A Spark session with the settings that the jobs work best with. Their results depend on none of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line behind every column takes longer than most small jobs run.
+    # Recording the Python line behind every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small cached batch of a stream then takes few tasks and writes few files.
@@ -24,6 +25,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; without ``master`` it is the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName("podium").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. The defaults give way to ``settings`` and to those of ``spark-submit``."""
+    builder = SparkSession.builder.appName("podium").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark

@@ -85,7 +85,7 @@ class KeyedTable:
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the keys of ``additions`` by ``combine`` of these and their stored rows.
 
-        Stored files outside the additions' range of the first key column are skipped.
+        Ids and years tend to arrive in order. If the key starts with one, files outside its range are skipped.
         """
         if not self.next_batch:
             self.replace(combine(additions), batch_no)
@@ -93,10 +93,11 @@ class KeyedTable:
         with cached(additions):
             # Computing them first tells Spark their size, so that it can pick out few keys without a shuffle.
             # A repeated batch is computed too, because the state of its stream advances only then.
-            leading = F.col(self.key[0])
+            leading, stored = F.col(self.key[0]), self.read()
             least, greatest = additions.agg(F.min(leading), F.max(leading)).first()
-            nearby = self.read().where(leading.between(least, greatest) | leading.isNull())
-            stored = having_keys(nearby, additions, self.key).select(*additions.columns)
+            if isinstance(least, int):
+                stored = stored.where(leading.between(least, greatest) | leading.isNull())
+            stored = having_keys(stored, additions, self.key).select(*additions.columns)
             self.replace(combine(stored.unionByName(additions)), batch_no)
 
     def compact(self) -> None:

@@ -36,6 +36,16 @@ def test_another_country_can_be_shown(spark, awkward_dir, capsys):
     assert "RUS" in shown and "USA" not in shown
 
 
+def test_settings_that_were_made_already_are_kept(spark, configure, awkward_dir):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "4"})
+
+    cli.main(["check_event_counts", awkward_dir, "--conf", "spark.sql.shuffle.partitions=3"])
+
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_check_can_fail_the_run(spark, awkward_dir, tmp_path):
     editions = [{"edition_id": 1, "medal_event_count": 1}]
     clean_dir = write_tables(tmp_path, editions=editions, edition_events=[(1, "RUN")])

@@ -40,6 +40,18 @@ def test_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
     assert_same_rows(table.written_by(3), [("d", 9)])
 
 
+def test_additions_meet_their_stored_rows_at_both_ends_of_their_range_and_under_null(spark, tmp_path):
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    batches = [[(key, 1) for key in [*range(5), None]], [(1, 10), (3, 10)], [(None, 100)], []]
+
+    for batch_no, rows in [*enumerate(batches), (1, batches[1])]:
+        additions = frame(spark, rows, schema)
+        table.accumulate(additions, batch_no, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
+
+    assert_same_rows(table.read(), [(0, 1), (1, 11), (2, 1), (3, 11), (4, 1), (None, 101)])
+
+
 def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
     table.replace(spark.range(5000).select(F.sha1(F.col("id").cast("string")).alias("key"), F.lit(1).alias("value")), 0)
