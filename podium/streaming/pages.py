@@ -9,7 +9,7 @@ from podium.operators.joins import union_all
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import Layer
 from podium.sources.schemas import RAW_LAYER
-from podium.sources.scratch import cached, output_folder
+from podium.sources.scratch import output_folder
 from podium.streaming.runner import run_stream
 
 _PAGE_MEDALS = (
@@ -33,10 +33,10 @@ def stream_page_medals(
     path = F.col("page_path")
 
     def store(fetches: DataFrame, batch_no: int) -> None:
-        with cached(table.news_in(fetches, FETCH_ORDER)) as newer:
-            pages = newer.select("*", *addresses.discipline_page_ids(path))
-            medals = discipline_pages.medal_holders_of(pages, [*PAGE, "fetch_id", "edition_id", "discipline_id"])
-            table.replace(union_all([newer.select(*PAGE, *FETCH_ORDER), medals]), batch_no)
+        newer = table.news_in(fetches, FETCH_ORDER)
+        pages = newer.select("*", *addresses.discipline_page_ids(path))
+        medals = discipline_pages.medal_holders_of(pages, [*PAGE, "fetch_id", "edition_id", "discipline_id"])
+        table.replace(union_all([newer.select(*PAGE, *FETCH_ORDER), medals]), batch_no)
 
     fetches = Layer(spark, data_dir).read_stream("site_pages", files_per_batch)
     run_stream(fetches.where(is_good() & addresses.is_discipline_path(path)), store, table.path, every)
