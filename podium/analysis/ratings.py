@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podium.analysis.rivalries import OUTCOMES, PAIR, event_awards, meetings, pairings
 from podium.analysis.tally import with_games
-from podium.functions.medals import DISCIPLINE, GAMES
+from podium.functions.medals import DISCIPLINE
 from podium.operators.joins import union_all
 
 DAMPING = 0.85

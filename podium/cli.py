@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from podium.catalog import jobs
 from podium.session import build_session
 
+_KEEP_PARAGRAPHS = argparse.RawDescriptionHelpFormatter
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
@@ -30,7 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description, formatter_class=_KEEP_PARAGRAPHS
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         _add_job_options(command, job)

@@ -14,8 +14,11 @@ from podium.functions.text import ASCII_SPACE
 
 _OPAQUE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*|\Z)" for tag in ("script", "style", "textarea"))
 _MARKUP = re.compile(
-    rf"""<(?: !(?=--).*?(?:--(?=>)|\Z) | {_OPAQUE} | [!?][^>]*
-            | (/?[a-z][^\s/>]*+) ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+)
+    rf"""<(?: !(?=--).*?(?:--(?=>)|\Z)                                  # a comment,
+            | {_OPAQUE}                                                 # an element whose content is no markup,
+            | [!?][^>]*                                                 # a declaration,
+            | (/?[a-z][^\s/>]*+)                                        # or a tag
+              ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+)      # and its attributes
           )(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -48,7 +51,7 @@ class Document:
         parts = _MARKUP.split(html)
         self.tags = [tag and tag.lower() for tag in parts[1::3]] + [None]
         self._attributes = parts[2::3]
-        self._texts = [unescape(text) if "&" in text else text for text in parts[3::3]]
+        self._texts = [_decode(text) if "&" in text else text for text in parts[3::3]]
         self._ends = [len(self.tags)] * len(self.tags)
         self.parents: dict[int, int] = {}
         self._opened = [_PAGE]
@@ -153,6 +156,14 @@ class Document:
         return None
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses a number of thousands of digits, and one such page must not stop a job.
+        return text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Decode complete entities only, so that the query in '?a=1&copy=2' survives."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]

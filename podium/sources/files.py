@@ -38,6 +38,13 @@ def is_half_written(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_temporary") and not is_committed(spark, folder)
 
 
+def holds_other_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has content, and is neither a finished Spark write nor the remains of one."""
+    if is_committed(spark, folder):
+        return False
+    return not all(name.startswith(("part-", "_", ".")) for name in names_in(spark, folder))
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder that does not exist yet and have it removed when the application ends."""
     file_system, location = _locate(spark, folder)

@@ -78,8 +78,11 @@ class Layer:
         return self.spark.readStream.schema(self.schema(name)).options(**options).load(f"{parent}/{{{leaf}}}")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the whole dataset and return it as read back."""
-        conformed(rows, self.schema(name)).write.mode("overwrite").save(f"{self.root}/{name}")
+        """Replace the whole dataset and return it as read back. A folder with other content is refused."""
+        folder = f"{self.root}/{name}"
+        if files.holds_other_files(self.spark, folder):
+            raise FileExistsError(f"{folder} holds files that Spark did not write; write to another folder")
+        conformed(rows, self.schema(name)).write.mode("overwrite").save(folder)
         return self.read(name)
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:

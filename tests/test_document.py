@@ -75,3 +75,9 @@ def test_a_page_full_of_unfinished_markup_is_read_quickly(piece):
     table_texts(piece * 50_000)
 
     assert time.process_time() - started < 5
+
+
+def test_an_absurd_character_number_does_not_spoil_the_page():
+    ((row,),) = table_texts(f"<table><td>&#{'1' * 5000};<td>a &amp; b")
+
+    assert row[1] == "a & b"

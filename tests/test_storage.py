@@ -127,6 +127,16 @@ def test_an_append_does_not_publish_the_remains_of_a_stopped_one(spark, tmp_path
     assert_same_rows(layer.read("edition_disciplines"), [(1, "RUN"), (2, "SKI")])
 
 
+def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
+    photo = tmp_path / "medals" / "photo.jpg"
+    photo.parent.mkdir()
+    photo.touch()
+
+    with pytest.raises(FileExistsError, match="Spark did not write"):
+        Layer(spark, str(tmp_path)).write("medals", frame(spark, [], "medals"))
+    assert photo.exists()
+
+
 def test_a_copy_cannot_overwrite_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError, match="is the input folder"):
         layer_for_copy(spark, str(tmp_path), f"{tmp_path.as_uri()}/below/..")
