@@ -7,6 +7,7 @@ slices of large graphs hand what they found to each other until nothing improves
 
 import heapq
 import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,10 @@ from podium.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
-_FOUND = "graph string, node string, depth int, via string, followed boolean"
+_NODE = ["graph", "node"]
+_SLICE = ["graph", "slice"]
+# A way to a node. It is ``followed`` once the node's own links have been searched from that depth.
+_WAYS = "graph string, node string, depth int, via string, followed boolean"
 
 
 def hops_from_roots(nodes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -26,81 +30,67 @@ def hops_from_roots(nodes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     ``via`` is the least node one hop nearer to a root that links to the node. Both it and ``depth``
     are null where no root leads there. Targets that are not nodes of the same graph are ignored.
     """
-    nodes = materialize(nodes.select("graph", "node", "targets", F.when(F.col("is_root"), 0).alias("depth")))
-    sizes = nodes.groupBy("graph").agg(F.sum(F.size("targets") + 1).alias("links"))
-    large = sizes.where(F.col("links") > links_per_task)
-    slices = math.ceil((large.agg(F.sum("links")).first()[0] or 0) / links_per_task)
-
-    small = lacking_keys(nodes, large, ["graph"]) if slices else nodes
-    found = [small.groupBy("graph").applyInArrow(_search_graph, _FOUND)]
-    if slices:
-        found.append(_search_in_slices(having_keys(nodes, large, ["graph"]), slices))
-    depths = union_all(found).select("graph", "node", "depth", "via")
-    return nodes.select("graph", "node").join(depths, ["graph", "node"], "left")
-
-
-def _search_in_slices(nodes: DataFrame, slices: int) -> DataFrame:
+    nodes = materialize(nodes)
+    links = nodes.select(*_NODE, F.explode("targets").alias("target"))
+    links = materialize(links.join(nodes.select(_NODE).toDF("graph", "target"), ["graph", "target"], "left_semi"))
+    roots = nodes.where("is_root").select(*_NODE, F.lit(0).alias("depth"), F.lit(False).alias("followed"))
+
+    large = links.groupBy("graph").count().where(F.col("count") > links_per_task)
+    ways = []
+    if links_in_large := large.agg(F.sum("count")).first()[0]:
+        slices = math.ceil(links_in_large / links_per_task)
+        ways.append(_search_in_slices(*(having_keys(rows, large, ["graph"]) for rows in (links, roots)), slices))
+        links, roots = (lacking_keys(rows, large, ["graph"]) for rows in (links, roots))
+    ways.append(links.groupBy("graph").cogroup(roots.groupBy("graph")).applyInArrow(_search, _WAYS))
+    return nodes.select(_NODE).join(union_all(ways).select(*_NODE, "depth", "via"), _NODE, "left")
+
+
+def _search_in_slices(links: DataFrame, roots: DataFrame, slices: int) -> DataFrame:
     # Nodes with similar names tend to link to each other, so ranges keep more links inside than hashes.
-    nodes = materialize(nodes.repartitionByRange(slices, "graph", "node").withColumn("slice", F.spark_partition_id()))
-    roots = nodes.where(F.col("depth") == 0).select("graph", "node", "depth")
-    known = roots.withColumns({"via": F.lit(None).cast("string"), "followed": F.lit(False)})
-    nodes = nodes.drop("depth")
-    while not (waiting := known.where(~F.col("followed"))).isEmpty():
-        active = nodes.join(waiting, ["graph", "node"], "left_semi").select("graph", "slice").distinct()
-        found = (
-            nodes.join(active, ["graph", "slice"], "left_semi")
-            .join(known.select("graph", "node", "depth"), ["graph", "node"], "left")
-            .groupBy("graph", "slice")
-            .applyInArrow(_search_slice, _FOUND)
-        )
-        known = materialize(_best_ways(union_all([known, found])).join(nodes, ["graph", "node"], "left_semi"))
+    links = materialize(links.repartitionByRange(slices, *_NODE).withColumn("slice", F.spark_partition_id()))
+    homes = materialize(links.select(*_NODE, "slice").distinct())
+    known = materialize(roots.join(homes, _NODE, "left"))
+    while not (active := known.where("NOT followed AND slice IS NOT NULL").select(_SLICE).distinct()).isEmpty():
+        own_links, own_ways = (rows.join(active, _SLICE, "left_semi").groupBy(_SLICE) for rows in (links, known))
+        found = own_links.cogroup(own_ways).applyInArrow(_search, _WAYS)
+        known = materialize(_shortest(union_all([known, found])).join(homes, _NODE, "left"))
     return known
 
 
-def _best_ways(ways: DataFrame) -> DataFrame:
-    """Each node's shortest way; it is ``followed`` once its own slice has searched on from that depth."""
+def _shortest(ways: DataFrame) -> DataFrame:
     depth = F.min("depth")
     nearest = F.min(F.when(F.col("via").isNotNull(), F.struct("depth", "via")))
     followed_at = F.min(F.when(F.col("followed"), F.col("depth")))
-    return ways.groupBy("graph", "node").agg(
+    return ways.groupBy(_NODE).agg(
         depth.alias("depth"),
         F.when(depth > 0, nearest["via"]).alias("via"),
         followed_at.eqNullSafe(depth).alias("followed"),
     )
 
 
-def _search_graph(nodes: pa.Table) -> pa.Table:
-    return _search(nodes, look_outside=False)
-
-
-def _search_slice(nodes: pa.Table) -> pa.Table:
-    return _search(nodes, look_outside=True)
-
-
-def _search(nodes: pa.Table, look_outside: bool) -> pa.Table:
-    """Spread the known depths, least first. Nodes outside are reached but not ``followed`` further."""
-    names = nodes["node"].to_pylist()
-    targets = dict(zip(names, nodes["targets"].to_pylist()))
-    queue = sorted((depth, node) for depth, node in zip(nodes["depth"].to_pylist(), names) if depth is not None)
-    depths, via = {node: depth for depth, node in queue}, {}
+def _search(key: tuple, links: pa.Table, known: pa.Table) -> pa.Table:
+    """Follow the known ways that are not followed yet, nearest first; return these and the ways found."""
+    targets = defaultdict(list)
+    for node, target in zip(links["node"].to_numpy(), links["target"].to_numpy()):
+        targets[node].append(target)
+    depths, via = dict(zip(known["node"].to_numpy(), known["depth"].to_pylist())), {}
+    starts = known["node"].to_numpy()[~known["followed"].to_numpy()]
+    queue = sorted((depths[node], node) for node in starts)
     while queue:
         depth, node = heapq.heappop(queue)
-        if depth > depths[node]:
-            continue
-        for target in targets.get(node, ()):
-            if not look_outside and target not in targets:
-                continue
+        for target in targets.get(node, ()) if depth == depths[node] else ():
             if depth + 1 < depths.get(target, math.inf):
                 depths[target], via[target] = depth + 1, node
                 heapq.heappush(queue, (depth + 1, target))
             elif depth + 1 == depths[target]:
                 via.setdefault(target, node)
+    reached = list({*starts, *via})
     return pa.table(
         {
-            "graph": pa.repeat(nodes["graph"][0], len(depths)),
-            "node": pa.array(list(depths), pa.string()),
-            "depth": pa.array(list(depths.values()), pa.int32()),
-            "via": pa.array([via.get(node) for node in depths], pa.string()),
-            "followed": pa.array([node in targets for node in depths], pa.bool_()),
+            "graph": pa.repeat(key[0], len(reached)),
+            "node": pa.array(reached, pa.string()),
+            "depth": pa.array([depths[node] for node in reached], pa.int32()),
+            "via": pa.array([via.get(node) for node in reached], pa.string()),
+            "followed": pa.array([node in targets for node in reached], pa.bool_()),
         }
     )
