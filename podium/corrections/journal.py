@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.corrections.updates import UPDATE_ORDER
-from podium.operators.joins import having_keys, union_all
+from podium.operators.joins import having_keys, near_keys, union_all
 from podium.operators.latest import latest_per_key
 from podium.sources.batch_log import BatchLog
 from podium.sources.scratch import materialize
@@ -59,8 +59,8 @@ class Journal:
             .select("batch_no", "sign", *_EVENT, F.inline("awards"))
         )
         firsts = entries.where(F.col("replaced.edition_id").isNull()).select("result_id", "batch_no")
-        originals = self.medal_rows.join(firsts, "result_id").withColumn("sign", F.lit(-1))
-        return restated.unionByName(originals.select(*restated.columns))
+        originals = near_keys(self.medal_rows, firsts, "result_id").join(firsts, "result_id")
+        return restated.unionByName(originals.withColumn("sign", F.lit(-1)).select(*restated.columns))
 
     def _entries(self, updates: DataFrame, period: Column) -> DataFrame:
         """Each event's last word of every period, if it is newer than all that came before."""

@@ -47,6 +47,19 @@ def lacking_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return _match_keys(rows, others, key, "left_anti")
 
 
+def near_keys(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose ``column`` occurs in ``others``, as the input of a join with these.
+
+    Ids and years tend to be stored in order, so a filter on their range in ``others`` lets the scan skip most
+    files. ``others`` is computed in full to find that range.
+    """
+    value = F.col(column)
+    least, greatest, has_null = others.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+    if not isinstance(least, int):
+        return rows
+    return rows.where(value.between(least, greatest) | (value.isNull() & has_null))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append rows by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -12,10 +12,9 @@ the new rows of the keys that it touches, and a read lays those over the latest
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.functions.measures import rank_within
-from podium.operators.joins import having_keys, lacking_keys
+from podium.operators.joins import having_keys, lacking_keys, near_keys
 from podium.operators.latest import latest_per_key, newer_than
 from podium.sources.batch_log import BatchLog
 from podium.sources.scratch import cached
@@ -83,21 +82,15 @@ class KeyedTable:
             self.compact()
 
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the keys of ``additions`` by ``combine`` of these and their stored rows.
-
-        Ids and years tend to arrive in order. If the key starts with one, files outside its range are skipped.
-        """
+        """Replace the keys of ``additions`` by ``combine`` of these and their stored rows."""
         if not self.next_batch:
             self.replace(combine(additions), batch_no)
             return
         with cached(additions):
-            # Computing them first tells Spark their size, so that it can pick out few keys without a shuffle.
+            # Once they are computed Spark knows their size, and can pick out few keys without a shuffle.
             # A repeated batch is computed too, because the state of its stream advances only then.
-            leading, stored = F.col(self.key[0]), self.read()
-            least, greatest = additions.agg(F.min(leading), F.max(leading)).first()
-            if isinstance(least, int):
-                stored = stored.where(leading.between(least, greatest) | leading.isNull())
-            stored = having_keys(stored, additions, self.key).select(*additions.columns)
+            nearby = near_keys(self.read(), additions, self.key[0])
+            stored = having_keys(nearby, additions, self.key).select(*additions.columns)
             self.replace(combine(stored.unionByName(additions)), batch_no)
 
     def compact(self) -> None:
