@@ -12,6 +12,8 @@ _AT_START = {
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Pages can be hundreds of kilobytes each, too much for the usual 4,096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small cached batch of a stream then takes few tasks and writes few files.
