@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.sources.scratch import materialize
+from podium.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,15 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes as they are, which settles all stars around a least node at once. Later passes compare a hash
     that changes every time, so even a long chain shrinks by a constant factor per pass and their number
     grows with the logarithm of a component's size. A component is named after one of its nodes.
+
+    A pass writes only the links that are still open and frees those of the pass before.
     """
     merges = []
     links = materialize(links.select("node", "other").distinct())
     while not links.isEmpty():
         merges.append(materialize(_merge_targets(links, salt=len(merges))))
-        links = materialize(_remaining_links(links, merges[-1]))
+        settled, links = links, materialize(_remaining_links(links, merges[-1]))
+        release(settled)
     if not merges:
         return links.select("node", F.col("node").alias("component"))
 
+    release(links)
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("component", "later_component")

@@ -54,6 +54,13 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` ahead of time. Any other path is left alone."""
+    file_system, location = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, if it exists."""
     file_system, location = _locate(spark, path)

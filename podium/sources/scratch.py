@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from podium.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` made in this process. Nothing else is ever removed.
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the cluster's shared one. It lasts as long as the Spark application."""
@@ -25,15 +29,23 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a checkpoint, a table is compressed, can be read by column and tells Spark its true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").options(**parquet_options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned, once nothing is going to read them again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _TABLE_FOLDERS.pop(table))
 
 
 @contextmanager
