@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(import_module(package).__path__)
         if module.name not in _HELPER_MODULES
     ]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

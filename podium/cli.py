@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from podium.catalog import jobs
 from podium.session import build_session
@@ -11,8 +11,9 @@ from podium.session import build_session
 _KEEP_PARAGRAPHS = argparse.RawDescriptionHelpFormatter
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run the job that ``arguments`` name, out of those ``offered`` or else of the catalog."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, save, show, fail_on_rows = (options.pop(name) for name in ("job", "save", "show", "fail_on_rows"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("podium").setLevel(logging.INFO)
@@ -27,10 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(fail_on_rows and not result.isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="podium", description="Medal results of recurring games on Spark.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="podium", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, formatter_class=_KEEP_PARAGRAPHS
