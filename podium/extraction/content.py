@@ -1,6 +1,6 @@
 """The tables and links of any saved page, for exploring sites whose layout is not known yet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.extraction import addresses
@@ -12,6 +12,8 @@ from podium.operators.reachability import hops_from_roots
 # The name of a column whose header is blank.
 UNNAMED_FIELD = "Note"
 
+_COLUMNS_AT_A_TIME = 4096
+
 
 def table_cells(site_pages: DataFrame) -> DataFrame:
     """One row per cell as written; spans add none, and nested tables count on their own."""
@@ -38,25 +40,32 @@ def table_cells(site_pages: DataFrame) -> DataFrame:
 
 def table_records(site_pages: DataFrame) -> DataFrame:
     """One row per grid position below a header row, with spans filled in and short rows padded."""
-    width = F.array_max(F.transform("grid", F.size))
-    names = F.transform(
-        F.sequence(F.lit(0), width - 1),
-        lambda index: F.coalesce(F.nullif(F.get(F.col("grid")[0], index), F.lit("")), F.lit(UNNAMED_FIELD)),
-    )
+    column, first = F.col("col_index"), F.col("first_index")
+
+    def text_in(row: str) -> Column:
+        covering = F.filter(row, lambda cell: column.between(cell["start"], cell["start"] + cell["width"] - 1))
+        return F.try_element_at(covering, F.lit(-1))["text"]
+
+    last = F.array_max(F.transform(F.flatten("grid"), lambda cell: cell["start"] + cell["width"] - 1))
+    # Positions are spelled out in two steps, so that no array is as long as an absurd span.
+    firsts = F.sequence(F.lit(0), F.col("last_index"), F.lit(_COLUMNS_AT_A_TIME))
+    columns = F.sequence(first, F.least(first + _COLUMNS_AT_A_TIME - 1, F.col("last_index")))
+    table = [*PAGE, "table_no", "header"]
     return (
         current(site_pages)
         .select(*PAGE, F.inline(markup.headed_grids(F.col("html"))))
-        .withColumn("names", names)
-        .select(*PAGE, "table_no", "names", F.posexplode("grid").alias("row_index", "row"))
+        .withColumns({"header": F.col("grid")[0], "last_index": last})
+        .select(*table, "last_index", F.posexplode("grid").alias("row_index", "row"))
         .where(F.col("row_index") > 0)
-        .select(*PAGE, "table_no", "row_index", "row", F.posexplode("names").alias("col_index", "field_name"))
+        .withColumn("first_index", F.explode(firsts))
+        .select(*table, "row_index", "row", F.explode(columns).alias("col_index"))
         .select(
             *PAGE,
             "table_no",
             (F.col("row_index") + 1).alias("row_no"),
-            (F.col("col_index") + 1).alias("col_no"),
-            "field_name",
-            F.get("row", F.col("col_index")).alias("field_value"),
+            (column + 1).try_cast("int").alias("col_no"),
+            F.coalesce(F.nullif(text_in("header"), F.lit("")), F.lit(UNNAMED_FIELD)).alias("field_name"),
+            text_in("row").alias("field_value"),
         )
     )
 

@@ -12,22 +12,27 @@ from html.entities import html5
 
 from podium.functions.text import ASCII_SPACE
 
-_OPAQUE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*|\Z)" for tag in ("script", "style", "textarea"))
+_OPAQUE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*|\Z)" for tag in ("script", "style"))
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !(?=--).*?(?:--(?=>)|\Z)                                  # a comment,
-            | {_OPAQUE}                                                 # an element whose content is no markup,
-            | [!?][^>]*                                                 # a declaration,
-            | (/?[a-z][^\s/>]*+)                                        # or a tag
-              ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+)      # and its attributes
-          )(?:>|\Z)""",
+    rf"""<(?: (textarea|title)(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?=</\1[\s/>]|\Z)   # an element that holds plain text,
+            | (?: !(?=--).*?(?:--(?=>)|\Z)                                      # a comment,
+                | {_OPAQUE}                                                     # an element that holds code,
+                | [!?][^>]*                                                     # a declaration,
+                | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})                             # or a tag and its attributes
+              )(?:>|\Z)
+          )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
+# Python refuses numbers of thousands of digits. Eight are enough to lie beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Comments and scripts have no tag, hence None.
 _CHILDLESS = {None, *"area base br col embed hr img input link meta source track wbr".split()}
 _BLOCKS = {*"article aside blockquote div dl footer form h1 h2 h3 h4 header main nav ol p section ul".split()}
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 _CELLS = {"td", "th"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _ROW_ENDS = {"/tr", *_ROW_GROUPS, *(f"/{tag}" for tag in _ROW_GROUPS)}
@@ -44,14 +49,30 @@ _IMPLIED_ENDS = {"a": ("a",), "li": ("li",), "table": ("table", "p"), **dict.fro
 _PAGE = -1
 
 
+def split_markup(html: str, plain_text: bool = True) -> tuple[list[str | None], list[str | None], list[str]]:
+    """The tags in lower case, their attributes as written, and the decoded text that follows each tag.
+
+    The first entry has no tag and holds the text before all markup. Comments, scripts and the start tags of
+    titles and text areas have none either. Without ``plain_text``, what these two hold is left out.
+    """
+    parts = _MARKUP.split(html)
+    tags = [None, *(tag and tag.lower() for tag in parts[3::5])]
+    texts = [parts[0], *(plain if plain and plain_text else text for plain, text in zip(parts[2::5], parts[5::5]))]
+    return tags, [None, *parts[4::5]], [_decode(text) if "&" in text else text for text in texts]
+
+
+def read_attributes(written: str) -> dict[str, str]:
+    """The undecoded values by name in lower case; of a repeated attribute the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
+
+
 class Document:
     """A page as a list of tags. An element is addressed by the position of its start tag."""
 
     def __init__(self, html: str):
-        parts = _MARKUP.split(html)
-        self.tags = [tag and tag.lower() for tag in parts[1::3]] + [None]
-        self._attributes = parts[2::3]
-        self._texts = [_decode(text) if "&" in text else text for text in parts[3::3]]
+        tags, self._attributes, self._texts = split_markup(html)
+        self.tags = [*tags, None]
+        self._stray_ends: set[int] = set()
         self._ends = [len(self.tags)] * len(self.tags)
         self.parents: dict[int, int] = {}
         self._opened = [_PAGE]
@@ -84,10 +105,17 @@ class Document:
             self._started[tag].append(at)
 
     def _end(self, tag: str, at: int) -> None:
-        """Only the end tags of table parts reach out of a cell. Rows and bodies need no start tag to be ended."""
+        """Only the end tags of table parts reach out of a cell. Rows and bodies need no start tag to be ended.
+
+        The end tag of any heading ends the open one.
+        """
         walls = {"table"} if tag == "table" or tag in _HOLDERS else _CELL_WALLS
-        if not self._end_within(walls, tag, at) and tag in ("tr", "tbody"):
+        if self._end_within(walls, max(_HEADINGS, key=self._innermost) if tag in _HEADINGS else tag, at):
+            return
+        if tag in ("tr", "tbody"):
             self._return_to(_HOLDERS[tag], at)
+        elif tag not in ("br", "p", "textarea", "title"):
+            self._stray_ends.add(at)
 
     def _end_within(self, walls: set[str], tag: str, at: int) -> bool:
         """End the innermost open ``tag``; false if there is none inside the innermost wall."""
@@ -142,26 +170,27 @@ class Document:
         return "".join(self._texts[element : self._ends[element]]).strip(ASCII_SPACE)
 
     def text_nodes(self, element: int) -> list[str]:
-        """The pieces of text between an element's tags, trimmed, without the blank ones."""
-        texts = self._texts[element : self._ends[element]]
-        return [node for text in texts if text and (node := text.strip(ASCII_SPACE))]
+        """The pieces of text between an element's tags, trimmed, without the blank ones.
+
+        An end tag that ends nothing parts nothing.
+        """
+        nodes = []
+        for at, text in enumerate(self._texts[element : self._ends[element]], element):
+            if at in self._stray_ends:
+                nodes[-1].append(text)
+            else:
+                nodes.append([text])
+        return [node for pieces in nodes if (node := "".join(pieces).strip(ASCII_SPACE))]
 
     def attribute(self, element: int | None, name: str) -> str | None:
         if element is None:
             return None
-        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._attributes[element]):
-            if found.lower() == name:
-                value = double_quoted or single_quoted or bare
-                return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
-        return None
+        value = read_attributes(self._attributes[element]).get(name)
+        return _ENTITY.sub(_decode_in_attribute, value) if value and "&" in value else value
 
 
 def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # Python refuses a number of thousands of digits, and one such page must not stop a job.
-        return text
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 def _decode_in_attribute(entity: re.Match) -> str:

@@ -28,8 +28,8 @@ CELL_FIELDS: dict[str, tuple[str, Callable[[Document, int], object]]] = {
     "span_class": ("string", lambda page, cell: page.attribute(page.find("span", cell), "class")),
 }
 
-# The largest spans that the HTML standard allows.
-_SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+# Columns are numbered by 32-bit integers.
+_LAST_COLUMN = 2**31 - 1
 _PAGES_AT_A_TIME = 32
 
 
@@ -86,7 +86,8 @@ def links(html: Column) -> Column:
 def headed_grids(html: Column) -> Column:
     """(table_no, grid) of each table that starts with a row of header cells.
 
-    The grid holds a cell's text at every position that the cell spans, and null in the gaps.
+    Each row of the grid lists the (start, width, text) of the cells that reach into it, in the order of the page.
+    A span that is no positive number counts as 1, as does a width whose columns could not be numbered.
     """
 
     def read(page: Document) -> list[tuple]:
@@ -96,7 +97,8 @@ def headed_grids(html: Column) -> Column:
             if rows and {page.tags[cell] for cell in rows[0]} == {"th"}
         ]
 
-    return _per_page(read, "struct<table_no: int, grid: array<array<string>>>")(html)
+    cell = "struct<start: bigint, width: bigint, text: string>"
+    return _per_page(read, f"struct<table_no: int, grid: array<array<{cell}>>>")(html)
 
 
 def _per_page(read: Callable[[Document], list], element_type: str) -> Callable[[Column], Column]:
@@ -136,21 +138,24 @@ def _sibling_tables(page: Document) -> dict[str, int | None]:
     return first_table
 
 
-def _lay_out(page: Document, rows: list[list[int]]) -> list[list[str | None]]:
-    grid: list[dict[int, str]] = [{} for _ in rows]
+def _lay_out(page: Document, rows: list[list[int]]) -> list[list[tuple[int, int, str]]]:
+    grid = [[] for _ in rows]
     for row_no, row in enumerate(rows):
-        column = 0
+        column, from_above = 0, sorted(grid[row_no], reverse=True)
         for cell in row:
-            while column in grid[row_no]:
-                column += 1
-            covered = dict.fromkeys(range(column, column + _span(page, cell, "colspan")), page.text(cell))
+            while from_above and from_above[-1][0] <= column:
+                start, width, _ = from_above.pop()
+                column = max(column, start + width)
+            width = _span(page, cell, "colspan")
+            placed = (column, width if column + width <= _LAST_COLUMN else 1, page.text(cell))
             for line in grid[row_no : row_no + _span(page, cell, "rowspan")]:
-                line.update(covered)
-    return [[line.get(column) for column in range(max(line, default=-1) + 1)] for line in grid]
+                line.append(placed)
+            column += placed[1]
+    return grid
 
 
 def _span(page: Document, cell: int, name: str) -> int:
     try:
-        return min(max(int(page.attribute(cell, name) or 1), 1), _SPAN_LIMITS[name])
+        return max(int(page.attribute(cell, name) or 1), 1)
     except ValueError:
         return 1
