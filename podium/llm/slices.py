@@ -61,6 +61,11 @@ def lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def strings(values: pa.Array) -> list[str]:
+    """Python strings, in which null is empty and bytes that are not UTF-8 are replacement characters."""
+    return [(value or b"").decode(errors="replace") for value in values.cast(pa.large_binary()).to_pylist()]
+
+
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in one array, and the offsets of each string in it; null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
