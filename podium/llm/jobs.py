@@ -3,8 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.measures import or_zero
 from podium.llm.bpe import encode_texts
+from podium.llm.chat import format_conversations
+from podium.llm.embedding_dedup import embedding_groups
 from podium.llm.expressions import ascii_lower
+from podium.llm.license_rules import PRIORITIES
+from podium.llm.license_scan import scan_licenses
+from podium.llm.main_text import extract_main_text
 from podium.llm.mixing import Mix, allot_copies
 from podium.llm.quality import judge_quality, train_quality_model
 from podium.llm.secret_rules import BASE_RULES
@@ -12,6 +18,7 @@ from podium.llm.secret_scan import scan_secrets
 from podium.llm.simhash import simhash_groups
 from podium.llm.tables import read_corpus
 from podium.llm.token_files import read_tokens, write_tokens
+from podium.llm.vector_shard import Search
 from podium.sources.scratch import output_folder
 
 
@@ -56,6 +63,41 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = No
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, with the places of the three base phrases.
+
+    Base phrases count even where a more specific rule overrules them. The score grows with the priority of the
+    best evidence: 0 for none, 0.25 for a bare name, 1 for an SPDX tag or the address of a licence.
+    """
+
+    def listed(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    base = F.filter("detections", lambda detection: detection["is_base"])
+    standing = F.filter("detections", lambda detection: detection["is_base"] | ~detection["suppressed"])
+    return scan_licenses(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(standing).alias("labels"),
+        (or_zero(F.array_max(standing["priority"])) / max(PRIORITIES.values())).alias("score"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+    """The main text of every page, without the template of its host, and its number of characters."""
+    articles = extract_main_text(read_corpus(spark, data_dir, "pages"), min_pages, min_share)
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def reply_ordered_chats(spark: SparkSession, data_dir: str, part_messages: int = 256) -> DataFrame:
+    """Every thread as conversations in the order of its replies, without quotations, as messages and as ChatML."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), part_messages=part_messages)
+
+
 def token_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None, end_id: int = 1
 ) -> DataFrame:
@@ -66,6 +108,14 @@ def token_export(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def embedding_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = 0.93, min_recall: float = 0.98
+) -> DataFrame:
+    """Each vector's number of near duplicates under its label, their group, and whether it is the one to keep."""
+    groups = embedding_groups(read_corpus(spark, data_dir, "embeddings"), Search(threshold, min_recall=min_recall))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Each document's SimHash fingerprint in hex and the least doc_id of its group of near duplicates."""
     groups = simhash_groups(read_corpus(spark, data_dir, "documents"), shingle_words, max_distance)
