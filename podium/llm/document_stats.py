@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from podium.llm.slices import lengths, unpack
 
 REPEAT_WINDOW = 3
+# The share of distinct words falls with the length of a text, so it is taken over stretches of this many words.
+STRETCH = 100
 
 # Counts of characters, each with the bytes that start such a character in UTF-8.
 _CHARACTERS = {
@@ -19,14 +21,15 @@ _CHARACTERS = {
     "n_capitals": set(string.ascii_uppercase.encode()),
     "n_digits": set(string.digits.encode()),
 }
-STATS = ("n_words", "n_distinct_words", "n_doubled_words", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTERS)
+STATS = ("n_words", "n_fresh_words", "n_doubled_words", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTERS)
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     """All ``STATS`` of each text. Words are parted by ASCII white space; lines count if they hold a word.
 
-    ``n_doubled_words`` equal the word before them, ``n_repeat_words`` lie in a window of three words that the
-    text has more than once, and ``n_dup_lines`` equal an earlier line. Nothing is hashed, so all are exact.
+    ``n_fresh_words`` are new in their stretch, ``n_doubled_words`` equal the word before them, ``n_repeat_words``
+    lie in a window of three words that the text has more than once, and ``n_dup_lines`` equal an earlier line.
+    Words are compared as they are and not by a hash, so all counts are exact.
     """
     texts = texts.fill_null("")
     return _word_counts(texts) | _line_counts(texts) | _character_counts(texts)
@@ -38,11 +41,12 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     windows = _combined(owners[starts], *(words[starts + step] for step in range(REPEAT_WINDOW)))
     in_repeat = np.zeros(len(words), bool)
     in_repeat[starts[windows.duplicated(keep=False), None] + np.arange(REPEAT_WINDOW)] = True
-    own_words = _combined(owners, words)
+    places = np.arange(len(words)) - np.searchsorted(owners, np.arange(len(texts)))[owners]
+    stretches = np.cumsum(places % STRETCH == 0)
     counted = {
         "n_words": owners,
-        "n_distinct_words": owners[~own_words.duplicated()],
-        "n_doubled_words": owners[1:][own_words[1:] == own_words[:-1]],
+        "n_fresh_words": owners[~_combined(stretches, words).duplicated()],
+        "n_doubled_words": owners[(words == np.roll(words, 1)) & (places > 0)],
         "n_repeat_words": owners[in_repeat],
     }
     return {name: np.bincount(rows, minlength=len(texts)) for name, rows in counted.items()}

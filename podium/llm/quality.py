@@ -20,7 +20,7 @@ MAX_REPEAT_PERCENT = 50
 
 # Each feature is a ratio of two statistics, and the way in which it may move the score: up, down or either.
 FEATURES = (
-    ("n_distinct_words", "n_words", 1),
+    ("n_fresh_words", "n_words", 1),
     ("n_doubled_words", "n_words", -1),
     ("n_repeat_words", "n_words", -1),
     ("n_dup_lines", "n_lines", -1),
