@@ -1,15 +1,15 @@
 """Deduce the template of each host from equivalence classes of tokens (Arasu and Garcia-Molina, 2003).
 
 A token's occurrence vector says how often each page of the host has it. Frequent tokens with the same vector
-were written by the same piece of template, and form a class. A class is valid as far as its tokens keep their
-order on every page and lie within its own elements. The valid classes nest along the elements that they hold;
-what pages put into these elements besides the classes' own text are the template's slots.
+were written by the same piece of template, and form a class. A class is valid as far as it has markup, its
+tokens keep their order on every page, and it nests: each of its texts lies in an element of its own or of a class
+on the same pages. What pages put into the elements of the nested classes, besides their texts, fills the slots.
 
 Vectors are held as hashes that add up in any order, so the pages of a large host never have to meet.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,21 +53,20 @@ class Template:
 
     def __init__(self, members: Iterable[Member] = ()):
         members = list(members)
-        self._frequent = {member.token: member for member in members if not member.is_text}
-        valid = [member for member in members if member.vector is not None]
-        self.elements = {member.token: member for member in valid if not member.is_text}
+        pages_with = {member.token: member.support for member in members}
+        in_order = [member for member in members if member.vector is not None]
+        self.elements = {member.token: member for member in in_order if not member.is_text}
+        classes = {element.vector for element in self.elements.values()}
         self.texts = {
-            member.token: member for member in valid if member.is_text and member.vector in self._classes_around(member)
+            member.token: member
+            for member in in_order
+            if member.is_text and member.vector in classes and member.support == pages_with[member.holder]
         }
         slots = [element for element in self.elements.values() if element.all_chars]
         own_share = {slot.token: slot.own_chars / slot.all_chars for slot in slots}
         largest = max(slots, key=lambda slot: slot.distinct_chars, default=None)
         self.stock_slots = {role for role, share in own_share.items() if share < _STOCK_SHARE * own_share[largest.token]}
 
-    def _classes_around(self, member: Member) -> Iterator[int | None]:
-        while member := self._frequent.get(member.holder):
-            yield member.vector
-
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
     """(host, members) for the hosts of ``pages`` (host, html) that have a template; see ``Member``.
