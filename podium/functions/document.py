@@ -70,7 +70,7 @@ class Document:
     """A page as a list of tags. An element is addressed by the position of its start tag."""
 
     def __init__(self, html: str):
-        tags, self._attributes, self._texts = split_markup(html)
+        tags, self._attributes, self._texts = (entries[1:] for entries in split_markup(html))
         self.tags = [*tags, None]
         self._stray_ends: set[int] = set()
         self._ends = [len(self.tags)] * len(self.tags)

@@ -32,6 +32,8 @@ def table_texts(html):
         ("<!--><table><td>a<!-- never closed <td>b", [[["a"]]]),
         ("<table><td title='<td>' class=it's>a<td", [[["a", ""]]]),
         ("<table><td>&lt;b&gt; &#x41;&eacute;&amp;amp; &unknown;", [[["<b> Aé&amp; &unknown;"]]]),
+        ("<table><td>a<textarea rows='>'><td>b&amp;</TEXTAREA>c", [[["a<td>b&c"]]]),
+        ("<title>a <table><td>b</title><table><td>c", [[["c"]]]),
     ],
 )
 def test_tables_are_read_as_a_browser_reads_them(html, tables):
@@ -77,7 +79,20 @@ def test_a_page_full_of_unfinished_markup_is_read_quickly(piece):
     assert time.process_time() - started < 5
 
 
-def test_an_absurd_character_number_does_not_spoil_the_page():
-    ((row,),) = table_texts(f"<table><td>&#{'1' * 5000};<td>a &amp; b")
+def test_an_absurd_character_number_spoils_nothing_beside_it():
+    ((row,),) = table_texts(f"<table><td>a &amp; b &#{'1' * 5000}; &#{'0' * 5000}65;<td>c &amp; d")
 
-    assert row[1] == "a & b"
+    assert row == ["a & b \N{REPLACEMENT CHARACTER} A", "c & d"]
+
+
+def test_the_end_tag_of_any_heading_ends_the_open_one():
+    page = Document("<h2>Medals</h3><table><td>a</table>")
+
+    assert page.text(0) == "Medals"
+    assert page.parents[0] == page.parents[page.find_all("table")[0]]
+
+
+def test_only_tags_that_take_effect_part_text_nodes():
+    page = Document("<table><td>Ana</b> Lee<br>Bo</br>Ray <b>Cy</b> Day")
+
+    assert page.text_nodes(1) == ["Ana Lee", "Bo", "Ray", "Cy", "Day"]

@@ -1,10 +1,12 @@
+from datetime import datetime
+
 import pytest
 
 from podium.catalog import jobs
 from podium.plans import acquisition
 from tests.support.awkward_pages import OTHER_SITE, SITE
 from tests.support.plain_pages import PlainPages
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 PAGE_JOBS = [
     "acquire_disciplines",
@@ -66,3 +68,13 @@ def test_facts_are_read_literally_and_missing_ones_are_null(spark, awkward_dir):
             *((edition_id, None, None, None, None, None) for edition_id in (2, 6, 7)),
         ],
     )
+
+
+def test_a_span_of_any_width_fills_all_its_positions(spark, tmp_path):
+    html = "<table><tr><th>a<tr><td colspan=1500>x<td rowspan=99999>y<tr><td colspan=5000>z</table>"
+    data_dir = write_tables(tmp_path, site_pages=[(1, SITE, "/wide", datetime(2026, 1, 1), 200, html)])
+
+    records = jobs()["page_table_records"](spark, data_dir).select("row_no", "col_no", "field_value")
+
+    rows = {2: ["x"] * 1500 + ["y"] + [None] * 3499, 3: ["z"] * 5000}
+    assert_same_rows(records, [(row_no, *field) for row_no, row in rows.items() for field in enumerate(row, 1)])
