@@ -27,8 +27,8 @@ def longest_streaks(medal_rows: DataFrame, editions: DataFrame) -> DataFrame:
 def title_runs(medal_rows: DataFrame, editions: DataFrame, shortest: int) -> DataFrame:
     """Every run of at least ``shortest`` games in a row at which a country won gold in the same event."""
     event = [*DISCIPLINE, "event_name"]
-    golds = medal_rows.where((F.col("medal") == "Gold") & F.col("event_name").isNotNull())
-    runs = _streaks(_medal_years(golds, editions, event), ["country", *event])
+    years = _medal_years(medal_rows.where(F.col("event_name").isNotNull()), editions, event)
+    runs = _streaks(years.where(F.col("gold") > 0), ["country", *event])
     return runs.where(F.col("streak_length") >= shortest).drop("medals")
 
 

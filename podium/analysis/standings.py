@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from podium.analysis.tally import awards, dated_tally, tally
 from podium.functions.measures import rank_within, sums
-from podium.functions.medals import COUNTS, GAMES, Weights, weighted
+from podium.functions.medals import COUNTS, GAMES, STANDARD_WEIGHTS, Weights, weighted
 from podium.operators.ordered_groups import rank_overall
 
 MEASURES = ("gold", "total", "weighted")
@@ -64,16 +64,16 @@ def edition_winners(medal_rows: DataFrame) -> DataFrame:
 
 
 def weighting_comparison(medal_rows: DataFrame, editions: DataFrame, schemes: Sequence[str]) -> DataFrame:
-    """Score and rank under each scheme of weights, and the places gained against the first scheme."""
+    """Score and rank under each scheme of weights, and the places gained against the standard weights."""
     scores = {scheme: weighted(Weights.parse(scheme)) for scheme in schemes}
     outcomes = [
         F.struct(F.lit(scheme).alias("scheme"), score.alias("score"), rank_within(GAMES, score).alias("scheme_rank"))
         for scheme, score in scores.items()
     ]
-    gained = F.col("outcomes")[0]["scheme_rank"] - F.col("scheme_rank")
+    gained = F.col("standard_rank") - F.col("scheme_rank")
     return (
         dated_tally(medal_rows, editions, [*GAMES, "country"])
-        .withColumn("outcomes", F.array(*outcomes))
+        .withColumns({"outcomes": F.array(*outcomes), "standard_rank": rank_within(GAMES, weighted(STANDARD_WEIGHTS))})
         .select("*", F.inline("outcomes"))
         .select("scheme", *GAMES, "country", "score", "scheme_rank", gained.alias("places_gained"))
     )

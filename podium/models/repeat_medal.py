@@ -14,7 +14,7 @@ from podium.analysis.tally import dated_tally
 from podium.functions.measures import sums
 from podium.functions.medals import GAMES
 from podium.operators.calendar import with_calendar
-from podium.operators.joins import join_back
+from podium.operators.joins import join_back, union_all
 from podium.sources.scratch import materialize
 
 # The traits of a record and the value beyond which more makes no difference.
@@ -27,16 +27,20 @@ _ATHLETE = ("season", "participant", "country")
 def predict(medal_rows: DataFrame, editions: DataFrame, countries: DataFrame) -> DataFrame:
     """Outcome and probability for the medallists of each season's last games but one.
 
-    The last games are held out: the model learns only from outcomes before them.
+    The last games are held out. Seasons end in different years, so each has a model of its own, which learns only
+    from that season's earlier outcomes.
     """
     wins = materialize(_wins(without_teams(medal_rows, countries), editions))
     alike = materialize(wins.groupBy(*wins.drop("participant", "country").columns).count())
     games = materialize(with_calendar(alike.select(*GAMES).distinct(), ["season"], "edition_year"))
 
     records, games_left = _with_record(alike, games), F.col("games_left")
-    training = records.where(games_left > 1).groupBy(*TRAIT_CEILINGS, "won_again").agg(*sums(["count"]))
-    chances = _probabilities(training, records.where(games_left == 1).select(*TRAIT_CEILINGS).distinct())
-    tested = join_back(_with_record(wins, games).where(games_left == 1), chances, list(TRAIT_CEILINGS))
+    record = ["season", *TRAIT_CEILINGS]
+    training = materialize(records.where(games_left > 1).groupBy(*record, "won_again").agg(*sums(["count"])))
+    asked = materialize(records.where(games_left == 1).select(*record).distinct())
+    seasons = [F.col("season") == row.season for row in asked.select("season").distinct().collect()]
+    chances = union_all(_probabilities(training.where(own), asked.where(own)) for own in seasons or [F.lit(False)])
+    tested = join_back(_with_record(wins, games).where(games_left == 1), chances, record)
     return tested.select(*_ATHLETE, "edition_year", "won_again", "probability")
 
 
@@ -100,4 +104,4 @@ def _probabilities(training: DataFrame, records: DataFrame) -> DataFrame:
     examples = training.select(features, F.col("won_again").cast("double").alias("label"), "count")
     model = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARISATION).fit(examples)
     scored = model.transform(records.select("*", features))
-    return scored.select(*TRAIT_CEILINGS, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return scored.select(*records.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -27,7 +27,7 @@ def differing_measures(detail: DataFrame, claims: DataFrame, key: Sequence[str],
     """Each claim that differs from its key's summed ``detail``, and each such sum that nobody claims.
 
     The sums come back as ``<measure>_calc``. A missing side or null number is 0, and a key with a null
-    matches nothing.
+    matches nothing. ``claimed`` tells a claim of nothing from a missing one.
 
     This is a full outer join, but Spark cannot split a hot key of one. So the two sides are appended and
     aggregated together, which settles every key with at most one claim in a single shuffle. Only the claims
@@ -48,7 +48,8 @@ def differing_measures(detail: DataFrame, claims: DataFrame, key: Sequence[str],
     )
     one_by_one = claims.join(unsettled.where(is_repeated).drop(*measures), list(key), "left")
     compared = union_all([unsettled.where(~is_repeated), one_by_one.where(is_repeated | ~has_key)])
-    return compared.fillna(0, numbers).where(any_differs(measures)).select(*key, *numbers)
+    claimed = ~F.col("claims").eqNullSafe(0)
+    return compared.fillna(0, numbers).where(any_differs(measures)).select(*key, *numbers, claimed.alias("claimed"))
 
 
 def any_differs(measures: Sequence[str]) -> Column:

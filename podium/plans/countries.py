@@ -40,7 +40,7 @@ def edition_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighting_comparison(
     spark: SparkSession, data_dir: str, schemes: Sequence[str] = ("7-4-2", "3-2-1", "5-3-1")
 ) -> DataFrame:
-    """How each country's rank depends on the points for gold, silver and bronze, against the first scheme."""
+    """How each country's rank depends on the points for gold, silver and bronze, against its rank under 7-4-2."""
     return ranking.weighting_comparison(*medals_and_editions(spark, data_dir), schemes)
 
 

@@ -20,14 +20,15 @@ WITH ways_to_count AS (
     GROUP BY edition_id, country
 ), paired AS (
     SELECT coalesce(c.edition_id, s.edition_id) AS edition_id, coalesce(country, noc) AS country,
-           coalesce(all_rows, [0, 0, 0]) AS all_rows, without_repeats, once_per_event,
+           coalesce(all_rows, [0, 0, 0]) AS all_rows, without_repeats, once_per_event, noc IS NOT NULL AS has_row,
            [coalesce(gold, 0), coalesce(silver, 0), coalesce(bronze, 0)] AS claimed, coalesce(total, 0) AS total
     FROM counted c FULL JOIN edition_medal_summary s ON c.edition_id = s.edition_id AND country = noc
 )
 SELECT edition_id, country,
        CASE WHEN country IS NULL THEN 'no_country'
             WHEN claimed = all_rows THEN 'wrong_total'
-            WHEN claimed = [0, 0, 0] THEN 'not_published'
+            WHEN NOT has_row THEN 'not_published'
+            WHEN claimed = [0, 0, 0] THEN 'published_as_none'
             WHEN all_rows = [0, 0, 0] THEN 'no_medal_rows'
             WHEN claimed = without_repeats THEN 'repeated_rows'
             WHEN claimed = once_per_event THEN 'shared_medals'

@@ -1,8 +1,11 @@
-WITH titles AS (
-    SELECT DISTINCT country, season, discipline_id, event_name, edition_year,
+WITH awards AS (
+    SELECT country, season, discipline_id, event_name, edition_year, medal,
            dense_rank() OVER (PARTITION BY season, discipline_id, event_name ORDER BY edition_year DESC) AS games_ago
     FROM edition_event_medals JOIN editions USING (edition_id)
-    WHERE medal = 'Gold' AND country IS NOT NULL AND event_name IS NOT NULL AND edition_year IS NOT NULL
+    WHERE medal IN ('Gold', 'Silver', 'Bronze')
+      AND country IS NOT NULL AND event_name IS NOT NULL AND edition_year IS NOT NULL
+), titles AS (
+    SELECT DISTINCT * FROM awards WHERE medal = 'Gold'
 ), marked AS (
     SELECT *, lag(games_ago) OVER in_order IS DISTINCT FROM games_ago + 1 AS starts_run
     FROM titles

@@ -50,15 +50,13 @@ def medal_mismatches(medal_rows: DataFrame, summary: DataFrame, scope: Sequence[
 
     Medals without a country form a group that matches nothing, so they are always reported.
     """
-    key = [*scope, "edition_id", "country"]
-    published = summary.withColumnRenamed("noc", "country")
-    return differing_measures(scored(flagged(medal_rows)), published, key, MEASURES)
+    return _medal_differences(medal_rows, summary, scope).drop("claimed")
 
 
 def explained_mismatches(medal_rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Each of the ``medal_mismatches`` with its likely ``cause``, found by counting its medals in other ways."""
     key = ["edition_id", "country"]
-    mismatches = materialize(medal_mismatches(medal_rows, summary))
+    mismatches = materialize(_medal_differences(medal_rows, summary))
     of_colour = [F.col("medal") == medal for medal in MEDALS]
     recounts = (
         medal_rows.where(is_award())
@@ -76,7 +74,8 @@ def explained_mismatches(medal_rows: DataFrame, summary: DataFrame) -> DataFrame
     cause = (
         F.when(~has_country(), "no_country")
         .when(claimed == counted, "wrong_total")
-        .when(claimed == nothing, "not_published")
+        .when(~F.col("claimed"), "not_published")
+        .when(claimed == nothing, "published_as_none")
         .when(counted == nothing, "no_medal_rows")
         .when(claimed == F.col("without_repeats"), "repeated_rows")
         .when(claimed == F.col("once_per_event"), "shared_medals")
@@ -91,7 +90,7 @@ def discipline_medal_mismatches(medal_rows: DataFrame, discipline_summary: DataF
     """The same per discipline, which points to the page at fault. Rows without a country are ignored."""
     key = ["edition_id", "discipline_id", "country"]
     detail = scored(flagged(medal_rows.where(has_country())))
-    return differing_measures(detail, discipline_summary.where(has_country()), key, MEASURES)
+    return differing_measures(detail, discipline_summary.where(has_country()), key, MEASURES).drop("claimed")
 
 
 def summary_level_mismatches(discipline_summary: DataFrame, summary: DataFrame) -> DataFrame:
@@ -137,3 +136,8 @@ def findings(
         .where(F.col("calculated") != F.col("published"))
     )
     return union_all([medals, *counts])
+
+
+def _medal_differences(medal_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    key = [*scope, "edition_id", "country"]
+    return differing_measures(scored(flagged(medal_rows)), summary.withColumnRenamed("noc", "country"), key, MEASURES)
