@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.measures import sums
 from podium.functions.medals import EVENT, finish, is_award
+from podium.operators.joins import narrowed_to
 from podium.operators.similarity import nearest_neighbours
 from podium.sources.scratch import materialize
 
@@ -29,15 +30,13 @@ def sweeps(medal_rows: DataFrame) -> DataFrame:
     won, country = event_awards(medal_rows), F.xxhash64("country")
     may_be_swept = (F.min(country) == F.max(country)) & (F.count("*") >= _SWEEP_MEDALS)
     candidates = materialize(won.groupBy(*EVENT).agg(may_be_swept.alias("may_be_swept")).where("may_be_swept"))
+    least_names = [F.min(name).alias(name) for name in ("event_name", "country")]
     return (
-        won.join(candidates, list(EVENT), "left_semi")
+        narrowed_to(won, candidates.select(*EVENT))
+        .groupBy(*EVENT, "medal", "participant")
+        .agg(*least_names, F.max("country").alias("last_country"))
         .groupBy(*EVENT)
-        .agg(
-            F.min("event_name").alias("event_name"),
-            F.min("country").alias("country"),
-            F.max("country").alias("last_country"),
-            F.count_distinct(F.struct("medal", "participant")).alias("medals"),
-        )
+        .agg(*least_names, F.max("last_country").alias("last_country"), F.count("*").alias("medals"))
         .where((F.col("country") == F.col("last_country")) & (F.col("medals") >= _SWEEP_MEDALS))
         .drop("last_country")
     )

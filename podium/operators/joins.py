@@ -29,7 +29,20 @@ def join_summed(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which for stored rows is their share of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that agree with one of ``keys``, as the input of an aggregation.
+
+    They are picked out only if that takes no shuffle, which would bring all raw rows of a hot key together.
+    """
+    return rows.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,12 +10,7 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Pages can be hundreds of kilobytes each, too much for the usual 4,096 rows at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Split a hot join key even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STREAM_SETTINGS = {
     # A small cached batch of a stream then takes few tasks and writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Stream state lives on the executors' disks, and only its changes go to the checkpoint.
@@ -25,11 +20,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Pages can be hundreds of kilobytes each, too much for the usual 4,096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Split a hot join key even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The defaults give way to ``settings`` and to those of ``spark-submit``."""
     builder = SparkSession.builder.appName("podium").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    set_unless_chosen(spark, DEFAULT_SETTINGS)
     return spark
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> set[str]:
+    """Make those settings that the session does not have yet, and return their names."""
+    lacking = settings.keys() - spark.conf.getAll.keys()
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    return lacking

@@ -65,7 +65,7 @@ def stream_update_activity(
 ) -> DataFrame:
     """Count corrections per UTC day of their decision and discipline, each once, and those over a day late.
 
-    The updates seen are stream state, so a redelivery is found by a lookup however long ago the first was.
+    The ids seen are stream state, so a redelivery is found by a lookup however long ago the first was.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/update_activity", _DAILY_ACTIVITY, _DAY)
 
@@ -73,7 +73,7 @@ def stream_update_activity(
         table.accumulate(_daily_activity(activity), batch_no, _daily_activity)
 
     updates = read_stream(spark, data_dir, "result_updates", files_per_batch)
-    run_stream(first_deliveries(_activity_of(updates)).drop("update_id"), store, table.path, every)
+    run_stream(first_deliveries(_activity_of(updates), "update_id").drop("update_id"), store, table.path, every)
     return table.read()
 
 

@@ -1,40 +1,55 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from podium.session import STREAM_SETTINGS, set_unless_chosen
 
 
 def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], table_path: str, every: str | None) -> None:
     """Call ``store`` with each batch and its number. After a stop the last one may come again.
 
-    The checkpoint lies inside the table's folder, so the two cannot drift apart.
+    The checkpoint lies inside the table's folder, so the two cannot drift apart. State is kept on the executors'
+    disks in any session, unless the caller has chosen another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store)
-        .option("checkpointLocation", f"{table_path}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with _stream_defaults(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(store)
+            .option("checkpointLocation", f"{table_path}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream once, in the batch that first brings it.
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """One row of a stream for each id, in the batch that first brings it. The state holds nothing but the ids.
 
-    ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges them before the
-    shuffle. A stream's clock stands still during a batch, so a row is new while all its arrivals are equal.
+    ``dropDuplicates`` sends every copy to one task, so copies that lie near each other are dropped before that.
     """
-    return (
-        stream.withColumn("arrival", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates([id_column])
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the settings when it starts, so the caller's session is left as it was."""
+    added = set_unless_chosen(spark, STREAM_SETTINGS)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

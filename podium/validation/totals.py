@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podium.analysis.tally import flagged, scored
 from podium.functions.measures import or_zero, sum_if, sums
 from podium.functions.medals import COUNTS, MEDALS, has_country, is_award
-from podium.operators.joins import join_back, union_all
+from podium.operators.joins import join_back, narrowed_to, union_all
 from podium.operators.reconcile import any_differs, compare_counts, differing_measures
 from podium.sources.scratch import materialize
 
@@ -59,8 +59,7 @@ def explained_mismatches(medal_rows: DataFrame, summary: DataFrame) -> DataFrame
     mismatches = materialize(_medal_differences(medal_rows, summary))
     of_colour = [F.col("medal") == medal for medal in MEDALS]
     recounts = (
-        medal_rows.where(is_award())
-        .join(materialize(mismatches.select(*key).distinct()), key, "left_semi")
+        narrowed_to(medal_rows.where(is_award()), mismatches.select(*key))
         .distinct()
         .groupBy(*medal_rows.drop("participant").columns)
         .agg(F.count("*").alias("holders"))
