@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.corrections.updates import UPDATE_ORDER
-from podium.operators.joins import having_keys, near_keys, union_all
+from podium.corrections.updates import UPDATE_ORDER, latest
+from podium.operators.joins import having_keys, union_all
 from podium.operators.latest import latest_per_key
-from podium.sources.batch_log import BatchLog
+from podium.sources.batch_log import MergingLog
+from podium.sources.key_lookup import KeyLookup
 from podium.sources.scratch import materialize
 
 # What totals need to know of an event; names of events and athletes are left out.
@@ -23,18 +24,18 @@ _ENTRIES = (
 class Journal:
     """Each entry holds the result that an update ``stated`` and the earlier update's that it ``replaced``.
 
-    An event's first entry replaces its rows in ``medal_rows``. These are never copied, so they must stay
-    as they are for the life of the journal. An update that is no newer than one recorded before gets no
-    entry, which makes late and repeated deliveries harmless. Batches are numbered from 1.
+    An event's first entry replaces its rows in ``medal_rows``. These must stay as they are for the life of the
+    journal. An update that is no newer than one recorded before gets no entry, which makes late and repeated
+    deliveries harmless. Batches are numbered from 1, and each looks up only the events that it touches.
     """
 
     def __init__(self, medal_rows: DataFrame, path: str):
-        self.medal_rows = medal_rows
-        self._log = BatchLog(medal_rows.sparkSession, path, _ENTRIES)
+        self.medal_rows, self._path = medal_rows, path
+        self._log = MergingLog(medal_rows.sparkSession, path, _ENTRIES, merge=latest)
 
     @property
     def last_batch(self) -> int:
-        return max(self._log.numbers, default=0)
+        return max(self._log.last, 0)
 
     def record(self, updates: DataFrame) -> None:
         """Add one batch."""
@@ -50,8 +51,8 @@ class Journal:
 
     def postings(self, since: int) -> DataFrame:
         """The medals that each ``batch_no`` from ``since`` on awarded (``sign`` 1) or took back (-1)."""
-        written = [number for number in self._log.numbers if number >= since]
-        entries = self._log.read(written).where(F.col("batch_no") >= since)
+        batches = self._log.batches
+        entries = batches.read(batches.after(since - 1)).where(F.col("batch_no") >= since)
         sides = F.explode(F.create_map(F.lit(1), "stated", F.lit(-1), "replaced")).alias("sign", "result")
         restated = (
             entries.select("batch_no", sides)
@@ -59,7 +60,8 @@ class Journal:
             .select("batch_no", "sign", *_EVENT, F.inline("awards"))
         )
         firsts = entries.where(F.col("replaced.edition_id").isNull()).select("result_id", "batch_no")
-        originals = near_keys(self.medal_rows, firsts, "result_id").join(firsts, "result_id")
+        medals = self.medal_rows.where(F.isnotnull("result_id")).select("result_id", *_EVENT, "medal", "country")
+        originals = KeyLookup(firsts, ["result_id"]).within(medals, f"{self._path}/originals").join(firsts, "result_id")
         return restated.unionByName(originals.withColumn("sign", F.lit(-1)).select(*restated.columns))
 
     def _entries(self, updates: DataFrame, period: Column) -> DataFrame:
@@ -67,8 +69,9 @@ class Journal:
         awards = F.arrays_zip(F.col("awards.medal"), F.col("awards.country")).alias("awards")
         columns = ["result_id", *UPDATE_ORDER]
         arrived = updates.select(*columns, F.struct(*_EVENT, awards).alias("stated"), period.alias("period"))
+        nearby = self._log.search(KeyLookup(updates, ["result_id"]), lambda entries: entries.select(*columns, "stated"))
         # Recorded entries have no period, which puts them first.
-        recorded = having_keys(self._log.read(self._log.numbers), updates, ["result_id"]).select(*columns, "stated")
+        recorded = having_keys(nearby, updates, ["result_id"])
         in_order = Window.partitionBy("result_id").orderBy("period")
         version = F.struct(*UPDATE_ORDER)
         newest_before = F.max(version).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,26 +1,46 @@
 """Rows that are stored in numbered batches, each exactly once."""
 
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.sources import files
+from podium.operators.joins import union_all
+from podium.sources import files, key_lookup
+from podium.sources.key_lookup import KeyLookup
 from podium.sources.schemas import conformed, no_rows
 
+Step = Callable[[DataFrame], DataFrame]
+
+FOLDERS_PER_MERGE = 8
+
 
 class BatchLog:
     """A Parquet dataset with one folder ``batch=N`` per batch.
 
-    A folder counts once Spark has committed it and is never touched afterwards, so a stopped write is
-    invisible and readers are never disturbed. An instance knows the ``numbers`` that were stored when it
+    A folder counts once it is marked as committed and is never touched afterwards, so a stopped write is
+    invisible and readers are never disturbed. An instance knows the batches that were stored when it
     was made and those that it stores itself: one job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
         names = [name for name in files.names_in(spark, path) if name.startswith("batch=")]
-        begun = sorted(int(name.removeprefix("batch=")) for name in names)
-        self.numbers = [number for number in begun if files.is_committed(spark, self._folder(number))]
+        self._begun = sorted(int(name.removeprefix("batch=")) for name in names)
+        while self._begun and not files.is_committed(spark, self._folder(self._begun[-1])):
+            self._begun.pop()
+        self._is_committed = cache(lambda number: files.is_committed(spark, self._folder(number)))
+        self._size = cache(lambda number: files.size_of(spark, self._folder(number)))
+
+    @property
+    def last(self) -> int:
+        """The number of the last stored batch; -1 if there is none."""
+        return self._begun[-1] if self._begun else -1
+
+    def after(self, number: int) -> list[int]:
+        """The stored batches with higher numbers."""
+        return list(filter(self._is_committed, self._begun[bisect(self._begun, number) :]))
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of these batches, each with the number of its ``batch``."""
@@ -29,16 +49,74 @@ class BatchLog:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._folder, numbers))
 
+    def search(self, numbers: Sequence[int], lookup: KeyLookup, narrow: Step) -> DataFrame:
+        """At least the rows of these batches that ``lookup`` wants. ``narrow`` must be the same in every search."""
+        large = [number for number in numbers if self._size(number) > key_lookup.BUCKET_BYTES]
+        found = [lookup.within(narrow(self.read([number])), f"{self._path}/lookup-{number}") for number in large]
+        return union_all([narrow(self.read([number for number in numbers if number not in large])), *found])
+
     def append(self, rows: DataFrame, number: int) -> None:
-        if self.numbers and number <= self.numbers[-1]:
-            raise ValueError(f"{self._path} has reached batch {self.numbers[-1]} and cannot take batch {number}")
+        if number <= self.last:
+            raise ValueError(f"{self._path} has reached batch {self.last} and cannot take batch {number}")
         # Overwriting only ever meets the remains of a write that was stopped before its commit.
         conformed(rows, self._schema).write.mode("overwrite").parquet(self._folder(number))
-        self.numbers.append(number)
+        files.mark_committed(self._spark, self._folder(number))
+        self._begun.append(number)
 
     def size_of(self, numbers: Sequence[int]) -> int:
         """The bytes that these batches take."""
-        return sum(files.size_of(self._spark, self._folder(number)) for number in numbers)
+        return sum(map(self._size, numbers))
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/batch={number}"
+
+
+class MergingLog:
+    """The ``batches`` after number ``start``, in few folders however many there are.
+
+    Whenever a level has eight folders, ``merge`` condenses their rows into one folder of the next level, under the
+    last of their numbers. So n batches leave fewer than 8 log8(n) + 8 folders to read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Step, start: int = -1):
+        self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
+        self.start, self.batches = start, BatchLog(spark, path, schema)
+        self._levels = [self.batches]
+        while files.exists(spark, f"{path}/level-{len(self._levels)}"):
+            self._add_level()
+
+    @property
+    def last(self) -> int:
+        return max(self.start, *(level.last for level in self._levels))
+
+    @property
+    def folder_count(self) -> int:
+        return sum(len(numbers) for _, numbers in self._live())
+
+    @property
+    def size(self) -> int:
+        return sum(level.size_of(numbers) for level, numbers in self._live())
+
+    def read(self) -> DataFrame:
+        return union_all(level.read(numbers) for level, numbers in self._live())
+
+    def search(self, lookup: KeyLookup, narrow: Step) -> DataFrame:
+        return union_all(level.search(numbers, lookup, narrow) for level, numbers in self._live())
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        self.batches.append(rows, number)
+        while full := [(level, numbers) for level, numbers in self._live() if len(numbers) >= FOLDERS_PER_MERGE]:
+            level, numbers = full[-1]
+            if level is self._levels[-1]:
+                self._add_level()
+            self._levels[self._levels.index(level) + 1].append(self._merge(level.read(numbers)), numbers[-1])
+
+    def _live(self) -> Iterator[tuple[BatchLog, list[int]]]:
+        """From the highest level down, the folders that no higher one covers."""
+        covered = self.start
+        for level in reversed(self._levels):
+            yield level, level.after(covered)
+            covered = max(covered, level.last)
+
+    def _add_level(self) -> None:
+        self._levels.append(BatchLog(self._spark, f"{self._path}/level-{len(self._levels)}", self._schema))

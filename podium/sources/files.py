@@ -2,12 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+_COMMITTED = "_COMMITTED"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -28,14 +35,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def mark_begun(spark: SparkSession, folder: str) -> None:
+    """Note that ``folder`` counts only while it is committed. The note lies beside it, to outlast an overwrite."""
+    write_note(spark, _begun_note(folder), f"The dataset of this name is complete only if it holds {_COMMITTED}.\n")
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Note that a write ran to its end. Not every committer of Spark leaves a marker of its own."""
+    write_note(spark, f"{folder}/{_COMMITTED}", "")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return any(exists(spark, f"{folder}/{marker}") for marker in (_COMMITTED, "_SUCCESS"))
 
 
 def is_half_written(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark began to fill ``folder`` and has not finished. Files from other writers never are."""
-    return exists(spark, f"{folder}/_temporary") and not is_committed(spark, folder)
+    """Whether a Spark job began to fill ``folder`` and has not finished. Files from other writers never are."""
+    if not exists(spark, folder) or is_committed(spark, folder):
+        return False
+    return exists(spark, _begun_note(folder)) or exists(spark, f"{folder}/_temporary")
 
 
 def holds_other_files(spark: SparkSession, folder: str) -> bool:
@@ -82,6 +100,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _begun_note(folder: str) -> str:
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/_BEGUN_{name}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,8 @@ the new rows of the keys that it touches, and a read lays those over the latest
     changes/batch=1     all rows of the keys that batch 1 touched
     changes/batch=2     ...
     snapshot/batch=2    all rows again, after compaction
+
+Between compactions the changes are merged among themselves, so that a read opens few folders.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.functions.measures import rank_within
 from podium.operators.joins import having_keys, lacking_keys, near_keys
 from podium.operators.latest import latest_per_key, newer_than
-from podium.sources.batch_log import BatchLog
+from podium.sources.batch_log import BatchLog, MergingLog
+from podium.sources.key_lookup import KeyLookup
 from podium.sources.scratch import cached
 
 # Compaction rewrites the whole table, so it waits until the changes are this large a part of it.
@@ -27,7 +30,7 @@ class KeyedTable:
     """All rows that share the values of ``key`` are replaced together; null is a key value.
 
     To delete a key, replace its rows by one that meets the SQL condition ``deleted``: such rows are never
-    read, and compaction drops them. Every ``compact_every`` batches the table is compacted if that pays.
+    read, and compaction drops them. The table is compacted when that pays, at most every ``compact_every`` batches.
     """
 
     def __init__(
@@ -42,44 +45,48 @@ class KeyedTable:
         self.path, self.key = path, key
         self._deleted, self._compact_every = deleted, compact_every
         self._snapshots = BatchLog(spark, f"{path}/snapshot", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
+        self._changes = MergingLog(spark, f"{path}/changes", schema, self._newest, start=self._snapshots.last)
 
     @property
     def next_batch(self) -> int:
-        return max(self._snapshots.numbers + self._changes.numbers, default=-1) + 1
+        return self._changes.last + 1
 
     def read(self) -> DataFrame:
         """The rows after the last batch."""
-        rows = self._snapshot()
-        if recent := self._recent():
-            changes = newest = self._changes.read(recent)
-            if len(recent) > 1:
-                newest = changes.withColumn("age", rank_within(self.key, "batch")).where("age = 1").drop("age")
-            rows = lacking_keys(rows, changes, self.key).unionByName(newest)
+        rows = self._snapshots.read(self._latest_snapshot())
+        if folders := self._changes.folder_count:
+            changes = self._changes.read()
+            rows = lacking_keys(rows, changes, self.key).unionByName(self._newest(changes) if folders > 1 else changes)
         return rows.where(f"NOT ({self._deleted})").drop("batch")
 
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that one batch stored."""
-        log = self._changes if batch_no in self._changes.numbers else self._snapshots
-        return log.read([batch_no]).drop("batch")
+        changes = self._changes.batches
+        return (changes if batch_no in changes.after(batch_no - 1) else self._snapshots).read([batch_no]).drop("batch")
 
     def news_in(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's row with the greatest ``version`` columns, unless the stored ones are as great."""
         newest = latest_per_key(rows, self.key, version)
         if not self.next_batch:
             return newest
+
+        def versions(stored: DataFrame) -> DataFrame:
+            return stored.where(stored[version[0]].isNotNull()).select(*self.key, *version)
+
         # Replaced rows have lower versions than their successors, so they need not be sorted out here.
-        stored = self._snapshot().unionByName(self._changes.read(self._recent()))
-        versioned = having_keys(stored.where(stored[version[0]].isNotNull()), rows, self.key)
-        return newer_than(newest, versioned, self.key, version)
+        lookup = KeyLookup(rows, self.key)
+        known = self._snapshots.search(self._latest_snapshot(), lookup, versions)
+        known = known.unionByName(self._changes.search(lookup, versions))
+        return newer_than(newest, having_keys(known, rows, self.key), self.key, version)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the only rows of their keys, unless this batch is stored already."""
-        if batch_no < self.next_batch:
-            return
-        (self._changes if self.next_batch else self._snapshots).append(rows, batch_no)
-        if self._compaction_pays():
-            self.compact()
+        if not self.next_batch:
+            self._add_snapshot(rows, batch_no)
+        elif batch_no >= self.next_batch:
+            self._changes.append(rows, batch_no)
+            if self._compaction_pays():
+                self.compact()
 
     def accumulate(self, additions: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the keys of ``additions`` by ``combine`` of these and their stored rows."""
@@ -95,19 +102,19 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        if recent := self._recent():
-            self._snapshots.append(self.read(), recent[-1])
+        if self._changes.folder_count:
+            self._add_snapshot(self.read(), self._changes.last)
+
+    def _add_snapshot(self, rows: DataFrame, batch_no: int) -> None:
+        self._snapshots.append(rows, batch_no)
+        self._changes.start = batch_no
 
-    def _snapshot(self) -> DataFrame:
-        return self._snapshots.read(self._snapshots.numbers[-1:])
+    def _latest_snapshot(self) -> list[int]:
+        return self._snapshots.after(self._snapshots.last - 1)
 
-    def _recent(self) -> list[int]:
-        """The batches since the latest snapshot."""
-        return [number for number in self._changes.numbers if number > self._snapshots.numbers[-1]]
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumn("age", rank_within(self.key, "batch")).where("age = 1").drop("age")
 
     def _compaction_pays(self) -> bool:
-        recent = self._recent()
-        if not recent or len(recent) % self._compact_every:
-            return False
-        snapshot_size = self._snapshots.size_of(self._snapshots.numbers[-1:])
-        return self._changes.size_of(recent) >= _WORTH_COMPACTING * snapshot_size
+        is_due = self._changes.last - self._snapshots.last >= self._compact_every
+        return is_due and self._changes.size >= _WORTH_COMPACTING * self._snapshots.size_of(self._latest_snapshot())

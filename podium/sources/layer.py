@@ -66,8 +66,7 @@ class Layer:
         return [name for name in SCHEMAS if name in found and not self._is_half_written(name)]
 
     def read(self, name: str) -> DataFrame:
-        if self._is_half_written(name):
-            raise RuntimeError(f"{self.root}/{name} is half written; wait for the job that writes it or run it again")
+        self._require_whole(name)
         return self.spark.read.schema(self.schema(name)).load(self.location(name))
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -82,7 +81,10 @@ class Layer:
         folder = f"{self.root}/{name}"
         if files.holds_other_files(self.spark, folder):
             raise FileExistsError(f"{folder} holds files that Spark did not write; write to another folder")
-        conformed(rows, self.schema(name)).write.mode("overwrite").save(folder)
+        rows = conformed(rows, self.schema(name))
+        files.mark_begun(self.spark, folder)
+        rows.write.mode("overwrite").save(folder)
+        files.mark_committed(self.spark, folder)
         return self.read(name)
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
@@ -95,11 +97,26 @@ class Layer:
         for write in writes:
             write.result()
 
+    def make_appendable(self, name: str) -> None:
+        """See to it that the dataset is a folder. A delivered single file is copied into one and stays as it is."""
+        folder = f"{self.root}/{name}"
+        delivered = f"{folder}.{self.format}"
+        if files.is_file(self.spark, delivered) and (self.location(name) == delivered or self._is_half_written(name)):
+            self.write(name, self.spark.read.schema(self.schema(name)).load(delivered))
+        self._require_whole(name)
+        # What is there stays whole even if an append is stopped.
+        files.mark_committed(self.spark, self.location(name))
+
     def append(self, name: str, rows: DataFrame) -> None:
+        self.make_appendable(name)
         # With an attempt number of its own, a write does not publish the files that a stopped one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         conformed(rows, self.schema(name)).write.mode("append").options(**attempt).save(self.location(name))
 
+    def _require_whole(self, name: str) -> None:
+        if self._is_half_written(name):
+            raise RuntimeError(f"{self.root}/{name} is half written; wait for the job that writes it or run it again")
+
     def _is_half_written(self, name: str) -> bool:
         return files.is_half_written(self.spark, f"{self.root}/{name}")
 
