@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.extraction import addresses, discipline_pages, edition_pages, fetches, index_pages
@@ -12,8 +12,7 @@ from podium.functions.measures import or_zero
 from podium.operators.joins import union_all
 from podium.operators.latest import first_per_key
 from podium.sources.layer import Layer
-from podium.sources.schemas import no_rows
-from podium.sources.scratch import materialize
+from podium.sources.scratch import materialize, release
 
 # Answers requests (site, page_path) with (site, page_path, fetched_at, http_status, html).
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -40,17 +39,20 @@ def crawl(sites: DataFrame, store: Layer, fetch: Fetcher, pages_per_commit: int
     What to fetch is decided from the log alone, so running the crawl again resumes it: good pages are
     never requested twice and failed ones get another attempt.
     """
-    if "site_pages" not in store.names():
-        store.append("site_pages", no_rows(store.spark, store.schema("site_pages")))
+    store.make_appendable("site_pages")
+    last_id = _greatest_id(store.read("site_pages"))
 
     def saved() -> DataFrame:
         return store.read("site_pages")
 
     def visit(pages: DataFrame) -> DataFrame:
+        nonlocal last_id
         states = materialize(fetches.with_attempts(pages, saved()).select(*pages.columns, "saved"))
         for requests in _portions(states.where(~F.col("saved")).select(*PAGE), pages_per_commit):
-            fetch_id = saved().agg(or_zero(F.max("fetch_id"))).scalar() + 1 + F.monotonically_increasing_id()
-            store.append("site_pages", fetch(requests).withColumn("fetch_id", fetch_id))
+            answers = materialize(fetch(requests).withColumn("fetch_id", last_id + 1 + _row_code()))
+            store.append("site_pages", answers)
+            last_id = max(last_id, _greatest_id(answers))
+            release(answers)
         return states.drop("saved")
 
     indexes = visit(_index_pages(sites))
@@ -61,26 +63,34 @@ def crawl(sites: DataFrame, store: Layer, fetch: Fetcher, pages_per_commit: int
 
 
 def archive_fetcher(archive: DataFrame) -> Fetcher:
-    """Answer from another fetch log instead of the network: its best fetch of the page, else a 404."""
+    """Answer from another fetch log instead of the network: with its best fetch of a page, or not at all."""
     best_first = [fetches.is_good().desc(), *map(F.desc, FETCH_ORDER)]
 
     def fetch(requests: DataFrame) -> DataFrame:
         requested = first_per_key(archive.join(requests, list(PAGE), "left_semi"), PAGE, best_first)
-        return requests.join(requested, list(PAGE), "left").select(
-            *PAGE,
-            F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"),
-            F.when(F.col("fetch_id").isNull(), 404).otherwise(F.col("http_status")).alias("http_status"),
-            "html",
-        )
+        return requested.select(*PAGE, "fetched_at", "http_status", "html")
 
     return fetch
 
 
 def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    """All requests, dealt into portions of about ``size``; each portion spans all sites."""
+    """All requests, dealt into portions of about ``size``. Each spans all sites and lies in files of its own."""
     total = requests.count()
     portions = math.ceil(total / size) if size else min(total, 1)
-    return [requests.where(F.pmod(F.hash(*PAGE), F.lit(portions)) == number) for number in range(portions)]
+    if portions <= 1:
+        return [requests] * portions
+    dealt = requests.withColumn("portion", F.pmod(F.hash(*PAGE), F.lit(portions))).repartition("portion")
+    stored = materialize(dealt, partition_by="portion")
+    return [stored.where(F.col("portion") == number).select(*PAGE) for number in range(portions)]
+
+
+def _greatest_id(site_pages: DataFrame) -> int:
+    return site_pages.agg(or_zero(F.max("fetch_id"))).first()[0]
+
+
+def _row_code() -> Column:
+    """A number of each row's own. Spark's has the task in its upper bits, which would use up the ids of a long crawl."""
+    return F.monotonically_increasing_id() % 2**33 * 2**20 + F.spark_partition_id()
 
 
 def _listed_editions(site_pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from podium.extraction import addresses, crawl, discipline_pages, edition_pages,
 from podium.extraction.raw_layer import raw_datasets
 from podium.operators.joins import union_all
 from podium.operators.latest import first_per_key
+from podium.sources import files
 from podium.sources.layer import Layer, layer_for_copy, read_pages
 from podium.sources.schemas import RAW_LAYER
 from podium.sources.scratch import materialize, output_folder
@@ -108,18 +109,25 @@ def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_result_sites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False, mirror_dir: str | None = None
 ) -> DataFrame:
-    """Fetch the pages that acquisition needs into the fetch log in ``output_dir``; a rerun resumes.
+    """Add the pages that acquisition lacks to the saved ones; return all needed pages and their state.
 
-    The sites are those of the log in ``data_dir``. With ``live`` they are asked over HTTP; give the same
-    folder twice to complete a log in place. Otherwise that log answers in their stead, which copies just
-    the needed pages and shows what a crawl would get, without a single request.
+    A new fetch log in ``output_dir`` starts as a copy of that in ``data_dir``, and a rerun resumes it. Give the same
+    folder twice to complete a log in place. With ``live`` the missing pages are asked for over HTTP; otherwise they
+    are taken from the log in ``mirror_dir``, as far as that has them. With neither, nothing is asked or logged.
     """
-    known, store = read_pages(spark, data_dir), Layer(spark, output_folder(spark, output_dir))
+    store = Layer(spark, output_folder(spark, output_dir))
+    if mirror_dir and files.qualified(spark, mirror_dir) == files.qualified(spark, store.root):
+        raise ValueError(f"{mirror_dir} cannot be replayed into itself")
+    if "site_pages" not in store.names() and files.qualified(spark, data_dir) != files.qualified(spark, store.root):
+        store.write("site_pages", read_pages(spark, data_dir))
+    store.make_appendable("site_pages")
+    sites = read_pages(spark, data_dir)
     if live:
-        return crawl.crawl(known, store, HttpFetcher(), _LIVE_PAGES_PER_COMMIT)
-    return crawl.crawl(known, store, crawl.archive_fetcher(known))
+        return crawl.crawl(sites, store, HttpFetcher(), _LIVE_PAGES_PER_COMMIT)
+    mirror = read_pages(spark, mirror_dir) if mirror_dir else sites.limit(0)
+    return crawl.crawl(sites, store, crawl.archive_fetcher(mirror))
 
 
 def crawl_new_site(spark: SparkSession, data_dir: str, site: str) -> DataFrame:

@@ -29,14 +29,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a checkpoint, a table is compressed, can be read by column and tells Spark its true size.
+    A filter on the column ``partition_by`` reads only the files of its values.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.mode("append").options(**parquet_options).parquet(path)
+    rows.write.mode("append").options(**parquet_options).parquet(path, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(path)
     _TABLE_FOLDERS[table] = path
     return table

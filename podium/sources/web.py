@@ -49,7 +49,8 @@ class HttpFetcher:
 
     A site's pages are dealt to ``connections_per_site`` tasks. Each waits ``pause`` seconds after a
     request, and twice as long after every further failure of the same page. Pages that the site's
-    robots.txt forbids are not requested and get no row.
+    robots.txt forbids are not requested and get no row. Nor do any while that file is out of reach, so they
+    are left to a later run.
     """
 
     connections_per_site: int = 4
@@ -77,6 +78,7 @@ class HttpFetcher:
         status, text = self.download(f"{host}/robots.txt", self.timeout)
         rules = RobotFileParser()
         rules.parse(text.splitlines() if status == 200 else [])
+        rules.disallow_all = status in _WORTH_RETRYING or status >= 500
         return rules
 
     def _attempts(self, request: dict) -> Iterator[dict]:
