@@ -87,7 +87,7 @@ def links(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def reach_depth(site_pages: DataFrame) -> DataFrame:
+def reach_depth(site_pages: DataFrame, links_per_task: int) -> DataFrame:
     """How many links separate each page from the index pages of its site, and by way of which page."""
     hrefs = markup.links(F.col("html"))["href"]
     paths = F.transform(hrefs, lambda href: F.substring_index(F.substring_index(href, "#", 1), "?", 1))
@@ -97,4 +97,4 @@ def reach_depth(site_pages: DataFrame) -> DataFrame:
         F.col("page_path").isin(*addresses.INDEX_PATHS).alias("is_root"),
         F.array_distinct(paths).alias("targets"),
     )
-    return hops_from_roots(pages).toDF(*PAGE, "depth", "reached_from")
+    return hops_from_roots(pages, links_per_task).toDF(*PAGE, "depth", "reached_from")

@@ -2,26 +2,29 @@
 
 One join per hop would take as many Spark jobs as the longest path has links. So a task searches as
 far as it can by itself: through a whole graph if that is small, else through one slice of it. The
-slices of large graphs hand what they found to each other until nothing improves.
+slices of large graphs hand what they found to each other until nothing improves. A pass reads only the
+slices that were handed something, and writes only the ways that it found.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.joins import having_keys, lacking_keys, union_all
-from podium.sources.scratch import materialize
+from podium.sources.scratch import materialize, release
 
 LINKS_PER_TASK = 1_000_000
 
 _NODE = ["graph", "node"]
 _SLICE = ["graph", "slice"]
 # A way to a node. It is ``followed`` once the node's own links have been searched from that depth.
-_WAYS = "graph string, node string, depth int, via string, followed boolean"
+_WAYS = "graph string, node string, depth int, via string, followed boolean, slice int"
+_TABLES_PER_MERGE = 4
 
 
 def hops_from_roots(nodes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -41,27 +44,49 @@ def hops_from_roots(nodes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         slices = math.ceil(links_in_large / links_per_task)
         ways.append(_search_in_slices(*(having_keys(rows, large, ["graph"]) for rows in (links, roots)), slices))
         links, roots = (lacking_keys(rows, large, ["graph"]) for rows in (links, roots))
-    ways.append(links.groupBy("graph").cogroup(roots.groupBy("graph")).applyInArrow(_search, _WAYS))
+    links, roots = (rows.withColumns({"slice": F.lit(0), "target_slice": F.lit(0)}) for rows in (links, roots))
+    ways.append(links.groupBy(_SLICE).cogroup(roots.groupBy(_SLICE)).applyInArrow(_search, _WAYS))
     return nodes.select(_NODE).join(union_all(ways).select(*_NODE, "depth", "via"), _NODE, "left")
 
 
 def _search_in_slices(links: DataFrame, roots: DataFrame, slices: int) -> DataFrame:
     # Nodes with similar names tend to link to each other, so ranges keep more links inside than hashes.
-    links = materialize(links.repartitionByRange(slices, *_NODE).withColumn("slice", F.spark_partition_id()))
-    homes = materialize(links.select(*_NODE, "slice").distinct())
-    known = materialize(roots.join(homes, _NODE, "left"))
-    while not (active := known.where("NOT followed AND slice IS NOT NULL").select(_SLICE).distinct()).isEmpty():
-        own_links, own_ways = (rows.join(active, _SLICE, "left_semi").groupBy(_SLICE) for rows in (links, known))
-        found = own_links.cogroup(own_ways).applyInArrow(_search, _WAYS)
-        known = materialize(_shortest(union_all([known, found])).join(homes, _NODE, "left"))
-    return known
+    sliced = materialize(links.repartitionByRange(slices, *_NODE).withColumn("slice", F.spark_partition_id()))
+    homes = materialize(sliced.select(*_NODE, "slice").distinct())
+    links = _by_slice(sliced.join(homes.toDF("graph", "target", "target_slice"), ["graph", "target"], "left"))
+    tables = [latest := _by_slice(roots.join(homes, _NODE, "left").withColumn("via", F.lit(None).cast("string")))]
+    release(sliced, homes)
+
+    for passes in count(1):
+        handed = latest.where("NOT followed AND slice IS NOT NULL").select("slice").distinct().collect()
+        if not handed:
+            release(links)
+            return _shortest(union_all(tables))
+        _merge_recent(tables, passes)
+        is_handed = F.col("slice").isin([row.slice for row in handed])
+        own_ways = _shortest(union_all(tables).where(is_handed)).groupBy(_SLICE)
+        latest = _by_slice(links.where(is_handed).groupBy(_SLICE).cogroup(own_ways).applyInArrow(_search, _WAYS))
+        tables.append(latest)
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    return materialize(rows.hint("rebalance", "slice"), partition_by="slice")
+
+
+def _merge_recent(tables: list[DataFrame], passes: int) -> None:
+    """Merge tables like the digits of a counter carry, so that few stay and no way is written often."""
+    while passes % _TABLES_PER_MERGE == 0:
+        recent = tables[-_TABLES_PER_MERGE:]
+        tables[-_TABLES_PER_MERGE:] = [_by_slice(_shortest(union_all(recent)))]
+        release(*recent)
+        passes //= _TABLES_PER_MERGE
 
 
 def _shortest(ways: DataFrame) -> DataFrame:
     depth = F.min("depth")
     nearest = F.min(F.when(F.col("via").isNotNull(), F.struct("depth", "via")))
     followed_at = F.min(F.when(F.col("followed"), F.col("depth")))
-    return ways.groupBy(_NODE).agg(
+    return ways.groupBy(*_NODE, "slice").agg(
         depth.alias("depth"),
         F.when(depth > 0, nearest["via"]).alias("via"),
         followed_at.eqNullSafe(depth).alias("followed"),
@@ -85,6 +110,8 @@ def _search(key: tuple, links: pa.Table, known: pa.Table) -> pa.Table:
             elif depth + 1 == depths[target]:
                 via.setdefault(target, node)
     reached = list({*starts, *via})
+    own_slice = key[1].as_py()
+    homes = dict(zip(links["target"].to_numpy(), links["target_slice"].to_pylist()))
     return pa.table(
         {
             "graph": pa.repeat(key[0], len(reached)),
@@ -92,5 +119,6 @@ def _search(key: tuple, links: pa.Table, known: pa.Table) -> pa.Table:
             "depth": pa.array([depths[node] for node in reached], pa.int32()),
             "via": pa.array([via.get(node) for node in reached], pa.string()),
             "followed": pa.array([node in targets for node in reached], pa.bool_()),
+            "slice": pa.array([homes.get(node, own_slice) for node in reached], pa.int32()),
         }
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.extraction import content, fetches, monitoring
+from podium.operators.reachability import LINKS_PER_TASK
 from podium.sources.layer import read_pages
 
 
@@ -42,12 +43,12 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.links(read_pages(spark, data_dir))
 
 
-def page_reach_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_reach_depth(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """How many links separate each page from its site's index pages, if it can be reached at all.
 
     ``reached_from`` is the page before it on a shortest way. Unreachable pages, such as drafts, have no depth.
     """
-    return content.reach_depth(read_pages(spark, data_dir))
+    return content.reach_depth(read_pages(spark, data_dir), links_per_task)
 
 
 def page_section_audit(spark: SparkSession, data_dir: str) -> DataFrame:
