@@ -1,11 +1,11 @@
-"""Encode each distinct chunk of text once. A chunk is a run of white space and the word after it.
+"""Encode each distinct chunk of text once. A chunk is a word with the white space before it, or its punctuation.
 
 Most chunks of a corpus are repeats. Arrow finds the distinct ones of a slice and puts their ids back in place,
 so a tokenizer sees only those that the task has not met before.
 """
 
 from collections.abc import Callable
-from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,12 @@ _MEMORY_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
 _NEW_BYTES_AT_A_TIME = 1 << 17
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b'.,:;!?)"#$%&*'))
+# No chunk holds white space after another character, so this can part the chunks in one call of the library.
+_SEPARATOR = "\0 \0"
+_CHUNKS_PER_CALL = 128
+
 
 class ChunkEncoder:
     """Encodes texts through a memory of chunks, which is emptied whenever it reaches its limit."""
@@ -55,12 +61,20 @@ class ChunkEncoder:
         return pa.array(packed, pa.large_binary())
 
 
-def library_encoding(tokenizer: Tokenizer) -> Encoding:
-    """Encoding by the ``tokenizers`` library, on the task's own thread and without special tokens added."""
+def library_encoding(definition: str) -> Encoding:
+    """Encoding by the ``tokenizers`` library, without special tokens added."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens([_SEPARATOR])
+    separator_id = tokenizer.token_to_id(_SEPARATOR)
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
+        ids = []
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            joined = _SEPARATOR.join([*chunks[start : start + _CHUNKS_PER_CALL], ""])
+            ids += tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, ID_TYPE)
+        ends = np.flatnonzero(ids == separator_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     return encode
 
@@ -77,7 +91,7 @@ def id_column_type(packed: bool) -> str:
 
 
 def _chunk_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before ASCII white space that follows a character which is no white space."""
+    """Cut between texts, where ASCII white space follows any other character, and where punctuation follows a letter."""
     is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     starts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
     # All other white space is encoded as C2 and one more byte, or as E1, E2 or E3 and two more.
@@ -85,5 +99,7 @@ def _chunk_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     may_follow_space = (content[np.maximum(starts - 2, 0)] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[starts[~may_follow_space]] = True
+    marks = np.flatnonzero((content[1:] > 0x20) & (content[1:] < 0x40)) + 1
+    is_cut[marks[_ENDS_WORD[content[marks]] & _IS_LETTER[content[marks - 1]]]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

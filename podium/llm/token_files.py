@@ -91,7 +91,7 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     def start_task() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = ChunkEncoder(library_encoding(Tokenizer.from_str(definition)))
+        encoder = ChunkEncoder(library_encoding(definition))
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids, offsets = encoder.encode(texts)

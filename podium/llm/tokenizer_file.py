@@ -21,15 +21,15 @@ def read_tokenizer(path: str | None = None) -> dict:
     """The definition at ``path`` on this machine, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
 
     Its truncation and padding are switched off. A tokenizer is refused if its tokens may reach from a word into
-    the white space after it, because texts are encoded in chunks that end there.
+    the white space or punctuation after it, because texts are encoded in chunks that end there.
     """
     file = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     if file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{file} has more than {MAX_FILE_BYTES} bytes")
     definition = json.loads(file.read_text("utf-8")) | {"truncation": None, "padding": None}
 
-    tokenizer = Tokenizer.from_str(json.dumps(definition))
-    in_chunks, _ = ChunkEncoder(library_encoding(tokenizer)).encode(pa.array([_PROBE]))
-    if in_chunks.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"{file} has tokens that depend on the white space after a word")
+    written, probe = json.dumps(definition), _PROBE + " ".join(token["content"] for token in definition["added_tokens"])
+    in_chunks, _ = ChunkEncoder(library_encoding(written)).encode(pa.array([probe]))
+    if in_chunks.tolist() != Tokenizer.from_str(written).encode(probe, add_special_tokens=False).ids:
+        raise ValueError(f"{file} has tokens that depend on the white space or punctuation after a word")
     return definition
