@@ -39,6 +39,11 @@ def sections(site_pages: DataFrame, edition_disciplines: DataFrame, headings: It
     """The tables under ``headings`` on the linked pages: parsed once, but returned once per link."""
     pages = site_pages.where(addresses.is_discipline_path(F.col("page_path")))
     tables = linked_sections(pages, links(edition_disciplines), {heading: SECTIONS[heading] for heading in headings})
+    return once_per_link(tables)
+
+
+def once_per_link(tables: DataFrame) -> DataFrame:
+    """Repeat tables that were joined to the ``links`` of their page."""
     per_link = tables.withColumn("link_no", F.explode(F.sequence(F.lit(1), "times_linked")))
     return per_link.select(*_PARENT, "section", "rows")
 

@@ -28,6 +28,9 @@ SUCCESSORS = {
 SEASONS = ("Summer", "Winter")
 NOT_HELD = "—"
 
+# The cell fields that are read.
+FIELDS = ("text", "href", "img_src", "span_class")
+
 # The addresses that carry a sport's code and a country's code.
 _SPORT_ADDRESS = "/sport_groups/([A-Z0-9]+)"
 _FLAG_ADDRESS = r"/images/flags/([A-Z]+)\.png"
@@ -35,7 +38,7 @@ _FLAG_ADDRESS = r"/images/flags/([A-Z]+)\.png"
 
 def index_tables(site_pages: DataFrame, paths: Sequence[str] = addresses.INDEX_PATHS) -> DataFrame:
     """(site, page_path, table_no, rows) for the current index pages at ``paths``."""
-    tables = markup.tables(F.col("html"), ["text", "href", "img_src", "span_class"])
+    tables = markup.tables(F.col("html"), FIELDS)
     pages = fetches.current(site_pages.where(F.col("page_path").isin(*paths)))
     return pages.select(*fetches.PAGE, F.inline(tables)).drop("section")
 

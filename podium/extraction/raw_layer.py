@@ -1,18 +1,51 @@
-"""All eight raw datasets from one pass over the saved pages."""
+"""All eight raw datasets from one pass over the saved pages.
 
-from pyspark.sql import DataFrame
+Each page is parsed as its path suggests. Links are followed afterwards, by joining the parsed tables.
+"""
 
-from podium.extraction import discipline_pages, edition_pages, index_pages
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from podium.extraction import addresses, discipline_pages, edition_pages, fetches, index_pages
+from podium.extraction.fetches import PAGE
+from podium.functions import markup
 from podium.sources.scratch import materialize
 
 
 def raw_datasets(site_pages: DataFrame) -> dict[str, DataFrame]:
-    """The datasets by name. Each kind of page feeds several, so its tables are parsed once and kept."""
-    index = materialize(index_pages.index_tables(site_pages))
+    """The datasets by name, from the current fetch of every page."""
+    current = fetches.current(site_pages.where(is_result_page()))
+    return datasets_of(materialize(current.select(*PAGE, *parsed_tables(F.col("html")))))
+
+
+def is_result_page() -> Column:
+    path = F.col("page_path")
+    return path.isin(*addresses.INDEX_PATHS) | addresses.is_edition_path(path) | addresses.is_discipline_path(path)
+
+
+def parsed_tables(html: Column) -> list[Column]:
+    """One column of tables for each kind of page; those of the other two kinds are empty."""
+    path = F.col("page_path")
+    is_edition, is_discipline = addresses.is_edition_path(path), addresses.is_discipline_path(path)
+    return [
+        markup.tables(F.when(path.isin(*addresses.INDEX_PATHS), html), index_pages.FIELDS).alias("index_tables"),
+        markup.section_tables(F.when(is_edition, html), edition_pages.SECTIONS).alias("edition_tables"),
+        markup.section_tables(F.when(is_discipline, html), discipline_pages.SECTIONS).alias("discipline_tables"),
+    ]
+
+
+def datasets_of(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The datasets by name, from stored pages with their ``parsed_tables``. Pages that nothing leads to add no rows."""
+
+    def tables(column: str) -> DataFrame:
+        return parsed.select(*PAGE, F.inline(column))
+
+    index = tables("index_tables")
     editions = index_pages.editions(index)
-    edition_tables = materialize(edition_pages.sections(site_pages, editions))
+    edition_tables = materialize(tables("edition_tables").join(edition_pages.links(editions), list(PAGE)))
     edition_disciplines = edition_pages.disciplines(edition_tables)
-    discipline_tables = materialize(discipline_pages.sections(site_pages, edition_disciplines))
+    linked = tables("discipline_tables").join(discipline_pages.links(edition_disciplines), list(PAGE))
+    discipline_tables = discipline_pages.once_per_link(linked)
     return {
         "disciplines": index_pages.disciplines(index),
         "countries": index_pages.countries(index),

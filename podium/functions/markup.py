@@ -107,9 +107,9 @@ def _per_page(read: Callable[[Document], list], element_type: str) -> Callable[[
 
     def read_pages(batch: pa.Array) -> pa.Array:
         # Python objects take many times the room of Arrow data, so few pages are held that way.
-        chunks = (batch[at : at + _PAGES_AT_A_TIME] for at in range(0, len(batch) or 1, _PAGES_AT_A_TIME))
+        chunks = (batch[at : at + _PAGES_AT_A_TIME].to_pylist() for at in range(0, len(batch) or 1, _PAGES_AT_A_TIME))
         return pa.concat_arrays(
-            [pa.array([read(Document(html)) for html in chunk.to_pylist()], arrow_type) for chunk in chunks]
+            [pa.array([read(Document(html)) if html else [] for html in pages], arrow_type) for pages in chunks]
         )
 
     return F.arrow_udf(read_pages, data_type)

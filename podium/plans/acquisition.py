@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from podium.extraction import addresses, crawl, discipline_pages, edition_pages, index_pages
 from podium.extraction.raw_layer import raw_datasets
+from podium.extraction.refresh import RefreshedLayer
 from podium.operators.joins import union_all
 from podium.operators.latest import first_per_key
 from podium.sources import files
@@ -21,7 +22,7 @@ _LIVE_PAGES_PER_COMMIT = 250_000
 def acquire_raw_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract and store all eight raw datasets, replacing earlier ones; return their row counts per site.
 
-    Index pages lead to edition pages and those to discipline pages; a page that nothing leads to is not read. A
+    Index pages lead to edition pages and those to discipline pages; a page that nothing leads to adds no rows. A
     missing page or section costs only the rows that would have come from it.
     """
     raw = Layer.create(spark, output_folder(spark, output_dir), per_site=True)
@@ -30,6 +31,17 @@ def acquire_raw_layer(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(stored).groupBy("dataset", "site").agg(F.count("*").alias("row_count"))
 
 
+def refresh_raw_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the raw layer in ``output_dir`` up to date, one month of fetches at a time; return what each changed.
+
+    After every month the datasets equal what ``acquire_raw_layer`` makes of the fetches so far. Only new and changed
+    pages are parsed, and a later run goes on from the stored layer. An altered row counts as added and as removed.
+    """
+    layer = RefreshedLayer(spark, output_folder(spark, output_dir))
+    layer.load(read_pages(spark, data_dir))
+    return layer.changes()
+
+
 def acquire_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's disciplines, with their sport and whether they are still contested."""
     return index_pages.disciplines(index_pages.index_tables(read_pages(spark, data_dir), [addresses.SPORTS_INDEX]))

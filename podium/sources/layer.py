@@ -1,14 +1,17 @@
 """A layer is a folder of named datasets, each with a declared schema."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from podium.sources import files
+from podium.sources.keyed_table import KeyedTable
 from podium.sources.schemas import PER_SITE_SCHEMAS, SCHEMAS, conformed
 
 _PER_SITE_NOTE = "_PER_SITE"
@@ -66,9 +69,19 @@ class Layer:
         return [name for name in SCHEMAS if name in found and not self._is_half_written(name)]
 
     def read(self, name: str) -> DataFrame:
+        if self._is_keyed(name):
+            return self.keyed(name).read().drop("removed")
         self._require_whole(name)
         return self.spark.read.schema(self.schema(name)).load(self.location(name))
 
+    def keyed(self, name: str) -> KeyedTable:
+        """The dataset as one whose rows are replaced site by site, and within that by edition and discipline."""
+        if files.exists(self.spark, self.location(name)) and not self._is_keyed(name):
+            raise FileExistsError(f"{self.location(name)} was stored in one go; write to another folder")
+        columns = StructType.fromDDL(self.schema(name)).names
+        key = [column for column in ("site", "edition_id", "discipline_id") if column in columns]
+        return KeyedTable(self.spark, f"{self.root}/{name}", f"{self.schema(name)}, removed boolean", key, "removed")
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The dataset as a stream of the files that it has now or gets later."""
         # A file stream wants a folder or a pattern; braces make a pattern of a single file too.
@@ -89,13 +102,7 @@ class Layer:
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
         """Replace several datasets side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
-                for name, rows in datasets.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.spark, [partial(self.write, name, rows) for name, rows in datasets.items()])
 
     def make_appendable(self, name: str) -> None:
         """See to it that the dataset is a folder. A delivered single file is copied into one and stays as it is."""
@@ -113,6 +120,9 @@ class Layer:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         conformed(rows, self.schema(name)).write.mode("append").options(**attempt).save(self.location(name))
 
+    def _is_keyed(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.root}/{name}/snapshot")
+
     def _require_whole(self, name: str) -> None:
         if self._is_half_written(name):
             raise RuntimeError(f"{self.root}/{name} is half written; wait for the job that writes it or run it again")
@@ -121,6 +131,14 @@ class Layer:
         return files.is_half_written(self.spark, f"{self.root}/{name}")
 
 
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
+    """Run Spark jobs at the same time. If one fails, the others still run to their end."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def layer_for_copy(spark: SparkSession, data_dir: str, output_dir: str) -> Layer:
     """A layer for datasets of the same names as those in ``data_dir``, which must not be overwritten."""
     if files.qualified(spark, data_dir) == files.qualified(spark, output_dir):
