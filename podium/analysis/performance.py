@@ -1,17 +1,19 @@
 """How one country has done: by games, by discipline and by event.
 
 Ranks and available medals always cover all countries; the chosen one is picked out last. ``scope`` names
-the columns, such as ``site``, that divide the input into independent data sets.
+the columns, such as ``site``, that divide the input into independent data sets. Counts come with their
+``total`` and ``weighted`` score, which are summed as they are.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.analysis.standings import MEASURES, RANKS, standings
-from podium.analysis.tally import dated_tally, scored, tally
-from podium.functions.measures import direction, share_within, sum_if
+from podium.analysis.tally import dated_tally
+from podium.functions.measures import direction, share_within, sum_if, sums
 from podium.functions.medals import DISCIPLINE, GAMES
 from podium.operators.calendar import with_calendar
 from podium.operators.joins import union_all
@@ -19,57 +21,56 @@ from podium.operators.ordered_groups import rank_overall
 
 SHARES = tuple(f"{measure}_perc" for measure in MEASURES)
 
+_NAMED_DISCIPLINE = (*DISCIPLINE, "discipline")
+# Per part of the report: the measure that orders it from the largest down, if any, and the values that it shows.
+_GAMES_PARTS = {
+    "standings_winner": (None, [*MEASURES, *RANKS, "winner"]),
+    "share_of_edition": ("weighted_perc", [*RANKS, *SHARES]),
+}
+_DISCIPLINE_PARTS = {"best_disciplines": ("total", MEASURES), "share_of_discipline": ("total_perc", SHARES)}
+
 
 def finishes(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's standing at each games, with the winner by weighted score (ties go by code)."""
-    best_first = Window.partitionBy(*scope, *GAMES).orderBy(F.desc("weighted"), "country")
-    winner = _if_games_known(F.first("country").over(best_first))
-    return standings(counts, scope).withColumn("winner", winner).where(_is(country)).orderBy(*scope, *GAMES)
+    return _own_games(counts, country, scope).drop(*SHARES).orderBy(*scope, *GAMES)
 
 
 def games_shares(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's share of all medals at each games with its ranks, its most dominant games first."""
-    games, columns = [*scope, *GAMES], []
-    for measure, share, rank in zip(MEASURES, SHARES, RANKS):
-        columns += [_if_games_known(share_within(games, measure)).alias(share), rank]
-    shares = standings(counts, scope).select(*games, "country", *columns)
-    return shares.where(_is(country)).orderBy(*scope, F.desc("weighted_perc"), *GAMES)
+    shares = _own_games(counts, country, scope).select(*scope, *GAMES, "country", *chain(*zip(SHARES, RANKS)))
+    return shares.orderBy(*scope, F.desc("weighted_perc"), *GAMES)
 
 
 def best_disciplines(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's medals per discipline, the richest first. The counts carry the discipline's name."""
-    discipline = [*scope, *DISCIPLINE, "discipline"]
-    won = tally(counts.where(_is(country)), discipline)
-    return won.select(*discipline, *MEASURES).orderBy(*scope, F.desc("total"), *DISCIPLINE)
+    won = counts.where(_is(country)).groupBy(*scope, *_NAMED_DISCIPLINE).agg(*sums(MEASURES))
+    return won.orderBy(*scope, F.desc("total"), *DISCIPLINE)
 
 
 def discipline_shares(counts: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
     """The country's share of each discipline's medals, 0 where it never won, the largest first."""
-    shares = [F.try_divide(sum_if(_is(country), name), F.sum(name)) for name in MEASURES]
-    return (
-        scored(counts.where(F.col("season").isNotNull()))
-        .groupBy(*scope, *DISCIPLINE, "discipline")
-        .agg(*(share.alias(name) for share, name in zip(shares, SHARES)))
-        .orderBy(*scope, F.desc("total_perc"), *DISCIPLINE)
-    )
+    shares = _own_disciplines(counts.where(F.isnotnull("season")), country, scope).drop(*MEASURES)
+    return shares.orderBy(*scope, F.desc("total_perc"), *DISCIPLINE)
 
 
 def report(medal_table: DataFrame, country: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The four answers above in one table, each numbered in its own order."""
-    parts = {
-        "standings_winner": (finishes, list(GAMES)),
-        "share_of_edition": (games_shares, [F.desc("weighted_perc"), *GAMES]),
-        "best_disciplines": (best_disciplines, [F.desc("total"), *DISCIPLINE]),
-        "share_of_discipline": (discipline_shares, [F.desc("total_perc"), *DISCIPLINE]),
-    }
-    lines, numbers = [], []
-    for name, (answer, order) in parts.items():
-        lines.append(answer(medal_table, country, scope).withColumn("report", F.lit(name)))
-        number = F.row_number().over(Window.partitionBy(*scope, "report").orderBy(*order))
-        numbers.append(F.when(F.col("report") == name, number))
-    values = [*GAMES, "discipline_id", "discipline", *MEASURES, *RANKS, *SHARES, "winner"]
-    numbered = union_all(lines).select(*scope, "report", F.coalesce(*numbers).alias("line_no"), *values)
-    return numbered.orderBy(*scope, "report", "line_no")
+    """The four answers above in one table, each numbered in its own order. Each two share a pass over the table."""
+    by_games = _own_games(medal_table, country, scope).withColumn("report", F.explode(F.lit(list(_GAMES_PARTS))))
+    by_discipline = (
+        _own_disciplines(medal_table, country, scope)
+        .withColumn("report", F.explode(F.lit(list(_DISCIPLINE_PARTS))))
+        .where(F.when(F.col("report") == "best_disciplines", F.isnotnull("total")).otherwise(F.isnotnull("season")))
+    )
+    parts, part = _GAMES_PARTS | _DISCIPLINE_PARTS, F.col("report")
+    merit = F.coalesce(*(F.when(part == name, F.col(order)) for name, (order, _) in parts.items() if order))
+    in_order = Window.partitionBy(*scope, part).orderBy(merit.desc(), "edition_year", *_NAMED_DISCIPLINE)
+    values = [
+        F.when(part.isin([name for name, (_, shown) in parts.items() if value in shown]), F.col(value)).alias(value)
+        for value in (*MEASURES, *RANKS, *SHARES, "winner")
+    ]
+    lines = union_all([by_games, by_discipline]).withColumn("line_no", F.row_number().over(in_order))
+    line = [*scope, "report", "line_no"]
+    return lines.select(*line, "edition_year", *_NAMED_DISCIPLINE, *values).orderBy(*line)
 
 
 def event_shares(medal_rows: DataFrame, editions: DataFrame, country: str) -> DataFrame:
@@ -111,6 +112,24 @@ def _is(country: str) -> Column:
     return F.col("country") == country
 
 
+def _own_games(counts: DataFrame, country: str, scope: Sequence[str]) -> DataFrame:
+    """The country's rows of the standings, with its shares and the winner."""
+    games = [*scope, *GAMES]
+    best_first = Window.partitionBy(*games).orderBy(F.desc("weighted"), "country")
+    added = {share: share_within(games, measure) for share, measure in zip(SHARES, MEASURES)}
+    added["winner"] = F.first("country").over(best_first)
+    ranked = standings(counts, scope).withColumns({name: _if_games_known(value) for name, value in added.items()})
+    return ranked.where(_is(country))
+
+
+def _own_disciplines(counts: DataFrame, country: str, scope: Sequence[str]) -> DataFrame:
+    """Per discipline, the country's shares and its sums, which are null where it has no row."""
+    return counts.groupBy(*scope, *_NAMED_DISCIPLINE).agg(
+        *(F.sum(F.when(_is(country), F.col(name))).alias(name) for name in MEASURES),
+        *(F.try_divide(sum_if(_is(country), name), F.sum(name)).alias(share) for name, share in zip(MEASURES, SHARES)),
+    )
+
+
 def _if_games_known(value: Column) -> Column:
     """Medals of unknown editions are ranked together, but they are no games that could be won or shared."""
     return F.when(F.col("season").isNotNull(), value)

@@ -19,10 +19,10 @@ RANKS = tuple(f"{measure}_rank" for measure in MEASURES)
 
 
 def standings(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each country's gold, total and weighted score per games, and its rank by each."""
+    """Each country's gold, total and weighted score per games, summed from scored counts, and its rank by each."""
     games = [*scope, *GAMES]
     ranks = [rank_within(games, measure).alias(rank) for measure, rank in zip(MEASURES, RANKS)]
-    return tally(counts, [*games, "country"]).select(*games, "country", *MEASURES, *ranks)
+    return counts.groupBy(*games, "country").agg(*sums(MEASURES)).select("*", *ranks)
 
 
 def group_standings(counts: DataFrame, countries: DataFrame) -> DataFrame:

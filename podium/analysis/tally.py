@@ -36,17 +36,24 @@ def tally(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_games(
-    counts: DataFrame, editions: DataFrame, keep: Sequence[str], measures: Sequence[str] = COUNTS
+    counts: DataFrame,
+    editions: DataFrame,
+    keep: Sequence[str],
+    measures: Sequence[str] = COUNTS,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Counts by ``keep`` with the year and season of their edition; both are null if that is unknown."""
-    facts = counts.select(*dict.fromkeys(["edition_id", *keep]), *measures)
-    return join_summed(facts, editions.select("edition_id", *GAMES), ["edition_id"], measures, "left")
+    edition = [*scope, "edition_id"]
+    facts = counts.select(*dict.fromkeys([*edition, *keep]), *measures)
+    return join_summed(facts, editions.select(*edition, *GAMES), edition, measures, "left")
 
 
-def games_counts(medal_rows: DataFrame, editions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Counts of all rows with a country, as in the medal table: none is lost for lack of a year."""
-    counts = with_games(flagged(medal_rows.where(has_country())), editions, keep)
-    return counts.fillna(UNKNOWN_YEAR, ["edition_year"])
+def games_counts(
+    medal_rows: DataFrame, editions: DataFrame, keep: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Scored counts of all rows with a country, as in the medal table: none is lost for lack of a year."""
+    counts = with_games(flagged(medal_rows.where(has_country())), editions, keep, scope=scope)
+    return scored(counts.fillna(UNKNOWN_YEAR, ["edition_year"]))
 
 
 def dated_tally(medal_rows: DataFrame, editions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podium.functions.measures import rank_within, sum_if
 from podium.functions.medals import COUNTS, STANDARD_WEIGHTS, is_award, medal_flags
 from podium.functions.text import digest
-from podium.operators.joins import join_back, union_all
+from podium.operators.joins import join_back, lacking_keys, union_all
 from podium.operators.latest import latest_per_key
 from podium.operators.ordered_groups import OrderedGroups
 
@@ -22,6 +22,12 @@ def as_medal_rows(updates: DataFrame) -> DataFrame:
     return updates.select("*", F.inline_outer("awards"), (F.size("awards") == 0).alias("annulled")).drop("awards")
 
 
+def corrected_rows(medal_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The medal rows with those of every updated event replaced by its latest awards."""
+    restated = latest(updates).select("*", F.inline("awards")).select(*medal_rows.columns)
+    return lacking_keys(medal_rows, updates, ["result_id"]).unionByName(restated)
+
+
 def reallocations(medal_rows: DataFrame, updates: DataFrame) -> DataFrame:
     """The medals that each country gained or lost at an edition, and its rank there before and after."""
     corrected = updates.select("result_id").distinct().withColumn("replaced", F.lit(True))

@@ -1,11 +1,19 @@
 """Calendar expressions in UTC, whatever the time zone of the session."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
+def utc_instant(written: str) -> Column:
+    """The instant of a text in ISO format, which is in UTC unless it names an offset."""
+    instant = datetime.fromisoformat(written)
+    return F.lit(instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc))
+
+
 def utc_day_start(instant: Column) -> Column:
     """The UTC midnight that starts the day of ``instant``."""
     micros = F.unix_micros(instant)

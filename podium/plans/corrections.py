@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.analysis.standings import standings
+from podium.analysis.tally import games_counts
 from podium.corrections import updates
 from podium.corrections.journal import Journal
 from podium.corrections.medal_rows import StoredMedalRows
 from podium.corrections.totals import RunningMedalTable
-from podium.functions.instants import utc_month
+from podium.functions.instants import utc_instant, utc_month
 from podium.plans.inputs import medal_rows
 from podium.sources.layer import Layer, read_table, read_tables
 from podium.sources.scratch import output_folder
@@ -39,6 +41,16 @@ def refresh_medal_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return table.read()
 
 
+def standings_as_of(spark: SparkSession, data_dir: str, instant: str = "2026-03-17 12:00:00") -> DataFrame:
+    """The standings as they stood at an instant, with only the corrections that were decided by then.
+
+    The instant is in ISO format, and in UTC unless it names an offset. When a correction arrived does not matter.
+    """
+    decided = read_table(spark, data_dir, "result_updates").where(F.col("revised_at") <= utc_instant(instant))
+    rows = updates.corrected_rows(medal_rows(spark, data_dir), decided)
+    return standings(games_counts(rows, read_table(spark, data_dir, "editions"), ["country"]))
+
+
 def medal_reallocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that gained or lost medals through corrections, and how their rank at the edition moved.
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.analysis import balance, estimates, ratings, rivalries
 from podium.analysis import standings as ranking
 from podium.analysis.tally import games_counts
-from podium.plans.inputs import medal_rows, medals_and_editions
-from podium.sources.layer import read_table
+from podium.plans.inputs import counts_by, medal_rows, medals_and_editions
+from podium.sources.layer import Layer, read_table
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Medals of unknown years are ranked under the year 0, so that none is lost.
     """
-    return ranking.standings(games_counts(*medals_and_editions(spark, data_dir), ["country"]))
+    raw = Layer.open(spark, data_dir)
+    return ranking.standings(counts_by(raw, "country"), raw.scope)
 
 
 def country_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:

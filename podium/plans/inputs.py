@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.sources.layer import read_table, read_tables
+from podium.analysis.tally import games_counts
+from podium.sources.layer import Layer, read_table, read_tables
 
 
 def medal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,3 +12,8 @@ def medal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medals_and_editions(spark: SparkSession, data_dir: str, *more: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "edition_event_medals", "editions", *more)
+
+
+def counts_by(raw: Layer, *keep: str) -> DataFrame:
+    """The ``games_counts`` of a raw layer; per site if it has several."""
+    return games_counts(raw.read("edition_event_medals"), raw.read("editions"), keep, raw.scope)

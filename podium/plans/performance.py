@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.analysis import medal_layer, performance
-from podium.analysis.tally import games_counts
 from podium.plans import DEFAULT_COUNTRY
-from podium.plans.inputs import medals_and_editions
-from podium.sources.layer import Layer, read_table
+from podium.plans.inputs import counts_by, medals_and_editions
+from podium.sources import files
+from podium.sources.layer import Layer
 from podium.sources.scratch import output_folder
 
 
@@ -18,17 +18,23 @@ def country_performance_report(
     The rows of ``standings_winner``, ``share_of_edition``, ``best_disciplines`` and ``share_of_discipline``
     come in one table; ``report`` names the part and ``line_no`` gives the order within it.
     """
-    counts = games_counts(*medals_and_editions(spark, data_dir), medal_layer.BREAKDOWN)
-    medal_table = medal_layer.medal_table(counts, read_table(spark, data_dir, "disciplines"))
-    output = Layer.create(spark, output_folder(spark, output_dir))
+    raw = Layer.open(spark, data_dir)
+    medal_table = medal_layer.medal_table(counts_by(raw, *medal_layer.BREAKDOWN), raw.read("disciplines"), raw.scope)
+    output = Layer.create(spark, output_folder(spark, output_dir), raw.per_site)
     output.write("medal_table", medal_table)
     return analyse_medal_layer(spark, output.root, country)
 
 
 def analyse_medal_layer(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The country's performance report from a medal table that is stored already; per site if there are several."""
+    """The country's performance report from a medal table that is stored already; per site if there are several.
+
+    It reads the ``medal_table`` that an earlier job left in the folder, or else a delivered ``site_medal_table``.
+    Stored totals and scores are taken as they are, and each name of a discipline's code is a line of its own.
+    """
     layer = Layer.open(spark, data_dir)
-    return performance.report(layer.read("medal_table"), country, layer.scope)
+    if files.exists(spark, layer.location("medal_table")):
+        return performance.report(layer.read("medal_table"), country, layer.scope)
+    return performance.report(Layer(spark, data_dir).read("site_medal_table"), country, ["site"])
 
 
 def standings_winner(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -37,7 +43,8 @@ def standings_winner(spark: SparkSession, data_dir: str, country: str = DEFAULT_
     One row per games with a medal row of the country, oldest first. The winner has the highest weighted score;
     of several, the first by code.
     """
-    return performance.finishes(games_counts(*medals_and_editions(spark, data_dir), ["country"]), country)
+    raw = Layer.open(spark, data_dir)
+    return performance.finishes(counts_by(raw, "country"), country, raw.scope)
 
 
 def share_of_edition(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -45,7 +52,8 @@ def share_of_edition(spark: SparkSession, data_dir: str, country: str = DEFAULT_
 
     Shares of gold, of all medals and of the weighted score are fractions of 1, each with the country's rank.
     """
-    return performance.games_shares(games_counts(*medals_and_editions(spark, data_dir), ["country"]), country)
+    raw = Layer.open(spark, data_dir)
+    return performance.games_shares(counts_by(raw, "country"), country, raw.scope)
 
 
 def best_disciplines(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -53,7 +61,8 @@ def best_disciplines(spark: SparkSession, data_dir: str, country: str = DEFAULT_
 
     One row per season and discipline; the season is that of the edition.
     """
-    return performance.best_disciplines(_discipline_counts(spark, data_dir), country)
+    raw = Layer.open(spark, data_dir)
+    return performance.best_disciplines(_discipline_counts(raw), country, raw.scope)
 
 
 def share_of_discipline(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -61,7 +70,8 @@ def share_of_discipline(spark: SparkSession, data_dir: str, country: str = DEFAU
 
     A share is 0 where the country has nothing, and null where nobody has.
     """
-    return performance.discipline_shares(_discipline_counts(spark, data_dir), country)
+    raw = Layer.open(spark, data_dir)
+    return performance.discipline_shares(_discipline_counts(raw), country, raw.scope)
 
 
 def worst_disciplines(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -89,6 +99,6 @@ def dominance_shift(spark: SparkSession, data_dir: str, country: str = DEFAULT_C
     return performance.dominance_shift(*medals_and_editions(spark, data_dir), country)
 
 
-def _discipline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = games_counts(*medals_and_editions(spark, data_dir), ["discipline_id", "country"])
-    return medal_layer.with_discipline_name(counts, read_table(spark, data_dir, "disciplines"))
+def _discipline_counts(raw: Layer) -> DataFrame:
+    counts = counts_by(raw, "discipline_id", "country")
+    return medal_layer.with_discipline_name(counts, raw.read("disciplines"), raw.scope)

@@ -1,11 +1,18 @@
-"""Validation of the raw layer. A check passes if it returns no rows."""
+"""Validation of the raw layer. A check passes if it returns no rows.
+
+On a layer that was acquired from pages, every check works per site and its rows start with the site.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.joins import union_all
 from podium.operators.profile import column_profile
-from podium.sources.layer import Layer, layer_for_copy, read_table, read_tables
+from podium.plans import acquisition
+from podium.sources.layer import Layer, layer_for_copy, read_table, read_tables, side_by_side
 from podium.sources.schemas import RAW_LAYER
 from podium.sources.scratch import output_folder
 from podium.validation import integrity, repairs, sampling, totals
@@ -17,9 +24,36 @@ def validate_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per number that disagrees, from ``check_discipline_counts``, ``check_event_counts`` and
     ``check_medal_totals``. Findings are returned, not raised.
     """
-    raw = Layer.open(spark, data_dir)
     inputs = ["editions", "edition_disciplines", "edition_events", "edition_event_medals", "edition_medal_summary"]
-    return totals.findings(*map(raw.read, inputs), scope=raw.scope)
+    return _run(totals.findings, spark, data_dir, *inputs)
+
+
+def audit_acquired_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Acquire the raw layer, run all nine checks on every site, and count the findings per site, check and edition.
+
+    ``output_dir`` gets the layer as ``raw`` and the full rows of each check under its name, replacing earlier ones.
+    The findings of ``check_references`` belong to no edition.
+    """
+    output = Layer.create(spark, output_folder(spark, output_dir), per_site=True)
+    acquisition.acquire_raw_layer(spark, data_dir, f"{output.root}/raw")
+    checks = [
+        check_discipline_counts,
+        check_event_counts,
+        check_uncompared_counts,
+        check_medal_totals,
+        check_discipline_medal_totals,
+        check_summary_levels,
+        check_event_medal_sets,
+        check_references,
+        check_repeated_keys,
+    ]
+
+    def store(check: Callable[[SparkSession, str], DataFrame]) -> None:
+        output.write(check.__name__, check(spark, f"{output.root}/raw"))
+
+    side_by_side(spark, [partial(store, check) for check in checks])
+    stored = union_all(output.read(check.__name__).withColumn("check_name", F.lit(check.__name__)) for check in checks)
+    return stored.groupBy("site", "check_name", "edition_id").agg(F.count("*").alias("findings"))
 
 
 def check_discipline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +61,7 @@ def check_discipline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Editions that lack one of the two numbers are left to ``check_uncompared_counts``.
     """
-    return totals.count_mismatches("disciplines", *read_tables(spark, data_dir, "edition_disciplines", "editions"))
+    return _run(partial(totals.count_mismatches, "disciplines"), spark, data_dir, "edition_disciplines", "editions")
 
 
 def check_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +69,15 @@ def check_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Editions that lack one of the two numbers are left to ``check_uncompared_counts``.
     """
-    return totals.count_mismatches("events", *read_tables(spark, data_dir, "edition_events", "editions"))
+    return _run(partial(totals.count_mismatches, "events"), spark, data_dir, "edition_events", "editions")
 
 
 def check_uncompared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editions that the two count checks pass over because one side is missing."""
-    disciplines, events, editions = read_tables(spark, data_dir, "edition_disciplines", "edition_events", "editions")
-    details = {"disciplines": disciplines, "events": events}
-    return union_all(totals.uncompared_counts(check, detail, editions) for check, detail in details.items())
+    return union_all(
+        _run(partial(totals.uncompared_counts, check), spark, data_dir, detail, "editions")
+        for check, detail in {"disciplines": "edition_disciplines", "events": "edition_events"}.items()
+    )
 
 
 def check_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +86,7 @@ def check_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The counted numbers end in ``_calc``. A missing side is 0, and a country that is published twice is compared
     twice. Medals without a country match nothing, so they are always reported.
     """
-    return totals.medal_mismatches(*read_tables(spark, data_dir, "edition_event_medals", "edition_medal_summary"))
+    return _run(totals.medal_mismatches, spark, data_dir, "edition_event_medals", "edition_medal_summary")
 
 
 def explain_medal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +96,14 @@ def explain_medal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_discipline_medal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries whose medal rows in a discipline do not add up to the table on its page."""
-    tables = read_tables(spark, data_dir, "edition_event_medals", "edition_discipline_medal_summary")
-    return totals.discipline_medal_mismatches(*tables)
+    tables = ["edition_event_medals", "edition_discipline_medal_summary"]
+    return _run(totals.discipline_medal_mismatches, spark, data_dir, *tables)
 
 
 def check_summary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the published tables of the disciplines do not add up to that of the whole edition."""
-    tables = read_tables(spark, data_dir, "edition_discipline_medal_summary", "edition_medal_summary")
-    return totals.summary_level_mismatches(*tables)
+    tables = ["edition_discipline_medal_summary", "edition_medal_summary"]
+    return _run(totals.summary_level_mismatches, spark, data_dir, *tables)
 
 
 def check_event_medal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +111,7 @@ def check_event_medal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Usual are one medal of each colour, two bronzes, and a tie for gold or for silver.
     """
-    return integrity.event_medal_sets(*read_tables(spark, data_dir, "edition_events", "edition_event_medals"))
+    return _run(integrity.event_medal_sets, spark, data_dir, "edition_events", "edition_event_medals")
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +119,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per dataset, column and unknown value, with the number of rows that hold it.
     """
-    return integrity.unknown_keys(_raw_datasets(spark, data_dir))
+    raw = Layer.open(spark, data_dir)
+    return integrity.unknown_keys({name: raw.read(name) for name in RAW_LAYER}, raw.scope)
 
 
 def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +128,16 @@ def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``surplus_rows`` could go if each key were kept once; ``conflicting_keys`` need a decision first.
     """
-    return integrity.repeated_keys(_raw_datasets(spark, data_dir))
+    raw = Layer.open(spark, data_dir)
+    return integrity.repeated_keys({name: raw.read(name) for name in RAW_LAYER}, raw.scope)
 
 
 def quarantine_medal_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the medal rows as accepted or rejected, replacing earlier ones; return the rejected with their reason."""
     tables = read_tables(spark, data_dir, "edition_event_medals", "editions", "disciplines")
-    screened, is_sound = integrity.screened_medal_rows(*tables), F.col("reason").isNull()
+    accepted, rejected = integrity.screen_medal_rows(*tables)
     output = Layer.create(spark, output_folder(spark, output_dir))
-    output.write_all({"accepted_medals": screened.where(is_sound), "rejected_medals": screened.where(~is_sound)})
+    output.write_all({"accepted_medals": accepted, "rejected_medals": rejected})
     return output.read("rejected_medals")
 
 
@@ -124,9 +161,10 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int =
 def dataset_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the raw layer and describe it: rows, nulls and distinct values of every column."""
     copy = layer_for_copy(spark, data_dir, output_folder(spark, output_dir))
-    copy.write_all(_raw_datasets(spark, data_dir))
+    copy.write_all(dict(zip(RAW_LAYER, read_tables(spark, data_dir, *RAW_LAYER))))
     return column_profile({name: copy.read(name) for name in copy.names() if name in RAW_LAYER})
 
 
-def _raw_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return dict(zip(RAW_LAYER, read_tables(spark, data_dir, *RAW_LAYER)))
+def _run(check: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    raw = Layer.open(spark, data_dir)
+    return check(*map(raw.read, datasets), scope=raw.scope)

@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PUBLISHED_COUNTS = "gold bigint, silver bigint, bronze bigint, total bigint"
+_COMPARED_COUNTS = "edition_id bigint, calculated bigint, published bigint"
+_COMPARED_MEDALS = f"gold_calc bigint, silver_calc bigint, bronze_calc bigint, total_calc bigint, {_PUBLISHED_COUNTS}"
+_MEDAL_TABLE = (
+    "edition_year int, season string, discipline_id string, discipline string, gender string, "
+    "country string, gold bigint, silver bigint, bronze bigint, total bigint, weighted bigint"
+)
 
 RAW_LAYER = {
     "disciplines": (
@@ -37,9 +43,28 @@ INPUTS = {
         "gender string, awards array<struct<medal: string, participant: string, country: string>>, "
         "revised_at timestamp, received_at timestamp"
     ),
+    "site_medal_table": f"site string, {_MEDAL_TABLE}",
+}
+
+CHECK_RESULTS = {
+    "check_discipline_counts": _COMPARED_COUNTS,
+    "check_event_counts": _COMPARED_COUNTS,
+    "check_uncompared_counts": "check_name string, edition_id bigint, reason string, calculated bigint, published bigint",
+    "check_medal_totals": f"edition_id bigint, country string, {_COMPARED_MEDALS}",
+    "check_discipline_medal_totals": f"edition_id bigint, discipline_id string, country string, {_COMPARED_MEDALS}",
+    "check_summary_levels": f"edition_id bigint, country string, {_COMPARED_MEDALS}",
+    "check_event_medal_sets": (
+        "edition_id bigint, discipline_id string, result_id bigint, finding string, listings bigint, "
+        "gold bigint, silver bigint, bronze bigint"
+    ),
+    "check_references": "dataset string, column_name string, missing_value string, row_count bigint",
+    "check_repeated_keys": (
+        "dataset string, edition_id bigint, repeated_keys bigint, surplus_rows bigint, conflicting_keys bigint"
+    ),
 }
 
 DERIVED = {
+    **CHECK_RESULTS,
     "findings": (
         "check_name string, edition_id bigint, country string, measure string, calculated bigint, "
         "published bigint"
@@ -48,9 +73,11 @@ DERIVED = {
         "edition_year int, season string, discipline_id string, discipline string, event_name string, "
         "gender string, medal string, country string, participant string"
     ),
-    "medal_table": (
-        "edition_year int, season string, discipline_id string, discipline string, gender string, "
-        "country string, gold bigint, silver bigint, bronze bigint, total bigint, weighted bigint"
+    "medal_table": _MEDAL_TABLE,
+    "performance_report": (
+        "report string, line_no int, edition_year int, season string, discipline_id string, discipline string, "
+        "gold bigint, total bigint, weighted bigint, gold_rank int, total_rank int, weighted_rank int, "
+        "gold_perc double, total_perc double, weighted_perc double, winner string"
     ),
     "accepted_medals": RAW_LAYER["edition_event_medals"],
     "rejected_medals": f"{RAW_LAYER['edition_event_medals']}, reason string",

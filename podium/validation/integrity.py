@@ -1,6 +1,6 @@
 """Is the raw layer consistent in itself: complete events, known codes and no repeated keys?"""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from podium.functions.measures import sums
 from podium.functions.medals import COUNTS, EVENT, MEDALS, has_country, medal_flags
 from podium.functions.text import fingerprint
 from podium.operators.joins import union_all
+from podium.sources.scratch import materialize
 
 # Gold, silver and bronze of an ordinary event, of one with two bronzes, and of ties for gold and silver.
 USUAL_MEDAL_SETS = ("1-1-1", "1-1-2", "2-0-1", "1-2-0")
@@ -35,11 +36,11 @@ NATURAL_KEYS = {
 }
 
 
-def event_medal_sets(edition_events: DataFrame, medal_rows: DataFrame) -> DataFrame:
+def event_medal_sets(edition_events: DataFrame, medal_rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The events that are not listed, have no medals or have an unusual set of them."""
-    numbers = ["listings", *COUNTS]
-    listings = edition_events.select(*EVENT, F.lit(1).alias("listings"))
-    medals = medal_rows.select(*EVENT, *medal_flags(worth=has_country().cast("int")))
+    event, numbers = [*scope, *EVENT], ["listings", *COUNTS]
+    listings = edition_events.select(*event, F.lit(1).alias("listings"))
+    medals = medal_rows.select(*event, *medal_flags(worth=has_country().cast("int")))
     medal_set = F.concat_ws("-", *COUNTS)
     finding = (
         F.when(F.col("listings") == 0, "not_listed")
@@ -50,61 +51,64 @@ def event_medal_sets(edition_events: DataFrame, medal_rows: DataFrame) -> DataFr
         union_all([listings, medals])
         .where(F.col("result_id").isNotNull())
         .fillna(0, numbers)
-        .groupBy(*EVENT)
+        .groupBy(*event)
         .agg(*sums(numbers))
-        .select(*EVENT, finding.alias("finding"), *numbers)
+        .select(*event, finding.alias("finding"), *numbers)
         .where(F.col("finding").isNotNull())
     )
 
 
-def unknown_keys(datasets: Mapping[str, DataFrame]) -> DataFrame:
+def unknown_keys(datasets: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
     """The ids and codes that the raw ``datasets`` use but their lookup tables lack.
 
-    Each dataset is scanned once, and its values are counted before they are looked up.
+    Each dataset is scanned once, and its values are counted before they are looked up. An edition that a site
+    lists without an id is left out.
     """
-    used = union_all(_foreign_values(name, datasets[name]) for name in FOREIGN_KEYS)
+    used = union_all(_foreign_values(name, datasets[name].where(F.isnotnull("edition_id")), scope) for name in FOREIGN_KEYS)
     known = union_all(
-        datasets[name].select(F.lit(name).alias("lookup"), F.col(key).cast("string").alias("value"))
+        datasets[name].select(*scope, F.lit(name).alias("lookup"), F.col(key).cast("string").alias("value"))
         for name, key in LOOKUP_KEYS.items()
     )
     return (
         used.where(F.col("value").isNotNull())
-        .groupBy("dataset", "column_name", "lookup", "value")
+        .groupBy(*scope, "dataset", "column_name", "lookup", "value")
         .agg(F.count("*").alias("row_count"))
-        .join(known, ["lookup", "value"], "left_anti")
-        .select("dataset", "column_name", F.col("value").alias("missing_value"), "row_count")
+        .join(known, [*scope, "lookup", "value"], "left_anti")
+        .select(*scope, "dataset", "column_name", F.col("value").alias("missing_value"), "row_count")
     )
 
 
-def repeated_keys(datasets: Mapping[str, DataFrame]) -> DataFrame:
+def repeated_keys(datasets: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
     """Per dataset and edition, the natural keys with several rows, and those whose rows disagree."""
-    repeated = union_all(_repeated_keys(name, datasets[name]) for name in NATURAL_KEYS)
-    return repeated.groupBy("dataset", "edition_id").agg(
+    repeated = union_all(_repeated_keys(name, datasets[name], scope) for name in NATURAL_KEYS)
+    return repeated.groupBy(*scope, "dataset", "edition_id").agg(
         F.count("*").alias("repeated_keys"),
         F.sum(F.col("rows") - 1).alias("surplus_rows"),
         F.count_if("conflicting").alias("conflicting_keys"),
     )
 
 
-def screened_medal_rows(medal_rows: DataFrame, editions: DataFrame, disciplines: DataFrame) -> DataFrame:
-    """Every medal row, with a ``reason`` if the transformation would drop it or leave it incomplete."""
+def screen_medal_rows(medal_rows: DataFrame, editions: DataFrame, disciplines: DataFrame) -> list[DataFrame]:
+    """The sound rows, and with a ``reason`` those that the transformation would drop or leave incomplete."""
     reason = (
         F.when(~has_country(), "no_country")
-        .when(~F.col("medal").isin(*MEDALS), "other_medal")
+        .when(F.isnull("medal") | ~F.col("medal").isin(*MEDALS), "other_medal")
         .when(F.col("known_edition").isNull(), "unknown_edition")
         .when(F.col("edition_year").isNull(), "no_year")
         .when(F.col("known_discipline").isNull(), "unknown_discipline")
     )
     known_editions = editions.select("edition_id", "edition_year", F.lit(True).alias("known_edition"))
     known_disciplines = disciplines.select("discipline_id", F.lit(True).alias("known_discipline"))
-    return (
+    screened = (
         medal_rows.join(known_editions, "edition_id", "left")
         .join(known_disciplines, "discipline_id", "left")
         .select(*medal_rows.columns, reason.alias("reason"))
     )
+    screened, is_sound = materialize(screened), F.isnull("reason")
+    return [screened.where(is_sound).drop("reason"), screened.where(~is_sound)]
 
 
-def _foreign_values(dataset: str, rows: DataFrame) -> DataFrame:
+def _foreign_values(dataset: str, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     values = [
         F.struct(
             F.lit(column).alias("column_name"),
@@ -113,18 +117,18 @@ def _foreign_values(dataset: str, rows: DataFrame) -> DataFrame:
         )
         for column, lookup in FOREIGN_KEYS[dataset].items()
     ]
-    return rows.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*values)))
+    return rows.select(*scope, F.lit(dataset).alias("dataset"), F.inline(F.array(*values)))
 
 
-def _repeated_keys(dataset: str, rows: DataFrame) -> DataFrame:
-    key = ["edition_id", *NATURAL_KEYS[dataset]]
+def _repeated_keys(dataset: str, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    key = [*scope, "edition_id", *NATURAL_KEYS[dataset]]
     # The least and the greatest of a key's rows differ exactly if any two do, which needs no second shuffle.
-    content = fingerprint([name for name in rows.columns if name not in key])
+    content = fingerprint([name for name in rows.columns if name not in (*key, "country_name")])
     conflicting = F.min(content) != F.max(content)
     return (
         rows.dropna(subset=key)
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), conflicting.alias("conflicting"))
         .where(F.col("rows") > 1)
-        .select(F.lit(dataset).alias("dataset"), "edition_id", "rows", "conflicting")
+        .select(*scope, F.lit(dataset).alias("dataset"), "edition_id", "rows", "conflicting")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.medals import MEDALS
-from podium.functions.text import trim_space
+from podium.functions.text import ascii_lower, trim_space
 from podium.operators.joins import union_all
 
 GENDERS = ("Men", "Women", "Mixed", "Open")
@@ -24,7 +24,7 @@ def find_repairs(medal_rows: DataFrame, disciplines: DataFrame, countries: DataF
         "gender": one_row.select(F.explode(F.lit(list(GENDERS)))),
     }
     known = union_all(rows.toDF("value").withColumn("column_name", F.lit(name)) for name, rows in vocabularies.items())
-    plain = F.lower(trim_space(F.col("value"))).alias("plain")
+    plain = ascii_lower(trim_space(F.col("value"))).alias("plain")
     meanings = known.groupBy("column_name", plain).agg(F.min("value").alias("repaired"), F.count("*").alias("meanings"))
     return (
         medal_rows.groupBy(*REPAIRED_COLUMNS)

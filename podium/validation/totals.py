@@ -21,11 +21,11 @@ CHECKS = (*PUBLISHED_COUNTS, "medals")
 
 def count_mismatches(check: str, detail: DataFrame, editions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The editions that have both detail rows and a published count, and where the two differ."""
-    compared = compare_counts(detail, editions, [*scope, "edition_id"], PUBLISHED_COUNTS[check])
+    compared = _compared_counts(check, detail, editions, scope)
     return compared.where(F.col("calculated") != F.col("published")).drop("claimed")
 
 
-def uncompared_counts(check: str, detail: DataFrame, editions: DataFrame) -> DataFrame:
+def uncompared_counts(check: str, detail: DataFrame, editions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The editions that ``count_mismatches`` passes over because a side is missing, with the reason."""
     reason = (
         F.when(F.col("claimed").isNull(), "no_edition")
@@ -33,8 +33,9 @@ def uncompared_counts(check: str, detail: DataFrame, editions: DataFrame) -> Dat
         .when(F.col("calculated").isNull(), "no_detail_rows")
     )
     return (
-        compare_counts(detail, editions, ["edition_id"], PUBLISHED_COUNTS[check])
+        _compared_counts(check, detail, editions, scope)
         .select(
+            *scope,
             F.lit(check).alias("check_name"),
             "edition_id",
             reason.alias("reason"),
@@ -85,19 +86,21 @@ def explained_mismatches(medal_rows: DataFrame, summary: DataFrame) -> DataFrame
     )
 
 
-def discipline_medal_mismatches(medal_rows: DataFrame, discipline_summary: DataFrame) -> DataFrame:
+def discipline_medal_mismatches(
+    medal_rows: DataFrame, discipline_summary: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """The same per discipline, which points to the page at fault. Rows without a country are ignored."""
-    key = ["edition_id", "discipline_id", "country"]
+    key = [*scope, "edition_id", "discipline_id", "country"]
     detail = scored(flagged(medal_rows.where(has_country())))
     return differing_measures(detail, discipline_summary.where(has_country()), key, MEASURES).drop("claimed")
 
 
-def summary_level_mismatches(discipline_summary: DataFrame, summary: DataFrame) -> DataFrame:
+def summary_level_mismatches(discipline_summary: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Where the published tables of an edition's disciplines do not add up to its own table.
 
     Rows that were scraped twice count once, and totals are summed as published.
     """
-    key = ["edition_id", "country"]
+    key = [*scope, "edition_id", "country"]
     renamed = {name: f"{name}_calc" for name in MEASURES}
     parts = discipline_summary.distinct().withColumnsRenamed(renamed)
     wholes = summary.distinct().withColumnRenamed("noc", "country")
@@ -137,6 +140,14 @@ def findings(
     return union_all([medals, *counts])
 
 
+def _compared_counts(check: str, detail: DataFrame, editions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    key, claim = [*scope, "edition_id"], PUBLISHED_COUNTS[check]
+    if scope:
+        # A site may list an edition twice, or without an id.
+        editions = editions.dropna(subset=key).select(*key, claim).distinct()
+    return compare_counts(detail, editions, key, claim)
+
+
 def _medal_differences(medal_rows: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     key = [*scope, "edition_id", "country"]
     return differing_measures(scored(flagged(medal_rows)), summary.withColumnRenamed("noc", "country"), key, MEASURES)
