@@ -68,7 +68,8 @@ def large_dir(samples_dir):
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(), site_pages=awkward_pages.build())
+    per_site = {"site_pages": awkward_pages.build(), "site_medal_table": awkward_tables.site_medal_table()}
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(), **per_site)
 
 
 @pytest.fixture(params=["awkward_dir", "small_dir"])

@@ -112,3 +112,23 @@ def _updates(rng):
 def _with_repeats(rng, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 8)
     return rng.sample(rows, len(rows))
+
+
+def site_medal_table():
+    """Totals and scores that are not the sums of their counts, two names for a code, and a site without USA."""
+    rng = random.Random(11)
+    rows = [
+        (
+            site,
+            rng.choice([0, 2000, 2004]),
+            rng.choice(["Summer", "Winter", None]),
+            rng.choice(["RUN", "SKI"]),
+            rng.choice(["Name", "Other name", None]),
+            rng.choice(GENDERS),
+            rng.choice(countries),
+            *rng.choices([0, 0, 1, 2], k=5),
+        )
+        for site, countries in {"a": ["USA", "usa", "AAA"], "b": ["USA", ""], "c": ["AAA"]}.items()
+        for _ in range(40)
+    ]
+    return _with_repeats(rng, rows)

@@ -61,11 +61,12 @@ def read_awards(folder, dated=False):
     return [row for row in awards if row.year is not None or not dated]
 
 
-def sql_result(folder, job):
+def sql_result(folder, job, replacing=("", "")):
+    """The rows of a job's statement, in which one literal may be swapped for another."""
     with duckdb.connect() as database:
         for file in Path(folder).glob("*.parquet"):
             database.read_parquet(str(file)).create_view(file.stem)
-        return pa.table(database.sql(sql_statements()[job]))
+        return pa.table(database.sql(sql_statements()[job].replace(*replacing)))
 
 
 def tuples(result):

@@ -15,7 +15,7 @@ from podium.sources import web
 from podium.sources.layer import Layer, read_pages
 from tests.support.awkward_pages import OTHER_SITE
 from tests.support.plain_pages import INDEXES, PlainPages
-from tests.support.tables import assert_same_rows, frame, read_records, tuples
+from tests.support.tables import assert_same_rows, frame, read_dicts, read_records, tuples, write_tables
 
 
 def test_a_stopped_crawl_resumes_and_saves_all_that_acquisition_needs(spark, awkward_dir, tmp_path):
@@ -24,11 +24,13 @@ def test_a_stopped_crawl_resumes_and_saves_all_that_acquisition_needs(spark, awk
     with pytest.raises(RuntimeError, match="power cut"):
         crawl.crawl(archive, store, lambda requests: next(fetchers)(requests))
 
-    report = acquisition.crawl_result_sites(spark, awkward_dir, str(tmp_path)).collect()
+    report = acquisition.crawl_result_sites(spark, awkward_dir, str(tmp_path), mirror_dir=awkward_dir).collect()
 
     pages, fetch_ids = PlainPages(awkward_dir), tuples(store.read("site_pages").select("fetch_id"))
     assert {row[:4] for row in report if not row.saved} == {row[:4] for row in pages.missing_child_pages()}
-    assert all(row.attempts == (2 if row.page_kind == "index" and not row.saved else 1) for row in report)
+    for row in report:
+        times_asked = 2 if row.page_kind == "index" and not row.saved else 1
+        assert row.attempts == (times_asked if pages.log.get(row[:2]) else 0)
     assert len(set(fetch_ids)) == len(fetch_ids) == sum(row.attempts for row in report)
     assert_same_rows(acquisition.acquire_event_medals(spark, str(tmp_path)), pages.acquire_event_medals())
 
@@ -47,9 +49,39 @@ def test_a_crawl_in_portions_keeps_those_that_it_finished(spark, awkward_dir, tm
         crawl.crawl(archive, store, fetch, pages_per_commit=3)
 
     indexes = [(site, path) for site in PlainPages(awkward_dir).sites for path in INDEXES]
+    archived = set(indexes) & PlainPages(awkward_dir).log.keys()
     assert max(map(len, asked)) < len(indexes) == 9
-    assert_same_rows(store.read("site_pages").select("site", "page_path"), indexes)
-    assert store.read("site_pages").select("fetch_id").distinct().count() == len(indexes)
+    assert_same_rows([request for portion in asked for request in portion], indexes)
+    assert_same_rows(store.read("site_pages").select("site", "page_path"), archived)
+    assert store.read("site_pages").select("fetch_id").distinct().count() == len(archived)
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_the_log_ends_up_with_the_saved_pages_and_the_real_answers(spark, awkward_dir, tmp_path, monkeypatch, in_place):
+    saved = read_dicts(awkward_dir, "site_pages")
+    data_dir = write_tables(tmp_path / "in", site_pages=saved)
+    output_dir = data_dir if in_place else str(tmp_path / "out")
+
+    def download(url, timeout, reachable=OTHER_SITE):
+        return (200, "fresh") if url.startswith(reachable) else (None, None)
+
+    monkeypatch.setattr(acquisition, "HttpFetcher", lambda: web.HttpFetcher(pause=0, download=download))
+    acquisition.crawl_result_sites(spark, data_dir, output_dir, live=True)
+
+    log = read_pages(spark, output_dir)
+    fetched = [row[:2] for row in PlainPages(awkward_dir).missing_child_pages() if row[0] == OTHER_SITE]
+    assert fetched and log.select("fetch_id").distinct().count() == len(saved) + len(fetched)
+    assert_same_rows(log.where("NOT html <=> 'fresh'"), [row.values() for row in saved])
+    assert_same_rows(log.where("html = 'fresh'").select("site", "page_path"), fetched)
+
+
+def test_nothing_is_logged_that_was_not_asked_and_no_log_is_replayed_into_itself(spark, awkward_dir, tmp_path):
+    report = acquisition.crawl_result_sites(spark, awkward_dir, str(tmp_path))
+
+    assert_same_rows(read_pages(spark, str(tmp_path)), read_pages(spark, awkward_dir))
+    assert_same_rows(report.where("NOT saved").drop("saved"), PlainPages(awkward_dir).missing_child_pages())
+    with pytest.raises(ValueError, match="into itself"):
+        acquisition.crawl_result_sites(spark, awkward_dir, str(tmp_path), mirror_dir=f"{tmp_path}/")
 
 
 def test_a_new_site_is_crawled_from_its_address_alone(spark, awkward_dir, tmp_path, monkeypatch):
@@ -90,6 +122,13 @@ def test_the_fetcher_leaves_out_what_a_site_forbids(spark):
     assert_same_rows(logged.select("site", "page_path"), requests[1:])
 
 
+@pytest.mark.parametrize("status", [None, 429, 501])
+def test_a_site_whose_rules_are_out_of_reach_is_left_for_later(spark, status):
+    fetch = web.HttpFetcher(pause=0, download=lambda url, timeout: (status, None) if "robots" in url else (200, ""))
+
+    assert fetch(frame(spark, [("https://a.example", "/page")], "site string, page_path string")).collect() == []
+
+
 def test_download_decodes_pages_and_turns_failures_into_statuses(monkeypatch):
     headers = Message()
     headers["Content-Type"] = "text/html; charset=latin-1"

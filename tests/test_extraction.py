@@ -78,3 +78,13 @@ def test_a_span_of_any_width_fills_all_its_positions(spark, tmp_path):
 
     rows = {2: ["x"] * 1500 + ["y"] + [None] * 3499, 3: ["z"] * 5000}
     assert_same_rows(records, [(row_no, *field) for row_no, row in rows.items() for field in enumerate(row, 1)])
+
+
+def test_a_long_chain_is_followed_across_slices(spark, tmp_path):
+    chain = ["/sports", *(f"/news/{number * 7 % 10}" for number in range(10))]
+    links = [f'<a href="{path}">older</a>' for path in [*chain[1:], chain[1]]]
+    pages = [(number, SITE, path, datetime(2026, 1, 1), 200, links[number]) for number, path in enumerate(chain)]
+
+    depths = jobs()["page_reach_depth"](spark, write_tables(tmp_path, site_pages=pages), links_per_task=4)
+
+    assert_same_rows(depths, [(SITE, *page) for page in zip(chain, range(len(chain)), [None, *chain])])

@@ -1,5 +1,7 @@
 """One key holds a third of the rows and nothing may be broadcast: results stay whole and no task gets the key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,18 @@ def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, configure, hot_dirs,
 
     assert_same_rows(result.drop_columns("task"), sql_result(whole_dir, job))
     assert max(result["task"].value_counts().field("counts").to_pylist()) < len(result) / 6
+
+
+@pytest.mark.parametrize("job", ["medal_sweeps", "explain_medal_mismatches"])
+def test_raw_rows_are_shuffled_by_their_holder_even_in_a_plain_session(spark, configure, hot_dirs, capsys, job):
+    configure(SETTINGS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    whole_dir, split_dir = hot_dirs
+
+    result = jobs()[job](spark, split_dir)
+
+    result.explain()
+    above_the_scan, _ = capsys.readouterr().out.split("/edition_event_medals]")
+    first_shuffle = above_the_scan.rpartition("Exchange ")[2]
+    assert re.match(r"hashpartitioning\([^)]*participant", first_shuffle) and "Aggregate" in first_shuffle
+    assert_same_rows(result, sql_result(whole_dir, job))

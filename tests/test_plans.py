@@ -5,6 +5,9 @@ import re
 import pytest
 
 from podium.catalog import jobs
+from podium.extraction import raw_layer
+from podium.sources.layer import read_pages
+from podium.sources.scratch import materialize
 
 REPORTS = ["standings_winner", "share_of_edition", "share_of_discipline", "medals_detail", "longest_streak"]
 
@@ -54,6 +57,16 @@ def test_medal_rows_are_summed_before_they_are_shuffled_to_large_editions(plan_o
     assert "partial_sum" in above_the_scan.rpartition("Exchange")[2]
 
 
+def test_acquisition_scans_the_saved_pages_once(spark, awkward_dir, configure, capsys, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(raw_layer, "materialize", lambda rows: rows.explain() or materialize(rows))
+
+    for rows in raw_layer.raw_datasets(read_pages(spark, awkward_dir)).values():
+        rows.explain()
+
+    assert len(scans_of("site_pages", capsys.readouterr().out)) == 1
+
+
 def test_outdated_fetches_are_dropped_before_the_only_shuffle_and_pages_are_parsed_after_it(plan_of):
     after, before = plan_of("page_table_cells").split("Exchange")
 

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 
 from podium.catalog import jobs
+from podium.corrections.journal import Journal
 from podium.corrections.totals import RunningMedalTable
 from podium.sources.batch_log import BatchLog
 from podium.sources.layer import read_tables
@@ -26,6 +27,11 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def without_success_markers(configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
+
 @contextmanager
 def stopped_after_write(number):
     """The job dies right after a write, before anything else has taken note of it."""
@@ -64,6 +70,37 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_same_rows(run(), PlainPages(awkward_dir).stream_page_medals() if pages else sql_result(awkward_dir, job))
 
 
+def test_a_small_batch_of_corrections_reads_a_small_part_of_what_is_stored(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("podium.sources.batch_log.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("podium.sources.key_lookup.BUCKET_BYTES", 2000)
+    job, updates = "stream_corrected_standings", read_dicts(small_dir, "result_updates")[:9]
+    tables = {name: read_dicts(small_dir, name) for name in ("edition_event_medals", "editions")}
+    inbox = write_tables(tmp_path / "in", **tables)
+    for start in range(0, 8, 2):
+        deliver(inbox, "result_updates", updates[start : start + 3])
+    postings, files_read = Journal.postings, []
+
+    def watched(journal, since):
+        files_read.append(postings(journal, since).inputFiles())
+        return postings(journal, since)
+
+    monkeypatch.setattr(Journal, "postings", watched)
+    standings = jobs()[job](spark, inbox, str(tmp_path / "out"), files_per_batch=1)
+
+    assert_same_rows(standings, sql_result(write_tables(tmp_path / "all", **tables, result_updates=updates), job))
+    assert len(files_read) == 4 and len(list(tmp_path.rglob("originals/*/bucket=*"))) > 10
+    assert all(len(files) <= 4 and "edition_event_medals" not in "".join(files) for files in files_read)
+
+
+def test_stream_state_stays_off_the_heap_and_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+
+    jobs()["stream_update_activity"](spark, awkward_dir, str(tmp_path))
+
+    assert "spark.sql.streaming.stateStore.providerClass" not in settings and spark.conf.getAll == settings
+    assert "RocksDB" in next(tmp_path.rglob("offsets/0")).read_text()
+
+
 def test_a_stream_that_keeps_running_takes_up_new_files(spark, awkward_dir, tmp_path):
     updates, job = read_dicts(awkward_dir, "result_updates"), "stream_update_activity"
     deliver(tmp_path, "result_updates", updates[:60])

@@ -11,6 +11,7 @@ ORDERED = {
     "best_disciplines",
     "share_of_discipline",
     "country_performance_report",
+    "analyse_medal_layer",
 }
 
 

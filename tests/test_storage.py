@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from podium.sources import scratch
+from podium.sources import key_lookup, scratch
 from podium.sources.batch_log import BatchLog
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import Layer, layer_for_copy, read_table
@@ -62,6 +63,33 @@ def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
     assert table.read().count() == 5001
 
 
+def test_many_small_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("podium.sources.batch_log.FOLDERS_PER_MERGE", 3)
+
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], deleted="value % 5 = 0")
+
+    expected = {}
+    for batch_no in range(15):
+        expected[f"k{batch_no % 7}"] = batch_no + 1
+        opened().replace(frame(spark, [(f"k{batch_no % 7}", batch_no + 1)], SCHEMA), batch_no)
+        assert len({Path(file).parent for file in opened().read().inputFiles()}) <= 5
+
+    assert_same_rows(opened().read(), [row for row in expected.items() if row[1] % 5])
+
+
+def test_versions_are_looked_up_in_the_buckets_of_their_keys_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_lookup, "BUCKET_BYTES", 2000)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(5000).selectExpr("string(id) AS key", "5 AS value"), 0)
+
+    news = table.news_in(frame(spark, [("7", 4), ("8", 6), ("new", 1)], SCHEMA), ["value"])
+
+    assert_same_rows(news, [("8", 6), ("new", 1)])
+    assert all("/bucket=" in file for file in news.inputFiles())
+    assert len(news.inputFiles()) <= 3 < len(list(tmp_path.rglob("bucket=*")))
+
+
 def test_a_stored_batch_is_never_overwritten(spark, tmp_path):
     BatchLog(spark, str(tmp_path), SCHEMA).append(frame(spark, [("a", 1)], SCHEMA), 4)
 
@@ -117,6 +145,19 @@ def test_a_half_written_dataset_is_refused_until_it_is_written_again(spark, tmp_
     assert_same_rows(layer.write("edition_disciplines", rows), [(1, "RUN")])
 
 
+def test_a_half_written_dataset_is_refused_whatever_the_committer_leaves(spark, configure, tmp_path):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    layer, rows = Layer(spark, str(tmp_path)), frame(spark, [(1, "RUN")], "edition_disciplines")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr("podium.sources.files.mark_committed", Mock(side_effect=RuntimeError("power cut")))
+        layer.write("edition_disciplines", rows)
+
+    assert not list(tmp_path.glob("edition_disciplines/_*"))
+    with pytest.raises(RuntimeError, match="half written"):
+        layer.read("edition_disciplines")
+    assert_same_rows(layer.write("edition_disciplines", rows), [(1, "RUN")])
+
+
 def test_an_append_does_not_publish_the_remains_of_a_stopped_one(spark, tmp_path):
     layer, more = Layer(spark, str(tmp_path)), frame(spark, [(2, "SKI")], "edition_disciplines")
     layer.write("edition_disciplines", frame(spark, [(1, "RUN")], "edition_disciplines"))
@@ -164,6 +205,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    table = scratch.materialize(spark.range(3, numPartitions=1))
+    (file,) = table.inputFiles()
+    table.write.parquet(f"{tmp_path}/other")
+
+    scratch.release(table)
+
+    assert not Path(file.removeprefix("file:")).exists()
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(f"{tmp_path}/other"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,17 +1,21 @@
 """The jobs that store layers: what they leave on disk, and what a second run does to it."""
 
 from collections import Counter
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from podium.plans import acquisition, end_to_end, performance, transformation, validation
+from podium.catalog import jobs
+from podium.plans import acquisition, curation, end_to_end, performance, transformation, validation
+from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import Layer
+from podium.sources.schemas import CHECK_RESULTS, PER_SITE_SCHEMAS
 from tests.support.awkward_pages import OTHER_SITE, SITE
 from tests.support.plain_pages import PlainPages
-from tests.support.tables import assert_same_rows, read_dicts, sql_result, tuples, write_tables
+from tests.support.tables import arrow_table, assert_same_rows, read_dicts, sql_result, tuples, write_tables
 
 EXTRACTED_BY = {
     "disciplines": "acquire_disciplines",
@@ -62,11 +66,93 @@ def test_one_site_can_be_exported_for_any_report(spark, resumed_run, tmp_path):
     )
 
 
-def test_acquisition_replaces_the_whole_earlier_layer(spark, small_dir, awkward_dir, tmp_path):
-    pages = PlainPages(awkward_dir)
-    expected = {name: list(getattr(pages, job)()) for name, job in EXTRACTED_BY.items()}
+@pytest.mark.parametrize("job", ["standings", "share_of_edition", "share_of_discipline", "country_performance_report"])
+def test_reports_run_per_site_on_an_acquired_layer(spark, resumed_run, awkward_dir, tmp_path, job):
+    one_site = write_site(tmp_path, plain_layer(awkward_dir), OTHER_SITE)
+
+    per_site = jobs()[job](spark, f"{resumed_run[0]}/raw")
+
+    assert_same_rows(per_site.where(f"site = '{OTHER_SITE}'").drop("site"), sql_result(one_site, job))
+
+
+def plain_layer(data_dir):
+    pages = PlainPages(data_dir)
+    layer = {name: list(getattr(pages, job)()) for name, job in EXTRACTED_BY.items()}
     facts = {row[:2]: row[2:] for row in pages.acquire_edition_facts()}
-    expected["editions"] = [row + facts.get(row[:2], (None,) * 6) for row in expected["editions"]]
+    return layer | {"editions": [row + facts.get(row[:2], (None,) * 6) for row in layer["editions"]]}
+
+
+def write_site(folder, layer, site):
+    own = {name: [row for row in rows if row[0] == site] for name, rows in layer.items()}
+    return write_tables(folder, **{name: arrow_table(own[name], PER_SITE_SCHEMAS[name]).to_pylist() for name in own})
+
+
+def test_the_audit_equals_checking_each_site_on_its_own(spark, awkward_dir, tmp_path):
+    layer, expected, counts = plain_layer(awkward_dir), {check: [] for check in CHECK_RESULTS}, Counter()
+    for lookup in ("editions", "disciplines", "countries"):
+        layer[lookup] = [row for row in layer[lookup] if row[1] is not None]
+    listed_once = {row[:2]: row for row in layer["editions"]}.values()
+    for number, site in enumerate([SITE, OTHER_SITE]):
+        as_listed = write_site(tmp_path / f"listed-{number}", layer, site)
+        once = write_site(tmp_path / f"once-{number}", layer | {"editions": listed_once}, site)
+        for check in CHECK_RESULTS:
+            rows = sql_result(as_listed if check == "check_references" else once, check).to_pylist()
+            expected[check] += [(site, *row.values()) for row in rows]
+            counts.update((site, check, row.get("edition_id")) for row in rows)
+
+    findings = validation.audit_acquired_sites(spark, awkward_dir, str(tmp_path / "out"))
+
+    assert_same_rows(findings, [(*key, count) for key, count in counts.items()])
+    for check, rows in expected.items():
+        assert_same_rows(pq.read_table(tmp_path / "out" / check), rows)
+
+
+def test_a_refreshed_layer_follows_the_fetches_through_a_stop_and_later_runs(spark, awkward_dir, tmp_path):
+    fetches = read_dicts(awkward_dir, "site_pages")
+    for fetch in fetches:
+        fetch["fetched_at"] += timedelta(days=31 * (fetch["fetched_at"].day > 2 or fetch["page_path"] == "/editions/2"))
+    index = next(fetch for fetch in fetches if fetch["page_path"] == "/editions")
+    unlinked = {"html": index["html"].replace("/editions/1", "/editions/3"), "fetch_id": 1000}
+    fetches.append(index | unlinked | {"fetched_at": index["fetched_at"].replace(month=5, day=31, hour=23)})
+    folders, expected, before = [], [], dict.fromkeys(EXTRACTED_BY, Counter())
+    for month in (3, 4, 5):
+        so_far = [fetch for fetch in fetches if fetch["fetched_at"].month <= month]
+        folders.append(write_tables(tmp_path / str(month), site_pages=so_far))
+        for name, rows in plain_layer(folders[-1]).items():
+            after = Counter(rows)
+            per_site = [Counter(row[0] for row in each.elements()) for each in (after - before[name], before[name] - after, after)]
+            expected += [(f"2026-0{month}", name, site, *(each[site] for each in per_site)) for site in per_site[0] + per_site[1]]
+            before[name] = after
+    output_dir, replace = str(tmp_path / "out"), KeyedTable.replace
+
+    def stop_in_april(table, rows, batch_no):
+        if table.path.endswith("edition_events") and batch_no == 1:
+            raise RuntimeError("power cut")
+        replace(table, rows, batch_no)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(KeyedTable, "replace", stop_in_april)
+        acquisition.refresh_raw_layer(spark, folders[1], output_dir)
+    acquisition.refresh_raw_layer(spark, folders[2], output_dir)
+
+    assert_same_rows(acquisition.refresh_raw_layer(spark, folders[0], output_dir), expected)
+    assert any(month == "2026-05" and added and removed for month, _, _, added, removed, _ in expected)
+    for name, rows in before.items():
+        assert_same_rows(Layer.open(spark, output_dir).read(name), rows.elements())
+
+
+def test_curation_accounts_for_every_merged_row_and_feeds_the_reports(spark, awkward_dir, tmp_path):
+    table = curation.curate_medal_layer(spark, awkward_dir, str(tmp_path), country="AAA")
+
+    accepted, rejected = (len(pq.read_table(tmp_path / name)) for name in ("edition_event_medals", "rejected_medals"))
+    assert accepted + rejected == len(sql_result(awkward_dir, "merge_result_updates"))
+    assert table.groupBy().sum("total").first()[0] == accepted
+    report = performance.country_performance_report(spark, str(tmp_path), country="AAA")
+    assert_same_rows(pq.read_table(tmp_path / "performance_report"), report)
+
+
+def test_acquisition_replaces_the_whole_earlier_layer(spark, small_dir, awkward_dir, tmp_path):
+    expected = plain_layer(awkward_dir)
     acquisition.acquire_raw_layer(spark, small_dir, str(tmp_path))
 
     listing = acquisition.acquire_raw_layer(spark, awkward_dir, str(tmp_path))
