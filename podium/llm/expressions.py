@@ -1,7 +1,6 @@
 """Column expressions that several text operators share."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +17,6 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower A to Z and leave all other letters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def gaps_and_matches(text: Column, pattern: Column, **groups: int) -> Column:
     """(gap, match) for the leftmost non-overlapping matches, where gap is the text since the match before.
 

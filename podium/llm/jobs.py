@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.measures import or_zero
+from podium.functions.text import ascii_lower
 from podium.llm.bpe import encode_texts
 from podium.llm.chat import format_conversations
 from podium.llm.embedding_dedup import embedding_groups
-from podium.llm.expressions import ascii_lower
 from podium.llm.license_rules import PRIORITIES
 from podium.llm.license_scan import scan_licenses
 from podium.llm.main_text import extract_main_text

@@ -12,7 +12,8 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.expressions import ascii_lower, gaps_and_matches, let, or_empty
+from podium.functions.text import ascii_lower
+from podium.llm.expressions import gaps_and_matches, let, or_empty
 from podium.llm.license_rules import LicenseRule, standard_rules
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podium.llm.expressions import ascii_lower
+from podium.functions.text import ascii_lower
 from podium.llm.page_outline import Block, Element, Outline, Part
 from podium.llm.page_templates import Member, Template, deduce_templates
 from podium.llm.slices import bounded_ranges, lengths, strings
