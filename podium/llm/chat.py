@@ -55,8 +55,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     )
     numbers = OrderedGroups.of(keyed.select("thread", "moment").distinct(), ["thread"], ["moment"]).linked()
     numbered = materialize(
-        keyed.join(numbers.select("thread", "moment", F.col("position").alias("message_no")), ["thread", "moment"])
-        .dropDuplicates(["thread", "moment"])
+        keyed.dropDuplicates(["thread", "moment"])
+        .join(numbers.select("thread", "moment", F.col("position").alias("message_no")), ["thread", "moment"])
         .select("thread", "message_no", "moment.turn", "role", quotes.own_words(F.col("text")).alias("content"), "text")
         .withColumn("quoted", quotes.quoted_passages(F.col("text")))
         .drop("text")

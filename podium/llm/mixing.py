@@ -76,16 +76,15 @@ def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
     """Per source its target and the ``last_rank`` that is drawn, which is null if none is."""
     targets = materialize(_targets(sized, mix))
     rank, remainder = F.col("rank"), F.col("remainder")
-    ranked = (
-        _join_source(sized, targets)
-        .withColumn("rank", _pareto_rank(mix))
-        .where(rank.isNotNull())
-        .withColumn("bucket", F.floor(F.sqrt("n_docs") * rank / (1 + rank)))
-    )
+
+    def ranked(per_source: DataFrame) -> DataFrame:
+        candidates = _join_source(sized, per_source).withColumn("rank", _pareto_rank(mix)).where(rank.isNotNull())
+        return candidates.withColumn("bucket", F.floor(F.sqrt("n_docs") * rank / (1 + rank)))
 
     by_bucket = Window.partitionBy("source").orderBy("bucket")
-    last_buckets = materialize(
-        ranked.groupBy("source", "remainder", "bucket")
+    last_buckets = (
+        ranked(targets)
+        .groupBy("source", "remainder", "bucket")
         .agg(F.sum("size").alias("words"), F.max(rank).alias("highest"))
         .withColumn("words_before", F.sum("words").over(by_bucket) - F.col("words"))
         .withColumn("rank_before", F.lag("highest").over(by_bucket))
@@ -98,7 +97,7 @@ def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
     by_rank = Window.partitionBy("source").orderBy(rank)
     midway = F.col("words_before") + F.sum("words").over(by_rank) - F.col("words") / 2
     last_ranks = (
-        _join_source(ranked, last_buckets)
+        ranked(materialize(_join_source(targets, last_buckets)))
         .where(F.col("bucket") == F.col("last_bucket"))
         .groupBy("source", "remainder", "words_before", "rank_before", "rank")
         .agg(F.sum("size").alias("words"))
