@@ -55,15 +55,23 @@ def article_text(page: Outline, template: Template) -> str:
     inside = page.blocks[region.first : region.end]
     foreign_roles = _menu_roles(inside) | template.stock_slots
 
-    def belongs(block: Block) -> bool:
-        holder = block.holder
-        is_own_title = holder.part == Part.HEADER and holder.tag in _HEADINGS and region.parent is not None
-        return (holder.part == Part.CONTENT or is_own_title) and holder.role not in foreign_roles
+    def is_title(block: Block) -> bool:
+        """An article's own title stays, even in a header of its own or if other articles share it."""
+        tags = _HEADINGS if block.holder.part == Part.HEADER else {"h1"}
+        return block.holder.tag in tags and block.holder.part != Part.FURNITURE and region.parent is not None
 
-    blocks = [block for block in _title_before(page, region) + inside if belongs(block)]
-    own = [block for block in blocks if not (text := template.texts.get(block.token)) or text.support < _SURE_SUPPORT]
+    def fills_slot(block: Block) -> bool:
+        return block.holder.part == Part.CONTENT and block.holder.role not in foreign_roles
+
+    def is_fixed(block: Block) -> bool:
+        return block.token in template.texts and template.texts[block.token].support >= _SURE_SUPPORT
+
+    blocks = list(filter(fills_slot, _title_before(page, region)))
+    blocks += [block for block in inside if is_title(block) or fills_slot(block)]
+    body = [block for block in blocks if not is_title(block)]
     # If all pages of a host show one article, it looks like template and is the article all the same.
-    return " ".join(block.text for block in own or blocks)
+    fixed = set() if all(map(is_fixed, body)) else set(filter(is_fixed, body))
+    return " ".join(block.text for block in blocks if block not in fixed)
 
 
 def _main_region(page: Outline, template: Template) -> Element | None:

@@ -62,6 +62,7 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark):
     odd_rows = [
         *rows[14:17],
         *((n, "http://copies.example", f"<i>{n}</i>{same_page}", same_text) for n in range(12)),
+        *((n, "http://daily.example", f"<article><h1>Today</h1><p>Day {n}", f"Today Day {n}") for n in range(12)),
         (None, None, "<p>No address", "No address"),
         (1, "https://bare.example/null", None, ""),
         (2, "HTTPS://user@BARE.example:80/empty", "", ""),
