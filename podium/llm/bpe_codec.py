@@ -44,7 +44,8 @@ class BpeCodec:
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self.merges = MergeTable(merges, max(spellings) + 1)
         letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)][: _SPECIAL[0]]
-        self._symbols = np.array([[*(vocabulary[letter + end] for letter in letters), END, END] for end in ("", suffix)])
+        symbols = [[vocabulary[letter + end] for letter in letters] for end in ("", suffix)]
+        self._symbols = np.array([[*of_byte, END, END] for of_byte in symbols])
 
         self._decodes_bytes = definition["decoder"] is not None
         spell = _as_bytes if self._decodes_bytes else str.encode
@@ -56,7 +57,8 @@ class BpeCodec:
         splits = [step["pattern"]["Regex"] for step in _steps(definition["pre_tokenizer"]) if step["type"] == "Split"]
         self._split = regex.compile(splits[0] if splits else _DEFAULT_SPLIT)
         self._lowers = {"type": "Lowercase"} in _steps(definition["normalizer"])
-        self._without_model = json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
+        no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._without_model = json.dumps(definition | no_model)
 
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in one array, and the offsets of each chunk's ids in it."""
@@ -116,7 +118,9 @@ def _check_supported(definition: dict) -> None:
     model = definition["model"]
     *splits, last = _steps(definition["pre_tokenizer"]) or [{}]
     normalizers = [{"type": "NFC"}, {"type": "Lowercase"}]
-    keeps_matches = [(step["type"], step.get("behavior"), step.get("invert")) == ("Split", "Removed", True) for step in splits]
+    keeps_matches = [
+        (step["type"], step.get("behavior"), step.get("invert")) == ("Split", "Removed", True) for step in splits
+    ]
     if keeps_matches == [True] and " " not in "".join(regex.findall(splits[0]["pattern"]["Regex"], " a 1 .  ")):
         normalizers.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
     flags = ("single_word", "lstrip", "rstrip", "normalized")

@@ -124,7 +124,8 @@ def _with_branches(replies: DataFrame) -> DataFrame:
     first_replies = first_replies.toDF("thread", "continues", "message_no")
     in_block = Window.partitionBy("thread", _block(number)).orderBy(number)
     starts_run = F.coalesce(F.col("continues") != number - 1, F.lit(True)) | (number % _BLOCK == 0)
-    runs = materialize(replies.join(first_replies, key, "left").withColumn("run", F.max(F.when(starts_run, number)).over(in_block)))
+    run = F.max(F.when(starts_run, number)).over(in_block)
+    runs = materialize(replies.join(first_replies, key, "left").withColumn("run", run))
 
     continued = runs.select("thread", number.alias("continues"), F.col("run").alias("branch"))
     hops = (

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from podium.llm.slices import bounded_ranges, lengths, offsets_of, pack, unpack
+from podium.llm.slices import bounded_ranges, lengths, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 TEXT_SLICE_BYTES = 1 << 21
@@ -91,7 +91,7 @@ def id_column_type(packed: bool) -> str:
 
 
 def _chunk_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, where ASCII white space follows any other character, and where punctuation follows a letter."""
+    """Cut between texts, where ASCII white space follows another character and where punctuation follows a letter."""
     is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     starts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
     # All other white space is encoded as C2 and one more byte, or as E1, E2 or E3 and two more.

@@ -23,7 +23,8 @@ def gaps_and_matches(text: Column, pattern: Column, **groups: int) -> Column:
     Spark tells where a pattern matches only for its first match. Running sums over these pieces give all
     positions in linear time. Each of ``groups`` adds a field with the text of that capturing group.
     """
-    captured = [F.regexp_extract_all(text, pattern, group).alias(name) for name, group in {"match": 0, **groups}.items()]
+    fields = {"match": 0, **groups}
+    captured = [F.regexp_extract_all(text, pattern, group).alias(name) for name, group in fields.items()]
     pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), *captured)
     return F.filter(pieces, lambda piece: piece["match"].isNotNull())
 

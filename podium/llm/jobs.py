@@ -33,7 +33,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str, volume: float = 1.5, max_copies: int = 2, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, volume: float = 1.5, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 3, 1 and 2 in turn."""
     mix = Mix(volume=volume, max_copies=max_copies, seed=seed)
     allotted = allot_copies(read_corpus(spark, data_dir, "documents"), mix)
@@ -99,7 +101,11 @@ def reply_ordered_chats(spark: SparkSession, data_dir: str, part_messages: int =
 
 
 def token_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None, end_id: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    end_id: int = 1,
 ) -> DataFrame:
     """Write all documents as files of token ids, read these back, and give each one's place and checksum."""
     folder = output_folder(spark, output_dir)

@@ -47,5 +47,6 @@ def parse_rules(text: str) -> list[LicenseRule]:
             written = _PHRASE.sub(lambda name: _PHRASES[name[1]], written)
             if not (keywords := tuple(_KEYWORD.findall(written))):
                 raise ValueError(f"this rule marks no keyword: {line}")
-            rules.append(LicenseRule(label, _KEYWORD.sub(r"\1", written), keywords, PRIORITIES[section], section == "base"))
+            pattern = _KEYWORD.sub(r"\1", written)
+            rules.append(LicenseRule(label, pattern, keywords, PRIORITIES[section], is_base=section == "base"))
     return rules

@@ -18,7 +18,7 @@ from podium.llm.license_rules import LicenseRule, standard_rules
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_RULE_TYPE = "struct<rule_no: int, label: string, pattern: string, keywords: array<string>, priority: int, is_base: boolean>"
+_RULE_FIELDS = "rule_no: int, label: string, pattern: string, keywords: array<string>, priority: int, is_base: boolean"
 _ROW = ("doc_id", "n_words", "row_no")
 
 
@@ -53,7 +53,7 @@ def _matches(rules: Sequence[LicenseRule]) -> Column:
     """For each match of a rule whose keywords are ``present``, its words and those since the rule's last match."""
     table = [asdict(rule) | {"rule_no": no, "pattern": f" (?:{rule.pattern})(?= )"} for no, rule in enumerate(rules)]
     due = F.filter(
-        F.from_json(F.lit(json.dumps(table)), f"array<{_RULE_TYPE}>"),
+        F.from_json(F.lit(json.dumps(table)), f"array<struct<{_RULE_FIELDS}>>"),
         lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains("present", word)),
     )
 

@@ -30,7 +30,8 @@ class MergeTable:
         self._radix = size + 1
         self._born, self._left, self._right = np.full((3, self._radix), -1)
         self._born[self._result], self._left[self._result], self._right[self._result] = ranks, left, right
-        if (self._born[self._result] != ranks).any() or (np.maximum(self._born[left], self._born[right]) >= ranks).any():
+        parts_born = np.maximum(self._born[left], self._born[right])
+        if (self._born[self._result] != ranks).any() or (parts_born >= ranks).any():
             raise ValueError("each token must come from one merge, which ranks after those of its two parts")
         self._pairs = pd.Index(left * self._radix + right)
         self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks.tolist()))

@@ -18,6 +18,8 @@ _INLINE = {
     *"small span strike strong sub sup time tt u var".split(),
 }
 _IGNORED = {*"area base body col embed head html img input link meta param source track wbr".split()}
+# Controls and embedded media, which may stand within a paragraph.
+_CONTROLS = {*"audio button canvas iframe label noscript object select svg template video".split()}
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -28,7 +30,8 @@ _IMPLIED_ENDS = {
 }
 
 _FURNITURE_TAGS = {
-    *"aside audio button canvas dialog footer form iframe label menu nav noscript object select svg template video".split()
+    *"aside dialog footer form menu nav".split(),
+    *_CONTROLS,
 }
 # Words in a class, id or role by which an element declares itself to be no part of the article.
 _FURNITURE_WORDS = {
@@ -118,7 +121,7 @@ class Outline:
     def _start(self, tag: str, name: str, part: Part) -> None:
         element = None
         if tag not in _INLINE:
-            if tag not in ("button", "label", "select", "svg", "noscript", "iframe") and not self._open_tags["svg"]:
+            if tag not in _CONTROLS and self._current.tag not in _CONTROLS and not self._open_tags["svg"]:
                 self._end("p")
             while self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end(self._current.tag)

@@ -65,7 +65,8 @@ class Template:
         slots = [element for element in self.elements.values() if element.all_chars]
         own_share = {slot.token: slot.own_chars / slot.all_chars for slot in slots}
         largest = max(slots, key=lambda slot: slot.distinct_chars, default=None)
-        self.stock_slots = {role for role, share in own_share.items() if share < _STOCK_SHARE * own_share[largest.token]}
+        least_share = _STOCK_SHARE * own_share[largest.token] if largest else 0
+        self.stock_slots = {role for role, share in own_share.items() if share < least_share}
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
@@ -81,8 +82,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     n_pages = materialize(outlined.groupBy("host").agg(F.count("*").alias("n_pages")))
 
     tokens = materialize(_token_vectors(occurrences, min_pages))
-    frequent = tokens.join(n_pages, "host").where(F.isnotnull("token") & (F.col("support") >= min_share * F.col("n_pages")))
-    frequent = materialize(frequent.drop("n_pages", *_FILLING))
+    is_frequent = F.isnotnull("token") & (F.col("support") >= min_share * F.col("n_pages"))
+    frequent = materialize(tokens.join(n_pages, "host").where(is_frequent).drop("n_pages", *_FILLING))
     members = (
         frequent.join(_in_order(occurrences, frequent), ["host", "token"])
         .join(_fillings(tokens), ["host", "token"], "left")
@@ -110,6 +111,7 @@ def _page_tokens(pages: pa.Array) -> list[pa.Array]:
 def _token_vectors(occurrences: DataFrame, min_pages: int) -> DataFrame:
     """Each token's vector and characters. Those on fewer than ``min_pages`` pages are summed under a null token."""
     support, chars = F.col("support"), F.col("chars")
+    counted_page = F.when(F.col("count") == 1, F.col("page")).otherwise(F.xxhash64("page", "count"))
     # An element that every page has k times stands for k roles, told apart by position, that each occur once.
     vector = F.when(F.col("spread") == 0, F.col("pages")).otherwise(F.col("counts"))
     return (
@@ -117,7 +119,7 @@ def _token_vectors(occurrences: DataFrame, min_pages: int) -> DataFrame:
         .agg(
             F.count("*").alias("support"),
             F.bit_xor("page").alias("pages"),
-            F.bit_xor(F.when(F.col("count") == 1, F.col("page")).otherwise(F.xxhash64("page", "count"))).alias("counts"),
+            F.bit_xor(counted_page).alias("counts"),
             (F.max("count") - F.min("count")).alias("spread"),
             F.max(chars).alias("chars"),
         )
@@ -148,6 +150,6 @@ def _fillings(tokens: DataFrame) -> DataFrame:
     """The text that pages put into each element, by the element's token."""
     texts = tokens.where(F.isnotnull("container"))
     held = texts.select("host", F.col("holder").alias("token"), *_FILLING)
-    contained = texts.select("host", F.col("container").alias("token"), F.col("distinct_chars").alias("contained_chars"))
+    contained = texts.select("host", "container", "distinct_chars").toDF("host", "token", "contained_chars")
     both = held.unionByName(contained, allowMissingColumns=True)
     return both.groupBy("host", "token").agg(*sums(["contained_chars", *_FILLING]))

@@ -87,8 +87,10 @@ def keep_good(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5) -> D
     def is_kept(texts: pa.Array) -> list[np.ndarray]:
         return [_verdicts(measure(texts), model, min_score)[-1]]
 
+    # A name that is longer than any other cannot clash.
     verdict = "kept" + "_" * max(map(len, docs.columns))
-    return map_slices(docs, "text", f"{verdict} boolean", lambda: is_kept, keep_column=True).where(verdict).drop(verdict)
+    judged = map_slices(docs, "text", f"{verdict} boolean", lambda: is_kept, keep_column=True)
+    return judged.where(verdict).drop(verdict)
 
 
 def _stat_columns(texts: pa.Array) -> list[np.ndarray]:

@@ -52,5 +52,5 @@ def passages(text: Column, depth: Column) -> Column:
     normal = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
     return F.transform(
         F.array_remove(F.array_distinct(normal), ""),
-        lambda passage: F.struct(F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars"), depth.alias("depth")),
+        lambda each: F.struct(F.xxhash64(each).alias("hash"), F.length(each).alias("chars"), depth.alias("depth")),
     )

@@ -42,7 +42,8 @@ def scan_secrets(
     addresses, findings = _consult_ledger(versions, key, ledger_dir, rules)
     finding = F.struct("start", "rule_no", "kind", "secret_start", "end")
     per_blob = materialize(findings.groupBy("blob").agg(F.sort_array(F.collect_list(finding)).alias("findings")))
-    return addresses.join(per_blob, "blob", "left").select("path.*", F.coalesce("findings", F.array()).alias("findings"))
+    joined = addresses.join(per_blob, "blob", "left")
+    return joined.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(
@@ -156,6 +157,7 @@ def _clean_stretches(findings: DataFrame) -> DataFrame:
     """Per blob, the ``head`` before its first secret and the (start, end) after each; the last has no end."""
     in_order = Window.partitionBy("blob").orderBy("secret_start", "rule_no")
     start, end = F.col("start"), F.col("end")
+    is_clean = end.isNull() | (start <= end)
     return (
         findings.select(
             "blob",
@@ -166,7 +168,7 @@ def _clean_stretches(findings: DataFrame) -> DataFrame:
         .groupBy("blob")
         .agg(
             F.min("secret_start").alias("head"),
-            F.sort_array(F.collect_list(F.when(end.isNull() | (start <= end), F.struct(start, end)))).alias("stretches"),
+            F.sort_array(F.collect_list(F.when(is_clean, F.struct(start, end)))).alias("stretches"),
         )
     )
 

@@ -45,7 +45,7 @@ def map_slices(
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive (start, end) ranges whose sizes, leaving out the last of each range, add up to less than ``limit``."""
+    """Consecutive (start, end) ranges whose sizes, but for the last of each, add up to less than ``limit``."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
     return pairwise([*starts.tolist(), len(sizes)])
 

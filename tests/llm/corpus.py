@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "One two\tTHREE",
     "  a  b   c\r\nd \n\n e ",
-    "no break em line\u0085next　 wide \x1c\x00 nul",
-    "İstanbul ΟΔΟΣ Straße ǅ K é ́x 한국어 한",
-    "😀 𝒳y 👩‍👩‍👧 ﻿mark ½ ² ٣",
+    "no\u00a0break\u2003em\u2028line\u0085next\u3000 wide \x1c\x00 nul",
+    "İstanbul ΟΔΟΣ Straße ǅ \u212a e\u0301 \u0301x 한국어 \u1112\u1161\u11ab",
+    "😀 𝒳y 👩\u200d👩\u200d👧 \ufeffmark ½ ² ٣",
     "it's They'RE we'll '' 's",
     "a<|endoftext|>b  <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "x x x x x x x x",

@@ -21,7 +21,7 @@ from podium.llm.tokenizer_file import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tests.support.tables import assert_same_rows, frame
 
-PIECES = [*"ab é'’—.1 \n\t  ́İΣ", "'s", "the", "ing", "<|endoftext|>", "  ", "\0", "!"]
+PIECES = [*"ab é'’—.1 \n\t\u00a0\u2003\u0301İΣ", "'s", "the", "ing", "<|endoftext|>", "  ", "\0", "!"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -37,7 +37,8 @@ def assert_agree(codec, by_library, library, texts):
     for encoding in (by_library, codec.encode):
         ids, offsets = ChunkEncoder(encoding).encode(pa.array(texts, pa.string()))
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == wanted
-    assert codec.decode(ids, offsets).to_pylist() == [library.decode(each, skip_special_tokens=False) for each in wanted]
+    decoded = [library.decode(each, skip_special_tokens=False) for each in wanted]
+    assert codec.decode(ids, offsets).to_pylist() == decoded
 
 
 def merged_one_by_one(word, merges):

@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
     labels = [(number, int(text in CLEAN)) for number, text in enumerate(TEXTS) if number % 2 and text in CLEAN + JUNK]
     folder = write_corpus(tmp_path, labels=labels)
     rows = documents(TEXTS)
-    docs = with_clashes(table(spark, "documents", [*rows, rows[0], {"text": prose("no id", 70)}]), "row", "kept", "size")
+    rows += [rows[0], {"text": prose("no id", 70)}]
+    docs = with_clashes(table(spark, "documents", rows), "row", "kept", "size")
     results = []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == [*table(spark, "documents", []).columns, "row", "kept", "size"]

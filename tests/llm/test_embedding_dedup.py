@@ -40,8 +40,8 @@ def test_links_and_groups_equal_brute_force_in_one_shard_and_in_many(spark, shar
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
-    alone = [*((vector, 1) for vector in unusable * 2), *[([1.0, 0.0], None)] * 2, ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
-    alone += [([-1.0, 0.0], 1), ([2.0], 1), ([-2.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], label) for label in (None, None, 2)]
+    alone += [([1.0, 0.0, 0.0], 1), ([-1.0, 0.0], 1), ([2.0], 1), ([-2.0], 1)]
     linked = [(101, [3e38, 1e37], 1), (100, [1e-40, 0.0], 1), (100, [1e-40, 0.0], 1), (None, [1.0, 0.1], 1)]
     rows = [(number, *row) for number, row in enumerate(alone)] + linked
 

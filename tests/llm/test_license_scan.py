@@ -23,6 +23,7 @@ NOTICES = {
     "Er kam mit seiner Lizenz; submit license plates; émit license; MİT license; mit licenses": ("", 0.0),
     "😀 mit_license\x00apache--LICENSE " * 4000: ("apache,mit", 0.25),
 }
+ENTANGLED_RULES = "x <a> b\ny <b> c\ny a <b>\nz <a>(?: .){1,3}\n[variant]\nv <c> a\nv <c> . .\n[tag]\nt b <b> b"
 
 
 def words_of(text):
@@ -49,7 +50,8 @@ def plain_detections(text, rules):
 def test_the_job_finds_all_base_phrases_and_the_most_specific_labels(spark, texts, tmp_path):
     corpus, wanted = [*NOTICES, *texts], []
     for doc_id, words in enumerate(map(words_of, corpus)):
-        places = {at: BASE[part] for at in range(len(words)) for n in (2, 3) if (part := tuple(words[at : at + n])) in BASE}
+        phrases = ((at, tuple(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+        places = {at: BASE[phrase] for at, phrase in phrases if phrase in BASE}
         ends = min(places, default=None), max(places, default=None)
         wanted.append((doc_id, len(words), len(places), *ends, ",".join(sorted(set(places.values())))))
 
@@ -63,7 +65,7 @@ def test_the_job_finds_all_base_phrases_and_the_most_specific_labels(spark, text
     "rules, pieces",
     [
         (standard_rules(), [*words_of(" ".join(list(NOTICES)[:-1])), *list(NOTICES)[:-1]]),
-        (parse_rules("x <a> b\ny <b> c\ny a <b>\nz <a>(?: .){1,3}\n[variant]\nv <c> a\nv <c> . .\n[tag]\nt b <b> b"), "abcd"),
+        (parse_rules(ENTANGLED_RULES), "abcd"),
     ],
 )
 def test_keywords_and_running_extremes_equal_trying_everything(spark, rules, pieces):

@@ -96,7 +96,7 @@ def test_a_class_holds_only_tokens_that_keep_their_order_and_nest(spark):
         ("<nav>a</nav><footer>b</footer><div hidden>c</div><div style='display: none'>d</div>", ""),
         ("<form><main><p>wrapped</p></main></form>", "wrapped"),
         ("<div class='has-sidebar'><h2 id='related-work'>a</h2><p>b<span class=ad>x</span></div>", "a b"),
-        ("<article><h1>a</h1><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><article>f</article></article>", "a b c d e"),
+        ("<article><h1>a</h1><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><article>f</article>", "a b c d e"),
         ("<article><p><a href=x>a</a></p><ul><li><a href=y>more</a></ul></article><div>a longer aside</div>", "a"),
         ("<div><section><p>first part</p><p>b</p></section><section><p>c</p></section></div>", "first part b c"),
         ("<div>" * 20_000 + "deep", "deep"),

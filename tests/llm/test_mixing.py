@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, table, with_clashes, write_corpus
 from tests.support.tables import assert_same_rows
 
 # In the order of their code points, with their numbers of documents.
-SOURCES = {"": 5, "B": 900, "a": 300, "é": 40, "￿": 200, "😀": 70, None: 150}
+SOURCES = {"": 5, "B": 900, "a": 300, "é": 40, "\uffff": 200, "😀": 70, None: 150}
 ROWS = [
     (1000 * place + n, "w " * (1 + n * 37 % 90), None, source)
     for place, (source, count) in enumerate(SOURCES.items())

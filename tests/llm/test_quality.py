@@ -28,7 +28,7 @@ def plain_stats(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("ab é#\n\r\v 😀") | st.text("a \n"), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text("ab é#\n\r\v\u00a0😀") | st.text("a \n"), min_size=1, max_size=5))
 def test_statistics_equal_plain_counting(texts):
     stats = measure(pa.array(texts, pa.string()))
 

@@ -40,7 +40,8 @@ def test_links_connect_what_close_pairs_do_however_buckets_are_tiled(spark, dist
     prints = [choices.getrandbits(64) for _ in range(100)]
     prints += [prints[0] ^ choices.getrandbits(18) for _ in range(500)]
     for _ in range(600):
-        prints.append(choices.choice(prints[1:100] + prints[600:]) ^ sum(1 << bit for bit in choices.sample(range(64), choices.randint(1, 6))))
+        flipped = sum(1 << bit for bit in choices.sample(range(64), choices.randint(1, 6)))
+        prints.append(choices.choice(prints[1:100] + prints[600:]) ^ flipped)
     prints = sorted(set(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
 
