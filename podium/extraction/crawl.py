@@ -89,7 +89,7 @@ def _greatest_id(site_pages: DataFrame) -> int:
 
 
 def _row_code() -> Column:
-    """A number of each row's own. Spark's has the task in its upper bits, which would use up the ids of a long crawl."""
+    """A number of each row's own. Spark's has the task in its upper bits, so a long crawl would run out of ids."""
     return F.monotonically_increasing_id() % 2**33 * 2**20 + F.spark_partition_id()
 
 

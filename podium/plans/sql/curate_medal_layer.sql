@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT * FROM result_updates
     QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY revised_at DESC, update_id DESC) = 1
 ), merged AS (
-    SELECT edition_id, discipline_id, medal, country, gender FROM edition_event_medals ANTI JOIN latest USING (result_id)
+    SELECT edition_id, discipline_id, medal, country, gender
+    FROM edition_event_medals ANTI JOIN latest USING (result_id)
     UNION ALL
     SELECT edition_id, discipline_id, a.medal, a.country, gender FROM (SELECT *, unnest(awards) AS a FROM latest)
 ), spellings AS (

@@ -49,7 +49,9 @@ INPUTS = {
 CHECK_RESULTS = {
     "check_discipline_counts": _COMPARED_COUNTS,
     "check_event_counts": _COMPARED_COUNTS,
-    "check_uncompared_counts": "check_name string, edition_id bigint, reason string, calculated bigint, published bigint",
+    "check_uncompared_counts": (
+        "check_name string, edition_id bigint, reason string, calculated bigint, published bigint"
+    ),
     "check_medal_totals": f"edition_id bigint, country string, {_COMPARED_MEDALS}",
     "check_discipline_medal_totals": f"edition_id bigint, discipline_id string, country string, {_COMPARED_MEDALS}",
     "check_summary_levels": f"edition_id bigint, country string, {_COMPARED_MEDALS}",

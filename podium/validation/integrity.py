@@ -64,7 +64,8 @@ def unknown_keys(datasets: Mapping[str, DataFrame], scope: Sequence[str] = ()) -
     Each dataset is scanned once, and its values are counted before they are looked up. An edition that a site
     lists without an id is left out.
     """
-    used = union_all(_foreign_values(name, datasets[name].where(F.isnotnull("edition_id")), scope) for name in FOREIGN_KEYS)
+    using = {name: datasets[name].where(F.isnotnull("edition_id")) for name in FOREIGN_KEYS}
+    used = union_all(_foreign_values(name, rows, scope) for name, rows in using.items())
     known = union_all(
         datasets[name].select(*scope, F.lit(name).alias("lookup"), F.col(key).cast("string").alias("value"))
         for name, key in LOOKUP_KEYS.items()

@@ -120,8 +120,10 @@ def test_a_refreshed_layer_follows_the_fetches_through_a_stop_and_later_runs(spa
         folders.append(write_tables(tmp_path / str(month), site_pages=so_far))
         for name, rows in plain_layer(folders[-1]).items():
             after = Counter(rows)
-            per_site = [Counter(row[0] for row in each.elements()) for each in (after - before[name], before[name] - after, after)]
-            expected += [(f"2026-0{month}", name, site, *(each[site] for each in per_site)) for site in per_site[0] + per_site[1]]
+            changes = after - before[name], before[name] - after, after
+            added, removed, held = (Counter(row[0] for row in each.elements()) for each in changes)
+            for site in added + removed:
+                expected.append((f"2026-0{month}", name, site, added[site], removed[site], held[site]))
             before[name] = after
     output_dir, replace = str(tmp_path / "out"), KeyedTable.replace
 

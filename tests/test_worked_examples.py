@@ -17,8 +17,13 @@ def edition(edition_id, year, season="Summer", disciplines=None, events=None):
     return {"edition_id": edition_id, "edition_year": year, "season": season, **published}
 
 
+DECIDED = datetime(2026, 3, 17, 12, tzinfo=timezone.utc)
 GAMES = {
-    "editions": [edition(1, 2000, disciplines=2, events=3), edition(2, 2004, disciplines=2, events=1), edition(3, 2008)],
+    "editions": [
+        edition(1, 2000, disciplines=2, events=3),
+        edition(2, 2004, disciplines=2, events=1),
+        edition(3, 2008),
+    ],
     "disciplines": [("RUN", "Running"), ("ROW", "Rowing")],
     "edition_disciplines": [(1, "RUN"), (1, "ROW"), (2, "RUN"), (3, "RUN")],
     "edition_events": [(1, "RUN", 1), (1, "ROW", 9), (2, "RUN", 2)],
@@ -32,9 +37,7 @@ GAMES = {
         *((1, "USA", 1, 0, 0, 1), (1, "AAA", 0, 2, 0, 3), (1, "BBB", 0, 0, 0, 0)),
         *((3, "USA", 1, 0, 0, 1), (3, "AAA", 1, None, 0, 1)),
     ],
-    "result_updates": [
-        (1, 3, "RUN", 3, "Sprint", "Men", [("Gold", None, "AAA")], *[datetime(2026, 3, 17, 12, tzinfo=timezone.utc)] * 2)
-    ],
+    "result_updates": [(1, 3, "RUN", 3, "Sprint", "Men", [("Gold", None, "AAA")], DECIDED, DECIDED)],
 }
 STANDINGS = [
     (2000, "Summer", "USA", 1, 1, 7, 1, 2, 2),
