@@ -2,7 +2,8 @@
 
 Parsed pages are kept beside the datasets, so a page is parsed once per version, and one that nothing led to at
 first is at hand when a link to it appears. A batch derives the datasets anew for the sites whose pages changed,
-and stores the rows of just those editions and disciplines that came out differently.
+and stores the rows of just those editions and disciplines that came out differently. The batches of one
+load are stored one after another, but worked out together.
 
 Storing its pages is what commits a batch. All else follows from them, and is made up for after a stop.
 """
@@ -21,7 +22,7 @@ from podium.operators.joins import having_keys, union_all
 from podium.operators.latest import latest_per_key
 from podium.sources.batch_log import BatchLog
 from podium.sources.keyed_table import KeyedTable
-from podium.sources.layer import Layer, side_by_side
+from podium.sources.layer import REPLACED_BY, Layer, side_by_side
 from podium.sources.schemas import RAW_LAYER, no_rows
 from podium.sources.scratch import materialize, release
 
@@ -43,11 +44,11 @@ class RefreshedLayer:
 
     def load(self, site_pages: DataFrame) -> None:
         """Apply the fetches that are newer than the stored ones, in one batch per UTC month."""
-        self._finish_batch()
+        last_batch = self._pages.next_batch - 1
+        if any(table.next_batch <= last_batch for table in self._datasets.values()):
+            self._apply(self._pages.written_by(last_batch), last_batch)
         backlog = materialize(self._backlog(site_pages), partition_by="month")
-        for month in sorted(row.month for row in backlog.select("month").distinct().collect()):
-            self._pages.replace(backlog.where(F.col("month") == month), self._pages.next_batch)
-            self._finish_batch()
+        self._apply(backlog, last_batch + 1)
         release(backlog)
 
     def changes(self) -> DataFrame:
@@ -78,41 +79,73 @@ class RefreshedLayer:
             .select(*PAGE, "has_tables", "month", *FETCH_ORDER, "content", *parsed_tables(html))
         )
 
-    def _finish_batch(self) -> None:
-        """Log the last batch of pages and then apply it to the datasets, as far as that is still to do."""
-        batch_no = self._pages.next_batch - 1
-        due = {name: table for name, table in self._datasets.items() if table.next_batch <= batch_no}
-        if not due:
+    def _apply(self, backlog: DataFrame, first_batch: int) -> None:
+        """Store each month's pages, then its log, then its changes to the datasets, unless they are stored already."""
+        months = sorted(row.month for row in backlog.select("month").distinct().collect())
+        if not months:
             return
-        sites = materialize(self._pages.written_by(batch_no).where("has_tables").select("site", "month").distinct())
-        parsed = materialize(self._pages.read().where("has_tables").join(sites, "site", "left_semi"))
-        after = datasets_of(parsed)
-        copies = materialize(_copies({name: table.read() for name, table in due.items()}, after, sites), "dataset")
-
-        gained = F.col("after") - F.col("before")
-        if self._log.last < batch_no:
-            counts = copies.groupBy("dataset", "site").agg(
-                F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
-                F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
-                F.sum("after").alias("row_count"),
-            )
-            self._log.append(counts.where("rows_added + rows_removed > 0").join(sites, "site"), batch_no)
-
-        def store(name: str) -> None:
-            own = copies.where(F.col("dataset") == name)
-            markers = F.when(F.col("after") > 0, F.array_repeat(F.lit(False), F.col("after").cast("int")))
-            changed = having_keys(own, own.where(gained != 0), due[name].key)
-            due[name].replace(changed.withColumn("removed", F.explode(markers.otherwise(F.lit([True])))), batch_no)
-
-        side_by_side(self._spark, [partial(store, name) for name in due])
-        release(sites, parsed, copies)
-
-
-def _copies(stored: dict[str, DataFrame], derived: dict[str, DataFrame], sites: DataFrame) -> DataFrame:
-    """Each different row of these sites, with its ``dataset`` and its numbers of copies ``before`` and ``after``."""
-    before = union_all(rows.drop("removed").withColumn("dataset", F.lit(name)) for name, rows in stored.items())
-    after = union_all(derived[name].withColumn("dataset", F.lit(name)) for name in stored)
-    both = union_all([before.join(sites, "site", "left_semi"), after.withColumn("is_new", F.lit(True))])
-    return both.groupBy(*before.columns).agg(
-        F.count_if(F.isnull("is_new")).alias("before"), F.count("is_new").alias("after")
+        copies = materialize(self._copies(backlog.where("has_tables")))
+        log, changes = materialize(_log_rows(copies)), materialize(_changed_rows(copies), partition_by="month")
+        for batch_no, month in enumerate(months, first_batch):
+            in_month = F.col("month") == month
+            self._pages.replace(backlog.where(in_month), batch_no)
+            if self._log.last < batch_no:
+                self._log.append(log.where(in_month), batch_no)
+            writes = [
+                partial(table.replace, changes.where(in_month & (F.col("dataset") == name)), batch_no)
+                for name, table in self._datasets.items()
+            ]
+            side_by_side(self._spark, writes)
+        release(copies, log, changes)
+
+    def _copies(self, changed_pages: DataFrame) -> DataFrame:
+        """For each month in which a site changed, its different rows with their copies ``before`` and ``after``."""
+        by_month = Window.partitionBy("site").orderBy("month")
+        order = {"next_month": F.lead("month").over(by_month), "is_first": F.lag("month").over(by_month).isNull()}
+        loads = materialize(changed_pages.select("site", "month").distinct().withColumns(order))
+        stored = _tagged({name: table.read().drop("removed") for name, table in self._datasets.items()})
+        stored = stored.join(loads.where("is_first").select("site", "month"), "site")
+
+        # Each state of a site is extracted as if it were a site of its own.
+        states = self._pages_at(loads, changed_pages).withColumn("site", F.struct("site", "month", "next_month"))
+        sides = F.create_map(F.lit("after"), "site.month", F.lit("before"), "site.next_month")
+        derived = (
+            _tagged(datasets_of(materialize(states)))
+            .select("*", F.explode(sides).alias("side", "month"))
+            .where(F.isnotnull("month"))
+            .withColumn("site", F.col("site.site"))
+        )
+        both = union_all([stored.withColumn("side", F.lit("before")), derived])
+        counts = [F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")]
+        return both.groupBy(*stored.columns).agg(*counts)
+
+    def _pages_at(self, loads: DataFrame, changed_pages: DataFrame) -> DataFrame:
+        """For each of the ``loads`` (site, month), the site's parsed pages as they are after that month."""
+        month = F.col("month")
+        stored = self._pages.read().where("has_tables").join(loads, "site", "left_semi").withColumn("month", F.lit(0))
+        versions = union_all([stored, changed_pages]).withColumnRenamed("month", "since")
+        versions = versions.withColumn("until", F.lead("since").over(Window.partitionBy(*PAGE).orderBy("since")))
+        is_current = (F.col("since") <= month) & (F.isnull("until") | (month < F.col("until")))
+        return versions.join(loads, "site").where(is_current)
+
+
+def _tagged(datasets: dict[str, DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+
+
+def _log_rows(copies: DataFrame) -> DataFrame:
+    gained = F.col("after") - F.col("before")
+    counts = copies.groupBy("month", "dataset", "site").agg(
+        F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
+        F.sum("after").alias("row_count"),
     )
+    return counts.where("rows_added + rows_removed > 0")
+
+
+def _changed_rows(copies: DataFrame) -> DataFrame:
+    """All rows of the keys that changed. A row that is gone stays as a marker, so that its key is replaced too."""
+    key = ["month", "dataset", *REPLACED_BY]
+    markers = F.when(F.col("after") > 0, F.array_repeat(F.lit(False), F.col("after").cast("int")))
+    changed = having_keys(copies, copies.where("before != after"), key)
+    return changed.withColumn("removed", F.explode(markers.otherwise(F.lit([True]))))

@@ -14,6 +14,9 @@ from podium.sources import files
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.schemas import PER_SITE_SCHEMAS, SCHEMAS, conformed
 
+# The columns, as far as a dataset has them, by which its rows are replaced when it is kept current.
+REPLACED_BY = ("site", "edition_id", "discipline_id")
+
 _PER_SITE_NOTE = "_PER_SITE"
 
 
@@ -79,7 +82,7 @@ class Layer:
         if files.exists(self.spark, self.location(name)) and not self._is_keyed(name):
             raise FileExistsError(f"{self.location(name)} was stored in one go; write to another folder")
         columns = StructType.fromDDL(self.schema(name)).names
-        key = [column for column in ("site", "edition_id", "discipline_id") if column in columns]
+        key = [column for column in REPLACED_BY if column in columns]
         return KeyedTable(self.spark, f"{self.root}/{name}", f"{self.schema(name)}, removed boolean", key, "removed")
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
