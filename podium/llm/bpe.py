@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from podium.llm.bpe_codec import BpeCodec
-from podium.llm.chunks import TEXT_SLICE_BYTES, ChunkEncoder, id_column, id_column_type
+from podium.llm.chunks import TEXT_SLICE_BYTES, ChunkEncoder, id_column, id_column_type, worker_memory
 from podium.llm.slices import lengths, map_slices, offsets_of
 from podium.llm.tokenizer_file import read_tokenizer
 
@@ -24,10 +24,10 @@ def encode_texts(
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value.
     ``with_decoded`` adds ``decoded``, the text that these ids decode to, without a second trip to Python.
     """
-    codec = BpeCodec(read_tokenizer(tokenizer_path))
+    codec, memory = BpeCodec(read_tokenizer(tokenizer_path)), worker_memory(docs.sparkSession)
 
     def start_task() -> Callable[[pa.Array], list]:
-        encoder = ChunkEncoder(codec.encode)
+        encoder = ChunkEncoder(codec.encode, memory.value)
 
         def encode(texts: pa.Array) -> list:
             ids, offsets = encoder.encode(texts)

@@ -1,14 +1,18 @@
 """Encode each distinct chunk of text once. A chunk is a word with the white space before it, or its punctuation.
 
 Most chunks of a corpus are repeats. Arrow finds the distinct ones of a slice and puts their ids back in place,
-so a tokenizer sees only those that the task has not met before.
+so a tokenizer sees only those that its Python worker has not met before.
 """
 
 from collections.abc import Callable
+from itertools import islice
 from string import ascii_letters
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from podium.llm.slices import bounded_ranges, lengths, pack, unpack
@@ -19,7 +23,7 @@ TEXT_SLICE_BYTES = 1 << 21
 # From chunks to all their ids in one array, and the offsets of each chunk's ids in it.
 Encoding = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_MEMORY_BYTES = 96 << 20
+_MEMORY_BYTES = 160 << 20
 _BYTES_PER_ENTRY = 120
 _NEW_BYTES_AT_A_TIME = 1 << 17
 
@@ -30,13 +34,16 @@ _SEPARATOR = "\0 \0"
 _CHUNKS_PER_CALL = 128
 
 
+def worker_memory(spark: SparkSession) -> Broadcast:
+    """An empty memory of chunks. Each Python worker loads its own copy once and fills it from task to task."""
+    return spark.sparkContext.broadcast(_empty_memory())
+
+
 class ChunkEncoder:
-    """Encodes texts through a memory of chunks, which is emptied whenever it reaches its limit."""
+    """Encodes texts through a bounded memory of chunks: a value of ``worker_memory``, or else one of its own."""
 
-    def __init__(self, encoding: Encoding):
-        self._encoding = encoding
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
+    def __init__(self, encoding: Encoding, memory: SimpleNamespace | None = None):
+        self._encoding, self._memory = encoding, memory or _empty_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
@@ -47,17 +54,20 @@ class ChunkEncoder:
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._held_bytes > _MEMORY_BYTES:
-            self._known, self._held_bytes = {}, 0
+        memory = self._memory
+        while memory.bytes > _MEMORY_BYTES:
+            # Frequent chunks turn up early, so the older half is the one worth keeping.
+            memory.ids = dict(islice(memory.ids.items(), len(memory.ids) // 2))
+            memory.bytes = sum(len(chunk) + len(ids) + _BYTES_PER_ENTRY for chunk, ids in memory.ids.items())
         chunks, sizes = distinct.to_numpy(zero_copy_only=False), lengths(distinct)
-        packed = np.fromiter(map(self._known.get, chunks), object, len(chunks))
+        packed = np.fromiter(map(memory.ids.get, chunks), object, len(chunks))
         unknown = np.flatnonzero(np.equal(packed, None))
         for start, end in bounded_ranges(sizes[unknown], _NEW_BYTES_AT_A_TIME):
             new = unknown[start:end]
             ids, offsets = self._encoding([chunk.decode(errors="replace") for chunk in chunks[new]])
             packed[new] = pack(ids.astype(ID_TYPE), offsets).to_numpy(zero_copy_only=False)
-            self._known.update(zip(chunks[new], packed[new]))
-            self._held_bytes += sizes[new].sum() + len(ids) * ID_TYPE.itemsize + len(new) * _BYTES_PER_ENTRY
+            memory.ids.update(zip(chunks[new], packed[new]))
+            memory.bytes += sizes[new].sum() + len(ids) * ID_TYPE.itemsize + len(new) * _BYTES_PER_ENTRY
         return pa.array(packed, pa.large_binary())
 
 
@@ -90,6 +100,10 @@ def id_column_type(packed: bool) -> str:
     return "binary" if packed else "array<int>"
 
 
+def _empty_memory() -> SimpleNamespace:
+    return SimpleNamespace(ids={}, bytes=0)
+
+
 def _chunk_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, where ASCII white space follows another character and where punctuation follows a letter."""
     is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))

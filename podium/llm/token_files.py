@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm import token_shard
-from podium.llm.chunks import TEXT_SLICE_BYTES, ChunkEncoder, id_column, id_column_type, library_encoding
+from podium.llm.chunks import TEXT_SLICE_BYTES, ChunkEncoder, id_column, id_column_type, library_encoding, worker_memory
 from podium.llm.slices import bounded_ranges, lengths, map_slices, offsets_of, pack, unpack
 from podium.llm.tokenizer_file import read_tokenizer
 from podium.sources import files
@@ -90,8 +90,10 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
+    memory = worker_memory(docs.sparkSession)
+
     def start_task() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = ChunkEncoder(library_encoding(definition))
+        encoder = ChunkEncoder(library_encoding(definition), memory.value)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids, offsets = encoder.encode(texts)
