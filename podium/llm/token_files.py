@@ -4,7 +4,8 @@ Ids are replaced by their rank of frequency in the whole corpus, so that most ta
 gives the format. Tasks write the files through PyArrow, to any shared folder or object store that it reaches.
 
 Every attempt of a task writes files of its own, and only those of the attempts that Spark commits get into
-the ``manifest`` table, which is written last. So lost executors and stopped runs leave nothing that is read.
+the manifest, a Parquet table that a last note then names. So lost executors and stopped runs leave nothing that
+is read, and nothing is ever overwritten.
 """
 
 import json
@@ -29,7 +30,7 @@ from podium.sources import files
 from podium.sources.scratch import materialize, release
 
 _FILE_FIELDS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, crc32 bigint"
-_COMPLETE = "_COMPLETE"
+_MANIFEST_NOTE = "_MANIFEST"
 _TOKENS_AT_A_TIME = 1 << 19
 
 
@@ -43,7 +44,7 @@ def write_tokens(
     each other in the order of a hash of their tokens. A folder that already holds a finished corpus is refused.
     """
     spark = docs.sparkSession
-    if files.exists(spark, f"{folder}/{_COMPLETE}"):
+    if files.read_note(spark, f"{folder}/{_MANIFEST_NOTE}"):
         raise FileExistsError(f"{folder} already holds token files; write to another folder")
     definition = json.dumps(read_tokenizer(tokenizer_path))
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
@@ -56,16 +57,17 @@ def write_tokens(
     written = materialize(_write_files(in_order, files.qualified(spark, folder), id_of_rank, file_bytes))
     release(tokenized)
 
-    _with_starts(written).write.mode("overwrite").parquet(f"{folder}/manifest")
-    files.write_note(spark, f"{folder}/{_COMPLETE}", "The manifest lists the files of this corpus.\n")
+    manifest = f"manifest-{uuid.uuid4().hex}"
+    _with_starts(written).write.parquet(f"{folder}/{manifest}")
+    files.write_note(spark, f"{folder}/{_MANIFEST_NOTE}", manifest)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with its range of documents, its checksum and ``start``, the number of ids before it."""
-    if not files.exists(spark, f"{folder}/{_COMPLETE}"):
+    if not (manifest := files.read_note(spark, f"{folder}/{_MANIFEST_NOTE}")):
         raise FileNotFoundError(f"{folder} holds no finished token files")
-    return spark.read.schema(f"{_FILE_FIELDS}, start bigint").parquet(f"{folder}/manifest")
+    return spark.read.schema(f"{_FILE_FIELDS}, start bigint").parquet(f"{folder}/{manifest}")
 
 
 def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
