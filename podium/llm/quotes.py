@@ -11,8 +11,8 @@ from podium.functions.text import trim_space
 from podium.llm.expressions import let, or_empty
 
 _QUOTE_MARKS = r"^[ \t]{0,3}>[ \t>]*"
-# A line such as "On Monday, Ana wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|schrieb|a écrit|escribió)(?: [^\n:]{0,80})?:[ \t]*\n\n?(?=[ \t]{0,3}>)"
+# A short line such as "On Monday, Ana wrote:" that introduces a quotation.
+_ATTRIBUTION = r"(?md)^.{0,160}\b(?:wrote|writes|schrieb|a écrit|escribió)(?: [^\n:]{0,80})?:[ \t]*\n\n?(?=[ \t]{0,3}>)"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t]*\n"
 
 
