@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ _MENU_LINK_SHARE = 0.8
 _SURE_SUPPORT = 10
 # Optional parts such as a notice make the number of unnamed sibling elements differ by this much.
 _OPTIONAL_SIBLINGS = 2
+# Text at the headline counts this many times when the main slot is chosen.
+_HEADLINE_WEIGHT = 4
 _HTML_AT_A_TIME = 1 << 21
 
 
@@ -49,11 +52,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
 
 def article_text(page: Outline, template: Template) -> str:
     """The blocks of the page's main slot that belong neither to the template nor to declared furniture."""
-    region = _main_region(page, template)
-    if region is None:
+    core = _fullest_container(page, template)
+    if core is None:
         return ""
+    region = _main_region(page, template, core)
     inside = page.blocks[region.first : region.end]
-    foreign_roles = _menu_roles(inside) | template.stock_slots
+    foreign_roles = _menu_roles(inside) | _appended_roles(page, template, core, inside) | template.stock_slots
 
     def is_title(block: Block) -> bool:
         """An article's own title stays, even in a header of its own or if other articles share it."""
@@ -74,31 +78,59 @@ def article_text(page: Outline, template: Template) -> str:
     return " ".join(block.text for block in blocks if block not in fixed)
 
 
-def _main_region(page: Outline, template: Template) -> Element | None:
-    """The container that the host's pages fill most, widened to the whole of which it is a repeated piece."""
+def _fullest_container(page: Outline, template: Template) -> Element | None:
+    """The container that the host's pages fill most; for one that is not in the template, this page decides."""
+    content = [block for block in page.blocks if block.holder.part == Part.CONTENT]
     chars_in, chars_of_role = Counter(), Counter()
-    for block in page.blocks:
-        if block.holder.part == Part.CONTENT:
-            own_chars = 0 if block.token in template.texts else block.prose_chars
-            chars_in[block.holder.container] += own_chars
-            chars_of_role[block.holder.container.role] += own_chars
+    for block in content:
+        own_chars = 0 if block.token in template.texts else block.prose_chars
+        chars_in[block.holder.container] += own_chars
+        chars_of_role[block.holder.container.role] += own_chars
+    headlined = {
+        block.holder.container
+        for pair in pairwise(content)
+        for block in pair
+        if _is_headline(pair[0]) and pair[0].token not in template.texts
+    }
 
     def fullness(container: Element) -> tuple[float, int]:
         slot = template.elements.get(container.role)
-        return slot.contained_chars / slot.support if slot else chars_of_role[container.role], chars_in[container]
+        chars = slot.contained_chars / slot.support if slot else chars_of_role[container.role]
+        return chars * (_HEADLINE_WEIGHT if container in headlined else 1), chars_in[container]
 
-    region = max(chars_in, key=fullness, default=None)
-    if region is None:
-        return None
-    if article := _within(region, "article"):
+    return max(chars_in, key=fullness, default=None)
+
+
+def _main_region(page: Outline, template: Template, core: Element) -> Element:
+    """The fullest container, widened to the whole of which it is a piece."""
+    if article := _within(core, "article"):
         return article
-    # A lone article element beats a fuller container, unless the template shows it to be a mere teaser.
-    articles = [element for element in page.elements if element.tag == "article" and element.part == Part.CONTENT]
-    if len(articles) == 1 and (articles[0].role not in template.elements or _has_title(page, articles[0])):
-        return articles[0]
+    region = core
     while region.parent and _is_repeated(page, template, region):
         region = region.parent.container
-    return region if _has_title(page, region) else _within(region, "main") or region
+    has_title = _has_title(page, region)
+    # A lone article element beats a fuller container, unless the headline or the template shows it to be a teaser.
+    articles = [element for element in page.elements if element.tag == "article" and element.part == Part.CONTENT]
+    if len(articles) == 1:
+        may_be_teaser = has_title or articles[0].role in template.elements
+        if _has_title(page, articles[0]) or not may_be_teaser:
+            return articles[0]
+    return region if has_title else _within(region, "main") or region
+
+
+def _appended_roles(page: Outline, template: Template, core: Element, blocks: list[Block]) -> set[int]:
+    """The roles in records, such as reader comments, that form a list of their own after the last of the core."""
+    blocks = [block for block in blocks if block.prose_chars and block.holder.role not in template.stock_slots]
+    last = max((at for at, block in enumerate(blocks) if block.holder.container.role == core.role), default=len(blocks))
+    before = {block.holder.container.role for block in blocks[: last + 1]}
+    after = {block.holder.container.role: block.holder.container for block in blocks[last + 1 :]}
+    records = {
+        role
+        for role, container in after.items()
+        if role not in before and container.tag != "td" and container.parent not in (None, core, core.parent)
+        if _is_repeated(page, template, container)
+    }
+    return {block.holder.role for block in blocks if block.holder.container.role in records}
 
 
 def _is_repeated(page: Outline, template: Template, element: Element) -> bool:
@@ -106,7 +138,7 @@ def _is_repeated(page: Outline, template: Template, element: Element) -> bool:
     plainly_alike = bool(element.name) or element.tag == "section" or element.end - element.first == 1
     if slot := template.elements.get(element.role):
         return slot.spread > (0 if plainly_alike else _OPTIONAL_SIBLINGS)
-    return plainly_alike and page.tokens.count(element.role) > 1
+    return plainly_alike and page.tokens[element.role] > 1
 
 
 def _within(element: Element | None, tag: str) -> Element | None:

@@ -86,12 +86,12 @@ class Block:
 
 
 class Outline:
-    """``elements``, of which the first is the page itself, ``blocks`` and all their ``tokens``, in page order."""
+    """``elements``, of which the first is the page itself, ``blocks`` and counted ``tokens``, in page order."""
 
     def __init__(self, html: str):
         self._current = page = Element("", "", 0, Part.CONTENT, 0)
         page.container = page
-        self.elements, self.blocks, self.tokens = [page], [], [page.role]
+        self.elements, self.blocks, self.tokens = [page], [], Counter([page.role])
         self._open: list[tuple[str, Element | None]] = []
         self._open_tags = Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
@@ -133,7 +133,7 @@ class Outline:
             element = Element(tag, name, _token(f"<{tag}.{name}", parent.role), part, len(self.blocks), parent=parent)
             element.container = element if tag in _CONTAINERS else parent.container
             self.elements.append(element)
-            self.tokens.append(element.role)
+            self.tokens[element.role] += 1
             self._current = element
         self._open.append((tag, element))
         self._open_tags[tag] += 1
@@ -154,8 +154,9 @@ class Outline:
 
     def _finish_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.tokens.append(_token(text, self._current.role + 1))
-            self.blocks.append(Block(self._current, text, self._link_chars, self.tokens[-1]))
+            token = _token(text, self._current.role + 1)
+            self.tokens[token] += 1
+            self.blocks.append(Block(self._current, text, self._link_chars, token))
         self._pieces, self._link_chars = [], 0
 
     def _settle_parts(self) -> None:

@@ -8,7 +8,6 @@ on the same pages. What pages put into the elements of the nested classes, besid
 Vectors are held as hashes that add up in any order, so the pages of a large host never have to meet.
 """
 
-from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -103,7 +102,7 @@ def _page_tokens(pages: pa.Array) -> list[pa.Array]:
         places = {element.role: (element.parent and element.parent.role, None, 0) for element in outline.elements}
         for block in outline.blocks:
             places[block.token] = (block.holder.role, block.holder.container.role, block.prose_chars)
-        return [(token, count, *places[token]) for token, count in Counter(outline.tokens).items()]
+        return [(token, count, *places[token]) for token, count in outline.tokens.items()]
 
     return [pa.array([tokens_of(Outline(html)) for html in strings(pages)], pa.list_(_TOKEN))]
 

@@ -23,6 +23,7 @@ LAYOUTS = {
         '<div class="k4">{stock}</div><p>Please read us daily.</p></div><div class="k5">{fixed}</div>'
         '<div class="k6">{comments}</div></div><div class="k7">{stock}</div>'
     ),
+    "discussed": '<div class="z"><h1>{title}</h1>{paragraphs}<div class="y">{comments}</div><i>{fixed}</i></div>',
     "bare": "<div><ul>{menu}</ul></div>{optional}<div><h1>{title}</h1>{paragraphs}</div><div><p>{fixed}</p></div>",
     "tabled": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{lines}<td>{fixed}<tr><td>{stock}</table>",
     "boxed": '<div class="q">{fixed}</div><div class="w"><h1>{title}</h1><div class="e">{boxes}</div></div>',
@@ -71,7 +72,8 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark):
     pages = with_clashes(table(spark, "pages", [row[:3] for row in rows + odd_rows]), "host", "members", "text")
 
     assert_same_rows(extract_main_text(pages), [(page_id, url, text) for page_id, url, _, text in rows + odd_rows])
-    assert all(article_text(Outline(page), Template()) != text for _, url, page, text in rows if "declared" not in url)
+    needing_template = [row[2:] for row in rows if "cryptic" in row[1] or "discussed" in row[1]]
+    assert all(article_text(Outline(page), Template()) != text for page, text in needing_template)
 
 
 def test_a_class_holds_only_tokens_that_keep_their_order_and_nest(spark):
@@ -99,6 +101,8 @@ def test_a_class_holds_only_tokens_that_keep_their_order_and_nest(spark):
         ("<article><h1>a</h1><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><article>f</article>", "a b c d e"),
         ("<article><p><a href=x>a</a></p><ul><li><a href=y>more</a></ul></article><div>a longer aside</div>", "a"),
         ("<div><section><p>first part</p><p>b</p></section><section><p>c</p></section></div>", "first part b c"),
+        ("<div class=a><h1>Title</h1><p>Short</p></div><article>A longer teaser</article>", "Title Short"),
+        ("<div class=a><h1>a</h1><p>body<div class=b><div class=c>first</div><div class=c>second</div>", "a body"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
