@@ -30,18 +30,21 @@ def map_slices(
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
     rows = rows.drop(*added.names)
-    carried = rows.schema if keep_column else rows.drop(column).schema
+    place = rows.columns.index(column)
+    carried = [number for number in range(len(rows.columns)) if keep_column or number != place]
+    schema = StructType([rows.schema[number] for number in carried] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in batches:
             compute = compute or start_task()
-            for start, end in bounded_ranges(lengths(batch[column]), slice_size):
+            for start, end in bounded_ranges(lengths(batch[place]), slice_size):
                 part = batch[start:end]
-                results = [pa.array(values).cast(kind) for values, kind in zip(compute(part[column]), types)]
-                yield pa.record_batch([*part.select(carried.names).columns, *results], carried.names + added.names)
+                results = [pa.array(values).cast(kind) for values, kind in zip(compute(part[place]), types)]
+                yield pa.record_batch([*part.select(carried).columns, *results], schema.names)
 
-    return rows.mapInArrow(run, StructType(carried.fields + added.fields))
+    # Spark looks the input columns up by name, which fails for names with a dot.
+    return rows.toDF(*(f"column_{number}" for number in range(len(rows.columns)))).mapInArrow(run, schema)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

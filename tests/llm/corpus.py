@@ -51,8 +51,8 @@ def write_corpus(folder, **tables):
 
 
 def with_clashes(rows, *names):
-    """The rows with extra columns of these names, which operators use themselves."""
-    return rows.selectExpr("*", *(f"'clash' AS {name}" for name in names))
+    """The rows with extra columns of these names, which operators use themselves or could misread."""
+    return rows.selectExpr("*", *(f"'clash' AS `{name}`" for name in names))
 
 
 def plain_groups(ids, linked):

@@ -1,8 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from podium import cli
 from podium.catalog import jobs_of
 from podium.llm import jobs
 from podium.llm.tables import SCHEMAS
@@ -14,6 +17,7 @@ JUNK = [" | ".join(prose(100 + number, 80).split()) for number in range(12)]
 LONG = prose("long", 20_000)
 # A made-up credential.
 LEAK = prose("leak", 90) + " password=hunter2222"
+CLASHES = ["row", "kept", "size", "row.text"]
 TEXTS = [*CLEAN, LONG, LEAK, *JUNK, CLEAN[3], f"{LONG} Appended.", *ODD_TEXTS]
 
 
@@ -27,10 +31,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
     folder = write_corpus(tmp_path, labels=labels)
     rows = documents(TEXTS)
     rows += [rows[0], {"text": prose("no id", 70)}]
-    docs = with_clashes(table(spark, "documents", rows), "row", "kept", "size")
+    docs = with_clashes(table(spark, "documents", rows), *CLASHES)
     results = []
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.columns == [*table(spark, "documents", []).columns, "row", "kept", "size"]
+        assert docs.columns == [*table(spark, "documents", []).columns, *CLASHES]
         docs = materialize(stage(spark, docs, folder))
         results.append(docs.collect())
 
@@ -47,3 +51,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
 @pytest.mark.parametrize("job", [corpus_pipeline.run, *jobs_of(jobs).values()])
 def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("job", [jobs.source_mix, jobs.secret_spans, jobs.license_labels, jobs.reply_ordered_chats])
+def test_native_jobs_need_neither_python_nor_a_broadcast(spark, small_dir, configure, capsys, monkeypatch, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    make_writer = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: rows.explain() or make_writer(writer, rows))
+
+    job(spark, small_dir).explain()
+
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and not re.search("Python|InArrow|InPandas|Broadcast|Cartesian|ExistingRDD", plans)
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    arguments = ["quality_verdicts", small_dir, "--min-score", "1.1", "--save", f"{tmp_path}/verdicts"]
+
+    assert cli.main(arguments, jobs_of(jobs)) == 0
+    assert {row.kept for row in spark.read.parquet(f"{tmp_path}/verdicts").collect()} == {False}
