@@ -108,6 +108,8 @@ def test_clusters_are_tight_and_do_not_depend_on_row_order(spark, small_dir, tmp
     assert np.allclose(rows.distance, distances)
     assert distances.sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     assert_same_rows(learning.country_profile_clusters(spark, with_medals(small_dir, tmp_path, awards[::-1])), result)
+    halves = learning.country_profile_clusters(spark, small_dir, clusters=2)
+    assert {row.cluster_no for row in halves.collect()} == {0, 1}
 
 
 @pytest.mark.parametrize("different", [2, 4])

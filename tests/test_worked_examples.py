@@ -100,6 +100,7 @@ OPTIONS = {
     **dict.fromkeys(["standings_winner", "share_of_edition", "best_disciplines", "share_of_discipline"], OTHER_COUNTRY),
     **dict.fromkeys(["worst_disciplines", "event_share", "dominance_shift", "analyse_medal_layer"], OTHER_COUNTRY),
     "country_performance_report": OTHER_COUNTRY,
+    "similar_countries": ({"limit": 2}, ("<= 5", "<= 2")),
     "title_runs": ({"shortest": 1}, (">= 2", ">= 1")),
 }
 
@@ -123,6 +124,15 @@ def test_an_option_takes_effect(spark, awkward_dir, job):
     assert_same_rows(jobs()[job](spark, awkward_dir, **options), expected)
 
 
+def test_sizes_of_samples_shares_and_groups_can_be_chosen(spark, games_dir, tmp_path):
+    drawn = jobs()["audit_sample"](spark, games_dir, size=1)
+    assert_same_rows(drawn.select("edition_id", "draw_no"), [(1, 1), (2, 1)])
+
+    winners = [medal(1, "Gold", "USA", participant=name) for name in ["Ana"] * 9 + ["Bo"]]
+    frequent = jobs()["approx_frequent_winners"](spark, write_tables(tmp_path, edition_event_medals=winners), share=0.5)
+    assert [row.participant for row in frequent.collect()] == ["Ana"]
+
+
 @pytest.mark.parametrize("instant", ["2026-03-17 11:59:59.999999", "2026-03-17T12:30+01:00"])
 def test_a_correction_does_not_count_before_it_is_decided(spark, games_dir, instant):
     assert_same_rows(jobs()["standings_as_of"](spark, games_dir, instant), STANDINGS)
