@@ -42,7 +42,7 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search(), shard_siz
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size(vector)})
     )
-    graphs = materialize(_graphs(nodes, shard_size))
+    graphs = materialize(_graphs(nodes, shard_size, search.threshold))
     found = materialize(_search_all_shards(graphs, search))
     release(graphs)
 
@@ -60,8 +60,8 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda number: F.abs(number) < float("inf")) & F.exists(vector, lambda number: number != 0)
 
 
-def _graphs(nodes: DataFrame, shard_size: int) -> DataFrame:
-    """Each node with its shard, its ``slot`` in that, and its ``neighbours`` on all its layers from the lowest up."""
+def _graphs(nodes: DataFrame, shard_size: int, threshold: float) -> DataFrame:
+    """Each node with its shard, its ``slot`` in that, its ``floor`` and its ``neighbours`` from the lowest layer up."""
     capacity = F.least(F.lit(shard_size), F.ceil(_NUMBERS_PER_SHARD / F.col("dimensions")))
     spaces = nodes.groupBy(*_SPACE).agg(F.ceil(F.count("*") / capacity).alias("n_shards"), F.min("node").alias("space"))
     dealt = join_back(nodes, spaces, _SPACE).select(
@@ -76,28 +76,30 @@ def _graphs(nodes: DataFrame, shard_size: int) -> DataFrame:
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("slot")
-        layers = hnsw.build(_unit_vectors(shard).astype(np.float32))[::-1]
+        graph = hnsw.build(_unit_vectors(shard), threshold)
+        layers = graph.layers[::-1]
         owners = np.concatenate([np.arange(len(layer)) for layer in layers])
         neighbours = np.concatenate(layers)[np.argsort(owners, kind="stable")].ravel()
         offsets = offsets_of(np.bincount(owners) * hnsw.DEGREE).astype(np.int32)
+        shard = shard.append_column("floor", pa.array(graph.floors))
         return shard.append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
 
-    schema = dealt.withColumn("neighbours", F.lit(None).cast("array<int>")).schema
+    schema = dealt.selectExpr("*", "CAST(NULL AS float) AS floor", "CAST(NULL AS array<int>) AS neighbours").schema
     return dealt.groupBy("space", "shard").applyInArrow(build, schema)
 
 
 def _search_all_shards(graphs: DataFrame, search: Search) -> DataFrame:
-    """(node, n_links, other) from each meeting of two shards; ``other`` is the root of the node's group there."""
+    """(node, n_links, other) from each meeting of two shards; ``other`` is the least node of its group there."""
     shard, meeting = F.col("shard"), ["space", "asked", "asking"]
     columns = ["slot", "node", "copies", "vector"]
-    members = graphs.select("space", shard, F.explode(F.sequence(F.lit(0), shard)), *columns, "neighbours")
+    members = graphs.select("space", shard, F.explode(F.sequence(F.lit(0), shard)), *columns, "floor", "neighbours")
     queries = graphs.select("space", F.explode(F.sequence(shard, F.col("n_shards") - 1)), shard, *columns)
 
     def meet(members: pa.Table, queries: pa.Table) -> pa.Table:
         return _meet(members.sort_by("slot"), queries.sort_by("slot"), search)
 
     return (
-        members.toDF(*meeting, *columns, "neighbours")
+        members.toDF(*meeting, *columns, "floor", "neighbours")
         .groupBy(*meeting)
         .cogroup(queries.toDF(*meeting, *columns).groupBy(*meeting))
         .applyInArrow(meet, "node bigint, n_links bigint, other bigint")
@@ -110,14 +112,16 @@ def _meet(members: pa.Table, queries: pa.Table, search: Search) -> pa.Table:
     nodes, copies = (np.concatenate([side[name].to_numpy() for side in sides]) for name in ("node", "copies"))
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
 
-    shard = VectorShard(_unit_vectors(members), _layers(members["neighbours"].combine_chunks()), search)
-    for askers, found in shard.links(shard.vectors if own else _unit_vectors(queries), own):
+    vectors, layers = _unit_vectors(members), _layers(members["neighbours"].combine_chunks())
+    shard = VectorShard(vectors, hnsw.Graph(vectors.astype(np.float32), members["floor"].to_numpy(), layers), search)
+    for askers, found in shard.links(vectors if own else _unit_vectors(queries), own):
         askers = askers + len(nodes) - len(queries)
         np.add.at(n_links, askers, copies[found])
         np.add.at(n_links, found, copies[askers])
         forest.unite(askers, found)
-    linked = n_links > 0
-    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "other": nodes[forest.roots[linked]]})
+    linked, least = n_links > 0, nodes.copy()
+    np.minimum.at(least, forest.roots, nodes)
+    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "other": least[forest.roots[linked]]})
 
 
 def _layers(neighbours: pa.Array) -> list[np.ndarray]:

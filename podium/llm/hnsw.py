@@ -3,24 +3,38 @@
 Vectors have unit length and come in random order, so a node's level can follow from its number: each layer
 holds the first 1 / ``FAN`` of the nodes of the layer below. The graph is grown once, and the upper layers are
 its states at those sizes. A layer is an array with a row of neighbours per node, filled up with ``NONE``.
+
+A crowd of near copies would fill the beam of every search that passes it. So a node that is a near copy of an
+earlier one gets a floor: it enters only the beams of queries that are at least so similar to it.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 FAN = 16
-# The last neighbour of each node is the next node. This ring lets a wide enough beam reach all of them.
+# The last neighbour of each node is the next node. This ring leaves none without a way to it.
 DEGREE = 2 * FAN + 1
 NONE = -1
 
 _BUILD_BEAM = 48
+# A floor lies at this many times the angle within which vectors are near copies.
+_FLOOR_ANGLES = 2.5
 _INSERTS_AT_A_TIME = 256
 _NUMBERS_AT_A_TIME = 1 << 21
 
 
-def build(vectors: np.ndarray) -> list[np.ndarray]:
-    """The layers over float32 ``vectors``, from the top one to that of all nodes."""
+class Graph(NamedTuple):
+    """Float32 ``vectors``, their ``floors``, and the ``layers`` from the top one to that of all nodes."""
+
+    vectors: np.ndarray
+    floors: np.ndarray
+    layers: list[np.ndarray]
+
+
+def build(vectors: np.ndarray, copy_cosine: float) -> Graph:
+    """The graph of ``vectors``, which are near copies from a cosine of ``copy_cosine`` on."""
+    vectors, floors = vectors.astype(np.float32), np.full(len(vectors), -np.inf, np.float32)
     sizes = [len(vectors)]
     while sizes[0] > FAN:
         sizes.insert(0, -(-sizes[0] // FAN))
@@ -29,24 +43,28 @@ def build(vectors: np.ndarray) -> list[np.ndarray]:
     for size in sizes:
         while inserted < size:
             new = np.arange(inserted, min(size, 2 * inserted, inserted + _INSERTS_AT_A_TIME))
-            found, _ = search(vectors, [*layers, links[:inserted]], vectors[new], _BUILD_BEAM)
-            _insert(vectors, links, new, found)
+            found, to_found = search(Graph(vectors, floors, [*layers, links[:inserted]]), vectors[new], _BUILD_BEAM)
+            to_mates = vectors[new] @ vectors[new].T
+            is_copy = np.hstack([to_found, np.tril(to_mates, -1)]).max(axis=1) >= copy_cosine
+            floors[new[is_copy]] = np.cos(min(_FLOOR_ANGLES * np.arccos(copy_cosine), np.pi))
+            mates = new[_best(np.where(to_mates >= floors[new], to_mates, -np.inf), FAN)]
+            candidates = np.hstack([found, np.where(mates == new[:, None], NONE, mates)])
+            links[new, :FAN] = _diverse(vectors, new, candidates, FAN)
+            _link_back(vectors, links, new, np.append(floors > -np.inf, False))
             inserted += len(new)
         layers.append(np.column_stack([links[:size], (np.arange(size, dtype=np.int32) + 1) % size]))
-    return layers
+    return Graph(vectors, floors, layers)
 
 
-def search(
-    vectors: np.ndarray, layers: Sequence[np.ndarray], queries: np.ndarray, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
+def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the ``beam`` most similar nodes that were found, in no order, and their similarities."""
-    step = max(_NUMBERS_AT_A_TIME // max(_stride(beam) * DEGREE * vectors.shape[1], len(vectors) // 4), 1)
+    step = max(_NUMBERS_AT_A_TIME // max(_stride(beam) * DEGREE * queries.shape[1], len(graph.vectors) // 4), 1)
     results = []
-    for batch in np.split(queries, range(step, len(queries), step)):
+    for batch in np.split(queries.astype(np.float32), range(step, len(queries), step)):
         entries = np.zeros(len(batch), np.int32)
-        for layer in layers[:-1]:
-            entries = _search_layer(vectors, layer, batch, entries, 1)[0][:, 0]
-        results.append(_search_layer(vectors, layers[-1], batch, entries, beam))
+        for layer in graph.layers[:-1]:
+            entries = _search_layer(graph, layer, batch, entries, 1)[0][:, 0]
+        results.append(_search_layer(graph, graph.layers[-1], batch, entries, beam))
     nodes, similarities = map(np.concatenate, zip(*results))
     return nodes, similarities
 
@@ -57,12 +75,12 @@ def _stride(beam: int) -> int:
 
 
 def _search_layer(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    graph: Graph, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expand the best nodes of every beam until each beam holds only expanded ones."""
     nodes = np.full((len(queries), beam), NONE, np.int32)
     similarities = np.full(nodes.shape, -np.inf, np.float32)
-    nodes[:, 0], similarities[:, :1] = entries, _similarities(vectors, entries[:, None], queries)
+    nodes[:, 0], similarities[:, :1] = entries, _similarities(graph.vectors, entries[:, None], queries)
     waiting = nodes != NONE
     # The extra column is the one that NONE indexes.
     visited = np.zeros((len(queries), len(links) + 1), bool)
@@ -77,7 +95,9 @@ def _search_layer(
         reached[visited[rows, reached] | (np.diff(reached, axis=1, prepend=NONE) == 0)] = NONE
         visited[rows, reached] = True
 
-        merged = np.hstack([similarities[active], _similarities(vectors, reached, queries[active])])
+        to_reached = _similarities(graph.vectors, reached, queries[active])
+        reached[to_reached < graph.floors[reached]] = NONE
+        merged = np.hstack([similarities[active], np.where(reached == NONE, -np.inf, to_reached)])
         kept = _best(merged, beam)
         similarities[active] = np.take_along_axis(merged, kept, axis=1)
         nodes[active] = np.take_along_axis(np.hstack([nodes[active], reached]), kept, axis=1)
@@ -85,14 +105,11 @@ def _search_layer(
     return nodes, similarities
 
 
-def _insert(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, found: np.ndarray) -> None:
-    """Link new nodes to the best of those ``found`` and of each other, and link these back."""
-    mates = new[_best(vectors[new] @ vectors[new].T, FAN)]
-    chosen = _diverse(vectors, new, np.hstack([found, np.where(mates == new[:, None], NONE, mates)]), FAN)
-    links[new, :FAN] = chosen
-
-    sources, targets = np.repeat(new, FAN), chosen.ravel()
-    lacking = (targets != NONE) & (links[targets] != sources[:, None]).all(axis=1)
+def _link_back(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, is_copy: np.ndarray) -> None:
+    """Link the neighbours of new nodes back to them. An original takes few copies, to keep room for its ways out."""
+    sources, targets = np.repeat(new, FAN), links[new, :FAN].ravel()
+    is_welcome = ~is_copy[sources] | is_copy[targets] | (is_copy[links[targets]].sum(axis=1) < FAN // 2)
+    lacking = (targets != NONE) & is_welcome & (links[targets] != sources[:, None]).all(axis=1)
     order = np.argsort(targets[lacking], kind="stable")
     sources, targets = sources[lacking][order], targets[lacking][order]
     owners, firsts, rows = np.unique(targets, return_index=True, return_inverse=True)

@@ -10,6 +10,8 @@ from podium.llm import hnsw
 _PAIRS_AT_A_TIME = 1 << 20
 # Graphs are searched in single precision. What comes this close to the threshold is verified in double.
 _ROUNDING = 1e-4
+# A query is in a crowd if a quarter of the first beam lies within this many times the angle of the threshold.
+_VICINITY_ANGLES = 1.5
 
 
 @dataclass(frozen=True)
@@ -27,19 +29,21 @@ class Search:
 
 
 class VectorShard:
-    """Unit ``vectors`` in double precision and the ``layers`` of their graph."""
+    """Unit ``vectors`` in double precision and their ``graph``."""
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], search: Search):
-        self.vectors, self.layers, self.search = vectors, layers, search
-        self._single = vectors.astype(np.float32)
+    def __init__(self, vectors: np.ndarray, graph: hnsw.Graph, search: Search):
+        self.vectors, self.graph, self.search = vectors, graph, search
 
     def links(self, queries: np.ndarray, own: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Portions of (query, member) pairs. If the queries are the shard's ``own`` vectors, each pair comes once.
 
-        A query whose links crowd its beam may have any number of them, so it is compared with the whole shard.
+        A query in a crowd may have any number of links, so it is compared with the whole shard.
+        So are all queries if no beam passes the audit.
         """
-        beam = self.audited_beam(queries)
-        askers, members, crowded = self._beam_links(queries, beam)
+        if beam := self.audited_beam(queries):
+            askers, members, crowded = self._beam_links(queries, beam)
+        else:
+            askers, members, crowded = *np.empty((2, 0), np.intp), np.ones(len(queries), bool)
         if own:
             pairs = np.sort([askers, members], axis=0)[:, (askers != members) & ~crowded[members]]
             askers, members = np.unique(pairs, axis=1)
@@ -49,12 +53,14 @@ class VectorShard:
             counted = ~crowded[members] | (askers < members) if own else slice(None)
             yield askers[counted], members[counted]
 
-    def audited_beam(self, queries: np.ndarray) -> int:
-        """The first beam whose recall, measured against brute force, is enough; at most the whole shard."""
+    def audited_beam(self, queries: np.ndarray) -> int | None:
+        """The first beam whose recall, measured against brute force, is enough; None if even the widest fails."""
         random = np.random.default_rng(0)
         audits = [random.permutation(queries)[: self.search.audit_queries], self._probes(random)]
         beam = self.search.beam
-        while beam < len(self.vectors) and any(self.recall(audit, beam) < self.search.min_recall for audit in audits):
+        while any(self.recall(audit, beam) < self.search.min_recall for audit in audits):
+            if beam >= len(self.vectors):
+                return None
             beam *= 2
         return beam
 
@@ -78,13 +84,13 @@ class VectorShard:
 
     def _beam_links(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The verified (query, member) pairs of the queries that are not crowded, and which ones are."""
+        vicinity = np.cos(_VICINITY_ANGLES * np.arccos(self.search.threshold))
         results, step = [], max(_PAIRS_AT_A_TIME // max(beam, self.search.beam * queries.shape[1] // 4), 1)
         for start in range(0, len(queries), step):
             batch = queries[start : start + step]
-            nodes, similarities = hnsw.search(self._single, self.layers, batch.astype(np.float32), beam)
-            is_near = similarities >= self.search.threshold - _ROUNDING
-            crowded = is_near.sum(axis=1) > self.search.beam // 4
-            askers, places = np.nonzero(is_near & ~crowded[:, None])
+            nodes, similarities = hnsw.search(self.graph, batch, beam)
+            crowded = (similarities >= vicinity - _ROUNDING).sum(axis=1) > self.search.beam // 4
+            askers, places = np.nonzero((similarities >= self.search.threshold - _ROUNDING) & ~crowded[:, None])
             members = nodes[askers, places]
             verified = np.vecdot(batch[askers], self.vectors[members]) >= self.search.threshold
             results.append((askers[verified] + start, members[verified], crowded))

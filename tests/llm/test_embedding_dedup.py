@@ -54,13 +54,30 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark,
 def test_a_narrow_beam_is_widened_until_recall_holds_on_unseen_queries():
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(3000, 64)))
-    layers = hnsw.build(vectors.astype(np.float32))
-    shard = VectorShard(vectors, layers, Search(beam=4))
+    shard = VectorShard(vectors, hnsw.build(vectors, 0.93), Search(beam=4))
     queries = unit(vectors[-1000:] + 0.3 * unit(random.normal(size=(1000, 64))))
 
     found = {pair for askers, members in shard.links(queries, own=False) for pair in zip(askers, members)}
 
     wanted = set(zip(*np.nonzero(queries @ vectors.T >= 0.93)))
-    assert [len(layer) for layer in layers] == [12, 188, 3000]
+    assert [len(layer) for layer in shard.graph.layers] == [12, 188, 3000]
     assert shard.recall(queries, 4) < shard.search.min_recall and 4 < shard.audited_beam(queries) < 300
     assert found <= wanted and len(found) >= shard.search.min_recall * len(wanted)
+
+
+def test_a_crowd_of_near_copies_does_not_trap_the_search():
+    random = np.random.default_rng(3)
+    vectors = unit(random.normal(size=(1500, 64)))
+    vectors[::2] = unit(vectors[0] + 0.05 * vectors[::2])
+
+    assert VectorShard(vectors, hnsw.build(vectors, 0.93), Search()).audited_beam(vectors) == Search().beam
+
+
+def test_a_graph_that_fails_every_audit_loses_no_link():
+    vectors = unit(planted_vectors(np.random.default_rng(4)).astype(float)[::5])
+    graph = hnsw.build(vectors, 0.93)
+    shard = VectorShard(vectors, graph._replace(layers=[np.full_like(graph.layers[-1], hnsw.NONE)]), Search())
+
+    found = [pair for askers, members in shard.links(vectors, own=True) for pair in zip(askers, members)]
+
+    assert sorted(found) == sorted(zip(*np.nonzero(np.triu(vectors @ vectors.T >= 0.93, 1))))
