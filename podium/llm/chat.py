@@ -3,6 +3,8 @@
 Quoted passages are matched by hash with the earlier messages of the thread that wrote them. That gives each
 message the one it replies to. The first reply to a message carries its conversation on and any further reply
 opens a branch, so every message is in exactly one conversation. No step needs a whole thread in one task.
+
+The input is read and parsed once. Linking works on numbers and hashes, and the texts join them at the end.
 """
 
 from dataclasses import dataclass
@@ -45,27 +47,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     the later one if two tie; ``quote_depth`` is that level. Without such a quotation it is the message before.
     ``branch`` is the number of the conversation's first message and ``step`` counts the replies since.
     """
-    turn = F.col("turn")
-    keyed = messages.select(
-        # Structs are equal also where both hold null.
-        F.struct("conv_id").alias("thread"),
-        F.struct(turn.isNull().alias("undated"), turn, fingerprint(["role", "text"]).alias("digest")).alias("moment"),
-        "role",
-        quotes.without_attributions(F.col("text")).alias("text"),
-    )
-    numbers = OrderedGroups.of(keyed.select("thread", "moment").distinct(), ["thread"], ["moment"]).linked()
-    numbered = materialize(
-        keyed.dropDuplicates(["thread", "moment"])
-        .join(numbers.select("thread", "moment", F.col("position").alias("message_no")), ["thread", "moment"])
-        .select("thread", "message_no", "moment.turn", "role", quotes.own_words(F.col("text")).alias("content"), "text")
-        .withColumn("quoted", quotes.quoted_passages(F.col("text")))
-        .drop("text")
-    )
+    parsed = materialize(_parsed(messages))
+    distinct = parsed.groupBy("thread", "moment").agg(F.min("row_id").alias("row_id"))
+    ordered = OrderedGroups.of(distinct, ["thread"], ["moment"]).linked()
+    numbers = materialize(ordered.select("row_id", "thread", "moment.turn", F.col("position").alias("message_no")))
 
     previous = F.nullif(F.col("message_no") - 1, F.lit(0))
-    replies = numbered.select("thread", "message_no").join(_quoted_messages(numbered), ["thread", "message_no"], "left")
+    replies = numbers.join(_quoted_messages(numbers, parsed), ["thread", "message_no"], "left")
     replies = materialize(replies.withColumn("reply_to", F.coalesce("reply_to", previous)))
-    return numbered.join(_with_branches(replies), ["thread", "message_no"]).select(
+    placed = parsed.select("row_id", "role", "content").join(_with_branches(replies), "row_id")
+    return placed.select(
         "thread.conv_id", "turn", "message_no", "reply_to", "quote_depth", "branch", "step", "role", "content"
     )
 
@@ -88,35 +79,71 @@ def format_conversations(
     )
 
 
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's own words, and the ``passages`` that it writes (at depth 0) or quotes."""
+    turn, text = F.col("turn"), F.col("text")
+    keyed = messages.select(
+        # Structs are equal also where both hold null.
+        F.struct("conv_id").alias("thread"),
+        F.struct(turn.isNull().alias("undated"), turn, fingerprint(["role", "text"]).alias("digest")).alias("moment"),
+        "role",
+        quotes.without_attributions(text).alias("text"),
+    )
+    passages = F.concat(quotes.passages(F.col("content"), F.lit(0)), quotes.quoted_passages(text))
+    return (
+        keyed.withColumn("content", quotes.own_words(text))
+        .withColumns({"passages": passages, "row_id": F.monotonically_increasing_id()})
+        .drop("text")
+    )
+
+
+def _quoted_messages(numbers: DataFrame, parsed: DataFrame) -> DataFrame:
     """(thread, message_no, reply_to, quote_depth) of the messages that quote an earlier one.
 
     A quoted passage is joined to the latest earlier message that wrote it. Writers and quoters of a passage meet
-    block by block, and only each block's last writer is passed on, so a stock phrase does not multiply rows.
+    in order, so a stock phrase does not multiply rows. One shuffle by block serves the join and the vote after it.
     """
     number, depth = F.col("message_no"), F.col("depth")
-    passages = F.concat(quotes.passages(F.col("content"), F.lit(0)), "quoted")
-    earlier_blocks = Window.partitionBy("thread", "hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    writer = F.coalesce(F.array_max(F.filter("writers", lambda each: each < number)), "earlier_writer")
+
+    def with_passages(chosen: DataFrame) -> DataFrame:
+        joined = chosen.join(parsed.select("row_id", "passages"), "row_id")
+        return joined.select("thread", _block(number), number, "passages")
+
+    mentions = with_passages(numbers)
+    long_threads = numbers.where(number == _BLOCK).select("thread")
+    if not long_threads.isEmpty():
+        in_long_threads = with_passages(numbers.join(long_threads, "thread", "left_semi"))
+        mentions = mentions.unionByName(_writers_before_block(in_long_threads))
+
+    earlier = Window.partitionBy("hash", "thread", "block").orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        numbered.select("thread", number, F.inline(passages))
-        .groupBy("thread", "hash", _block(number))
-        .agg(
-            F.collect_list(F.when(depth == 0, number)).alias("writers"),
-            F.collect_list(F.when(depth > 0, F.struct(number, depth, "chars"))).alias("quoters"),
-        )
-        .withColumn("earlier_writer", F.max(F.array_max("writers")).over(earlier_blocks))
-        .select("thread", "writers", "earlier_writer", F.inline("quoters"))
-        .withColumn("reply_to", writer)
-        .where(F.isnotnull("reply_to"))
-        .groupBy("thread", number, depth, "reply_to")
+        mentions.repartition("thread", "block")
+        .select("thread", "block", number, F.inline("passages"))
+        .withColumn("reply_to", F.max(F.when(depth == 0, number)).over(earlier))
+        .where((depth > 0) & F.isnotnull("reply_to"))
+        .groupBy("thread", "block", number, depth, "reply_to")
         .agg(F.sum("chars").alias("chars"))
-        .groupBy("thread", number)
+        .groupBy("thread", "block", number)
         .agg(F.max(F.struct(-depth, "chars", "reply_to", depth)).alias("best"))
         .select("thread", number, "best.reply_to", F.col("best.depth").alias("quote_depth"))
     )
 
 
+def _writers_before_block(mentions: DataFrame) -> DataFrame:
+    """For each passage that a block quotes, its last writer in the blocks before, as one more row of that block."""
+    number, depth = F.col("message_no"), F.col("depth")
+    earlier_blocks = Window.partitionBy("hash", "thread").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    written = F.struct("hash", F.lit(0).alias("chars"), F.lit(0).alias("depth"))
+    return (
+        mentions.select("thread", "block", number, F.inline("passages"))
+        .groupBy("thread", "hash", "block")
+        .agg(F.max(F.when(depth == 0, number)).alias("last_writer"), F.bool_or(depth > 0).alias("is_quoted"))
+        .withColumn("message_no", F.max("last_writer").over(earlier_blocks))
+        .where(F.col("is_quoted") & number.isNotNull())
+        .select("thread", "block", number, F.array(written).alias("passages"))
+    )
+
+
 def _with_branches(replies: DataFrame) -> DataFrame:
     """Add ``branch`` and ``step``. Runs of messages that each answer the one before are followed in one go."""
     number, key = F.col("message_no"), ["thread", "message_no"]

@@ -11,9 +11,12 @@ from podium.functions.text import trim_space
 from podium.llm.expressions import let, or_empty
 
 _QUOTE_MARKS = r"^[ \t]{0,3}>[ \t>]*"
-# A short line such as "On Monday, Ana wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^.{0,160}\b(?:wrote|writes|schrieb|a écrit|escribió)(?: [^\n:]{0,80})?:[ \t]*\n\n?(?=[ \t]{0,3}>)"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t]*\n"
+# A short line such as "On Monday, Ana wrote:" that introduces a quotation. A look at its end rules most lines out.
+_ATTRIBUTION = (
+    r"(?md)^(?=.*+(?<=[: \t]))"
+    r".{0,160}\b(?:wrote|writes|schrieb|a écrit|escribió)(?: [^\n:]{0,80})?:[ \t]*\n\n?(?=[ \t]{0,3}>)"
+)
+_SENTENCE_END = r"[.!?]\s+|\n[ \t]*\n"
 
 
 def without_attributions(text: Column) -> Column:
@@ -49,7 +52,8 @@ def quoted_passages(message: Column) -> Column:
 def passages(text: Column, depth: Column) -> Column:
     """(hash, chars, depth) of the distinct sentences and lines that hold a letter or a digit."""
     pieces = let(F.lower(text), lambda lower: F.array_union(F.split(lower, _SENTENCE_END), F.split(lower, "\n")))
-    normal = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
+    # Spaces go first, so that the slower pattern does not match after every word.
+    normal = F.transform(pieces, lambda piece: F.regexp_replace(F.replace(piece, F.lit(" ")), r"[^\p{L}\p{N}]+", ""))
     return F.transform(
         F.array_remove(F.array_distinct(normal), ""),
         lambda each: F.struct(F.xxhash64(each).alias("hash"), F.length(each).alias("chars"), depth.alias("depth")),

@@ -2,6 +2,8 @@ import random
 import textwrap
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from podium.llm import chat, jobs
 from podium.llm.chat import ChatTemplate, format_conversations, link_replies
 from tests.llm.corpus import prose, table, with_clashes
@@ -82,6 +84,33 @@ def test_odd_messages_have_a_defined_place(spark):
     )
 
 
+def test_a_quotation_finds_its_last_writer_many_blocks_back(spark, monkeypatch):
+    monkeypatch.setattr(chat, "_BLOCK", 4)
+    texts = {number: prose(number, 10) for number in range(1, 31)}
+    texts |= {2: "The key is lost.", 9: "The key is lost.", 27: "> The key is lost.\nThe key is lost."}
+    texts[28] = "> the key is LOST\nStill?"
+    rows = [(1, number, "user", text) for number, text in texts.items()]
+    rows += [(2, 1, "user", "The key is lost."), (2, 2, "user", "Oh."), (2, 3, "user", texts[28])]
+
+    linked = link_replies(table(spark, "conversations", rows)).where(F.isnotnull("quote_depth"))
+
+    assert_same_rows(linked.select("conv_id", "message_no", "reply_to"), [(1, 27, 9), (1, 28, 27), (2, 3, 1)])
+
+
+def test_the_input_is_read_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    messages = table(spark, "conversations", THREAD)
+    format_conversations(messages.mapInArrow(counted, messages.schema)).collect()
+
+    assert rows_read.value == len(THREAD)
+
+
 def test_threads_without_quotations_keep_their_order(spark, small_dir):
     turns = sorted(read_records(small_dir, "conversations"), key=lambda row: (row.conv_id, row.turn))
     wanted = [
