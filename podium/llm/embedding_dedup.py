@@ -1,16 +1,17 @@
 """Group near-duplicate embeddings with one small-world graph per shard.
 
-Equal vectors are collapsed first. Those of each label are dealt into shards of bounded size, each shard's graph
-is built once and stored, and then every shard meets itself and every other shard of its label in a task of its
-own, as the queries of that one's graph. A task passes on counts of links and a spanning forest, not the pairs.
+Equal vectors are collapsed first. Those of each label are dealt into shards of bounded size. The task that builds a
+shard's graph also queries it with the shard's own vectors. If the label has more shards, the graph is stored and
+meets each of them in a task of its own. A task passes on counts of links and a spanning forest, not the pairs.
 
-A label of s shards takes s(s + 1) / 2 such tasks, so labels should be fine enough to keep s in the hundreds.
+A label of s shards takes s(s - 1) / 2 such meetings, so labels should be fine enough to keep s in the hundreds.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podium.functions.measures import or_zero
 from podium.llm import hnsw
@@ -18,7 +19,7 @@ from podium.llm.groups import Forest, least_reachable_ids
 from podium.llm.slices import lengths, offsets_of
 from podium.llm.vector_shard import Search, VectorShard
 from podium.operators.joins import join_back
-from podium.sources.scratch import materialize, release
+from podium.sources.scratch import materialize
 
 _SPACE = ["label", "dimensions"]
 _NUMBERS_PER_SHARD = 1 << 22
@@ -33,7 +34,9 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search(), shard_siz
     directly; ``component_id`` is the least vec_id that links reach, and null only if none of these has an id.
     """
     vector = F.col("vector")
-    rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    # Single precision is widened only within tasks, which halves what is shuffled.
+    precision = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    rows = embeddings.select("vec_id", "label", F.col("embedding").cast(f"array<{precision}>").alias("vector"))
     content = F.struct(*(F.xxhash64(F.lit(seed), "label", vector).alias(f"hash_{seed}") for seed in (1, 2)))
     rows = rows.withColumn("content", content)
     nodes = materialize(
@@ -42,9 +45,9 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search(), shard_siz
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size(vector)})
     )
-    graphs = materialize(_graphs(nodes, shard_size, search.threshold))
-    found = materialize(_search_all_shards(graphs, search))
-    release(graphs)
+    graphs = materialize(_searched_graphs(nodes, shard_size, search))
+    found = graphs.where(F.col("n_links") > 0).select("node", "n_links", "other")
+    found = found.unionByName(materialize(_search_other_shards(graphs, search)))
 
     links = found.where(F.col("node") != F.col("other"))
     groups = least_reachable_ids(nodes.select("node", "least_id", "content", "copies"), links)
@@ -60,8 +63,11 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda number: F.abs(number) < float("inf")) & F.exists(vector, lambda number: number != 0)
 
 
-def _graphs(nodes: DataFrame, shard_size: int, threshold: float) -> DataFrame:
-    """Each node with its shard, its ``slot`` in that, its ``floor`` and its ``neighbours`` from the lowest layer up."""
+def _searched_graphs(nodes: DataFrame, shard_size: int, search: Search) -> DataFrame:
+    """Each node with its shard, its ``slot`` in that, and the ``n_links`` and ``other`` that it finds there.
+
+    ``vector``, ``floor`` and ``neighbours``, from the lowest layer up, are null unless another shard needs them.
+    """
     capacity = F.least(F.lit(shard_size), F.ceil(_NUMBERS_PER_SHARD / F.col("dimensions")))
     spaces = nodes.groupBy(*_SPACE).agg(F.ceil(F.count("*") / capacity).alias("n_shards"), F.min("node").alias("space"))
     dealt = join_back(nodes, spaces, _SPACE).select(
@@ -74,54 +80,63 @@ def _graphs(nodes: DataFrame, shard_size: int, threshold: float) -> DataFrame:
         F.col("content.hash_2").alias("slot"),
     )
 
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("slot")
-        graph = hnsw.build(_unit_vectors(shard), threshold)
-        layers = graph.layers[::-1]
-        owners = np.concatenate([np.arange(len(layer)) for layer in layers])
-        neighbours = np.concatenate(layers)[np.argsort(owners, kind="stable")].ravel()
-        offsets = offsets_of(np.bincount(owners) * hnsw.DEGREE).astype(np.int32)
-        shard = shard.append_column("floor", pa.array(graph.floors))
-        return shard.append_column("neighbours", pa.ListArray.from_arrays(offsets, neighbours))
+    def build(members: pa.Table) -> pa.Table:
+        members = members.sort_by("slot")
+        vectors = _unit_vectors(members)
+        graph = hnsw.build(vectors, search.threshold)
+        found = _found(VectorShard(vectors, graph, search), members)
+        index = {"vector": members["vector"], "floor": pa.array(graph.floors), "neighbours": _neighbours(graph.layers)}
+        if members["n_shards"][0].as_py() == 1:
+            index = {name: pa.nulls(len(members), values.type) for name, values in index.items()}
+        return pa.table({name: members[name] for name in members.column_names} | index | found)
 
-    schema = dealt.selectExpr("*", "CAST(NULL AS float) AS floor", "CAST(NULL AS array<int>) AS neighbours").schema
-    return dealt.groupBy("space", "shard").applyInArrow(build, schema)
+    added = StructType.fromDDL("floor float, neighbours array<int>, n_links bigint, other bigint")
+    return dealt.groupBy("space", "shard").applyInArrow(build, StructType([*dealt.schema, *added]))
 
 
-def _search_all_shards(graphs: DataFrame, search: Search) -> DataFrame:
-    """(node, n_links, other) from each meeting of two shards; ``other`` is the least node of its group there."""
-    shard, meeting = F.col("shard"), ["space", "asked", "asking"]
-    columns = ["slot", "node", "copies", "vector"]
-    members = graphs.select("space", shard, F.explode(F.sequence(F.lit(0), shard)), *columns, "floor", "neighbours")
-    queries = graphs.select("space", F.explode(F.sequence(shard, F.col("n_shards") - 1)), shard, *columns)
+def _search_other_shards(graphs: DataFrame, search: Search) -> DataFrame:
+    """The linked nodes of each meeting of two shards, in which the earlier one queries the later one's graph."""
+    shard, last, meeting = F.col("shard"), F.col("n_shards") - 1, ["space", "asked", "asking"]
+    columns, index = ["slot", "node", "copies", "vector"], ["floor", "neighbours"]
+    earlier, later = F.explode(F.sequence(F.lit(0), shard - 1)), F.explode(F.sequence(shard + 1, last))
+    members = graphs.where(shard > 0).select("space", shard, earlier, *columns, *index)
+    queries = graphs.where(shard < last).select("space", later, shard, *columns)
 
     def meet(members: pa.Table, queries: pa.Table) -> pa.Table:
-        return _meet(members.sort_by("slot"), queries.sort_by("slot"), search)
+        members = members.sort_by("slot")
+        vectors, layers = _unit_vectors(members), _layers(members["neighbours"].combine_chunks())
+        graph = hnsw.Graph(vectors.astype(np.float32), members["floor"].to_numpy(), layers)
+        found = _found(VectorShard(vectors, graph, search), members, queries.sort_by("slot"))
+        return pa.table(found).filter(found["n_links"] > 0)
 
     return (
-        members.toDF(*meeting, *columns, "floor", "neighbours")
+        members.toDF(*meeting, *columns, *index)
         .groupBy(*meeting)
         .cogroup(queries.toDF(*meeting, *columns).groupBy(*meeting))
         .applyInArrow(meet, "node bigint, n_links bigint, other bigint")
     )
 
 
-def _meet(members: pa.Table, queries: pa.Table, search: Search) -> pa.Table:
-    own = members["asked"][0] == members["asking"][0]
+def _found(shard: VectorShard, members: pa.Table, queries: pa.Table | None = None) -> dict[str, np.ndarray]:
+    """Each ``node`` with its ``n_links`` and the least ``other`` of its group; by default the members ask."""
+    own = queries is None
     sides = [members] if own else [members, queries]
     nodes, copies = (np.concatenate([side[name].to_numpy() for side in sides]) for name in ("node", "copies"))
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-
-    vectors, layers = _unit_vectors(members), _layers(members["neighbours"].combine_chunks())
-    shard = VectorShard(vectors, hnsw.Graph(vectors.astype(np.float32), members["floor"].to_numpy(), layers), search)
-    for askers, found in shard.links(vectors if own else _unit_vectors(queries), own):
-        askers = askers + len(nodes) - len(queries)
+    for askers, found in shard.links(shard.vectors if own else _unit_vectors(queries), own):
+        askers = askers + len(nodes) - len(sides[-1])
         np.add.at(n_links, askers, copies[found])
         np.add.at(n_links, found, copies[askers])
         forest.unite(askers, found)
-    linked, least = n_links > 0, nodes.copy()
+    least = nodes.copy()
     np.minimum.at(least, forest.roots, nodes)
-    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "other": least[forest.roots[linked]]})
+    return {"node": nodes, "n_links": n_links, "other": least[forest.roots]}
+
+
+def _neighbours(layers: list[np.ndarray]) -> pa.Array:
+    owners = np.concatenate([np.arange(len(layer)) for layer in reversed(layers)])
+    neighbours = np.concatenate(layers[::-1])[np.argsort(owners, kind="stable")].ravel()
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners) * hnsw.DEGREE).astype(np.int32), neighbours)
 
 
 def _layers(neighbours: pa.Array) -> list[np.ndarray]:
@@ -131,7 +146,7 @@ def _layers(neighbours: pa.Array) -> list[np.ndarray]:
 
 
 def _unit_vectors(shard: pa.Table) -> np.ndarray:
-    vectors = shard["vector"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+    vectors = shard["vector"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1).astype(np.float64)
     # Scaling by the largest number first keeps the squares from overflowing or vanishing.
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

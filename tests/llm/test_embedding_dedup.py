@@ -7,7 +7,7 @@ from podium.llm import hnsw, jobs
 from podium.llm.embedding_dedup import embedding_groups
 from podium.llm.vector_shard import Search, VectorShard
 from tests.llm.corpus import plain_groups, table, with_clashes, write_corpus
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, frame
 
 
 def unit(vectors):
@@ -51,6 +51,16 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark,
     assert_same_rows(found, wanted + [(vec_id, 3, 100, vec_id == 100) for vec_id, _, _ in linked])
 
 
+def test_vectors_in_double_precision_are_not_rounded(spark):
+    above, below = np.arccos([0.93 + 1e-12, 0.93 - 1e-12]).tolist()
+    vectors = 1e200 * np.array([[np.cos(angle), np.sin(angle)] for angle in (0, above, -below)])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+
+    groups = embedding_groups(frame(spark, rows, "vec_id bigint, embedding array<double>, label int"))
+
+    assert_same_rows(groups, [(0, 1, 0), (1, 1, 0), (2, 0, 2)])
+
+
 def test_a_narrow_beam_is_widened_until_recall_holds_on_unseen_queries():
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(3000, 64)))
