@@ -10,10 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.analysis.rivalries import OUTCOMES, PAIR, event_awards, meetings, pairings
+from podium.analysis.rivalries import OUTCOMES, PAIR, meetings, pairings
 from podium.analysis.tally import with_games
 from podium.functions.medals import DISCIPLINE
-from podium.operators.joins import union_all
 
 DAMPING = 0.85
 # The error shrinks by DAMPING with each iteration, so this many reach the precision of a double.
@@ -27,11 +26,8 @@ RATING_SCALE = 400.0
 
 def strengths(medal_rows: DataFrame) -> DataFrame:
     """PageRank per discipline, in which a country passes its strength to those that finished ahead of it."""
-    rivals = meetings(pairings(medal_rows), ["discipline_id"])
     # Paired with itself, a country that never shared a podium is rated too.
-    entrants = event_awards(medal_rows).select("discipline_id", "country").distinct()
-    alone = entrants.select("discipline_id", *(F.col("country").alias(side) for side in PAIR))
-    pairs = union_all([rivals, alone]).select("discipline_id", *PAIR, "a_ahead", "b_ahead").fillna(0)
+    pairs = meetings(pairings(medal_rows, with_itself=True), ["discipline_id"]).drop("meetings", "tied")
     return pairs.groupBy("discipline_id").applyInPandas(
         _page_rank, "discipline_id string, country string, strength double"
     )

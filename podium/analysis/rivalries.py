@@ -42,19 +42,21 @@ def sweeps(medal_rows: DataFrame) -> DataFrame:
     )
 
 
-def pairings(medal_rows: DataFrame) -> DataFrame:
+def pairings(medal_rows: DataFrame, with_itself: bool = False) -> DataFrame:
     """One row per event and two countries on its podium, with their ``OUTCOMES`` as 0 or 1.
 
     However many medal rows an event has, it is first reduced to the best finish of each country. The rows
     are meant to be summed by ``meetings`` in the task that forms them, so they are never shuffled.
+    ``with_itself`` also pairs each country with itself, as a tie.
     """
     best = event_awards(medal_rows).groupBy(*EVENT, "country").agg(F.min(finish()))
+    first, second = map(F.col, PAIR)
     lead = F.col("finish_b") - F.col("finish_a")
     outcomes = [F.lit(True), lead > 0, lead < 0, lead == 0]
     return (
         best.toDF(*EVENT, "country_a", "finish_a")
         .join(best.toDF(*EVENT, "country_b", "finish_b"), list(EVENT))
-        .where(F.col("country_a") < F.col("country_b"))
+        .where(first <= second if with_itself else first < second)
         .select(*EVENT, *PAIR, *(outcome.cast("bigint").alias(name) for outcome, name in zip(outcomes, OUTCOMES)))
     )
 

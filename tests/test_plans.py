@@ -42,6 +42,17 @@ def test_no_join_depends_on_a_broadcast(plan_of, configure, job):
     assert not re.search("Broadcast|Cartesian", plan_of(job))
 
 
+def test_strengths_pair_the_countries_from_one_scan(spark, awkward_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    strengths = jobs()["country_strength"](spark, awkward_dir)
+
+    strengths.collect()
+    strengths.explain()
+
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(scans_of("edition_event_medals", executed)) == 1
+
+
 def test_the_country_and_the_needed_columns_reach_the_scan(plan_of):
     (scan,) = scans_of("edition_event_medals", plan_of("best_disciplines"))
 
