@@ -48,6 +48,15 @@ def test_a_resumed_run_gives_the_finishes_of_every_site(resumed_run, awkward_dir
     assert_same_rows(resumed_run[1], expected, ordered=True)
 
 
+def test_a_finished_run_reports_on_another_country(spark, resumed_run, awkward_dir):
+    expected = sorted(PlainPages(awkward_dir).pages_to_country_finish("AAA"))
+
+    finishes = end_to_end.pages_to_country_finish(spark, awkward_dir, resumed_run[0], country="AAA", run_id="night")
+
+    assert expected
+    assert_same_rows(finishes, expected, ordered=True)
+
+
 def test_one_site_can_be_exported_for_any_report(spark, resumed_run, tmp_path):
     output_dir, finishes = resumed_run
     on_site = f"site = '{OTHER_SITE}'"
