@@ -22,6 +22,9 @@ _BUILD_BEAM = 48
 _FLOOR_ANGLES = 2.5
 _INSERTS_AT_A_TIME = 256
 _NUMBERS_AT_A_TIME = 1 << 21
+_NUMBERS_IN_CACHE = 1 << 16
+_VISITS_AT_A_TIME = 1 << 22
+_WAITING = 1
 
 
 class Graph(NamedTuple):
@@ -58,7 +61,7 @@ def build(vectors: np.ndarray, copy_cosine: float) -> Graph:
 
 def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the ``beam`` most similar nodes that were found, in no order, and their similarities."""
-    step = max(_NUMBERS_AT_A_TIME // max(_stride(beam) * DEGREE * queries.shape[1], len(graph.vectors) // 4), 1)
+    step = max(min(_NUMBERS_IN_CACHE // (_stride(beam) * DEGREE), _VISITS_AT_A_TIME // len(graph.vectors)), 1)
     results = []
     for batch in np.split(queries.astype(np.float32), range(step, len(queries), step)):
         entries = np.zeros(len(batch), np.int32)
@@ -78,31 +81,43 @@ def _search_layer(
     graph: Graph, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expand the best nodes of every beam until each beam holds only expanded ones."""
-    nodes = np.full((len(queries), beam), NONE, np.int32)
-    similarities = np.full(nodes.shape, -np.inf, np.float32)
-    nodes[:, 0], similarities[:, :1] = entries, _similarities(graph.vectors, entries[:, None], queries)
-    waiting = nodes != NONE
-    # The extra column is the one that NONE indexes.
-    visited = np.zeros((len(queries), len(links) + 1), bool)
-    np.put_along_axis(visited, entries[:, None], True, axis=1)
-
-    while len(active := np.flatnonzero(waiting.any(axis=1))):
-        rows = active[:, None]
-        chosen = _best(np.where(waiting[active], similarities[active], -np.inf), _stride(beam))
-        reached = np.where(waiting[rows, chosen][:, :, None], links[nodes[rows, chosen]], NONE)
-        waiting[rows, chosen] = False
+    beams = np.zeros((len(queries), beam), np.int64)
+    beams[:, -1:] = _packed(entries[:, None], _similarities(graph.vectors, entries[:, None], queries))
+    # Each query has a flag per node, and before these the one that NONE indexes.
+    visited = np.zeros(len(queries) * (len(links) + 1), bool)
+    first_flags = np.arange(1, len(visited), len(links) + 1)
+    visited[first_flags + entries] = True
+
+    while len(active := np.flatnonzero((beams & _WAITING).any(axis=1))):
+        held = beams[active]
+        chosen = np.sort(held * (held & _WAITING), axis=1)[:, -_stride(beam) :]
+        held -= held & _WAITING & (held >= chosen[:, :1])
+        reached = links[_nodes(chosen)]
+        reached[chosen == 0] = NONE
         reached = np.sort(reached.reshape(len(active), -1), axis=1)
-        reached[visited[rows, reached] | (np.diff(reached, axis=1, prepend=NONE) == 0)] = NONE
-        visited[rows, reached] = True
+        flags = reached + first_flags[active, None]
+        is_new = ~visited.take(flags)
+        is_new[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+        visited[flags] = True
 
+        reached = np.sort((reached - NONE) * is_new + NONE, axis=1)
+        reached = reached[:, (reached[:, :-1].max(axis=0) == NONE).sum() :]
         to_reached = _similarities(graph.vectors, reached, queries[active])
-        reached[to_reached < graph.floors[reached]] = NONE
-        merged = np.hstack([similarities[active], np.where(reached == NONE, -np.inf, to_reached)])
-        kept = _best(merged, beam)
-        similarities[active] = np.take_along_axis(merged, kept, axis=1)
-        nodes[active] = np.take_along_axis(np.hstack([nodes[active], reached]), kept, axis=1)
-        waiting[active] = np.take_along_axis(np.hstack([waiting[active], reached != NONE]), kept, axis=1)
-    return nodes, similarities
+        admitted = (reached != NONE) & (to_reached >= graph.floors.take(reached))
+        beams[active] = np.sort(np.hstack([held, _packed(reached, to_reached) * admitted]), axis=1)[:, -beam:]
+    return _nodes(beams), np.where(beams > 0, (beams >> 32).astype(np.int32).view(np.float32) - 2, -np.inf)
+
+
+def _packed(nodes: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+    """Similarity, node and the flag that it waits to be expanded in one integer, so that one sort ranks a beam.
+
+    A cosine plus 2 is positive, and positive floats are ordered like their bits. An empty place is 0.
+    """
+    return (similarities + 2).view(np.int32).astype(np.int64) << 32 | ((nodes - NONE) << 1 | _WAITING)
+
+
+def _nodes(packed: np.ndarray) -> np.ndarray:
+    return (packed.astype(np.int32) >> 1) + NONE
 
 
 def _link_back(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, is_copy: np.ndarray) -> None:
@@ -144,7 +159,12 @@ def _diverse(vectors: np.ndarray, owners: np.ndarray, candidates: np.ndarray, co
 
 
 def _similarities(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.where(nodes == NONE, -np.inf, (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0])
+    products = np.empty((*nodes.shape, 1), np.float32)
+    step = max(_NUMBERS_IN_CACHE // (nodes.shape[1] * vectors.shape[1]), 1)
+    for start in range(0, len(nodes), step):
+        part = slice(start, start + step)
+        np.matmul(vectors.take(nodes[part], axis=0), queries[part, :, None], out=products[part])
+    return np.where(nodes == NONE, -np.inf, products[:, :, 0])
 
 
 def _best(similarities: np.ndarray, count: int) -> np.ndarray:

@@ -61,6 +61,18 @@ def test_vectors_in_double_precision_are_not_rounded(spark):
     assert_same_rows(groups, [(0, 1, 0), (1, 1, 0), (2, 0, 2)])
 
 
+@pytest.mark.parametrize("size", [1, 2, 40])
+def test_a_beam_wider_than_the_graph_holds_every_node_once_with_its_cosine(size):
+    vectors = unit(np.random.default_rng(5).normal(size=(size, 8)))
+
+    nodes, similarities = hnsw.search(hnsw.build(vectors, 1.0), -vectors, 48)
+
+    filled = nodes != hnsw.NONE
+    assert (np.sort(nodes[filled].reshape(size, size)) == np.arange(size)).all()
+    assert np.allclose(similarities[filled], np.take_along_axis(-vectors @ vectors.T, nodes, 1)[filled], atol=1e-6)
+    assert np.isneginf(similarities[~filled]).all()
+
+
 def test_a_narrow_beam_is_widened_until_recall_holds_on_unseen_queries():
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(3000, 64)))
