@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from podium.llm.bpe_codec import BpeCodec
-from podium.llm.chunks import TEXT_SLICE_BYTES, ChunkEncoder, id_column, id_column_type, worker_memory
+from podium.llm.chunks import ChunkEncoder, id_column, id_column_type, worker_memory
 from podium.llm.slices import lengths, map_slices, offsets_of
 from podium.llm.tokenizer_file import read_tokenizer
 
+# Spark reuses Python workers, and they keep much of what they have once allocated while later jobs run.
+_CHUNK_MEMORY_BYTES = 48 << 20
+
 
 def encode_texts(
     docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, with_decoded: bool = False
@@ -24,7 +27,7 @@ def encode_texts(
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value.
     ``with_decoded`` adds ``decoded``, the text that these ids decode to, without a second trip to Python.
     """
-    codec, memory = BpeCodec(read_tokenizer(tokenizer_path)), worker_memory(docs.sparkSession)
+    codec, memory = BpeCodec(read_tokenizer(tokenizer_path)), worker_memory(docs.sparkSession, _CHUNK_MEMORY_BYTES)
 
     def start_task() -> Callable[[pa.Array], list]:
         encoder = ChunkEncoder(codec.encode, memory.value)
@@ -37,7 +40,7 @@ def encode_texts(
         return encode
 
     fields = f"n_tokens bigint, token_ids {id_column_type(packed)}" + (", decoded string" if with_decoded else "")
-    return map_slices(docs, "text", fields, start_task, slice_size=TEXT_SLICE_BYTES)
+    return map_slices(docs, "text", fields, start_task)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

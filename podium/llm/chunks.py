@@ -34,16 +34,19 @@ _SEPARATOR = "\0 \0"
 _CHUNKS_PER_CALL = 128
 
 
-def worker_memory(spark: SparkSession) -> Broadcast:
-    """An empty memory of chunks. Each Python worker loads its own copy once and fills it from task to task."""
-    return spark.sparkContext.broadcast(_empty_memory())
+def worker_memory(spark: SparkSession, max_bytes: int = _MEMORY_BYTES) -> Broadcast:
+    """An empty memory of chunks. Each Python worker loads its own copy once and fills it from task to task.
+
+    A copy that has grown beyond ``max_bytes`` forgets half of its chunks, which costs time and changes no result.
+    """
+    return spark.sparkContext.broadcast(_empty_memory(max_bytes))
 
 
 class ChunkEncoder:
     """Encodes texts through a bounded memory of chunks: a value of ``worker_memory``, or else one of its own."""
 
     def __init__(self, encoding: Encoding, memory: SimpleNamespace | None = None):
-        self._encoding, self._memory = encoding, memory or _empty_memory()
+        self._encoding, self._memory = encoding, memory or _empty_memory(_MEMORY_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
@@ -55,7 +58,7 @@ class ChunkEncoder:
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         memory = self._memory
-        while memory.bytes > _MEMORY_BYTES:
+        while memory.bytes > memory.max_bytes:
             # Frequent chunks turn up early, so the older half is the one worth keeping.
             memory.ids = dict(islice(memory.ids.items(), len(memory.ids) // 2))
             memory.bytes = sum(len(chunk) + len(ids) + _BYTES_PER_ENTRY for chunk, ids in memory.ids.items())
@@ -100,8 +103,8 @@ def id_column_type(packed: bool) -> str:
     return "binary" if packed else "array<int>"
 
 
-def _empty_memory() -> SimpleNamespace:
-    return SimpleNamespace(ids={}, bytes=0)
+def _empty_memory(max_bytes: int) -> SimpleNamespace:
+    return SimpleNamespace(ids={}, bytes=0, max_bytes=max_bytes)
 
 
 def _chunk_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

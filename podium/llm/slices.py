@@ -42,6 +42,8 @@ def map_slices(
                 part = batch[start:end]
                 results = [pa.array(values).cast(kind) for values, kind in zip(compute(part[place]), types)]
                 yield pa.record_batch([*part.select(carried).columns, *results], schema.names)
+            # Arrow's allocator would otherwise hold on to its freed buffers for the life of the worker.
+            pa.default_memory_pool().release_unused()
 
     # Spark looks the input columns up by name, which fails for names with a dot.
     return rows.toDF(*(f"column_{number}" for number in range(len(rows.columns)))).mapInArrow(run, schema)

@@ -93,6 +93,16 @@ def test_forgetting_chunks_changes_nothing(word_tokenizer, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == word_tokenizer.encode(text).ids
 
 
+def test_a_worker_remembers_no_more_than_its_limit_and_one_slice(spark, word_tokenizer):
+    memory = chunks.worker_memory(spark, max_bytes=2000).value
+    encoder = ChunkEncoder(chunks.library_encoding(word_tokenizer.to_str()), memory)
+
+    for number in range(200):
+        text = f"the word{number}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == word_tokenizer.encode(text).ids
+        assert b"the" in memory.ids and len(memory.ids) < 20
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     definition = read_tokenizer()
     with pytest.raises(ValueError, match="normalizer"):
