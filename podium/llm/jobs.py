@@ -89,9 +89,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_articles(spark: SparkSession, data_dir: str, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+def page_articles(spark: SparkSession, data_dir: str, min_pages: int = 4) -> DataFrame:
     """The main text of every page, without the template of its host, and its number of characters."""
-    articles = extract_main_text(read_corpus(spark, data_dir, "pages"), min_pages, min_share)
+    articles = extract_main_text(read_corpus(spark, data_dir, "pages"), min_pages)
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.functions.text import ascii_lower
 from podium.llm.page_outline import Block, Element, Outline, Part
-from podium.llm.page_templates import Member, Template, deduce_templates
+from podium.llm.page_templates import Member, Template, deduce_templates, with_source
 from podium.llm.slices import bounded_ranges, lengths, strings
 
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
@@ -26,28 +26,28 @@ _HEADLINE_WEIGHT = 4
 _HTML_AT_A_TIME = 1 << 21
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     The text is the article's blocks in page order, joined by one space, with character references decoded and
     white space collapsed. It is empty if the page has no article or the html is null. Where there is no template,
-    because the url has no host or the layout is too rare (see ``deduce_templates``), the page's own markup and
-    amount of text decide. Of equally likely articles the first is taken.
+    because the url has no host or fewer than ``min_pages`` of the host's pages have the layout, the page's own
+    markup and amount of text decide. Of equally likely articles the first is taken.
     """
     hosted = pages.select("page_id", "url", _host(F.col("url")).alias("host"), "html")
-    templates = deduce_templates(hosted.where(F.isnotnull("host")), min_pages, min_share)
+    templates = deduce_templates(hosted.where(F.isnotnull("host")), min_pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in bounded_ranges(lengths(batch["html"]), _HTML_AT_A_TIME):
                 part = batch[start:end]
-                hosts = part["host"].to_pylist()
-                known = {host: _template(members) for host, members in dict(zip(hosts, part["members"])).items()}
-                texts = [article_text(Outline(html), known[host]) for host, html in zip(hosts, strings(part["html"]))]
+                handed = zip(strings(part["html"]), part["members"])
+                texts = [article_text(Outline(html), _template(members)) for html, members in handed]
                 yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = StructType([*hosted.schema[:2], StructField("text", StringType())])
-    return hosted.join(templates, "host", "left").mapInArrow(extract, schema)
+    # Stored templates compress so well that Spark would broadcast far more of them than fits in memory.
+    return with_source(hosted).join(templates.hint("merge"), ["host", "source"], "left").mapInArrow(extract, schema)
 
 
 def article_text(page: Outline, template: Template) -> str:
@@ -57,7 +57,9 @@ def article_text(page: Outline, template: Template) -> str:
         return ""
     region = _main_region(page, template, core)
     inside = page.blocks[region.first : region.end]
-    foreign_roles = _menu_roles(inside) | _appended_roles(page, template, core, inside) | template.stock_slots
+    copied_roles = _copied_roles(template, core, inside)
+    stock_roles = template.stock_slots - copied_roles
+    foreign_roles = _menu_roles(inside) | _appended_roles(page, template, core, inside) | stock_roles
 
     def is_title(block: Block) -> bool:
         """An article's own title stays, even in a header of its own or if other articles share it."""
@@ -68,7 +70,8 @@ def article_text(page: Outline, template: Template) -> str:
         return block.holder.part == Part.CONTENT and block.holder.role not in foreign_roles
 
     def is_fixed(block: Block) -> bool:
-        return block.token in template.texts and template.texts[block.token].support >= _SURE_SUPPORT
+        text = template.texts.get(block.token)
+        return text is not None and text.support >= _SURE_SUPPORT and text.holder not in copied_roles
 
     blocks = list(filter(fills_slot, _title_before(page, region)))
     blocks += [block for block in inside if is_title(block) or fills_slot(block)]
@@ -118,6 +121,20 @@ def _main_region(page: Outline, template: Template, core: Element) -> Element:
     return region if has_title else _within(region, "main") or region
 
 
+def _copied_roles(template: Template, core: Element, blocks: list[Block]) -> set[int]:
+    """The roles that look like template only because most of the pages that have them are copies of this article."""
+    chars_on = Counter()
+    for block in blocks:
+        if block.holder.container.role == core.role:
+            if block.token not in template.texts and block.holder.role not in template.stock_slots:
+                chars_on[template.pages_with.get(block.token, 1)] += block.prose_chars
+    # The article has as many copies as there are pages with half of its text.
+    supports, half = sorted(chars_on, reverse=True), chars_on.total() / 2
+    copies = next((n for n, chars in zip(supports, accumulate(map(chars_on.get, supports))) if chars > half), 1)
+    too_many = min(2 * copies, template.pages_with.get(core.role, 0))
+    return {role for role, element in template.elements.items() if element.support < too_many}
+
+
 def _appended_roles(page: Outline, template: Template, core: Element, blocks: list[Block]) -> set[int]:
     """The roles in records, such as reader comments, that form a list of their own after the last of the core."""
     blocks = [block for block in blocks if block.prose_chars and block.holder.role not in template.stock_slots]

@@ -5,7 +5,8 @@ were written by the same piece of template, and form a class. A class is valid a
 tokens keep their order on every page, and it nests: each of its texts lies in an element of its own or of a class
 on the same pages. What pages put into the elements of the nested classes, besides their texts, fills the slots.
 
-Vectors are held as hashes that add up in any order, so the pages of a large host never have to meet.
+Vectors are held as hashes that add up in any order, so the pages of a large host never have to meet. Each page is
+handed only the tokens that it has itself, so no row grows with the number of a host's pages or layouts.
 """
 
 from collections.abc import Iterable
@@ -48,18 +49,21 @@ class Member(NamedTuple):
 
 
 class Template:
-    """The nested classes of one host: its ``elements`` and ``texts`` by token, and the roles of ``stock_slots``."""
+    """The nested classes on one page: its ``elements`` and ``texts`` by token, and the roles of ``stock_slots``.
+
+    ``pages_with`` says how many of the host's pages have each member.
+    """
 
     def __init__(self, members: Iterable[Member] = ()):
         members = list(members)
-        pages_with = {member.token: member.support for member in members}
+        self.pages_with = {member.token: member.support for member in members}
         in_order = [member for member in members if member.vector is not None]
         self.elements = {member.token: member for member in in_order if not member.is_text}
         classes = {element.vector for element in self.elements.values()}
         self.texts = {
             member.token: member
             for member in in_order
-            if member.is_text and member.vector in classes and member.support == pages_with[member.holder]
+            if member.is_text and member.vector in classes and member.support == self.pages_with[member.holder]
         }
         slots = [element for element in self.elements.values() if element.all_chars]
         own_share = {slot.token: slot.own_chars / slot.all_chars for slot in slots}
@@ -68,30 +72,43 @@ class Template:
         self.stock_slots = {role for role, share in own_share.items() if share < least_share}
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """(host, members) for the hosts of ``pages`` (host, html) that have a template; see ``Member``.
+def with_source(pages: DataFrame) -> DataFrame:
+    """Add ``source``, a hash of the html by which a page finds its template among those of its host."""
+    return pages.withColumn("source", F.xxhash64("html"))
+
 
-    A token is frequent if at least ``min_pages`` pages and ``min_share`` of its host's pages have it, so a
-    template is at most 1 / ``min_share`` times as large as the host's average page. Equal pages count once.
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """(host, source, members) for the distinct ``pages`` (host, html) that have a template; see ``with_source``.
+
+    A token is frequent if at least ``min_pages`` of its host's pages have it, however large the host is. The members
+    are the page's own frequent tokens, which always make up whole classes; see ``Member``. Equal pages count once.
     """
-    outlined = map_slices(pages.select("host", "html"), "html", _TOKEN_FIELD, lambda: _page_tokens)
-    outlined = materialize(outlined.distinct().withColumn("page", F.xxhash64("host", "tokens")))
-    occurrences = outlined.select("host", "page", F.posexplode("tokens").alias("place", "found"))
+    outlined = map_slices(with_source(pages.select("host", "html")), "html", _TOKEN_FIELD, lambda: _page_tokens)
+    outlined = materialize(outlined)
+    distinct = materialize(outlined.drop("source").distinct().withColumn("page", F.xxhash64("host", "tokens")))
+    occurrences = distinct.select("host", "page", F.posexplode("tokens").alias("place", "found"))
     occurrences = occurrences.select("host", "page", "place", "found.*")
-    n_pages = materialize(outlined.groupBy("host").agg(F.count("*").alias("n_pages")))
 
     tokens = materialize(_token_vectors(occurrences, min_pages))
-    is_frequent = F.isnotnull("token") & (F.col("support") >= min_share * F.col("n_pages"))
-    frequent = materialize(tokens.join(n_pages, "host").where(is_frequent).drop("n_pages", *_FILLING))
-    members = (
+    frequent = materialize(tokens.where(F.isnotnull("token")).drop(*_FILLING))
+    members = materialize(
         frequent.join(_in_order(occurrences, frequent), ["host", "token"])
         .join(_fillings(tokens), ["host", "token"], "left")
         .withColumns({"is_text": F.isnotnull("container"), "vector": F.when(F.col("in_order"), F.col("vector"))})
         .withColumns({name: or_zero(name) for name in ("contained_chars", *_FILLING)})
+        .select("host", *Member._fields)
+    )
+    release(distinct, tokens, frequent)
+
+    templates = materialize(
+        outlined.select("host", "source", "tokens.token")
+        .distinct()
+        .withColumn("token", F.explode("token"))
+        .join(members, ["host", "token"])
+        .groupBy("host", "source")
+        .agg(F.sort_array(F.collect_list(F.struct(*Member._fields))).alias("members"))
     )
-    templates = members.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(*Member._fields))).alias("members"))
-    templates = materialize(templates)
-    release(outlined, n_pages, tokens, frequent)
+    release(outlined, members)
     return templates
 
 

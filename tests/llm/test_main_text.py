@@ -6,7 +6,7 @@ import pytest
 from podium.llm import jobs
 from podium.llm.main_text import article_text, extract_main_text
 from podium.llm.page_outline import Outline
-from podium.llm.page_templates import Member, Template, deduce_templates
+from podium.llm.page_templates import Member, Template, deduce_templates, with_source
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support.tables import assert_same_rows, frame, read_records
 
@@ -46,6 +46,11 @@ def page_of(layout, number):
     return page, " ".join([title, *lines])
 
 
+def assert_articles(spark, rows):
+    pages = table(spark, "pages", [row[:3] for row in rows])
+    assert_same_rows(extract_main_text(pages), [(page_id, url, text) for page_id, url, _, text in rows])
+
+
 def test_the_job_gives_the_articles_of_the_sample(spark, medium_dir):
     wanted = []
     for page in read_records(medium_dir, "pages"):
@@ -76,6 +81,37 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark):
     assert all(article_text(Outline(page), Template()) != text for page, text in needing_template)
 
 
+def test_every_layout_of_a_large_host_gets_its_template(spark):
+    def restyled(style, number):
+        page, text = page_of("cryptic", 14 * style + number)
+        return page.replace('class="k', f'class="s{style}k'), text
+
+    sizes = {"declared": 300, "cryptic": 14, "discussed": 14}
+    rows = [(n, "https://large.example", *page_of(layout, n)) for layout, size in sizes.items() for n in range(size)]
+    rows += [(n, "https://varied.example", *restyled(style, n)) for style in range(12) for n in range(14)]
+
+    assert_articles(spark, rows)
+
+
+def test_near_copies_keep_the_parts_that_no_other_article_has(spark):
+    page, text = page_of("cryptic", 20)
+    page = page.replace('<div class="k4">', '<div class="v">Only this story says so.</div><div class="k4">')
+    rows = [(n, "https://large.example", *page_of("cryptic", n)) for n in range(150)]
+    rows += [(n, "https://large.example", f"<i>{n}</i>{page}", f"{text} Only this story says so.") for n in range(12)]
+
+    assert_articles(spark, rows)
+
+
+def test_a_page_is_handed_only_its_own_tokens(spark):
+    sources = [page_of(layout, number)[0] for layout in LAYOUTS for number in range(5)]
+    pages = frame(spark, [("host", source) for source in sources], "host string, html string")
+
+    handed = with_source(pages).join(deduce_templates(pages), ["host", "source"]).collect()
+
+    assert sorted(row.html for row in handed) == sorted(sources)
+    assert all({member.token for member in row.members} <= set(Outline(row.html).tokens) for row in handed)
+
+
 def test_a_class_holds_only_tokens_that_keep_their_order_and_nest(spark):
     def page(number):
         swapped = "".join(f"<h3>{word}</h3>" for word in ("left", "right")[:: 1 if number % 2 else -1])
@@ -84,7 +120,8 @@ def test_a_class_holds_only_tokens_that_keep_their_order_and_nest(spark):
 
     pages = frame(spark, [("host", page(number)) for number in range(8)], "host string, html string")
 
-    template = Template(Member(*member) for member in deduce_templates(pages).first().members)
+    first = with_source(pages.where(pages.html == page(0))).join(deduce_templates(pages), ["host", "source"]).first()
+    template = Template(Member(*member) for member in first.members)
 
     assert [block.text for block in Outline(page(0)).blocks if block.token in template.texts] == ["Fixed", "Offer"]
 
