@@ -1,8 +1,9 @@
 """Extract the article of each page: what is left in the main slot of its host's template."""
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, filterfalse, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from podium.functions.text import ascii_lower
 from podium.llm.page_outline import Block, Element, Outline, Part
 from podium.llm.page_templates import Member, Template, deduce_templates, with_source
-from podium.llm.slices import bounded_ranges, lengths, strings
+from podium.llm.slices import bounded_ranges, lengths, map_slices, strings
 
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _PROSE_TAGS = {"blockquote", "p", "pre", *_HEADINGS}
+_STRUCTURE_TAGS = {"blockquote", "dl", "li", "ol", "pre", "table", "td", "th", "ul", *_HEADINGS}
 _MENU_LINK_SHARE = 0.8
 # Amid an article's paragraphs, a text is taken for the template's only if this many pages agree on it.
 _SURE_SUPPORT = 10
@@ -39,15 +41,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in bounded_ranges(lengths(batch["html"]), _HTML_AT_A_TIME):
+            for start, end in bounded_ranges(batch["html_bytes"].to_numpy(), _HTML_AT_A_TIME):
                 part = batch[start:end]
-                handed = zip(strings(part["html"]), part["members"])
-                texts = [article_text(Outline(html), _template(members)) for html, members in handed]
+                outlines = (Outline(zlib.decompress(html).decode()) for html in part["deflated"].to_pylist())
+                texts = list(map(article_text, outlines, map(_template, part["members"])))
                 yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = StructType([*hosted.schema[:2], StructField("text", StringType())])
+    # Every page is shuffled to meet its template, and takes less disk deflated than in Spark's own compression.
+    deflated = map_slices(with_source(hosted), "html", "deflated binary, html_bytes bigint", lambda: _deflate)
     # Stored templates compress so well that Spark would broadcast far more of them than fits in memory.
-    return with_source(hosted).join(templates.hint("merge"), ["host", "source"], "left").mapInArrow(extract, schema)
+    return deflated.join(templates.hint("merge"), ["host", "source"], "left").mapInArrow(extract, schema)
 
 
 def article_text(page: Outline, template: Template) -> str:
@@ -57,27 +61,42 @@ def article_text(page: Outline, template: Template) -> str:
         return ""
     region = _main_region(page, template, core)
     inside = page.blocks[region.first : region.end]
-    copied_roles = _copied_roles(template, core, inside)
-    stock_roles = template.stock_slots - copied_roles
-    foreign_roles = _menu_roles(inside) | _appended_roles(page, template, core, inside) | stock_roles
+    structures = _structures(page, region)
+    stock_roles = template.stock_slots - _paragraph_roles(template, region, core, inside)
+    copied_roles = _copied_roles(template, core, [block for block in inside if block.holder.role not in stock_roles])
+    stock_roles -= copied_roles
 
     def is_title(block: Block) -> bool:
         """An article's own title stays, even in a header of its own or if other articles share it."""
         tags = _HEADINGS if block.holder.part == Part.HEADER else {"h1"}
         return block.holder.tag in tags and block.holder.part != Part.FURNITURE and region.parent is not None
 
-    def fills_slot(block: Block) -> bool:
-        return block.holder.part == Part.CONTENT and block.holder.role not in foreign_roles
+    def is_stock(block: Block) -> bool:
+        """Running text is never stock, however often it recurs; nor is a text that only this page has."""
+        recurs = template.pages_with.get(block.token, 1) > 1
+        return block.holder.role in stock_roles and recurs and not structures.get(block.holder)
 
     def is_fixed(block: Block) -> bool:
         text = template.texts.get(block.token)
-        return text is not None and text.support >= _SURE_SUPPORT and text.holder not in copied_roles
+        if text is None or text.holder in copied_roles:
+            return False
+        return text.support >= _SURE_SUPPORT or text.holder in stock_roles
+
+    def is_filler(block: Block) -> bool:
+        return is_stock(block) or (block.holder.role in stock_roles and is_fixed(block))
+
+    appended_roles = _appended_roles(page, template, core, list(filterfalse(is_filler, inside)))
+    foreign_roles = _menu_roles(inside) | appended_roles
+
+    def fills_slot(block: Block) -> bool:
+        return block.holder.part == Part.CONTENT and block.holder.role not in foreign_roles and not is_stock(block)
 
     blocks = list(filter(fills_slot, _title_before(page, region)))
     blocks += [block for block in inside if is_title(block) or fills_slot(block)]
-    body = [block for block in blocks if not is_title(block)]
+    body = {block for block in blocks if not is_title(block)}
+    own = set(filterfalse(is_fixed, body))
     # If all pages of a host show one article, it looks like template and is the article all the same.
-    fixed = set() if all(map(is_fixed, body)) else set(filter(is_fixed, body))
+    fixed = body - own - _labels(page, structures, own) if own else set()
     return " ".join(block.text for block in blocks if block not in fixed)
 
 
@@ -108,7 +127,7 @@ def _main_region(page: Outline, template: Template, core: Element) -> Element:
     """The fullest container, widened to the whole of which it is a piece."""
     if article := _within(core, "article"):
         return article
-    region = core
+    region = core.parent.container if _is_data_cell(page, template, core) else core
     while region.parent and _is_repeated(page, template, region):
         region = region.parent.container
     has_title = _has_title(page, region)
@@ -121,13 +140,47 @@ def _main_region(page: Outline, template: Template, core: Element) -> Element:
     return region if has_title else _within(region, "main") or region
 
 
+def _structures(page: Outline, region: Element) -> dict[Element, Element | None]:
+    """For each element of the region, the outermost heading, list, table, quotation or listing that it is part of."""
+    structures = {region: None}
+    for element in page.elements:
+        if element.parent in structures:
+            outer = structures[element.parent]
+            # A table or list around the title lays out the page.
+            begins = not outer and element.tag in _STRUCTURE_TAGS
+            begins = begins and (element.tag in _HEADINGS or not _has_title(page, element))
+            structures[element] = element if begins else outer
+    return structures
+
+
+def _labels(page: Outline, structures: dict[Element, Element | None], own: set[Block]) -> set[Block]:
+    """The blocks that head some of the article's ``own`` text or share a table or list with it."""
+    own_before = [0, *accumulate(block in own for block in page.blocks)]
+    labels = set()
+    for block in page.blocks:
+        if structure := structures.get(block.holder):
+            scope = structure
+            while structure.tag in _HEADINGS and scope.parent and scope.end == structure.end:
+                scope = scope.parent
+            if own_before[scope.end] > own_before[structure.first]:
+                labels.add(block)
+    return labels
+
+
+def _paragraph_roles(template: Template, region: Element, core: Element, blocks: list[Block]) -> set[int]:
+    """The roles of the article's plain paragraphs, and the one that holds most of the core's text on the host."""
+    holders = [block.holder for block in blocks if block.holder.container.role in (core.role, region.role)]
+    slots = [template.elements[holder.role] for holder in holders if holder.role in template.elements]
+    fullest = {max(slots, key=lambda slot: slot.distinct_chars).token} if slots else set()
+    return fullest | {holder.role for holder in holders if holder.tag == "p" and not holder.name}
+
+
 def _copied_roles(template: Template, core: Element, blocks: list[Block]) -> set[int]:
     """The roles that look like template only because most of the pages that have them are copies of this article."""
     chars_on = Counter()
     for block in blocks:
-        if block.holder.container.role == core.role:
-            if block.token not in template.texts and block.holder.role not in template.stock_slots:
-                chars_on[template.pages_with.get(block.token, 1)] += block.prose_chars
+        if block.holder.container.role == core.role and block.token not in template.texts:
+            chars_on[template.pages_with.get(block.token, 1)] += block.prose_chars
     # The article has as many copies as there are pages with half of its text.
     supports, half = sorted(chars_on, reverse=True), chars_on.total() / 2
     copies = next((n for n, chars in zip(supports, accumulate(map(chars_on.get, supports))) if chars > half), 1)
@@ -137,7 +190,7 @@ def _copied_roles(template: Template, core: Element, blocks: list[Block]) -> set
 
 def _appended_roles(page: Outline, template: Template, core: Element, blocks: list[Block]) -> set[int]:
     """The roles in records, such as reader comments, that form a list of their own after the last of the core."""
-    blocks = [block for block in blocks if block.prose_chars and block.holder.role not in template.stock_slots]
+    blocks = [block for block in blocks if block.prose_chars]
     last = max((at for at, block in enumerate(blocks) if block.holder.container.role == core.role), default=len(blocks))
     before = {block.holder.container.role for block in blocks[: last + 1]}
     after = {block.holder.container.role: block.holder.container for block in blocks[last + 1 :]}
@@ -158,6 +211,17 @@ def _is_repeated(page: Outline, template: Template, element: Element) -> bool:
     return plainly_alike and page.tokens[element.role] > 1
 
 
+def _is_data_cell(page: Outline, template: Template, element: Element) -> bool:
+    """Whether an element is one of many cells that share a table's text, and not the main column of a layout."""
+    if element.tag != "td" or element.end - element.first != 1:
+        return False
+    chars_in = Counter()
+    for block in page.blocks:
+        if block.holder.container.role == element.role and block.token not in template.texts:
+            chars_in[block.holder.container] += block.prose_chars
+    return chars_in[element] < chars_in.total() / 2
+
+
 def _within(element: Element | None, tag: str) -> Element | None:
     while element and element.tag != tag:
         element = element.parent
@@ -188,6 +252,10 @@ def _menu_roles(blocks: list[Block]) -> set[int]:
     return set(+excess)
 
 
+def _deflate(pages: pa.Array) -> list[pa.Array]:
+    return [pa.array([zlib.compress(html.encode()) for html in strings(pages)], pa.binary()), pa.array(lengths(pages))]
+
+
 def _template(members: pa.ListScalar) -> Template:
     return Template(Member(**member) for member in members.as_py() or ())
 

@@ -24,12 +24,12 @@ from podium.sources.scratch import materialize, release
 _TOKEN = pa.struct({name: pa.int64() for name in ("token", "count", "holder", "container", "chars")})
 _TOKEN_FIELD = "tokens array<struct<token: bigint, count: bigint, holder: bigint, container: bigint, chars: bigint>>"
 _FILLING = ("distinct_chars", "all_chars", "own_chars")
-# A slot is filled from a stock of texts if its share of one-off text is below this part of the largest slot's.
+# A slot may be filled from a stock of texts if its share of one-off text is below this part of the largest slot's.
 _STOCK_SHARE = 0.1
 
 
 class Member(NamedTuple):
-    """A frequent token with its class, which is None if it is out of order, and the pages that have it.
+    """A recurring token with its class, which is None if it is rare or out of order, and the pages that have it.
 
     For an element, ``spread`` is by how much its number differs between pages and ``contained_chars`` is the
     distinct text for which it is the container. The last three count the text that it holds itself: once, once
@@ -81,7 +81,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     """(host, source, members) for the distinct ``pages`` (host, html) that have a template; see ``with_source``.
 
     A token is frequent if at least ``min_pages`` of its host's pages have it, however large the host is. The members
-    are the page's own frequent tokens, which always make up whole classes; see ``Member``. Equal pages count once.
+    are the page's own frequent tokens, which always make up whole classes, and those of its texts that any other
+    page has; see ``Member``. Equal pages count once.
     """
     outlined = map_slices(with_source(pages.select("host", "html")), "html", _TOKEN_FIELD, lambda: _page_tokens)
     outlined = materialize(outlined)
@@ -90,23 +91,22 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     occurrences = occurrences.select("host", "page", "place", "found.*")
 
     tokens = materialize(_token_vectors(occurrences, min_pages))
-    frequent = materialize(tokens.where(F.isnotnull("token")).drop(*_FILLING))
+    recurring = materialize(tokens.where(F.isnotnull("token")).drop(*_FILLING))
+    frequent = recurring.where(F.col("support") >= min_pages)
     members = materialize(
-        frequent.join(_in_order(occurrences, frequent), ["host", "token"])
+        recurring.join(_in_order(occurrences, frequent), ["host", "token"], "left")
         .join(_fillings(tokens), ["host", "token"], "left")
         .withColumns({"is_text": F.isnotnull("container"), "vector": F.when(F.col("in_order"), F.col("vector"))})
         .withColumns({name: or_zero(name) for name in ("contained_chars", *_FILLING)})
         .select("host", *Member._fields)
     )
-    release(distinct, tokens, frequent)
+    release(distinct, tokens, recurring)
 
     templates = materialize(
-        outlined.select("host", "source", "tokens.token")
-        .distinct()
-        .withColumn("token", F.explode("token"))
+        outlined.select("host", "source", F.explode("tokens.token").alias("token"))
         .join(members, ["host", "token"])
         .groupBy("host", "source")
-        .agg(F.sort_array(F.collect_list(F.struct(*Member._fields))).alias("members"))
+        .agg(F.sort_array(F.collect_set(F.struct(*Member._fields))).alias("members"))
     )
     release(outlined, members)
     return templates
@@ -125,8 +125,9 @@ def _page_tokens(pages: pa.Array) -> list[pa.Array]:
 
 
 def _token_vectors(occurrences: DataFrame, min_pages: int) -> DataFrame:
-    """Each token's vector and characters. Those on fewer than ``min_pages`` pages are summed under a null token."""
+    """Each token's vector and characters. Rare elements and one-off texts are summed under a null token."""
     support, chars = F.col("support"), F.col("chars")
+    recurs = (support >= min_pages) | (F.isnotnull("container") & (support > 1))
     counted_page = F.when(F.col("count") == 1, F.col("page")).otherwise(F.xxhash64("page", "count"))
     # An element that every page has k times stands for k roles, told apart by position, that each occur once.
     vector = F.when(F.col("spread") == 0, F.col("pages")).otherwise(F.col("counts"))
@@ -139,7 +140,7 @@ def _token_vectors(occurrences: DataFrame, min_pages: int) -> DataFrame:
             (F.max("count") - F.min("count")).alias("spread"),
             F.max(chars).alias("chars"),
         )
-        .groupBy("host", "holder", "container", F.when(support >= min_pages, F.col("token")).alias("token"))
+        .groupBy("host", "holder", "container", F.when(recurs, F.col("token")).alias("token"))
         .agg(
             F.max(vector).alias("vector"),
             F.max(support).alias("support"),

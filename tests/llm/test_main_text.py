@@ -102,6 +102,51 @@ def test_near_copies_keep_the_parts_that_no_other_article_has(spark):
     assert_articles(spark, rows)
 
 
+def test_a_large_host_keeps_running_text_that_recurs(spark):
+    def report(tag, number):
+        title, lead, story = prose(f"report{number}", 36).split("\n")
+        heading, name, item, quote, listing = (prose(f"{part}{number % 5}", 3) for part in range(5))
+        # Two pages share an advert that no other has, and one has a remark of its own in that place.
+        remark = "Corrected at noon." * (number == 7)
+        advert = prose("rare" if number < 2 else number % 3, 10)
+        page = (
+            f'<{tag} class="k1"><h1>{title}</h1><p>{lead}<h2>Results</h2><table><tr><th>Name<th>Points'
+            f'<tr><td>{name}<td>{number % 4}</table><div class="k2">{remark or advert}</div><h2>{heading}</h2>'
+            f"<ul><li>Salt<li>{item}</ul><blockquote><p>{quote}</blockquote><pre>{listing}</pre>"
+            f'<div class="k3"><h3>Our offer</h3><ul><li>Read us daily</ul></div><p>{story}<h3>Pass it on</h3></{tag}>'
+        )
+        results = f"Results Name Points {name} {number % 4}"
+        parts = [title, lead, results, remark, heading, "Salt", item, quote, listing, story]
+        return page, " ".join(filter(None, parts))
+
+    rows = [(n, f"https://{tag}.example", *report(tag, n)) for tag in ("article", "div") for n in range(120)]
+
+    assert_articles(spark, rows)
+
+
+def test_a_table_of_the_same_shape_on_every_page_is_kept_whole(spark):
+    def results(number):
+        title, *cells = prose(f"cells{number}", 12 * 13).split("\n")
+        written = "".join(f"<tr><td>{left}<td>{right}" for left, right in zip(cells[::2], cells[1::2]))
+        return f'<div class="k1"><h1>{title}</h1><table>{written}</table></div>', " ".join([title, *cells])
+
+    assert_articles(spark, [(n, "https://tables.example", *results(n)) for n in range(14)])
+
+
+def test_near_copies_of_a_long_list_do_not_cost_any_page_its_list(spark):
+    def listing(number, n_items):
+        page, text = page_of("cryptic", number)
+        items = prose(f"items{number}", 12 * n_items).split("\n")
+        written = "".join(f"<li>{item}" for item in items)
+        return page.replace('<div class="k4">', f'<ul>{written}</ul><div class="k4">'), " ".join([text, *items])
+
+    page, text = listing(42, 60)
+    rows = [(n, "https://lists.example", *listing(n, 1)) for n in range(40)]
+    rows += [(n, "https://lists.example", f"<i>{n}</i>{page}", text) for n in range(200)]
+
+    assert_articles(spark, rows)
+
+
 def test_a_page_is_handed_only_its_own_tokens(spark):
     sources = [page_of(layout, number)[0] for layout in LAYOUTS for number in range(5)]
     pages = frame(spark, [("host", source) for source in sources], "host string, html string")
