@@ -3,18 +3,22 @@
 Each reads a page once, in Arrow batches. A table comes back whole, as an array of rows that are
 arrays of cells, so headers, footers and neighbouring cells are at hand without a shuffle. Callers
 name the cell fields they need and pay for no others.
+
+A session that has no limit of its own on the bytes of an Arrow batch gets one here. It stays, because Spark
+looks it up only when the expression is run.
 """
 
 from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from podium.functions.document import Document
+from podium.session import PAGE_SETTINGS, set_unless_chosen
 
 # Field name: its type and how it is read from a cell.
 CELL_FIELDS: dict[str, tuple[str, Callable[[Document, int], object]]] = {
@@ -102,15 +106,19 @@ def headed_grids(html: Column) -> Column:
 
 
 def _per_page(read: Callable[[Document], list], element_type: str) -> Callable[[Column], Column]:
+    set_unless_chosen(SparkSession.active(), PAGE_SETTINGS)
     data_type = DataType.fromDDL(f"array<{element_type}>")
     arrow_type = to_arrow_type(data_type)
 
     def read_pages(batch: pa.Array) -> pa.Array:
         # Python objects take many times the room of Arrow data, so few pages are held that way.
         chunks = (batch[at : at + _PAGES_AT_A_TIME].to_pylist() for at in range(0, len(batch) or 1, _PAGES_AT_A_TIME))
-        return pa.concat_arrays(
+        parsed = pa.concat_arrays(
             [pa.array([read(Document(html)) if html else [] for html in pages], arrow_type) for pages in chunks]
         )
+        # Arrow's allocator would otherwise hold on to its freed buffers for the life of the worker.
+        pa.default_memory_pool().release_unused()
+        return parsed
 
     return F.arrow_udf(read_pages, data_type)
 

@@ -20,7 +20,11 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A Python worker holds a batch of pages several times over: as it arrives, in parsed pieces and as it leaves.
+PAGE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 DEFAULT_SETTINGS = {
+    **PAGE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Pages can be hundreds of kilobytes each, too much for the usual 4,096 rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
