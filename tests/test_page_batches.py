@@ -62,3 +62,9 @@ def test_an_audit_parses_all_pages_in_small_batches(spark, padded_dir, small_wor
 
     unpublished = findings.where("check_name = 'check_discipline_medal_totals'").drop("check_name")
     assert_same_rows(unpublished, [(SITE, 1, len(DISCIPLINES))])
+
+
+def test_the_whole_run_parses_all_pages_in_small_batches(spark, padded_dir, small_workers):
+    finishes = jobs()["pages_to_country_finish"](spark, padded_dir)
+
+    assert_same_rows(finishes, [(SITE, 2000, "Summer", "USA", 40, 40, 280, 1, 1, 1, "USA")])
