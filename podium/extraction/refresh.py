@@ -20,6 +20,7 @@ from podium.functions.measures import sums
 from podium.functions.text import digest
 from podium.operators.joins import having_keys, union_all
 from podium.operators.latest import latest_per_key
+from podium.operators.task_size import small_tasks
 from podium.sources.batch_log import BatchLog
 from podium.sources.keyed_table import KeyedTable
 from podium.sources.layer import REPLACED_BY, Layer, side_by_side
@@ -47,7 +48,8 @@ class RefreshedLayer:
         last_batch = self._pages.next_batch - 1
         if any(table.next_batch <= last_batch for table in self._datasets.values()):
             self._apply(self._pages.written_by(last_batch), last_batch)
-        backlog = materialize(self._backlog(site_pages), partition_by="month")
+        with small_tasks(site_pages):
+            backlog = materialize(self._backlog(site_pages), partition_by="month")
         self._apply(backlog, last_batch + 1)
         release(backlog)
 
@@ -84,8 +86,9 @@ class RefreshedLayer:
         months = sorted(row.month for row in backlog.select("month").distinct().collect())
         if not months:
             return
-        copies = materialize(self._copies(backlog.where("has_tables")))
-        log, changes = materialize(_log_rows(copies)), materialize(_changed_rows(copies), partition_by="month")
+        copies = self._copies(backlog.where("has_tables"))
+        with small_tasks(copies):
+            log, changes = materialize(_log_rows(copies)), materialize(_changed_rows(copies), partition_by="month")
         for batch_no, month in enumerate(months, first_batch):
             in_month = F.col("month") == month
             self._pages.replace(backlog.where(in_month), batch_no)
@@ -99,7 +102,10 @@ class RefreshedLayer:
         release(copies, log, changes)
 
     def _copies(self, changed_pages: DataFrame) -> DataFrame:
-        """For each month in which a site changed, its different rows with their copies ``before`` and ``after``."""
+        """For each month in which a site changed, its different rows with their copies ``before`` and ``after``.
+
+        The result is a scratch table. Counting takes some forty times the room of the stored pages, hence small tasks.
+        """
         by_month = Window.partitionBy("site").orderBy("month")
         order = {"next_month": F.lead("month").over(by_month), "is_first": F.lag("month").over(by_month).isNull()}
         loads = materialize(changed_pages.select("site", "month").distinct().withColumns(order))
@@ -108,16 +114,10 @@ class RefreshedLayer:
 
         # Each state of a site is extracted as if it were a site of its own.
         states = self._pages_at(loads, changed_pages).withColumn("site", F.struct("site", "month", "next_month"))
-        sides = F.create_map(F.lit("after"), "site.month", F.lit("before"), "site.next_month")
-        derived = (
-            _tagged(datasets_of(materialize(states)))
-            .select("*", F.explode(sides).alias("side", "month"))
-            .where(F.isnotnull("month"))
-            .withColumn("site", F.col("site.site"))
-        )
-        both = union_all([stored.withColumn("side", F.lit("before")), derived])
-        counts = [F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")]
-        return both.groupBy(*stored.columns).agg(*counts)
+        with small_tasks(states):
+            states = materialize(states)
+        with small_tasks(states, stored):
+            return materialize(_counted_copies(stored, states))
 
     def _pages_at(self, loads: DataFrame, changed_pages: DataFrame) -> DataFrame:
         """For each of the ``loads`` (site, month), the site's parsed pages as they are after that month."""
@@ -133,6 +133,20 @@ def _tagged(datasets: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
 
 
+def _counted_copies(stored: DataFrame, states: DataFrame) -> DataFrame:
+    """The rows of a state count as after its month and before the next; ``stored`` ones as before the first."""
+    sides = F.create_map(F.lit("after"), "site.month", F.lit("before"), "site.next_month")
+    derived = (
+        _tagged(datasets_of(states))
+        .select("*", F.explode(sides).alias("side", "month"))
+        .where(F.isnotnull("month"))
+        .withColumn("site", F.col("site.site"))
+    )
+    both = union_all([stored.withColumn("side", F.lit("before")), derived])
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")]
+    return both.groupBy(*stored.columns).agg(*counts)
+
+
 def _log_rows(copies: DataFrame) -> DataFrame:
     gained = F.col("after") - F.col("before")
     counts = copies.groupBy("month", "dataset", "site").agg(
