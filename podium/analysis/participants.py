@@ -8,8 +8,9 @@ from podium.analysis.tally import awards, scored, tally, with_games
 from podium.functions.measures import rank_within, sum_if, sums
 from podium.functions.text import folded
 from podium.operators.components import connected_components
-from podium.operators.joins import join_back
+from podium.operators.joins import join_back, union_all
 from podium.operators.one_edit import one_edit_links
+from podium.operators.task_size import small_tasks
 from podium.sources.scratch import materialize
 
 
@@ -66,20 +67,23 @@ def identities(medal_rows: DataFrame) -> DataFrame:
     its most used spelling.
     """
     block = ["discipline_id", "country"]
-    spellings = materialize(
+    spellings = (
         medal_rows.dropna(subset=["country", "participant"])
         .groupBy(*block, "participant")
         .agg(F.count("*").alias("medal_rows"))
         .withColumns({"text": folded(F.col("participant")), "node": F.monotonically_increasing_id()})
     )
-    linked = materialize(spellings.join(connected_components(one_edit_links(spellings, block)), "node"))
+    with small_tasks(medal_rows):
+        spellings = materialize(spellings, compression="zstd")
+        components = connected_components(one_edit_links(spellings, block))
+        names = materialize(spellings.join(components, "node", "left").drop("node", "text"), compression="zstd")
+    linked = names.where(F.isnotnull("component"))
     merged = linked.groupBy("component").agg(
         F.min_by("participant", F.struct(-F.col("medal_rows"), "participant")).alias("canonical_name"),
         F.count("*").alias("variants"),
         F.sum("medal_rows").alias("identity_rows"),
     )
-    identity_of = join_back(linked.select("node", "component"), merged, ["component"])
-    return spellings.join(identity_of, "node", "left").select(
+    return union_all([join_back(linked, merged, ["component"]), names.where(F.isnull("component"))]).select(
         *block,
         "participant",
         "medal_rows",

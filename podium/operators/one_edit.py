@@ -8,7 +8,7 @@ pairs would.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.sources.scratch import materialize
@@ -16,46 +16,76 @@ from podium.sources.scratch import materialize
 # The parts into which a text is divided to narrow down where an edit can be.
 _PARTS = 3
 
+# A rest that occurs this often in this share of the texts is too common to be gathered in one task.
+_CROWD_IN_SAMPLE = 10
+_SAMPLE_SHARE = 0.001
+
 
 def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Links (node, other) that connect the same nodes as 'within one edit and in the same block' does.
 
-    ``texts`` has the ``block`` columns, a ``text`` and a unique bigint ``node``, and is read twice.
+    ``texts`` has the ``block`` columns, a ``text`` and a unique bigint ``node``, and is read three times.
     """
-    parts = _parts(texts, block)
-    # Where no text drops a character only equal ones meet. Unless they are empty, they also meet elsewhere.
-    matters = F.bool_or((F.col("dropped") == 1) | (F.col("text") == ""))
-    rests = parts.groupBy("rest").agg(((F.count("*") > 1) & matters).alias("is_shared"))
-    shared_rests = materialize(rests.where("is_shared").select("rest"))
-    cuts = _cuts(materialize(parts.join(shared_rests, "rest", "left_semi")), block)
+    shared = materialize(_shared_parts(texts, block))
+    cuts = _cuts(materialize(shared.join(texts.select("node", "text"), "node")))
     least = cuts.groupBy("rest", "cut").agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
     shared_cuts = materialize(least.where(F.col("other") < F.col("greatest")).drop("greatest"))
     return cuts.join(shared_cuts, ["rest", "cut"]).where(F.col("node") != F.col("other")).select("node", "other")
 
 
+def _shared_parts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """At least the ``_parts`` whose rest another text has too. They are shuffled once, and without their text.
+
+    The parts of a crowded rest are kept without being brought together. The sample only finds such crowds:
+    one that it misses takes longer and gives the same links.
+    """
+    sampled = _parts(texts.sample(_SAMPLE_SHARE, seed=0), block).groupBy("rest").count()
+    crowds = materialize(sampled.where(F.col("count") >= _CROWD_IN_SAMPLE))
+    rest = Window.partitionBy("rest", "spread")
+    # Where no text drops a character only equal ones meet. Unless they are empty, they also meet elsewhere.
+    matters = F.bool_or((F.col("dropped") == 1) | F.col("is_empty")).over(rest)
+    return (
+        _parts(texts, block)
+        .select("rest", "node", "dropped", "part", (F.col("text") == "").alias("is_empty"))
+        .join(crowds, "rest", "left")
+        .withColumn("spread", F.when(F.isnotnull("count"), F.col("node")))
+        .withColumn("is_shared", F.isnotnull("spread") | ((F.count("*").over(rest) > 1) & matters))
+        .where("is_shared")
+        .select("rest", "node", "dropped", "part")
+    )
+
+
 def _parts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """One row per text and range of cuts, with a hash of the ``rest`` of the text.
 
     An edit falls into one part of the longer text and leaves the rest as it is. So a text need only be cut
     in a part if another text has the same rest, which spares nearly all cuts.
     """
-    longer_length = F.length("text") + 1 - F.col("dropped")
-    part = F.col("part")
-    bounds = {"start": longer_length * part / _PARTS, "end": longer_length * (part + 1) / _PARTS}
-    rest = F.xxhash64(*block, "end", F.left("text", "start"), F.right("text", longer_length - F.col("end")))
+    rest = F.xxhash64(*block, "end", F.left("text", "start"), F.right("text", _longer_length() - F.col("end")))
     return (
         texts.select(*block, "node", "text", F.explode(F.lit([0, 1])).alias("dropped"))
         .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
-        .withColumns({name: bound.cast("int") for name, bound in bounds.items()})
+        .withColumns(_bounds())
         .where(F.col("start") < F.col("end"))
         .withColumn("rest", rest)
     )
 
 
-def _cuts(parts: DataFrame, block: Sequence[str]) -> DataFrame:
+def _longer_length() -> Column:
+    return F.length("text") + 1 - F.col("dropped")
+
+
+def _bounds() -> dict[str, Column]:
+    parts_before = {"start": F.col("part"), "end": F.col("part") + 1}
+    return {name: (_longer_length() * count / _PARTS).cast("int") for name, count in parts_before.items()}
+
+
+def _cuts(parts: DataFrame) -> DataFrame:
     """Each cut as two 64-bit hashes, so that long texts shuffle no more than short ones."""
     at = F.col("at")
     front, back = F.left("text", at), F.substr("text", at + F.col("dropped") + 1)
-    return parts.withColumn("at", F.explode(F.sequence("start", F.col("end") - 1))).select(
-        "node", "rest", F.xxhash64(at, back, front, *block).alias("cut")
+    return (
+        parts.withColumns(_bounds())
+        .withColumn("at", F.explode(F.sequence("start", F.col("end") - 1)))
+        .select("node", "rest", F.xxhash64(at, back, front).alias("cut"))
     )

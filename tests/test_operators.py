@@ -89,6 +89,30 @@ def test_a_crowd_of_similar_texts_needs_only_one_link_each(spark):
     assert one_edit_links(rows, ["block"]).count() == 1999
 
 
+def test_a_crowd_that_the_sample_finds_is_linked_like_any_other(spark):
+    texts = [(node, 0, f"Li {chr(0x20000 + node)}") for node in range(30_000)]
+    rows = frame(spark, [*texts, (-1, 0, "Lo xy"), (-2, 1, "Li x")], "node bigint, block int, text string")
+
+    assert set(tuples(one_edit_links(rows, ["block"]))) == {(node, 0) for node in range(1, 30_000)}
+
+
+def test_texts_are_shuffled_once_to_find_their_links(spark, configure, rng):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [rng.randbytes(500).hex() for _ in range(500)]
+    texts.append(texts[0][1:])
+    rows = frame(spark, [(node, 0, text) for node, text in enumerate(texts)], "node bigint, block int, text string")
+
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled_bytes()
+
+    assert set(tuples(one_edit_links(rows, ["block"]))) == {(500, 0)}
+    assert shuffled_bytes() - before < 1.5 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("links_per_task", [10_000, 60])
 def test_hops_are_the_same_for_whole_and_sliced_graphs(spark, rng, links_per_task):
     tangle = {f"t{n:02}": [f"t{rng.randrange(45):02}" for _ in range(3)] for n in range(40)}
