@@ -18,6 +18,9 @@ MEASURES = (*COUNTS, "total")
 PUBLISHED_COUNTS = {"disciplines": "discipline_count", "events": "medal_event_count"}
 CHECKS = (*PUBLISHED_COUNTS, "medals")
 
+# About how many published rows a task holds in memory while it drops their copies.
+ROWS_PER_TASK = 1_000_000
+
 
 def count_mismatches(check: str, detail: DataFrame, editions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The editions that have both detail rows and a published count, and where the two differ."""
@@ -99,14 +102,20 @@ def summary_level_mismatches(discipline_summary: DataFrame, summary: DataFrame,
     """Where the published tables of an edition's disciplines do not add up to its own table.
 
     Rows that were scraped twice count once, and totals are summed as published.
+
+    These rows take a few bytes each in their files, so a task that reads them cannot hold them all. They are dealt
+    out by their number first. Copies from one such task are dropped before a key's rows meet, in case it is hot.
     """
     key = [*scope, "edition_id", "country"]
     renamed = {name: f"{name}_calc" for name in MEASURES}
-    parts = discipline_summary.distinct().withColumnsRenamed(renamed)
-    wholes = summary.distinct().withColumnRenamed("noc", "country")
+    parts = discipline_summary.withColumnsRenamed(renamed)
+    wholes = summary.withColumnRenamed("noc", "country")
     numbers = [*renamed.values(), *MEASURES]
-    both = union_all([parts, wholes]).where(has_country()).fillna(0, numbers)
-    return both.groupBy(*key).agg(*sums(numbers)).where(any_differs(MEASURES))
+    both = union_all([parts, wholes]).where(has_country())
+    tasks = max(both.count() // ROWS_PER_TASK + 1, both.sparkSession.sparkContext.defaultParallelism)
+    thinned = both.withColumn("reader", F.spark_partition_id()).repartition(tasks, *key, "reader").distinct()
+    different = thinned.drop("reader").repartition(tasks, *key).distinct()
+    return different.groupBy(*key).agg(*sums(numbers)).fillna(0, numbers).where(any_differs(MEASURES))
 
 
 def findings(
