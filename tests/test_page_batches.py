@@ -68,3 +68,9 @@ def test_the_whole_run_parses_all_pages_in_small_batches(spark, padded_dir, smal
     finishes = jobs()["pages_to_country_finish"](spark, padded_dir)
 
     assert_same_rows(finishes, [(SITE, 2000, "Summer", "USA", 40, 40, 280, 1, 1, 1, "USA")])
+
+
+def test_linked_pages_are_all_parsed_in_small_batches(spark, padded_dir, small_workers):
+    medals = jobs()["acquire_event_medals"](spark, padded_dir)
+
+    assert_same_rows(medals, [(SITE, 1, code, 1, "Run, Men", "Gold", "Bo Ray", "USA", "Men") for code in DISCIPLINES])
