@@ -15,7 +15,7 @@ from podium.sources.scratch import materialize
 def raw_datasets(site_pages: DataFrame) -> dict[str, DataFrame]:
     """The datasets by name, from the current fetch of every page."""
     current = fetches.current(site_pages.where(is_result_page()))
-    return datasets_of(materialize(current.select(*PAGE, *parsed_tables(F.col("html")))))
+    return datasets_of(materialize(current.select(*PAGE, *parsed_tables(markup.html_of(current)))))
 
 
 def is_result_page() -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.extraction.fetches import FETCH_ORDER, PAGE, is_good
 from podium.extraction.raw_layer import datasets_of, is_result_page, parsed_tables
+from podium.functions import markup
 from podium.functions.instants import utc_month
 from podium.functions.measures import sums
 from podium.functions.text import digest
@@ -70,7 +71,7 @@ class RefreshedLayer:
         fetches = site_pages.where(is_good() & is_result_page()).withColumn("month", utc_month(F.col("fetched_at")))
         content_before = F.coalesce(F.lag("content").over(Window.partitionBy(*PAGE).orderBy("month")), "stored_content")
         kinds = F.when(F.col("content") == content_before, F.lit([False])).otherwise(F.lit([False, True]))
-        html = F.when(F.col("has_tables"), F.col("html"))
+        html = F.when(F.col("has_tables"), markup.html_of(fetches))
         return (
             latest_per_key(fetches, [*PAGE, "month"], FETCH_ORDER)
             .join(stored, list(PAGE), "left")

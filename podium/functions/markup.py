@@ -5,14 +5,15 @@ arrays of cells, so headers, footers and neighbouring cells are at hand without
 name the cell fields they need and pay for no others.
 
 A session that has no limit of its own on the bytes of an Arrow batch gets one here. It stays, because Spark
-looks it up only when the expression is run.
+looks it up only when the expression is run. A column belongs to no session, so an expression can give the limit
+only to the active one; ``html_of`` gives it to the session that holds the pages.
 """
 
 from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -37,6 +38,12 @@ _LAST_COLUMN = 2**31 - 1
 _PAGES_AT_A_TIME = 32
 
 
+def html_of(pages: DataFrame) -> Column:
+    """The ``html`` column of ``pages``, which reaches Python in small batches whichever session is active."""
+    set_unless_chosen(pages.sparkSession, PAGE_SETTINGS)
+    return F.col("html")
+
+
 def tables(html: Column, fields: Sequence[str]) -> Column:
     """Every table as (table_no, section, rows); section is the text of the nearest h2 before it."""
 

@@ -49,6 +49,14 @@ def small_workers(spark, configure, monkeypatch):
     monkeypatch.setattr(F, "arrow_udf", guarded_udf)
 
 
+@pytest.fixture
+def other_session(spark, small_workers):
+    """A second session with ``small_workers``. It has settings of its own and is not the active one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 def test_a_session_keeps_its_own_batch_limit(spark, configure):
     configure({BATCH_BYTES: "1m"})
 
@@ -74,3 +82,9 @@ def test_linked_pages_are_all_parsed_in_small_batches(spark, padded_dir, small_w
     medals = jobs()["acquire_event_medals"](spark, padded_dir)
 
     assert_same_rows(medals, [(SITE, 1, code, 1, "Run, Men", "Gold", "Bo Ray", "USA", "Men") for code in DISCIPLINES])
+
+
+def test_the_whole_run_has_small_batches_in_any_session(other_session, padded_dir):
+    finishes = jobs()["pages_to_country_finish"](other_session, padded_dir)
+
+    assert_same_rows(finishes, [(SITE, 2000, "Summer", "USA", 40, 40, 280, 1, 1, 1, "USA")])
