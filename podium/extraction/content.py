@@ -17,7 +17,7 @@ _COLUMNS_AT_A_TIME = 4096
 
 def table_cells(site_pages: DataFrame) -> DataFrame:
     """One row per cell as written; spans add none, and nested tables count on their own."""
-    tables = markup.tables(F.col("html"), ["is_header", "text", "href", "img_src", "span_class"])
+    tables = markup.tables(markup.html_of(site_pages), ["is_header", "text", "href", "img_src", "span_class"])
     return (
         current(site_pages)
         .select(*PAGE, F.inline(tables))
@@ -53,7 +53,7 @@ def table_records(site_pages: DataFrame) -> DataFrame:
     table = [*PAGE, "table_no", "header"]
     return (
         current(site_pages)
-        .select(*PAGE, F.inline(markup.headed_grids(F.col("html"))))
+        .select(*PAGE, F.inline(markup.headed_grids(markup.html_of(site_pages))))
         .withColumns({"header": F.col("grid")[0], "last_index": last})
         .select(*table, "last_index", F.posexplode("grid").alias("row_index", "row"))
         .where(F.col("row_index") > 0)
@@ -75,7 +75,7 @@ def links(site_pages: DataFrame) -> DataFrame:
     href = F.col("link.href")
     return (
         current(site_pages)
-        .select(*PAGE, F.posexplode(markup.links(F.col("html"))).alias("index", "link"))
+        .select(*PAGE, F.posexplode(markup.links(markup.html_of(site_pages))).alias("index", "link"))
         .select(
             *PAGE,
             (F.col("index") + 1).alias("link_no"),
@@ -89,7 +89,7 @@ def links(site_pages: DataFrame) -> DataFrame:
 
 def reach_depth(site_pages: DataFrame, links_per_task: int) -> DataFrame:
     """How many links separate each page from the index pages of its site, and by way of which page."""
-    hrefs = markup.links(F.col("html"))["href"]
+    hrefs = markup.links(markup.html_of(site_pages))["href"]
     paths = F.transform(hrefs, lambda href: F.substring_index(F.substring_index(href, "#", 1), "?", 1))
     pages = current(site_pages).select(
         F.col("site").alias("graph"),

@@ -98,7 +98,7 @@ def medal_holders(tables: DataFrame, keep: Sequence[str] = _PARENT) -> DataFrame
 
 def medal_holders_of(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The medal holders on each of the given fetches, whether or not anything links to the page."""
-    table = markup.section_tables(F.col("html"), {MEDAL_HOLDERS: SECTIONS[MEDAL_HOLDERS]})
+    table = markup.section_tables(markup.html_of(pages), {MEDAL_HOLDERS: SECTIONS[MEDAL_HOLDERS]})
     return medal_holders(pages.select(*keep, F.inline(table)), keep)
 
 

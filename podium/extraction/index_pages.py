@@ -38,7 +38,7 @@ _FLAG_ADDRESS = r"/images/flags/([A-Z]+)\.png"
 
 def index_tables(site_pages: DataFrame, paths: Sequence[str] = addresses.INDEX_PATHS) -> DataFrame:
     """(site, page_path, table_no, rows) for the current index pages at ``paths``."""
-    tables = markup.tables(F.col("html"), FIELDS)
+    tables = markup.tables(markup.html_of(site_pages), FIELDS)
     pages = fetches.current(site_pages.where(F.col("page_path").isin(*paths)))
     return pages.select(*fetches.PAGE, F.inline(tables)).drop("section")
 

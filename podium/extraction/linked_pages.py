@@ -17,4 +17,4 @@ def linked_sections(site_pages: DataFrame, links: DataFrame, sections: Mapping[s
     """
     # Choosing the current fetch leaves the pages sorted by address, so a merge join moves no HTML again.
     pages = fetches.current(site_pages).join(links.hint("merge"), list(fetches.PAGE))
-    return pages.select(*links.columns, F.inline(markup.section_tables(F.col("html"), sections)))
+    return pages.select(*links.columns, F.inline(markup.section_tables(markup.html_of(pages), sections)))

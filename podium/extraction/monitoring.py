@@ -23,7 +23,7 @@ def section_audit(site_pages: DataFrame) -> DataFrame:
     problem = F.when(~has_table, "no_table").when(F.exists("headings", resembles), "renamed").otherwise("no_heading")
     return (
         current(site_pages.where(is_edition | is_discipline))
-        .select(*PAGE, markup.headings(F.col("html")).alias("headings"))
+        .select(*PAGE, markup.headings(markup.html_of(site_pages)).alias("headings"))
         .withColumn("section", F.explode(needed))
         .where(~has_table.eqNullSafe(True))
         .select(*PAGE, "section", problem.alias("problem"))

@@ -88,3 +88,17 @@ def test_the_whole_run_has_small_batches_in_any_session(other_session, padded_di
     finishes = jobs()["pages_to_country_finish"](other_session, padded_dir)
 
     assert_same_rows(finishes, [(SITE, 2000, "Summer", "USA", 40, 40, 280, 1, 1, 1, "USA")])
+
+
+def test_linked_pages_have_small_batches_in_any_session(other_session, padded_dir):
+    medals = jobs()["acquire_event_medals"](other_session, padded_dir)
+
+    assert_same_rows(medals, [(SITE, 1, code, 1, "Run, Men", "Gold", "Bo Ray", "USA", "Men") for code in DISCIPLINES])
+
+
+@pytest.mark.parametrize(
+    ("job", "row_count"),
+    [("page_table_cells", 167), ("page_table_records", 123), ("page_links", 81), ("page_section_audit", 82)],
+)
+def test_reports_on_pages_have_small_batches_in_any_session(other_session, padded_dir, job, row_count):
+    assert len(jobs()[job](other_session, padded_dir).collect()) == row_count
